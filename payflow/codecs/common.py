@@ -1,0 +1,22 @@
+"""What the decoders share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+VALUE = "msg_value"
+FIELDS = "_fields"
+
+
+def computed_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep later filters on these columns from being pushed into the expressions behind them.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it,
+    which would parse a message again for every column that the filter mentions. It does not
+    push a filter through a generator that produces those columns.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
