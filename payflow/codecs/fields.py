@@ -1,0 +1,104 @@
+"""Splitting JSON messages into the exact text of their top-level fields.
+
+Nearly all messages are compact objects with the expected fields in order and no escapes. One
+anchored pattern takes those apart, several times faster than a JSON parser. Every other message
+goes to Spark's parser, set to accept standard JSON only. Both ways give the same texts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, VariantType
+
+from payflow.functions.json_text import NUMBER, STRING
+from payflow.schemas import TEXT, record
+
+VALUE = "msg_value"
+
+_TOKENS = "_tokens"
+_PARSED = "_parsed"
+_UNPARSED = "_unparsed"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _UNPARSED,
+}
+
+# A string of printable ASCII without escapes, a number, or null.
+_PLAIN_TOKEN = rf'"[ !#-\[\]-~]*+"|{NUMBER}|null'
+# Walks from the previous match over whole strings to the next number that is a field's value.
+_UP_TO_A_NUMBER_FIELD = rf'\G((?:{STRING}|[^":]++|:(?!\s*+-?[0-9]))*+:\s*+)({NUMBER})'
+
+
+@dataclass(frozen=True)
+class MessageFields:
+    """The fields ``names`` of the JSON object in ``msg_value``, in their usual order.
+
+    Of a repeated field the last counts, and anything after the object is ignored. The columns
+    that the methods return can be used on rows that went through ``split``.
+    """
+
+    names: Sequence[str]
+
+    def split(self, messages: DataFrame) -> DataFrame:
+        """Add the hidden columns that the other methods read."""
+        members = ",".join(f'"{name}":({_PLAIN_TOKEN})' for name in self.names)
+        groups = "\t".join(f"${number + 1}" for number in range(len(self.names)))
+        tokens = F.split(F.regexp_replace(VALUE, rf"(?s)^(?:\{{{members}\}})?.*+", groups), "\t")
+        # Quoted, because the parser would turn 10.00 into 10.0 and round long numbers.
+        numbers_quoted = F.regexp_replace(VALUE, _UP_TO_A_NUMBER_FIELD, '$1"$2"')
+        parsed = F.when(~_is_usual(), _parse(numbers_quoted, self.names))
+        return messages.withColumn(_TOKENS, tokens).withColumn(_PARSED, parsed)
+
+    def is_object(self) -> Column:
+        """Whether the message begins with a complete, standard JSON object."""
+        return _is_usual() | (F.isnotnull(_PARSED) & F.col(_PARSED)[_UNPARSED].isNull())
+
+    def has_other_fields(self) -> Column:
+        """Whether the object has a top-level field that is not among ``names``."""
+        others = F.array_except(F.json_object_keys(VALUE), F.lit(list(self.names)))
+        return ~_is_usual() & (F.size(others) > 0)
+
+    def scalar(self, name: str) -> Column:
+        """A string's content, or another scalar as it was written; null if missing or null."""
+        token = F.get(_TOKENS, self.names.index(name))
+        content = F.substring(token, 2, F.length(token) - 2)
+        usual = F.when(token.startswith('"'), content).when(token != "null", token)
+        return F.when(_is_usual(), usual).otherwise(F.col(_PARSED)[name])
+
+    def any_value(self, name: str) -> Column:
+        """Like ``scalar``, with objects and arrays as compact JSON."""
+        with_bare_numbers = _parse(F.col(VALUE), [name])[name]
+        return F.when(_opens_with_bracket(name), with_bare_numbers).otherwise(self.scalar(name))
+
+    def is_nested(self, name: str) -> Column:
+        """Whether a field holds an object or array, rather than a string that looks like one."""
+        kind = F.schema_of_variant(_parse(F.col(VALUE), [name], VariantType())[name])
+        return F.when(_opens_with_bracket(name), ~kind.eqNullSafe("STRING")).otherwise(False)
+
+
+def computed_once(rows: DataFrame, kept: Sequence[str], computed: Sequence[str]) -> DataFrame:
+    """Select columns so that later filters are not pushed into the ``computed`` ones.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it,
+    which would parse a message again for every column that the filter mentions. It does not
+    push a filter through a generator that produces those columns.
+    """
+    return rows.select(*kept, F.inline(F.array(F.struct(*computed))))
+
+
+def _is_usual() -> Column:
+    return F.coalesce(F.get(_TOKENS, 0), F.lit("")) != ""
+
+
+def _opens_with_bracket(name: str) -> Column:
+    return F.left(F.col(_PARSED)[name], F.lit(1)).isin("{", "[")
+
+
+def _parse(text: Column, names: Sequence[str], kind: DataType = TEXT) -> Column:
+    schema = record(**dict.fromkeys(names, kind), **{_UNPARSED: TEXT})
+    return F.from_json(text, schema, _STANDARD_JSON)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from payflow.codecs.common import FIELDS, VALUE, computed_once
+from payflow.codecs.fields import VALUE, MessageFields, computed_once
 from payflow.functions import json_text
 from payflow.functions.nulls import any_of
 from payflow.schemas import MONEY, PAYMENT
@@ -19,6 +19,7 @@ WIRE_NAMES = {
     "status": "status",
     "settled_at": "settledAt",
 }
+_FIELDS = MessageFields(tuple(WIRE_NAMES.values()))
 
 
 def inspect_payments(messages: DataFrame, amount_type: DecimalType = MONEY) -> DataFrame:
@@ -27,31 +28,31 @@ def inspect_payments(messages: DataFrame, amount_type: DecimalType = MONEY) -> D
     The reason is the first that applies of ``empty``, ``not_object``, ``unknown_field`` and
     ``bad_value``. Missing and null fields are no fault.
     """
-    text, fields = F.col(VALUE), F.col(FIELDS)
-    wire_names = list(WIRE_NAMES.values())
+    texts = {column: _FIELDS.scalar(field) for column, field in WIRE_NAMES.items()}
     converted = {
-        "amount": json_text.parse_decimal(fields["amount"], amount_type),
-        "settled_at": json_text.parse_instant(fields["settledAt"]),
+        "amount": json_text.parse_decimal(F.col("amount"), amount_type),
+        "settled_at": json_text.parse_instant(F.col("settled_at")),
     }
+    sent = {f"{column}_sent": F.isnotnull(column) for column in converted}
 
-    def is_unreadable(column: str, field: str) -> Column:
+    def is_unreadable(column: str) -> Column:
         if column in converted:
-            return fields[field].isNotNull() & F.isnull(column)
-        return json_text.is_nested(text, fields, field)
+            return F.col(f"{column}_sent") & F.isnull(column)
+        return _FIELDS.is_nested(WIRE_NAMES[column])
 
+    no_object = F.when(json_text.is_blank(F.col(VALUE)), "empty").otherwise("not_object")
     reason = (
-        F.when(json_text.is_blank(text), "empty")
-        .when(~json_text.is_object(fields), "not_object")
-        .when(json_text.has_other_fields(text, wire_names), "unknown_field")
-        .when(any_of(is_unreadable(*names) for names in WIRE_NAMES.items()), "bad_value")
+        F.when(~_FIELDS.is_object(), no_object)
+        .when(_FIELDS.has_other_fields(), "unknown_field")
+        .when(any_of(map(is_unreadable, WIRE_NAMES)), "bad_value")
     )
     inspected = (
-        messages.withColumn(FIELDS, json_text.field_texts(text, wire_names))
-        .withColumns({column: fields[field] for column, field in WIRE_NAMES.items()} | converted)
+        _FIELDS.split(messages)
+        .withColumns(texts)
+        .withColumns(converted | sent)
         .withColumn("reason", reason)
-        .drop(FIELDS)
     )
-    return computed_once(inspected, [*PAYMENT.names, "reason"])
+    return computed_once(inspected, messages.columns, [*PAYMENT.names, "reason"])
 
 
 def decode_payments(
@@ -68,9 +69,9 @@ def decode_payments(
         return inspected.where(valid).drop(VALUE, "reason")
     details = F.to_json(F.struct("reason", *messages.columns))
     failure = F.raise_error(F.concat(F.lit("Invalid payment message: "), details))
-    checked = inspected.where(F.when(valid, True).otherwise(failure)).drop(VALUE, "reason")
-    # Also keeps a later filter from running first and hiding the invalid message.
-    return computed_once(checked, PAYMENT.names)
+    checked = inspected.where(F.when(valid, True).otherwise(failure))
+    # Keeps a later filter from running first and hiding the invalid message.
+    return computed_once(checked, messages.columns, PAYMENT.names).drop(VALUE)
 
 
 def invalid_payments(messages: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payflow.codecs.common import FIELDS, VALUE, computed_once
+from payflow.codecs.fields import VALUE, MessageFields, computed_once
 from payflow.functions import json_text
 from payflow.functions.nulls import any_of
-from payflow.functions.time import MILLISECOND, period_start
 from payflow.schemas import TRANSACTION, TRANSACTION_AMOUNT
 
 # Each column's field name on the wire, in wire order.
@@ -23,6 +22,7 @@ WIRE_NAMES = {
     "created_at": "createdAt",
     "settled_at": "settledAt",
 }
+_FIELDS = MessageFields(tuple(WIRE_NAMES.values()))
 _TEXT_COLUMNS = ("id", "customer_id", "currency", "status")
 _TIME_COLUMNS = ("created_at", "settled_at")
 
@@ -37,28 +37,24 @@ def inspect_transactions(messages: DataFrame) -> DataFrame:
     ``is_object`` is false for a message that the decoder skips. ``amount_sent`` and
     ``created_at_sent`` say that the field held something, whether or not it could be read.
     """
-    text, fields = F.col(VALUE), F.col(FIELDS)
-
-    def decoded(column: str) -> Column:
-        field = WIRE_NAMES[column]
-        if column in _TEXT_COLUMNS:
-            return json_text.any_value_as_text(text, fields, field)
-        if column in _TIME_COLUMNS:
-            return json_text.parse_instant(fields[field])
-        return json_text.parse_decimal(fields[field], TRANSACTION_AMOUNT)
-
-    columns = {column: decoded(column) for column in TRANSACTION.names} | {
-        "is_object": json_text.is_object(fields),
-        "amount_sent": fields["amount"].isNotNull(),
-        "created_at_sent": fields["createdAt"].isNotNull(),
+    texts = {
+        column: _FIELDS.any_value(field) if column in _TEXT_COLUMNS else _FIELDS.scalar(field)
+        for column, field in WIRE_NAMES.items()
+    }
+    converted = {column: json_text.parse_instant(F.col(column)) for column in _TIME_COLUMNS}
+    converted["amount"] = json_text.parse_decimal(F.col("amount"), TRANSACTION_AMOUNT)
+    flags = {
+        "is_object": _FIELDS.is_object(),
+        "amount_sent": F.isnotnull("amount"),
+        "created_at_sent": F.isnotnull("created_at"),
     }
     inspected = (
-        messages.withColumn(FIELDS, json_text.field_texts(text, list(WIRE_NAMES.values())))
-        .withColumns(columns)
-        .withColumns({column: period_start(column, MILLISECOND) for column in _TIME_COLUMNS})
-        .drop(FIELDS)
+        _FIELDS.split(messages)
+        .withColumns(texts)
+        .withColumns(converted | flags)
+        .withColumns({time: F.timestamp_millis(F.unix_millis(time)) for time in _TIME_COLUMNS})
     )
-    return computed_once(inspected, list(columns))
+    return computed_once(inspected, messages.columns, [*TRANSACTION.names, *flags])
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:

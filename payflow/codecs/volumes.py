@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payflow.codecs.common import FIELDS, VALUE, computed_once
+from payflow.codecs.fields import VALUE, MessageFields, computed_once
 from payflow.functions import json_text
-from payflow.schemas import VOLUME_WINDOW, record
+from payflow.functions.nulls import present
+from payflow.schemas import MONEY, VOLUME_WINDOW, WHOLE
 
 # Each column's field name on the wire, in wire order.
 WIRE_NAMES = {
@@ -17,9 +18,7 @@ WIRE_NAMES = {
     "window_start": "windowStart",
     "window_end": "windowEnd",
 }
-_WIRE_SCHEMA = record(
-    **{field: VOLUME_WINDOW[column].dataType for column, field in WIRE_NAMES.items()}
-)
+_FIELDS = MessageFields(tuple(WIRE_NAMES.values()))
 
 
 def encode_volumes(windows: DataFrame, key: str = VALUE) -> DataFrame:
@@ -38,7 +37,16 @@ def encode_volumes(windows: DataFrame, key: str = VALUE) -> DataFrame:
 
 def decode_volumes(records: DataFrame) -> DataFrame:
     """The windows in records made by ``encode_volumes``. A damaged record fails the query."""
-    fields = F.col(FIELDS)
-    parsed = records.select(F.from_json(VALUE, _WIRE_SCHEMA, {"mode": "FAILFAST"}).alias(FIELDS))
-    windows = parsed.select(*(fields[WIRE_NAMES[name]].alias(name) for name in VOLUME_WINDOW.names))
-    return computed_once(windows, VOLUME_WINDOW.names).where(F.isnotnull("window_start"))
+    texts = {column: _FIELDS.scalar(field) for column, field in WIRE_NAMES.items()}
+    required = {
+        "total_amount": json_text.parse_decimal(F.col("total_amount"), MONEY),
+        "payment_count": F.col("payment_count").try_cast(WHOLE),
+        "window_start": json_text.parse_instant(F.col("window_start")),
+        "window_end": json_text.parse_instant(F.col("window_end")),
+    }
+    failure = F.raise_error(F.concat_ws(" ", F.lit("Damaged volume record:"), VALUE))
+    decoded = _FIELDS.split(records).withColumns(texts).withColumns(required)
+    intact = _FIELDS.is_object() & present(*required)
+    checked = decoded.withColumn("intact", F.when(intact, True).otherwise(failure))
+    windows = computed_once(checked, [], [*VOLUME_WINDOW.names, "intact"])
+    return windows.where("intact").drop("intact")

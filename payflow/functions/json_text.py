@@ -1,84 +1,33 @@
 """Exact conversions between JSON text and typed values.
 
 Spark's JSON reader is more forgiving than a payment feed can afford: it takes ``"12,50"`` for
-1250, reads a time without zone in the session's zone, and passes numbers through a double on the
-way to a string. So objects are split into the text of their fields, and each field is then
-checked and converted on its own.
+1250 and reads a time without zone in the session's zone. So the decoders split an object into the
+text of its fields, and each field is checked and converted here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, VariantType
+from pyspark.sql.types import DecimalType
 
 from payflow.functions.time import wall_clock
-from payflow.schemas import INSTANT, TEXT, record
+from payflow.schemas import INSTANT, TEXT
 
 # The string and number tokens of RFC 8259.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-
-# Walks from the previous match over whole strings to the next number that is a field's value.
-_UP_TO_A_NUMBER_FIELD = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+-?[0-9]))*+:\s*+)({_NUMBER})'
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 # ISO-8601 date and time with a zone. Whether the date exists is left to the cast.
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _AFTER_MINUTES = len("2025-10-01T09:03") + 1
 
-_UNPARSED = "_unparsed"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNPARSED,
-}
-
-
-def _parse(text: Column, names: Sequence[str], kind: DataType = TEXT) -> Column:
-    schema = record(**dict.fromkeys(names, kind), **{_UNPARSED: TEXT})
-    return F.from_json(text, schema, _STANDARD_JSON)
-
-
-def field_texts(text: Column, names: Sequence[str]) -> Column:
-    """A struct with the text of each named top-level field; numbers keep every digit.
-
-    Of a repeated field the last counts, and anything after the object is ignored. The struct
-    only means something where ``is_object`` holds for it.
-    """
-    return _parse(F.regexp_replace(text, _UP_TO_A_NUMBER_FIELD, '$1"$2"'), names)
-
-
-def is_object(fields: Column) -> Column:
-    """Whether the result of ``field_texts`` came from a complete, standard JSON object."""
-    return fields.isNotNull() & fields[_UNPARSED].isNull()
-
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null or nothing but JSON white space."""
-    return text.isNull() | (F.btrim(text, F.lit(" \t\r\n")) == "")
-
-
-def has_other_fields(text: Column, names: Sequence[str]) -> Column:
-    """Whether a JSON object has a top-level field that is not among ``names``."""
-    return F.size(F.array_except(F.json_object_keys(text), F.lit(list(names)))) > 0
-
-
-def _opens_with_bracket(field: Column) -> Column:
-    return field.startswith("{") | field.startswith("[")
-
-
-def is_nested(text: Column, fields: Column, name: str) -> Column:
-    """Whether a field holds an object or array, rather than a string that looks like one."""
-    is_string = F.schema_of_variant(_parse(text, [name], VariantType())[name]).eqNullSafe("STRING")
-    return F.when(_opens_with_bracket(fields[name]), ~is_string).otherwise(False)
-
-
-def any_value_as_text(text: Column, fields: Column, name: str) -> Column:
-    """A field as text: strings unchanged, anything else as compact JSON."""
-    with_bare_numbers = _parse(text, [name])[name]
-    return F.when(_opens_with_bracket(fields[name]), with_bare_numbers).otherwise(fields[name])
+    return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
 
 
 def parse_decimal(field: Column, kind: DecimalType) -> Column:
@@ -86,7 +35,7 @@ def parse_decimal(field: Column, kind: DecimalType) -> Column:
     # Rescaling 1e-99999999 exactly would keep a task busy for minutes.
     vanishes = F.abs(field.try_cast("double")) < 10.0 ** -(kind.scale + 1)
     number = F.when(vanishes, F.lit(0).cast(kind)).otherwise(field.try_cast(kind))
-    return F.when(field.rlike(rf"^{_NUMBER}\z"), number)
+    return F.when(field.rlike(rf"^{NUMBER}\z"), number)
 
 
 def parse_instant(field: Column) -> Column:
@@ -128,4 +77,4 @@ def format_object(fields: Mapping[str, Column]) -> Column:
 
 def unquote_number(text: Column, name: str) -> Column:
     """Turn a field that was written as a quoted number into a bare one; ``"NaN"`` stays quoted."""
-    return F.regexp_replace(text, rf'([{{,]"{name}":)"({_NUMBER})"', "$1$2")
+    return F.regexp_replace(text, rf'([{{,]"{name}":)"({NUMBER})"', "$1$2")

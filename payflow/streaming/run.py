@@ -17,12 +17,14 @@ from payflow.sinks import Sink
 from payflow.sources.replay import Replay
 
 # Used unless the session says otherwise. RocksDB keeps state off the heap, and with a changelog a
-# batch uploads what it changed rather than a snapshot.
+# batch uploads what it changed rather than a snapshot. Counting the state's rows for the progress
+# report would cost an extra lookup per write, which halves throughput.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _POLL_SECONDS = 1
