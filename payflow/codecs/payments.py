@@ -2,76 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from payflow.codecs.fields import VALUE, MessageFields, computed_once
-from payflow.functions import json_text
-from payflow.functions.nulls import any_of
-from payflow.schemas import MONEY, PAYMENT
+from payflow.codecs.wire import VALUE, WireFormat, pinned
+from payflow.functions.json_text import is_blank
+from payflow.schemas import PAYMENT
 
-# Each column's field name on the wire, in wire order.
-WIRE_NAMES = {
-    "payment_id": "paymentId",
-    "amount": "amount",
-    "customer_id": "customerId",
-    "status": "status",
-    "settled_at": "settledAt",
-}
-_FIELDS = MessageFields(tuple(WIRE_NAMES.values()))
+PAYMENT_JSON = WireFormat(
+    PAYMENT,
+    # Each column's field name on the wire, in wire order.
+    {
+        "payment_id": "paymentId",
+        "amount": "amount",
+        "customer_id": "customerId",
+        "status": "status",
+        "settled_at": "settledAt",
+    },
+)
 
 
-def inspect_payments(messages: DataFrame, amount_type: DecimalType = MONEY) -> DataFrame:
+def inspect_payments(messages: DataFrame) -> DataFrame:
     """Add the payment columns and ``reason``, which is null for a valid message.
 
     The reason is the first that applies of ``empty``, ``not_object``, ``unknown_field`` and
     ``bad_value``. Missing and null fields are no fault.
     """
-    texts = {column: _FIELDS.scalar(field) for column, field in WIRE_NAMES.items()}
-    converted = {
-        "amount": json_text.parse_decimal(F.col("amount"), amount_type),
-        "settled_at": json_text.parse_instant(F.col("settled_at")),
-    }
-    sent = {f"{column}_sent": F.isnotnull(column) for column in converted}
-
-    def is_unreadable(column: str) -> Column:
-        if column in converted:
-            return F.col(f"{column}_sent") & F.isnull(column)
-        return _FIELDS.is_nested(WIRE_NAMES[column])
-
-    no_object = F.when(json_text.is_blank(F.col(VALUE)), "empty").otherwise("not_object")
+    no_object = F.when(is_blank(F.col(VALUE)), "empty").otherwise("not_object")
     reason = (
-        F.when(~_FIELDS.is_object(), no_object)
-        .when(_FIELDS.has_other_fields(), "unknown_field")
-        .when(any_of(map(is_unreadable, WIRE_NAMES)), "bad_value")
-    )
-    inspected = (
-        _FIELDS.split(messages)
-        .withColumns(texts)
-        .withColumns(converted | sent)
-        .withColumn("reason", reason)
+        F.when(~PAYMENT_JSON.is_object(), no_object)
+        .when(PAYMENT_JSON.has_other_fields(), "unknown_field")
+        .when(PAYMENT_JSON.has_unreadable_field(), "bad_value")
     )
-    return computed_once(inspected, messages.columns, [*PAYMENT.names, "reason"])
+    return PAYMENT_JSON.decode(messages, reason=reason)
 
 
-def decode_payments(
-    messages: DataFrame, *, stop_at_invalid: bool = False, amount_type: DecimalType = MONEY
-) -> DataFrame:
+def decode_payments(messages: DataFrame, *, stop_at_invalid: bool = False) -> DataFrame:
     """The valid messages as typed payments.
 
     Invalid messages are left out (``invalid_payments`` lists them). With ``stop_at_invalid`` one
     of them fails the query instead, with an error that says where it came from and what is wrong.
     """
-    valid = F.isnull("reason")
-    inspected = inspect_payments(messages, amount_type)
-    if not stop_at_invalid:
-        return inspected.where(valid).drop(VALUE, "reason")
-    details = F.to_json(F.struct("reason", *messages.columns))
-    failure = F.raise_error(F.concat(F.lit("Invalid payment message: "), details))
-    checked = inspected.where(F.when(valid, True).otherwise(failure))
-    # Keeps a later filter from running first and hiding the invalid message.
-    return computed_once(checked, messages.columns, PAYMENT.names).drop(VALUE)
+    accepted = F.isnull("reason")
+    if stop_at_invalid:
+        details = F.to_json(F.struct("reason", *messages.columns))
+        failure = F.raise_error(F.concat(F.lit("Invalid payment message: "), details))
+        # Pinned, so that a later filter cannot run first and hide the invalid message.
+        accepted = pinned(F.when(accepted, True).otherwise(failure))
+    return inspect_payments(messages).where(accepted).drop(VALUE, "reason")
 
 
 def invalid_payments(messages: DataFrame) -> DataFrame:
@@ -93,9 +71,3 @@ def with_event_times(messages: DataFrame) -> DataFrame:
         F.unix_millis(event_time).alias("event_time_ms"),
         F.when(from_payload, "payload").otherwise("record").alias("time_source"),
     )
-
-
-def payment_json() -> Column:
-    """A row's payment columns as the message that ``decode_payments`` reads back unchanged."""
-    values = {field: F.col(column) for column, field in WIRE_NAMES.items()}
-    return json_text.format_object(values | {"settledAt": json_text.format_instant("settled_at")})

@@ -7,13 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payflow.codecs.fields import VALUE, MessageFields, computed_once
-from payflow.functions import json_text
+from payflow.codecs.wire import VALUE, WireFormat
 from payflow.functions.nulls import any_of
-from payflow.schemas import TRANSACTION, TRANSACTION_AMOUNT
+from payflow.schemas import OUTBOX_TRANSACTION, TRANSACTION
 
 # Each column's field name on the wire, in wire order.
-WIRE_NAMES = {
+_WIRE_NAMES = {
     "id": "id",
     "customer_id": "customerId",
     "amount": "amount",
@@ -22,10 +21,12 @@ WIRE_NAMES = {
     "created_at": "createdAt",
     "settled_at": "settledAt",
 }
-_FIELDS = MessageFields(tuple(WIRE_NAMES.values()))
+# The publisher writes amounts as doubles, and consumers read them as decimals.
+OUTBOX_JSON = WireFormat(OUTBOX_TRANSACTION, _WIRE_NAMES)
+TRANSACTION_JSON = WireFormat(TRANSACTION, _WIRE_NAMES)
+
 _TEXT_COLUMNS = ("id", "customer_id", "currency", "status")
 _TIME_COLUMNS = ("created_at", "settled_at")
-
 # The wire format has four digits for the year.
 _FIRST_INSTANT = datetime.min.replace(tzinfo=timezone.utc)
 _LAST_INSTANT = datetime.max.replace(tzinfo=timezone.utc)
@@ -37,24 +38,14 @@ def inspect_transactions(messages: DataFrame) -> DataFrame:
     ``is_object`` is false for a message that the decoder skips. ``amount_sent`` and
     ``created_at_sent`` say that the field held something, whether or not it could be read.
     """
-    texts = {
-        column: _FIELDS.any_value(field) if column in _TEXT_COLUMNS else _FIELDS.scalar(field)
-        for column, field in WIRE_NAMES.items()
-    }
-    converted = {column: json_text.parse_instant(F.col(column)) for column in _TIME_COLUMNS}
-    converted["amount"] = json_text.parse_decimal(F.col("amount"), TRANSACTION_AMOUNT)
-    flags = {
-        "is_object": _FIELDS.is_object(),
-        "amount_sent": F.isnotnull("amount"),
-        "created_at_sent": F.isnotnull("created_at"),
-    }
-    inspected = (
-        _FIELDS.split(messages)
-        .withColumns(texts)
-        .withColumns(converted | flags)
-        .withColumns({time: F.timestamp_millis(F.unix_millis(time)) for time in _TIME_COLUMNS})
+    decoded = TRANSACTION_JSON.decode(
+        messages,
+        is_object=TRANSACTION_JSON.is_object(),
+        amount_sent=TRANSACTION_JSON.was_sent("amount"),
+        created_at_sent=TRANSACTION_JSON.was_sent("created_at"),
     )
-    return computed_once(inspected, messages.columns, [*TRANSACTION.names, *flags])
+    in_millis = {time: F.timestamp_millis(F.unix_millis(time)) for time in _TIME_COLUMNS}
+    return decoded.withColumns(in_millis)
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
@@ -63,16 +54,6 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
     return inspect_transactions(messages).where("is_object").select(*origin, *TRANSACTION.names)
 
 
-def transaction_json() -> Column:
-    """An outbox row as its JSON message. The amount is a double and is written as one."""
-    values = {field: F.col(column) for column, field in WIRE_NAMES.items()} | {
-        "amount": json_text.format_double(F.col("amount")),
-        "createdAt": json_text.format_instant("created_at"),
-        "settledAt": json_text.format_instant("settled_at"),
-    }
-    return json_text.unquote_number(json_text.format_object(values), "amount")
-
-
 def serialization_fault() -> Column:
     """Why an outbox row has no faithful JSON form, or null if it has one."""
     broken_text = any_of(~F.is_valid_utf8(column) for column in _TEXT_COLUMNS)

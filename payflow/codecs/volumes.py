@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payflow.codecs.fields import VALUE, MessageFields, computed_once
-from payflow.functions import json_text
+from payflow.codecs.wire import VALUE, WireFormat, pinned
 from payflow.functions.nulls import present
-from payflow.schemas import MONEY, VOLUME_WINDOW, WHOLE
+from payflow.schemas import VOLUME_WINDOW
 
-# Each column's field name on the wire, in wire order.
-WIRE_NAMES = {
-    "customer_id": "customerId",
-    "total_amount": "totalAmount",
-    "payment_count": "count",
-    "window_start": "windowStart",
-    "window_end": "windowEnd",
-}
-_FIELDS = MessageFields(tuple(WIRE_NAMES.values()))
+VOLUME_JSON = WireFormat(
+    VOLUME_WINDOW,
+    # Each column's field name on the wire, in wire order.
+    {
+        "customer_id": "customerId",
+        "total_amount": "totalAmount",
+        "payment_count": "count",
+        "window_start": "windowStart",
+        "window_end": "windowEnd",
+    },
+)
 
 
 def encode_volumes(windows: DataFrame, key: str = VALUE) -> DataFrame:
@@ -27,26 +28,14 @@ def encode_volumes(windows: DataFrame, key: str = VALUE) -> DataFrame:
     By default the key repeats the value, which spreads even the busiest customer over all
     partitions. ``key="customer_id"`` keeps a customer's records in order instead.
     """
-    values = {field: F.col(column) for column, field in WIRE_NAMES.items()} | {
-        "windowStart": json_text.format_instant("window_start"),
-        "windowEnd": json_text.format_instant("window_end"),
-    }
-    encoded = windows.withColumn(VALUE, json_text.format_object(values))
+    encoded = windows.withColumn(VALUE, VOLUME_JSON.encode())
     return encoded.select(F.col(key).alias("msg_key"), VALUE)
 
 
 def decode_volumes(records: DataFrame) -> DataFrame:
     """The windows in records made by ``encode_volumes``. A damaged record fails the query."""
-    texts = {column: _FIELDS.scalar(field) for column, field in WIRE_NAMES.items()}
-    required = {
-        "total_amount": json_text.parse_decimal(F.col("total_amount"), MONEY),
-        "payment_count": F.col("payment_count").try_cast(WHOLE),
-        "window_start": json_text.parse_instant(F.col("window_start")),
-        "window_end": json_text.parse_instant(F.col("window_end")),
-    }
+    complete = present("total_amount", "payment_count", "window_start", "window_end")
+    decoded = VOLUME_JSON.decode(records, intact=VOLUME_JSON.is_object() & complete)
     failure = F.raise_error(F.concat_ws(" ", F.lit("Damaged volume record:"), VALUE))
-    decoded = _FIELDS.split(records).withColumns(texts).withColumns(required)
-    intact = _FIELDS.is_object() & present(*required)
-    checked = decoded.withColumn("intact", F.when(intact, True).otherwise(failure))
-    windows = computed_once(checked, [], [*VOLUME_WINDOW.names, "intact"])
-    return windows.where("intact").drop("intact")
+    checked = decoded.where(pinned(F.when(F.col("intact"), True).otherwise(failure)))
+    return checked.select(*VOLUME_WINDOW.names)

@@ -1,14 +1,12 @@
 """Exact conversions between JSON text and typed values.
 
 Spark's JSON reader is more forgiving than a payment feed can afford: it takes ``"12,50"`` for
-1250 and reads a time without zone in the session's zone. So the decoders split an object into the
-text of its fields, and each field is checked and converted here.
+1250 and reads a time without zone in the session's zone. Its writer has one fixed number of
+fraction digits for times. So single fields are checked, read and written here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -30,33 +28,40 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
 
 
-def parse_decimal(field: Column, kind: DecimalType) -> Column:
+def parse_decimal(text: Column, kind: DecimalType) -> Column:
     """A JSON number rounded half away from zero; null if it is none or does not fit ``kind``."""
     # Rescaling 1e-99999999 exactly would keep a task busy for minutes.
-    vanishes = F.abs(field.try_cast("double")) < 10.0 ** -(kind.scale + 1)
-    number = F.when(vanishes, F.lit(0).cast(kind)).otherwise(field.try_cast(kind))
-    return F.when(field.rlike(rf"^{NUMBER}\z"), number)
+    vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(kind.scale + 1)
+    number = F.when(vanishes, F.lit(0).cast(kind)).otherwise(text.try_cast(kind))
+    return F.when(text.rlike(rf"^{NUMBER}\z"), number)
 
 
-def parse_instant(field: Column) -> Column:
+def parse_instant(text: Column) -> Column:
     """An ISO-8601 time with ``Z`` or an offset, cut to microseconds; null for anything else."""
-    has_seconds = F.substring(field, _AFTER_MINUTES, 1) == ":"
-    padded = F.overlay(field, F.lit(":00"), _AFTER_MINUTES, 0)
-    complete = F.when(has_seconds, field).otherwise(padded)
-    return F.when(field.rlike(_ISO_INSTANT), complete.try_cast(INSTANT))
+    has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
+    padded = F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0)
+    complete = F.when(has_seconds, text).otherwise(padded)
+    return F.when(text.rlike(_ISO_INSTANT), complete.try_cast(INSTANT))
+
+
+def format_text(text: Column) -> Column:
+    """A JSON string in which only quotes, backslashes and control characters are escaped."""
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(_in_quotes(text))
 
 
-def format_instant(instant: Column | str) -> Column:
-    """ISO-8601 in UTC, with the fewest of 0, 3 or 6 fraction digits that lose nothing."""
-    seconds = F.substring_index(wall_clock(instant).cast(TEXT), ".", 1)
+def format_instant(instant: Column) -> Column:
+    """An ISO-8601 string in UTC, with the fewest of 0, 3 or 6 fraction digits that lose nothing."""
+    without_trailing_zeros = F.replace(wall_clock(instant).cast(TEXT), F.lit(" "), F.lit("T"))
     fraction = F.pmod(F.unix_micros(instant), F.lit(1_000_000))
-    width = F.when(fraction == 0, 0).when(fraction % 1000 == 0, 4).otherwise(7)
-    digits = F.left(F.concat(F.lit("."), F.lpad(fraction.cast(TEXT), 6, "0")), width)
-    return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), digits, F.lit("Z"))
+    zeros = F.when(fraction == 0, "")
+    for unit, padding in ((100_000, "00"), (10_000, "0"), (1_000, ""), (100, "00"), (10, "0")):
+        zeros = zeros.when(fraction % unit == 0, padding)
+    return _in_quotes(without_trailing_zeros, zeros.otherwise(""), F.lit("Z"))
 
 
 def format_double(number: Column) -> Column:
-    """The shortest decimal that reads back equal: ``12.0``, ``0.1``, ``1.25E7``.
+    """The shortest decimal that reads back equal: ``12.0``, ``1.25E7``, or quoted ``"NaN"``.
 
     Before Java 19 the cast prints surplus digits for some very large and very small values, such
     as 1.9999999999999998E23 for 2e23. Those are tried again with 15, 16 and 17 digits.
@@ -65,16 +70,12 @@ def format_double(number: Column) -> Column:
     shorter = [F.format_string(f"%.{places}E", number) for places in (14, 15, 16)]
     exact = F.coalesce(*(F.when(text.try_cast("double") == number, text) for text in shorter))
     trimmed = F.regexp_replace(exact, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-    may_have_surplus = printed.contains("E") & (F.length(printed) > 17)
-    return F.coalesce(F.when(may_have_surplus, trimmed), printed)
-
-
-def format_object(fields: Mapping[str, Column]) -> Column:
-    """A compact JSON object with the fields in the given order; nulls are written."""
-    members = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return F.to_json(members, {"ignoreNullFields": "false"})
+    return (
+        F.when(~(F.abs(number) < float("inf")), _in_quotes(printed))
+        .when(printed.contains("E") & (F.length(printed) > 17), trimmed)
+        .otherwise(printed)
+    )
 
 
-def unquote_number(text: Column, name: str) -> Column:
-    """Turn a field that was written as a quoted number into a bare one; ``"NaN"`` stays quoted."""
-    return F.regexp_replace(text, rf'([{{,]"{name}":)"({NUMBER})"', "$1$2")
+def _in_quotes(*parts: Column) -> Column:
+    return F.concat(F.lit('"'), *parts, F.lit('"'))

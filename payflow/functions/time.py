@@ -88,10 +88,9 @@ def utc_weekday(instant: Column | str) -> Column:
     return F.weekday(utc_date(instant))
 
 
-def wall_clock(instant: Column | str, zone: str = UTC) -> Column:
-    """What a clock in ``zone`` shows at the instant, as a timestamp without zone."""
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_WALL_CLOCK_EPOCH))
-    return in_utc if zone == UTC else F.convert_timezone(F.lit(UTC), F.lit(zone), in_utc)
+def wall_clock(instant: Column | str) -> Column:
+    """What a UTC clock shows at the instant, as a timestamp without zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_WALL_CLOCK_EPOCH))
 
 
 def read_as_utc(reading: Column | str) -> Column:

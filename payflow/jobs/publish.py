@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payflow.codecs.transactions import serialization_fault, transaction_json
+from payflow.codecs.transactions import OUTBOX_JSON, serialization_fault
 from payflow.functions.nulls import nulls_last
 from payflow.functions.status import is_pending
 from payflow.operators.ordered import OrderedRows
@@ -28,6 +28,8 @@ _log = logging.getLogger(__name__)
 REJECTED_TRANSACTION = record(OUTBOX_TRANSACTION, reason=TEXT)
 ARCHIVED_TRANSACTION = record(record(replay_position=WHOLE), TRANSACTION_EVENT)
 
+_RANGE = "from_position"
+
 
 def _creation_order() -> list[Column | str]:
     """By creation time and id, with a Pending row ahead of its twin."""
@@ -49,7 +51,7 @@ def publish_transactions(outbox: DataFrame, topic: Topic, rejects: Sink) -> None
         "created_at",
         "id",
         (~is_pending()).alias("is_twin"),
-        transaction_json().alias("msg_value"),
+        OUTBOX_JSON.encode().alias("msg_value"),
         F.col("customer_id").alias("msg_key"),
     )
     in_order = OrderedRows(records, [], [*_creation_order(), "msg_value", "msg_key"])
@@ -60,20 +62,20 @@ def publish_transactions(outbox: DataFrame, topic: Topic, rejects: Sink) -> None
 def write_sorted_archive(transactions: DataFrame, folder: str) -> None:
     """Number all rows in order of creation and write them to a new folder of sorted files.
 
-    Each file holds one range of ``replay_position`` and file names ascend with it, so a reader can
-    replay the files one after another or skip to a position by their statistics.
+    Each subfolder ``from_position=<n>`` holds one range of ``replay_position``, so a reader can
+    replay them one after another or go straight to a position.
     """
     rows = require_schema(transactions, TRANSACTION_EVENT).withColumn("is_twin", ~is_pending())
     rest = nulls_last("arrived_at", "status", "settled_at", "customer_id", "currency", "amount")
     (
         OrderedRows(rows, [], [*_creation_order(), *rest])
-        .with_row_numbers("replay_position")
-        .select(*ARCHIVED_TRANSACTION.names)
-        .orderBy("replay_position")
-        .write.parquet(folder)
+        .with_row_numbers("replay_position", run_start=_RANGE)
+        .select(*ARCHIVED_TRANSACTION.names, _RANGE)
+        .sortWithinPartitions(_RANGE, "replay_position")
+        .write.parquet(folder, partitionBy=_RANGE)
     )
 
 
 def read_sorted_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that ``write_sorted_archive`` wrote."""
-    return spark.read.schema(ARCHIVED_TRANSACTION).parquet(folder)
+    return spark.read.schema(ARCHIVED_TRANSACTION).parquet(folder).drop(_RANGE)

@@ -6,8 +6,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payflow.codecs.transactions import decode_transactions
+from payflow.codecs.transactions import TRANSACTION_JSON, decode_transactions
 from payflow.functions.time import interval
+from payflow.schemas import TRANSACTION
 from payflow.sinks import Sink
 from payflow.streaming.run import RunningJob, StreamRun
 
@@ -21,17 +22,24 @@ def declare(rows: DataFrame, name: str) -> DataFrame:
 
 
 def declare_transactions(
-    messages: DataFrame, name: str = TRANSACTIONS, lateness: timedelta | None = None
+    messages: DataFrame,
+    name: str = TRANSACTIONS,
+    *,
+    lateness: timedelta | None = None,
+    wire_names: bool = False,
 ) -> DataFrame:
     """Register a topic of JSON transactions as a typed table.
 
-    The table has the seven transaction columns and the messages' metadata. With a ``lateness``,
-    ``created_at`` becomes its event time, so SQL that groups by ``window(created_at, …)`` can
-    append closed windows.
+    The table has the messages' metadata and the seven transaction columns, or with ``wire_names``
+    just the seven, spelled as in the JSON. With a ``lateness``, the creation time becomes its
+    event time, so SQL that groups by a ``window`` of it can append closed windows.
     """
     transactions = decode_transactions(messages)
     if lateness is not None:
         transactions = transactions.withWatermark("created_at", interval(lateness))
+    if wire_names:
+        seven = transactions.select(*TRANSACTION.names)
+        transactions = seven.withColumnsRenamed(dict(TRANSACTION_JSON.names))
     return declare(transactions, name)
 
 

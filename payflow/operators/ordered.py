@@ -1,54 +1,39 @@
-"""Running sums, row numbers and neighbours that do not send a key's rows to one task.
+"""Running sums, row numbers and neighbours that do not send a hot key's rows to one task.
 
 ``Window.partitionBy(key).orderBy(time)`` sorts all rows of a key in a single task, which stops
-working once one customer holds a third of a feed. Here the order is cut into slices first:
+working once one customer holds a third of a feed. Here such keys are cut into slices first:
 
-1. A bounded number of rows is drawn as *cuts*. A key gets cuts in proportion to its rows, so
-   most keys get none and stay whole.
-2. One aggregate summarises each slice. From these summaries, at most three per cut, comes what
-   each slice inherits from the slices before it.
-3. The window function runs per slice, and the inherited part is added to its result.
+1. One aggregate summarises each slice. From these summaries, at most two per cut, comes what each
+   slice inherits from the slices before it.
+2. The window function runs per slice, and the inherited part is added to its result.
+3. In a flood of tied rows the result follows from the summaries alone, so they are spread over
+   many tasks. Neither a busy instant nor a mass of copies forms a hot group.
 
-Rows that tie with a cut form a slice of their own, whose result follows from the summaries alone.
-They are spread over many tasks, so neither a busy instant nor a flood of copies forms a hot group.
-
-The draw only decides how work is divided; results are exact for any cuts. The input is read three
-times and shuffled once, so it must be deterministic, and is best materialized if it is costly.
+If no key is hot, this is a plain window. Otherwise the input is read three times, though shuffled
+only once, so it must be deterministic and is best materialized if it is costly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payflow.functions.nulls import all_of
+from payflow.operators.slices import SLICE, SPLIT_KEY, Slices, Slicing, in_flood
 from payflow.session import shuffle_partitions
 
-_SPLIT = "_split"
-_CUTS = "_cuts"
-_SLICE = "_slice"
 _SPREAD = "_spread"
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
-_COPIES_PER_RUN = 100_000
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """How cuts are drawn. ``max_cuts`` bounds everything that is collected or broadcast."""
-
-    candidate_share: float = 0.002
-    cuts_per_partition: int = 16
-    max_cuts: int = 65_536
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+_LONGEST_ARRAY = 100_000
 
 
 class OrderedRows:
     """The rows of each key in ascending order, nulls first; with no keys, one order over all.
 
-    Each method returns the input rows with new columns. Null is a key like any other.
+    Each method returns the input rows with new columns. Null is a key like any other. If ``rows``
+    are an aggregate, passing its input as ``spread_like`` saves computing it just to find cuts.
     """
 
     def __init__(
@@ -57,18 +42,19 @@ class OrderedRows:
         keys: Sequence[str],
         order: Sequence[Column | str],
         slicing: Slicing = Slicing(),
+        spread_like: DataFrame | None = None,
     ) -> None:
         named = {key if isinstance(key, str) else f"_order_{i}": key for i, key in enumerate(order)}
         computed = {name: key for name, key in named.items() if isinstance(key, Column)}
-        self._columns = rows.columns
+        self._columns, self._keys, self._order = rows.columns, list(keys), list(named)
         self._rows = rows.withColumns(computed)
-        self._keys = list(keys)
-        self._order = list(named)
-        self._cuts, self._longest_cut_list = self._draw_cuts(slicing)
+        drawn_from = self._rows if spread_like is None else spread_like.withColumns(computed)
+        self._slices = Slices(drawn_from, keys, self._order, slicing)
 
-        self._in_slice = Window.partitionBy(*keys, _SLICE, _SPREAD).orderBy(*self._order)
-        self._slices = Window.partitionBy(_SPLIT).orderBy(_SLICE)
-        self._earlier_slices = self._slices.rowsBetween(Window.unboundedPreceding, -1)
+        within = [*keys, SLICE, _SPREAD] if self._slices.needed else keys
+        self._in_slice = Window.partitionBy(*within).orderBy(*self._order)
+        self._across_slices = Window.partitionBy(SPLIT_KEY).orderBy(SLICE)
+        self._earlier_slices = self._across_slices.rowsBetween(*_ALL_BEFORE)
 
     def with_running_sums(
         self, sums: Mapping[str, Column], key_totals: Mapping[str, Column] | None = None
@@ -80,25 +66,26 @@ class OrderedRows:
         inherited, results = {}, {}
         for name, value in sums.items():
             before = F.sum(F.sum(value)).over(self._earlier_slices)
-            through = F.sum(F.sum(value)).over(self._slices)
-            inherited[f"_inherited_{name}"] = F.when(_ties_with_cut(), through).otherwise(before)
-            own = F.when(~_ties_with_cut(), F.sum(value).over(self._in_slice))
-            results[name] = F.zeroifnull(own) + F.zeroifnull(f"_inherited_{name}")
+            through = F.sum(F.sum(value)).over(self._across_slices)
+            inherited[name] = F.when(in_flood(), through).otherwise(before)
+            own = F.when(~in_flood(), F.sum(value).over(self._in_slice))
+            results[name] = F.zeroifnull(own) + F.zeroifnull(_inherited(name))
         for name, value in (key_totals or {}).items():
-            of_split_key = F.sum(F.sum(value)).over(self._slices.rowsBetween(*_ALL_ROWS))
+            inherited[name] = F.sum(F.sum(value)).over(self._across_slices.rowsBetween(*_ALL_ROWS))
             of_whole_key = F.sum(value).over(self._in_slice.rowsBetween(*_ALL_ROWS))
-            inherited[f"_inherited_{name}"] = of_split_key
-            results[name] = F.zeroifnull(F.coalesce(f"_inherited_{name}", of_whole_key))
-        return self._finish(self._inheriting(self._per_slice(inherited)), results)
+            results[name] = F.zeroifnull(F.coalesce(_inherited(name), of_whole_key))
+        return self._finish(self._inheriting(inherited), results)
 
-    def with_max_before(self, name: str, value: Column) -> DataFrame:
-        """The greatest value among the key's rows strictly before this one, or null.
+    def with_max_before(self, values: Mapping[str, Column]) -> DataFrame:
+        """The greatest of each value among the key's rows strictly before this one, or null.
 
         The order must be a single whole number.
         """
-        per_slice = self._per_slice({"_inherited": F.max(F.max(value)).over(self._earlier_slices)})
-        own = F.max(value).over(self._in_slice.rangeBetween(Window.unboundedPreceding, -1))
-        return self._finish(self._inheriting(per_slice), {name: F.greatest(own, "_inherited")})
+        return self._with_extremes_before(values, F.max, F.greatest)
+
+    def with_min_before(self, values: Mapping[str, Column]) -> DataFrame:
+        """Like ``with_max_before``, for the least of each value."""
+        return self._with_extremes_before(values, F.min, F.least)
 
     def with_previous(self, name: str, carried: Sequence[str] = ()) -> DataFrame:
         """A struct of the previous row's order and ``carried`` columns; null for a key's first.
@@ -106,102 +93,90 @@ class OrderedRows:
         No two rows of a key may tie, since "previous" would have no meaning between them.
         """
         row = F.struct(*self._order, *carried)
-        per_slice = self._per_slice({"_inherited": F.lag(F.max(row)).over(self._slices)})
-        previous = F.coalesce(F.lag(row).over(self._in_slice), "_inherited")
-        return self._finish(self._inheriting(per_slice), {name: previous})
+        rows = self._inheriting({name: F.lag(F.max(row)).over(self._across_slices)})
+        previous = F.coalesce(F.lag(row).over(self._in_slice), _inherited(name))
+        return self._finish(rows, {name: previous})
 
-    def with_row_numbers(self, name: str) -> DataFrame:
+    def with_row_numbers(self, name: str, run_start: str | None = None) -> DataFrame:
         """Number each key's rows from 1 without gaps.
 
         Keys and order must cover all columns, so that rows which tie are copies of each other and
         the numbering is the same on every run.
+
+        The result lies in runs of consecutive numbers, each held by one task. ``run_start`` names
+        a column for the first number of the row's run, by which to write them without a shuffle.
         """
         unordered = set(self._columns) - {*self._keys, *self._order}
         if unordered:
             raise ValueError(f"the order leaves ties open: add {sorted(unordered)}")
-        earlier = F.zeroifnull(F.sum(F.count("*")).over(self._earlier_slices))
-        copies = F.when(_ties_with_cut(), F.count("*"))
-        summaries = self._per_slice({"_inherited": earlier, "_copies": copies})
-        per_slice = summaries.sparkSession.createDataFrame(summaries.toArrow(), summaries.schema)
-
-        between_cuts = self._inheriting(per_slice).where(F.isnull("_copies"))
-        number = F.row_number().over(self._in_slice) + F.zeroifnull("_inherited")
-        return self._finish(between_cuts, {name: number}).unionByName(
-            self._numbered_copies_of_cuts(per_slice, name)
+        inherited = {"rows": F.sum(F.count("*")).over(self._earlier_slices), "own": F.count("*")}
+        earlier = F.zeroifnull(_inherited("rows")).cast("long")
+
+        def numbered(rows: DataFrame, number: Column, first: Column) -> DataFrame:
+            return self._finish(rows, {name: number} | ({run_start: first} if run_start else {}))
+
+        in_slice = earlier + F.row_number().over(self._in_slice)
+        if not self._slices.has_floods:
+            return numbered(self._inheriting(inherited), in_slice, earlier + 1)
+
+        # Both branches need the summaries, which are few, so they are computed beforehand.
+        planned = self._summaries(inherited)
+        summaries = planned.sparkSession.createDataFrame(planned.toArrow(), planned.schema)
+        floods = self._slices.floods().join(F.broadcast(summaries), [SPLIT_KEY, SLICE])
+        copies = _counted_out(floods, earlier + 1, earlier + F.col(_inherited("own")))
+        return numbered(self._joined(summaries).where(~in_flood()), in_slice, earlier + 1).union(
+            numbered(copies, F.col("_number"), F.col("_run"))
         )
 
-    def _draw_cuts(self, slicing: Slicing) -> tuple[DataFrame, int]:
-        """One row per split key with its sorted cuts, fixed so that every later scan agrees."""
-        spark = self._rows.sparkSession
-        places = min(slicing.max_cuts, slicing.cuts_per_partition * shuffle_partitions(spark))
-        candidate = F.struct(*self._keys, F.struct(*self._order).alias("_cut"))
-        candidates = self._rows.sample(slicing.candidate_share, seed=1).select(
-            candidate.alias("_candidate"),
-            F.floor(F.rand(1 << 32) * places).alias("_place"),
-            F.rand(1 << 33).alias("_lot"),
-        )
-        cuts = (
-            candidates.groupBy("_place")
-            .agg(F.min_by("_candidate", "_lot").alias("_winner"))
-            .select("_winner.*")
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_set("_cut")).alias(_CUTS))
-            .withColumn(_SPLIT, F.monotonically_increasing_id())
-        )
-        drawn = cuts.toArrow()
-        longest = pc.max(pc.list_value_length(drawn[_CUTS])).as_py() or 0
-        return spark.createDataFrame(drawn, cuts.schema), longest
-
-    def _with_cuts(self, how: str) -> DataFrame:
-        if not self._keys:
-            shared = {name: self._cuts.select(name).scalar() for name in (_SPLIT, _CUTS)}
-            return self._rows.withColumns(shared)
-        renamed = {key: f"_cut_{key}" for key in self._keys}
-        same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-        cuts = F.broadcast(self._cuts.withColumnsRenamed(renamed))
-        return self._rows.join(cuts, same_key, how).drop(*renamed.values())
-
-    def _sliced(self, how: str) -> DataFrame:
-        """Rows with their slice: 2n after the n-th cut, 2n + 1 for a tie with the next one."""
-        place, passed = F.col("_place"), F.col("_passed")
-        rows = self._with_cuts(how).withColumns(
-            {"_place": F.struct(*self._order), "_passed": F.lit(0)}
-        )
-        # A binary search with one projection per step, so that it stays in generated code.
-        for bit in reversed(range(self._longest_cut_list.bit_length())):
-            step = 1 << bit
-            beyond = F.get(_CUTS, passed + (step - 1)) < place
-            rows = rows.withColumn("_passed", passed + F.when(beyond, step).otherwise(0))
-        ties = F.get(_CUTS, passed).eqNullSafe(place).cast("int")
-        return rows.select(*self._rows.columns, _SPLIT, (2 * passed + ties).alias(_SLICE))
-
-    def _per_slice(self, columns: Mapping[str, Column]) -> DataFrame:
-        named = [column.alias(name) for name, column in columns.items()]
-        return self._sliced("inner").groupBy(_SPLIT, _SLICE).agg(*named)
-
-    def _inheriting(self, per_slice: DataFrame) -> DataFrame:
+    def _with_extremes_before(
+        self, values: Mapping[str, Column], of_rows: Callable, of_columns: Callable
+    ) -> DataFrame:
+        earlier_rows = self._in_slice.rangeBetween(*_ALL_BEFORE)
+        inherited, results = {}, {}
+        for name, value in values.items():
+            inherited[name] = of_rows(of_rows(value)).over(self._earlier_slices)
+            results[name] = of_columns(of_rows(value).over(earlier_rows), _inherited(name))
+        return self._finish(self._inheriting(inherited), results)
+
+    def _inheriting(self, inherited: Mapping[str, Column]) -> DataFrame:
+        """The labelled rows with what their slice inherits, given as aggregates over slices."""
+        if self._slices.needed:
+            return self._joined(self._summaries(inherited))
+        nothing = {_inherited(name): F.lit(None) for name in inherited}
+        return self._rows.withColumns(nothing | {SLICE: F.lit(0)})
+
+    def _summaries(self, inherited: Mapping[str, Column]) -> DataFrame:
+        named = [column.alias(_inherited(name)) for name, column in inherited.items()]
+        return self._slices.label_split_keys(self._rows).groupBy(SPLIT_KEY, SLICE).agg(*named)
+
+    def _joined(self, summaries: DataFrame) -> DataFrame:
         # Unlike a random salt, a row's input partition is the same when a task is run again.
-        spread = F.when(_ties_with_cut(), F.spark_partition_id())
-        joined = self._sliced("left").join(F.broadcast(per_slice), [_SPLIT, _SLICE], "left")
-        return joined.withColumn(_SPREAD, spread)
+        spread = F.when(in_flood(), F.spark_partition_id())
+        return (
+            self._slices.label(self._rows)
+            .join(F.broadcast(summaries), [SPLIT_KEY, SLICE], "left")
+            .withColumn(_SPREAD, spread)
+        )
 
     def _finish(self, rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
         return rows.select(*self._columns, *(value.alias(name) for name, value in results.items()))
 
-    def _numbered_copies_of_cuts(self, per_slice: DataFrame, name: str) -> DataFrame:
-        """Write out each cut as often as it occurs, in runs that tasks expand side by side."""
-        cuts = self._cuts.select(*self._keys, _SPLIT, F.posexplode(_CUTS).alias("_passed", "_cut"))
-        counted = cuts.withColumn(_SLICE, 2 * F.col("_passed") + 1).join(
-            F.broadcast(per_slice), [_SPLIT, _SLICE]
-        )
-        last = F.col("_inherited") + F.col("_copies")
-        starts = F.sequence(F.col("_inherited") + 1, last, F.lit(_COPIES_PER_RUN))
-        runs = counted.select(
-            *self._keys, "_cut.*", last.alias("_last"), F.explode(starts).alias("_first")
-        ).repartition(shuffle_partitions(cuts.sparkSession), "_first")
-        numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_RUN - 1, "_last"))
-        return self._finish(runs, {name: F.explode(numbers)})
 
+def _inherited(name: str) -> str:
+    return f"_inherited_{name}"
+
+
+def _counted_out(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row once per ``_number`` from first to last, in a ``_run`` for each of many tasks."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    run_length = F.ceil((last - first + 1) / tasks / _LONGEST_ARRAY) * _LONGEST_ARRAY
+
+    def steps(start: Column, length: Column | int, step: Column | int) -> Column:
+        return F.explode(F.sequence(start, F.least(start + length - 1, last), F.lit(step)))
 
-def _ties_with_cut() -> Column:
-    return F.col(_SLICE) % 2 == 1
+    return (
+        rows.withColumn("_run", steps(first, last - first + 1, run_length))
+        .repartition(tasks, "_run")
+        .withColumn("_batch", steps(F.col("_run"), run_length, _LONGEST_ARRAY))
+        .withColumn("_number", steps(F.col("_batch"), _LONGEST_ARRAY, 1))
+    )

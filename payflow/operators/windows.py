@@ -48,8 +48,8 @@ def window_aggregate(
     on_wall_clock = has_no_zone or zone is not None
     if on_wall_clock:
         # Watermarks need an instant, so the wall clock is windowed as if it showed UTC.
-        reading = F.col(time) if has_no_zone else wall_clock(time, zone)
-        rows, time = rows.withColumn(_LOCAL_TIME, read_as_utc(reading)), _LOCAL_TIME
+        local_time = read_as_utc(time) if has_no_zone else F.from_utc_timestamp(time, zone)
+        rows, time = rows.withColumn(_LOCAL_TIME, local_time), _LOCAL_TIME
 
     rows = clock.admit(rows, time, counted)
     window = F.window(time, interval(size), interval(step or size))

@@ -46,7 +46,7 @@ def payment_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_payments_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed payments as the JSON messages that the volume job reads, for replay to a topic."""
     rows = PAYMENT_EVENTS.read(spark, data_dir)
-    return rows.select("payment_id", payments.payment_json().alias("msg_value"))
+    return rows.select("payment_id", payments.PAYMENT_JSON.encode().alias("msg_value"))
 
 
 def decode_transactions_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def trailing_week(transactions: DataFrame) -> DataFrame:
 
 
 def limit_crossings(trailing_totals: DataFrame, limit: Decimal) -> DataFrame:
-    """The instants at which a customer's own transactions took their trailing total over a limit."""
+    """The instants at which a customer's transactions took their trailing total over a limit."""
     week_total = F.col(TRAILING_WEEK.sum_as)
     return (
         trailing_totals.where(week_total > limit)
@@ -82,7 +82,8 @@ def limit_crossings(trailing_totals: DataFrame, limit: Decimal) -> DataFrame:
 def week_snapshots(transactions: DataFrame) -> DataFrame:
     """Each customer's settled count and total over seven UTC dates, for every date they cover.
 
-    Quiet days get a snapshot too, up to the feed's latest date.
+    Quiet days get a snapshot too, up to the feed's latest date. A customer's days, which the
+    calendar bounds, are brought together before each is copied into its seven snapshots.
     """
     settled = transactions.where(is_settled() & present("created_at"))
     latest_date = settled.agg(utc_date(F.max("created_at"))).scalar()
@@ -90,7 +91,8 @@ def week_snapshots(transactions: DataFrame) -> DataFrame:
         F.count("amount").alias("count"), absolute_total().alias("amount")
     )
     return (
-        days.withColumn("age", F.explode(F.lit(list(range(WEEK.days)))))
+        days.repartition("customer_id")
+        .withColumn("age", F.explode(F.lit(list(range(WEEK.days)))))
         .withColumn("snapshot_date", F.date_add("day", "age"))
         .where(F.col("snapshot_date") <= latest_date)
         .groupBy("customer_id", "snapshot_date")

@@ -12,45 +12,49 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payflow import storage
 from payflow.functions.money import total
 from payflow.functions.nulls import present
 from payflow.functions.status import is_settled
-from payflow.functions.time import DAY, SECOND, TEN_MINUTES, micros, period_end, period_start
+from payflow.functions.time import (
+    DAY,
+    SECOND,
+    TEN_MINUTES,
+    period_end,
+    period_number,
+    period_start,
+    shifted,
+)
 from payflow.operators.ordered import OrderedRows
 
 CANDIDATE_DELAY_SECONDS = (0, 5, 60, 600, 3_600, 86_400, 604_800)
 
-
-def _with_watermark(
-    feed: DataFrame, time: str, size: timedelta, counted: Column, *columns: str
-) -> DataFrame:
-    """The counted rows with their ``window_end`` and the ``watermark_at`` that met their arrival."""
-    timed = feed.where(present(time)).select(*columns, time, "arrived_at", counted.alias("counted"))
-    in_arrival_order = OrderedRows(timed, [], [F.unix_micros("arrived_at")])
-    return (
-        in_arrival_order.with_max_before("watermark_at", F.col(time))
-        .where("counted")
-        .withColumn("window_end", period_end(time, size))
-        .select(*columns, time, "arrived_at", "window_end", "watermark_at")
-    )
-
-
-def _is_late(delay: timedelta = timedelta(0)) -> Column:
-    overrun = F.unix_micros("watermark_at") - F.unix_micros("window_end")
-    return (overrun >= micros(delay)).eqNullSafe(True)
+# Closing times take eight bytes each. Beyond this many they are joined by shuffle.
+_MAX_BROADCAST_CLOSINGS = 4_000_000
 
 
 def dropped_payments(payments: DataFrame, size: timedelta = TEN_MINUTES) -> DataFrame:
-    """The settled payments that arrived after event time had passed the end of their window."""
-    columns = ("payment_id", "customer_id", "amount")
-    return _with_watermark(payments, "settled_at", size, is_settled(), *columns).where(_is_late())
+    """The settled payments that arrived after event time had passed the end of their window.
+
+    ``watermark_at`` is the event time that met their arrival, which rows of any status move.
+    """
+    shown = ("payment_id", "customer_id", "amount", "settled_at", "arrived_at")
+    timed = payments.where(present("settled_at")).select(*shown, is_settled().alias("counted"))
+    return (
+        OrderedRows(timed, [], [F.unix_micros("arrived_at")])
+        .with_max_before({"watermark_at": F.col("settled_at")})
+        .withColumn("window_end", period_end("settled_at", size))
+        .where(F.col("counted") & (F.col("watermark_at") >= F.col("window_end")))
+        .select(*shown, "window_end", "watermark_at")
+    )
 
 
 def volume_corrections(payments: DataFrame, size: timedelta = TEN_MINUTES) -> DataFrame:
     """The customer windows that late payments changed: what was emitted, and what is right."""
-    on_time = ~_is_late()
+    on_time = ~_is_late(0)
     return (
-        _with_watermark(payments, "settled_at", size, is_settled(), "customer_id", "amount")
+        _with_closing_times(payments, "settled_at", size, [0])
+        .where(is_settled())
         .groupBy("customer_id", period_start("settled_at", size).alias("window_start"))
         .agg(
             total(F.when(on_time, F.col("amount"))).alias("emitted_amount"),
@@ -69,19 +73,58 @@ def delay_costs(
 ) -> DataFrame:
     """The rows and absolute money that the volume and the daily job would drop at each delay."""
 
-    def cost_at(seconds: int) -> Column:
-        dropped = _is_late(seconds * SECOND)
+    def cost_at(delay: int) -> Column:
         return F.struct(
-            F.lit(seconds).cast("long").alias("delay_seconds"),
+            F.lit(delay).cast("long").alias("delay_seconds"),
             F.count("*").alias("row_count"),
-            F.count_if(dropped).alias("dropped_count"),
-            total(F.when(dropped, F.abs("amount"))).alias("dropped_amount"),
+            F.count_if(_is_late(delay)).alias("dropped_count"),
+            total(F.when(_is_late(delay), F.abs("amount"))).alias("dropped_amount"),
         )
 
     def costs(feed: str, rows: DataFrame) -> DataFrame:
         all_delays = rows.agg(F.array(*map(cost_at, delay_seconds)).alias("costs"))
         return all_delays.select(F.lit(feed).alias("feed"), F.inline("costs"))
 
-    settled = _with_watermark(payments, "settled_at", TEN_MINUTES, is_settled(), "amount")
-    created = _with_watermark(transactions, "created_at", DAY, F.lit(True), "amount")
-    return costs("payments", settled).unionByName(costs("transactions", created))
+    settled = _with_closing_times(payments, "settled_at", TEN_MINUTES, delay_seconds)
+    created = _with_closing_times(transactions, "created_at", DAY, delay_seconds)
+    return costs("payments", settled.where(is_settled())).union(costs("transactions", created))
+
+
+def _with_closing_times(
+    feed: DataFrame, time: str, size: timedelta, delay_seconds: Sequence[int]
+) -> DataFrame:
+    """The rows that have a time, with the arrival that closed their window at each delay.
+
+    A window closes when the watermark first lands in any later one. That is a table with a row
+    per window, so the feed itself is neither sorted nor shuffled.
+    """
+    timed = feed.where(present(time))
+    # Delay zero gives every window that has rows a place in the table.
+    delays = sorted({0, *delay_seconds})
+    lands_in = F.array(*(period_number(shifted(time, -delay * SECOND), size) for delay in delays))
+    first_landings = [
+        F.min(F.when(F.col("choice") == choice, F.col("arrived_at"))).alias(f"landed_{delay}")
+        for choice, delay in enumerate(delays)
+    ]
+    windows = storage.materialize(
+        timed.groupBy(lands_in.alias("lands_in"))
+        .agg(F.min("arrived_at").alias("arrived_at"))
+        .select("arrived_at", F.posexplode("lands_in").alias("choice", "window"))
+        .groupBy("window")
+        .agg(*first_landings),
+        "windows",
+    )
+    closings = OrderedRows(windows, [], [-F.col("window")]).with_min_before(
+        {_closed_at(delay): F.col(f"landed_{delay}") for delay in delays}
+    )
+    if windows.count() * len(delays) <= _MAX_BROADCAST_CLOSINGS:
+        closings = F.broadcast(closings)
+    return timed.withColumn("window", period_number(time, size)).join(closings, "window", "left")
+
+
+def _closed_at(delay: int) -> str:
+    return f"closed_at_{delay}"
+
+
+def _is_late(delay: int) -> Column:
+    return (F.col("arrived_at") > F.col(_closed_at(delay))).eqNullSafe(True)

@@ -166,10 +166,12 @@ def status_transitions(payments: DataFrame) -> DataFrame:
     Reports are taken in order of arrival, then of status. Identical reports are counted rather
     than sorted: n of them make n - 1 transitions without a wait.
     """
-    reports = payments.where(present("payment_id")).groupBy("payment_id", "arrived_at", "status")
-    distinct_reports = storage.materialize(reports.agg(F.count("*").alias("copies")), "reports")
+    reports = payments.where(present("payment_id"))
+    distinct_reports = reports.groupBy("payment_id", "arrived_at", "status").agg(
+        F.count("*").alias("copies")
+    )
     order = ["arrived_at", *nulls_last("status")]
-    paired = OrderedRows(distinct_reports, ["payment_id"], order).with_previous("previous")
+    in_order = OrderedRows(distinct_reports, ["payment_id"], order, spread_like=reports)
 
     def transitions(from_status: str, since: str, count: Column) -> Column:
         return F.struct(
@@ -181,7 +183,8 @@ def status_transitions(payments: DataFrame) -> DataFrame:
     from_previous = transitions("previous.status", "previous.arrived_at", present("previous"))
     between_copies = transitions("status", "arrived_at", F.col("copies") - 1)
     return (
-        paired.select("payment_id", "status", F.inline(F.array(from_previous, between_copies)))
+        in_order.with_previous("previous")
+        .select("payment_id", "status", F.inline(F.array(from_previous, between_copies)))
         .where(F.col("transitions") > 0)
         .groupBy("from_status", F.col("status").alias("to_status"))
         .agg(
@@ -198,15 +201,12 @@ def repeated_charges(payments: DataFrame, within: timedelta = TEN_MINUTES) -> Da
     Each charge is compared with the one just before it only, so a run of n makes n - 1 suspects.
     """
     is_charge = is_settled() & (F.col("amount") > 0)
-    charges = (
-        payments.where(is_charge & present("payment_id", "customer_id", "settled_at"))
-        .groupBy("payment_id", "customer_id", "amount")
-        .agg(F.min("settled_at").alias("settled_at"))
+    reports = payments.where(is_charge & present("payment_id", "customer_id", "settled_at"))
+    charges = reports.groupBy("payment_id", "customer_id", "amount").agg(
+        F.min("settled_at").alias("settled_at")
     )
     in_order = OrderedRows(
-        storage.materialize(charges, "charges"),
-        keys=["customer_id", "amount"],
-        order=["settled_at", "payment_id"],
+        charges, ["customer_id", "amount"], ["settled_at", "payment_id"], spread_like=reports
     )
     return (
         in_order.with_previous("previous")

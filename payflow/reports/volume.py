@@ -106,21 +106,27 @@ def window_details(payments: DataFrame, size: timedelta = TEN_MINUTES) -> DataFr
 
 
 def rollup(windows: DataFrame) -> DataFrame:
-    """Customer windows merged into UTC hours, days and weeks, with each period's peak window."""
+    """Customer windows merged into UTC hours, days and weeks, with each period's peak window.
+
+    All periods lie within a week, so the windows are shuffled once, before they are tripled.
+    """
     periods = F.create_map(
         *(F.lit("hour"), period_start("window_start", HOUR)),
         *(F.lit("day"), period_start("window_start", DAY)),
-        *(F.lit("week"), week_start("window_start")),
+        *(F.lit("week"), F.col("week")),
     )
     return (
-        windows.select("*", F.explode(periods).alias("grain", "period_start"))
-        .groupBy("customer_id", "grain", "period_start")
+        windows.withColumn("week", week_start("window_start"))
+        .repartition("customer_id", "week")
+        .select("*", F.explode(periods).alias("grain", "period_start"))
+        .groupBy("customer_id", "week", "grain", "period_start")
         .agg(
             F.sum("total_amount").alias("total_amount"),
             F.sum("payment_count").alias("payment_count"),
             F.count("*").alias("window_count"),
             F.max("total_amount").alias("peak_window_amount"),
         )
+        .drop("week")
     )
 
 
@@ -184,7 +190,9 @@ def top_customers(payments: DataFrame, places: int = 10) -> DataFrame:
     )
     by_volume = Window.partitionBy("settle_date").orderBy(F.desc("total_amount"), "customer_id")
     ranked = customer_days.withColumn("day_rank", F.row_number().over(by_volume))
-    days = customer_days.groupBy("settle_date").agg(F.sum("total_amount").alias("day_amount"))
+    # The count is always positive. Using it keeps both branches alike, so they share one scan.
+    day_amount = F.when(F.sum("payment_count") > 0, F.sum("total_amount"))
+    days = customer_days.groupBy("settle_date").agg(day_amount.alias("day_amount"))
     return (
         ranked.where(F.col("day_rank") <= places)
         .join(days, "settle_date")

@@ -59,7 +59,7 @@ class CommitFolder:
         return storage.exists(self.spark, self.note_path(number))
 
     def note(self, number: int) -> dict[str, Any]:
-        """A commit's note. Before the first commit, number -1, it is empty."""
+        """A commit's note. Before the first commit, number 0, it is empty."""
         if number < 0:
             return {}
         return json.loads(storage.read_text(self.spark, self.note_path(number)))

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payflow import storage
-from payflow.functions.nulls import all_of
-from payflow.schemas import conform
+from payflow.schemas import TEXT, conform
 from payflow.sinks.commits import CommitFolder
 
+# How many commits a reader may fall behind before the files that it reads can be removed.
+KEPT_VERSIONS = 16
+
 
 @dataclass(frozen=True)
 class Change:
@@ -37,6 +39,9 @@ class _Version:
     def includes(self, change: Change) -> bool:
         return self.applied.get(change.source, -1) >= change.sequence
 
+    def parts(self) -> set[str]:
+        return {name.partition("/")[0] for name in self.days.values()}
+
 
 class DayTable:
     """Rows of ``schema``, stored in one folder per value of the date expression ``day``."""
@@ -48,7 +53,7 @@ class DayTable:
         self._spark = spark
         self._folder = CommitFolder(spark, path)
         self._day_name = day_name
-        self._day = day
+        self._day = F.coalesce(day.cast(TEXT), F.lit("undated"))
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ISO dates."""
@@ -61,8 +66,8 @@ class DayTable:
     def superseded_folders(self) -> list[str]:
         """Day folders that no longer count.
 
-        They are left in place for readers that are still at work; a retention job can remove them
-        while no writer is running.
+        A long-running writer removes its own after ``KEPT_VERSIONS`` commits. Those of earlier
+        runs are left to a retention job, which can remove them while no writer is at work.
         """
         on_disk = {
             f"{part}/{name}" for part in self._folder.part_names() for name in self._days_in(part)
@@ -99,10 +104,8 @@ class DayTable:
             return False
         with storage.materialized(conform(rows, self.schema), "changes") as changes:
             touched = self._days_of(changes)
-            if keys_can_change_day:
-                elsewhere = self._rows_of(version, version.days.keys() - touched)
-                same_key = all_of(elsewhere[key].eqNullSafe(changes[key]) for key in keys)
-                touched |= self._days_of(elsewhere.join(changes, same_key, "left_semi"))
+            if keys_can_change_day and (others := version.days.keys() - touched):
+                touched |= self._days_holding(changes, keys, self._rows_of(version, others))
             merged = (
                 self._rows_of(version, touched)
                 .unionByName(changes)
@@ -114,7 +117,9 @@ class DayTable:
         return True
 
     def _current(self) -> _Version:
-        number = self._folder.latest_number()
+        return self._version(self._folder.latest_number())
+
+    def _version(self, number: int) -> _Version:
         return _Version(number, **self._folder.note(number))
 
     def _rows_of(self, version: _Version, days: Collection[str] | None) -> DataFrame:
@@ -122,8 +127,13 @@ class DayTable:
         return self._folder.read_parts(names, self.schema)
 
     def _days_of(self, rows: DataFrame) -> set[str]:
-        days = rows.select(self._day.alias("day")).distinct()
-        return {day for (day,) in days.select(F.col("day").cast("string")).collect()}
+        return {day for (day,) in rows.select(self._day).distinct().collect()}
+
+    def _days_holding(self, changes: DataFrame, keys: Sequence[str], stored: DataFrame) -> set[str]:
+        # Hashes are cheaper to shuffle than keys, and a false match only rewrites a day unchanged.
+        key_hash = F.xxhash64(*keys).alias("_key_hash")
+        wanted = changes.select(key_hash)
+        return self._days_of(stored.select("*", key_hash).join(wanted, "_key_hash", "left_semi"))
 
     def _days_in(self, part: str) -> list[str]:
         return storage.names_in(self._spark, self._folder.part_path(part))
@@ -137,3 +147,7 @@ class DayTable:
         kept = {day: name for day, name in base.days.items() if day not in emptied}
         written = {name.partition("=")[2]: f"{part}/{name}" for name in self._days_in(part)}
         self._folder.commit(base.number + 1, {"days": kept | written, "applied": applied})
+
+        expired = base.number - KEPT_VERSIONS
+        for name in self._version(expired).parts() - self._version(expired + 1).parts():
+            storage.discard(self._spark, self._folder.part_path(name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -45,54 +47,59 @@ class PemCredentials:
 class KafkaTopic(Topic):
     """A topic on a Kafka cluster. Writes are at least once.
 
-    ``start_at`` only applies to a job's first run; afterwards its checkpoint holds the offsets.
+    Attributes:
+        start_at: ``earliest``, ``latest``, or an offset for every partition. It only applies to a
+            job's first run; afterwards its checkpoint holds the offsets.
+        max_records_per_batch: how much of a backlog one micro-batch takes.
+        max_records_per_task: shares a busy partition among several reading tasks.
+        records_per_wave: how much ``send_in_order`` sends at a time.
     """
 
     servers: str
     topic: str
     consumer_group: str | None = None
     credentials: PemCredentials | None = None
-    start_at: str = "latest"
+    start_at: str | Mapping[int, int] = "latest"
     max_records_per_batch: int | None = None
+    max_records_per_task: int = 1_000_000
     records_per_wave: int = 20_000_000
 
     def __post_init__(self) -> None:
         if not self.servers or not self.topic:
             raise ValueError("a Kafka topic needs both servers and a name")
-        if self.start_at not in STARTING_POINTS:
+        if isinstance(self.start_at, str) and self.start_at not in STARTING_POINTS:
             raise ValueError(f"start_at must be one of {STARTING_POINTS}, not {self.start_at!r}")
 
     def source_options(self) -> dict[str, str]:
         """The connector options for reading."""
-        optional = {
+        named = isinstance(self.start_at, str)
+        options = {
+            "subscribe": self.topic,
+            "startingOffsets": self.start_at if named else json.dumps({self.topic: self.start_at}),
             "kafka.group.id": self.consumer_group,
             "maxOffsetsPerTrigger": self.max_records_per_batch,
+            "maxRecordsPerPartition": self.max_records_per_task,
         }
-        return (
-            self._client_options()
-            | {"subscribe": self.topic, "startingOffsets": self.start_at}
-            | {key: str(value) for key, value in optional.items() if value is not None}
-        )
+        given = {key: str(value) for key, value in options.items() if value is not None}
+        return self._client_options() | given
 
     def sink_options(self) -> dict[str, str]:
         """The connector options for writing. The producer's own retries keep the order."""
         durable = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
         return self._client_options() | durable | {"topic": self.topic}
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        options = self.source_options() | {"startingOffsets": "earliest"}
+        return from_connector(spark.read.load(format="kafka", **options))
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.load(format="kafka", **self.source_options()).select(
-            F.col("partition").cast(WHOLE).alias("partition_id"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("arrived_at"),
-            F.col("key").cast(TEXT).alias("msg_key"),
-            F.col("value").cast(TEXT).alias("msg_value"),
-        )
+        return from_connector(spark.readStream.load(format="kafka", **self.source_options()))
 
     def write(self, rows: DataFrame, batch_id: int = 0) -> None:
-        _producer_rows(rows).write.save(format="kafka", mode="append", **self.sink_options())
+        to_connector(rows).write.save(format="kafka", mode="append", **self.sink_options())
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return _producer_rows(stream).writeStream.format("kafka").options(**self.sink_options())
+        return to_connector(stream).writeStream.format("kafka").options(**self.sink_options())
 
     def send_in_order(self, records: DataFrame) -> None:
         """Send consecutive ranges of positions one after the other.
@@ -100,8 +107,8 @@ class KafkaTopic(Topic):
         A key's order only holds if one producer sends its records. Waves bound what that one task
         gets, and keep the topic as a whole close to sending order for consumers' watermarks.
         """
-        by_position = records.repartitionByRange(SEND_POSITION).sortWithinPartitions(SEND_POSITION)
-        with storage.materialized(by_position, "outgoing") as outgoing:
+        in_runs = records.sortWithinPartitions(SEND_POSITION)
+        with storage.materialized(in_runs, "outgoing") as outgoing:
             for sent in range(0, outgoing.count(), self.records_per_wave):
                 due = F.col(SEND_POSITION).between(sent + 1, sent + self.records_per_wave)
                 wave = outgoing.where(due).repartition("msg_key")
@@ -112,7 +119,19 @@ class KafkaTopic(Topic):
         return {"kafka.bootstrap.servers": self.servers} | security
 
 
-def _producer_rows(records: DataFrame) -> DataFrame:
+def from_connector(consumed: DataFrame) -> DataFrame:
+    """The rows that Spark's Kafka source gives, as messages."""
+    return consumed.select(
+        F.col("partition").cast(WHOLE).alias("partition_id"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("key").cast(TEXT).alias("msg_key"),
+        F.col("value").cast(TEXT).alias("msg_value"),
+    )
+
+
+def to_connector(records: DataFrame) -> DataFrame:
+    """Records as the rows that Spark's Kafka sink takes."""
     # Kafka scatters records without a key; pinning them makes null one key like any other.
     partition = F.when(F.isnull("msg_key"), 0)
     return records.select(

@@ -16,6 +16,8 @@ from payflow.functions.time import utc_date, week_start
 from payflow.sources.tables import parquet_stream
 
 _DELIVERY = "delivery"
+# Row groups below Spark's smallest split, so that even a small delivery is read in parallel.
+_WRITE_OPTIONS = {"parquet.block.size": str(2 << 20)}
 
 
 class Replay:
@@ -29,7 +31,8 @@ class Replay:
         self._schema = rows.schema
         self._folder = storage.scratch_path(self.spark, "replay")
         self._waiting, self._inbox = f"{self._folder}/waiting", f"{self._folder}/inbox"
-        rows.withColumn(_DELIVERY, delivery).write.parquet(self._waiting, partitionBy=_DELIVERY)
+        writer = rows.withColumn(_DELIVERY, delivery).write.options(**_WRITE_OPTIONS)
+        writer.parquet(self._waiting, partitionBy=_DELIVERY)
         storage.make_folder(self.spark, self._inbox)
         folders = storage.names_in(self.spark, self._waiting)
         self.names = [folder.removeprefix(f"{_DELIVERY}=") for folder in folders]

@@ -20,9 +20,13 @@ SEND_POSITION = "send_position"
 class Topic(Sink):
     """A sink for ``msg_key``, ``msg_value`` records that can be read back as a stream."""
 
+    @abstractmethod
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic holds now, with partition, offset and record timestamp."""
+
     @abstractmethod
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages, with partition, offset and record timestamp."""
+        """The topic's messages as a stream."""
 
     @abstractmethod
     def send_in_order(self, records: DataFrame) -> None:
@@ -45,7 +49,6 @@ class FolderTopic(Topic):
     max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages published so far."""
         return self._files.read(spark)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:

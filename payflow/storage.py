@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_paths: set[str] = set()
+_scratch_paths: list[str] = []
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -40,6 +41,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is reached through the operating system, as on a local disk or NFS."""
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     files, location = _resolve(spark, path)
@@ -109,7 +115,23 @@ def discard(spark: SparkSession, path: str) -> None:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the folder that the cluster shares for intermediate results."""
-    return fresh_path(_shared_folder(spark), label)
+    path = fresh_path(_shared_folder(spark), label)
+    _scratch_paths.append(path)
+    return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths made inside the block when it ends.
+
+    Results may be read from such paths, so they must be used or written before then.
+    """
+    made_earlier = len(_scratch_paths)
+    try:
+        yield
+    finally:
+        while len(_scratch_paths) > made_earlier:
+            discard(spark, _scratch_paths.pop())
 
 
 def _shared_folder(spark: SparkSession) -> str:

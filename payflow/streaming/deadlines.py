@@ -30,29 +30,32 @@ def start_overdue_alerts(
     more rows. An outcome that came before the Pending row also counts, and a later one does not
     withdraw an alert.
     """
-    known_per_id = (
+    pending = first_row(is_pending(), "customer_id")
+    deadline = shifted(pending["arrived_at"], patience)
+    in_time = F.min(F.when(is_outcome(), F.col("arrived_at"))) <= deadline
+    standing = F.struct(
+        "id",
+        pending["customer_id"].alias("customer_id"),
+        pending["arrived_at"].alias("pending_since"),
+        deadline.alias("deadline_at"),
+        in_time.eqNullSafe(True).alias("answered"),
+        is_new(is_pending()).alias("is_new"),
+    )
+    # Most transactions of a large batch are answered within it, and only tell the time.
+    matters = present("id", "standing.deadline_at") & ~(
+        F.col("standing.is_new") & F.col("standing.answered")
+    )
+    per_id = (
         with_batch_time(transactions)
         .groupBy("id")
-        .agg(
-            first_row(is_pending(), "customer_id").alias("pending"),
-            is_new(is_pending()).alias("newly_pending"),
-            F.min(F.when(is_outcome(), F.col("arrived_at"))).alias("outcome_at"),
-            F.max("arrived_at").alias("last_arrived_at"),
-        )
-        .withColumns(
-            {
-                "customer_id": F.col("pending.customer_id"),
-                "pending_since": F.col("pending.arrived_at"),
-                "deadline_at": shifted("pending.arrived_at", patience),
-            }
-        )
-        .drop("pending")
+        .agg(standing.alias("standing"), F.max("arrived_at").alias("last_arrived_at"))
+        .select(F.when(matters, F.col("standing")).alias("standing"), "last_arrived_at")
     )
-    return run.start(known_per_id, _DeadlineStep(run.step_folder, output), mode="update")
+    return run.start(per_id, _DeadlineStep(run.step_folder, output), mode="update")
 
 
 class _DeadlineStep(StatefulStep):
-    """Gets what is known about each id that a batch touched, and carries the open deadlines.
+    """Gets the standing of each id that a batch touched, and carries the open deadlines.
 
     Those are only the unanswered transactions of the last ``patience``, so a batch never has to
     look through all ids ever seen.
@@ -61,15 +64,15 @@ class _DeadlineStep(StatefulStep):
     def advance(
         self, batch: DataFrame, before: Carried, store: CommitFolder
     ) -> tuple[DataFrame, Carried]:
-        touched = store.read_parts([store.add_part(batch)], batch.schema)
+        per_id = store.read_parts([store.add_part(batch)], batch.schema)
         earlier = before.facts.get("now", -END_OF_TIME_MICROS)
         latest = F.greatest(F.unix_micros(F.max("last_arrived_at")), F.lit(earlier))
-        now = touched.agg(latest).first()[0]
+        now = per_id.agg(latest).first()[0]
 
         deadline = F.unix_micros("deadline_at")
-        unanswered = F.isnull("outcome_at") | (F.col("outcome_at") > F.col("deadline_at"))
-        not_yet_alerted = F.col("newly_pending") | (deadline >= earlier)
-        revised = touched.where(present("id", "deadline_at") & unanswered & not_yet_alerted)
+        touched = per_id.select("standing.*").where(present("id"))
+        not_yet_alerted = F.col("is_new") | (deadline >= earlier)
+        revised = touched.where(~F.col("answered") & not_yet_alerted)
         carried = store.read_parts(before.parts_for("open"), OVERDUE_ALERT)
         untouched = carried.join(touched, "id", "left_anti")
         deadlines = untouched.unionByName(revised.select(*OVERDUE_ALERT.names))

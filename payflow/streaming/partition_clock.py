@@ -15,11 +15,12 @@ from __future__ import annotations
 import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from payflow.codecs.transactions import inspect_transactions
 from payflow.functions.money import absolute_total
+from payflow.functions.nulls import present
 from payflow.functions.time import DAY, SECOND, micros, period_number, wall_clock
 from payflow.operators.event_time import END_OF_TIME_MICROS
 from payflow.schemas import DAILY_TOTAL, INSTANT, MONEY, WHOLE, record
@@ -86,14 +87,11 @@ class _PartitionClockStep(StatefulStep):
         days = _summed(finished.where(day.isNotNull() & ~late))
         closes = closing_tick.isNotNull() | F.lit(input_has_ended)
 
-        progress = finished.where(F.isnotnull("partition_id") & day.isNotNull())
-        per_partition = progress.groupBy("partition_id").agg(
-            F.max(day), F.sum(F.when(late, F.col("rows")))
-        )
-        for partition, latest_day, late_rows in per_partition.collect():
+        progress = _progress_per_partition(finished, late)
+        for partition, latest_day, _ in progress:
             reached[partition] = max(latest_day, reached.get(partition, latest_day))
-            if late_rows:
-                _log.warning("dropped %d late rows of partition %d", late_rows, partition)
+        if late_rows := sum(row.late_rows for row in progress):
+            _log.warning("dropped %d rows of days that had already closed", late_rows)
 
         open_days = days.where(~closes).withColumn("tick", F.lit(_BEFORE_ALL))
         unfinished = subtotals.where(tick == current_tick)
@@ -129,6 +127,17 @@ class _PartitionClockStep(StatefulStep):
         )
 
 
+def _progress_per_partition(subtotals: DataFrame, late: Column) -> list[Row]:
+    """Each partition's latest day and number of late rows."""
+    late_rows = F.sum(F.when(late, F.col("rows")).otherwise(0))
+    return (
+        subtotals.where(present("partition_id", "day"))
+        .groupBy("partition_id")
+        .agg(F.max("day"), late_rows.alias("late_rows"))
+        .collect()
+    )
+
+
 def _advances_of_slowest(subtotals: DataFrame, reached: dict[int, int]) -> dict[int, int]:
     """For each day that the slowest talking partition was in, the first such tick."""
     so_far = F.max("day").over(Window.partitionBy("partition_id").orderBy("tick"))

@@ -27,6 +27,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted file system the default manager starts a process for every file that it renames.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+# Windows close in the batch after the one that moved the watermark, even if no new rows come.
+_REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 _POLL_SECONDS = 1
 
 
@@ -143,7 +152,10 @@ class StreamRun:
             job(replay.stream()).wait()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        preferred = dict(_STATE_SETTINGS)
+        if storage.is_mounted(spark, self.checkpoint):
+            preferred |= _MOUNTED_CHECKPOINT_SETTINGS
+        settings = {key: spark.conf.get(key, value) for key, value in preferred.items()}
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        return settings
+        return settings | _REQUIRED_SETTINGS
