@@ -12,14 +12,13 @@ from payflow.reports.customers import (
     TRAILING_WEEK,
     counts_by_customer,
     limit_crossings,
-    trailing_week_columns,
+    trailing_week_inputs,
 )
 from payflow.schemas import INSTANT, MONEY, TEXT, TRANSACTION_AMOUNT, WHOLE, record
 from payflow.sinks import Sink
 from payflow.streaming.run import RunningJob, StreamRun
 from payflow.streaming.trailing import start_trailing_totals
 
-CUSTOMER_COUNT = record(customer_id=TEXT, total_count=WHOLE)
 TRAILING_WEEK_TOTAL = record(
     id=TEXT,
     customer_id=TEXT,
@@ -52,7 +51,7 @@ def start_trailing_week(transactions: DataFrame, output: Sink, run: StreamRun) -
         TRAILING_WEEK,
         output,
         run,
-        columns=trailing_week_columns(),
+        columns=["id", *trailing_week_inputs()],
         counted=is_settled(),
     )
 
@@ -66,7 +65,7 @@ def start_limit_alerts(
         TRAILING_WEEK,
         output,
         run,
-        columns=trailing_week_columns(),
+        columns=trailing_week_inputs(),
         counted=is_settled() & present("customer_id", "amount"),
         finish=lambda totals: limit_crossings(totals, limit),
     )

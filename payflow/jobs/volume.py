@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflow import storage
 from payflow.codecs.payments import decode_payments, inspect_payments, invalid_payments
+from payflow.codecs.repairs import repair_payments
 from payflow.codecs.volumes import decode_volumes, encode_volumes
 from payflow.functions.status import is_settled
-from payflow.functions.time import utc_date
+from payflow.functions.time import TEN_MINUTES, utc_date
 from payflow.operators.event_time import EventClock
 from payflow.reports.volume import VOLUME_KEY, customer_volume, daily_volume_of_deliveries
 from payflow.schemas import INSTANT, MESSAGE, TEXT, VOLUME_WINDOW, record
@@ -50,9 +51,26 @@ def start_volume_records(
         raise
 
 
-def start_closed_volumes(payments: DataFrame, output: Sink, run: StreamRun) -> RunningJob:
+def resend_repaired(quarantined: DataFrame, topic: Sink) -> None:
+    """Send the quarantined messages that can be mended to a topic, under their own keys."""
+    mended = repair_payments(quarantined).where(F.isnotnull("repaired_value"))
+    topic.write(mended.select("msg_key", F.col("repaired_value").alias("msg_value")))
+
+
+def start_closed_volumes(
+    payments: DataFrame,
+    output: Sink,
+    run: StreamRun,
+    *,
+    size: timedelta = TEN_MINUTES,
+    step: timedelta | None = None,
+    ignore_resends: bool = False,
+) -> RunningJob:
     """Append each window of a typed payment stream once, when ``run`` closes it."""
-    return run.start(customer_volume(payments, run.clock), output)
+    windows = customer_volume(
+        payments, run.clock, size=size, step=step, ignore_resends=ignore_resends
+    )
+    return run.start(windows, output)
 
 
 def start_provisional_volumes(
@@ -63,7 +81,8 @@ def start_provisional_volumes(
     A window is revised until ``run.lateness`` after its end and then forgotten; without a
     lateness it can be revised for ever. A consumer keeps the last row per customer and window.
     """
-    windows = customer_volume(decode_payments(messages), EventClock(run.lateness), time=time)
+    clock = EventClock(run.lateness)
+    windows = customer_volume(decode_payments(messages), clock, time=time, also=_last_arrival())
     return run.start(windows, output, mode="update")
 
 
@@ -110,7 +129,7 @@ def live_volume_table(spark: SparkSession, path: str) -> DayTable:
 
 def upsert_volumes(payments: DataFrame, table_path: str, change: Change) -> bool:
     """Add a batch of typed payments to their windows; returns False if it was added before."""
-    windows = customer_volume(payments, also={"last_arrived_at": F.max("arrived_at")})
+    windows = customer_volume(payments, also=_last_arrival())
     return live_volume_table(payments.sparkSession, table_path).merge(
         windows,
         change,
@@ -139,3 +158,7 @@ def start_volume_upserts(payments: DataFrame, table_path: str, run: StreamRun) -
 def consume_volume_records(records: DataFrame) -> DataFrame:
     """Total the at-least-once output of ``start_volume_records`` per customer and UTC day."""
     return daily_volume_of_deliveries(decode_volumes(records))
+
+
+def _last_arrival() -> dict[str, Column]:
+    return {"last_arrived_at": F.max("arrived_at")}

@@ -10,7 +10,6 @@ values above the norm surprise. The score is the sum, so every score can be expl
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 from payflow import storage
 from payflow.functions.status import is_settled
 from payflow.functions.time import DAY, HOUR, utc_hour
-from payflow.reports.customers import TRAILING_WEEK, trailing_week_columns
+from payflow.operators.lookup import look_up
+from payflow.reports.customers import TRAILING_WEEK, trailing_week_inputs
 
 _SIGNALS = {
     "amount": "abs_amount",
@@ -35,7 +35,7 @@ _LEAST_VARIANCE = 0.01
 
 def observations(transactions: DataFrame) -> DataFrame:
     """Each settled transaction with its trailing week, if it has a time. Resends count once."""
-    settled = transactions.where(is_settled()).select(*trailing_week_columns()).distinct()
+    settled = transactions.where(is_settled()).select("id", *trailing_week_inputs()).distinct()
     once = storage.materialize(settled, "settled")
     undated = once.where(F.isnull("created_at"))
     return TRAILING_WEEK.totals(once).unionByName(undated, allowMissingColumns=True)
@@ -48,39 +48,34 @@ class NormalBehaviour:
     customers: DataFrame
     population: dict[str, list[float]]
     hour_surprises: list[float]
+    review_above: float = math.inf
 
     @classmethod
-    def fit(cls, observed: DataFrame, folder: str) -> NormalBehaviour:
-        """Learn from ``observations``, save the model to a new folder and return the saved one."""
+    def fit(cls, observed: DataFrame, folder: str, review_share: float = 0.01) -> NormalBehaviour:
+        """Learn from ``observations``, save the model to a new folder and return the saved one.
+
+        The bar for a review is set so that about ``review_share`` of these rows pass it.
+        """
         spark = observed.sparkSession
         moments = [_moments(F.log1p(column)).alias(signal) for signal, column in _SIGNALS.items()]
         known = observed.where(F.isnotnull("customer_id"))
         known.groupBy("customer_id").agg(*moments).write.parquet(f"{folder}/customers")
+        customers = spark.read.parquet(f"{folder}/customers")
 
-        # Averaged over customers rather than rows, so that the busiest one does not set the norm.
-        def typical(signal: str, moment: str) -> Column:
-            return F.zeroifnull(F.avg(F.try_divide(f"{signal}.{moment}", f"{signal}.n")))
-
-        population = spark.read.parquet(f"{folder}/customers").agg(
-            *(F.array(typical(s, "sum"), typical(s, "squares")).alias(s) for s in _SIGNALS)
-        )
-        per_hour = dict(observed.groupBy(utc_hour("created_at")).count().collect())
-        counts = [per_hour.get(hour, 0) + 1 for hour in range(DAY // HOUR)]
-        shared = {
-            "population": population.first().asDict(),
-            "hour_surprises": [math.log(max(counts) / count) for count in counts],
-        }
-        storage.publish_text(spark, f"{folder}/shared.json", json.dumps(shared))
+        shared = {"population": _population(customers), "hour_surprises": _hour_surprises(observed)}
+        scored = cls(customers, **shared).score(observed, learned_from=True)
+        bar = scored.agg(F.percentile_approx("anomaly_score", 1 - review_share)).first()[0]
+        storage.publish_json(spark, f"{folder}/shared.json", shared | {"review_above": bar or 0.0})
         return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NormalBehaviour:
         """The model that ``fit`` saved."""
-        shared = json.loads(storage.read_text(spark, f"{folder}/shared.json"))
+        shared = storage.read_json(spark, f"{folder}/shared.json")
         return cls(spark.read.parquet(f"{folder}/customers"), **shared)
 
     def score(self, observed: DataFrame, *, learned_from: bool) -> DataFrame:
-        """Add ``anomaly_score`` and ``main_signal``, the signal that surprised most.
+        """Add ``anomaly_score``, ``main_signal``, which surprised most, and ``needs_review``.
 
         If the rows were ``learned_from``, each is taken out of its customer's moments first, so
         that an outlier cannot make itself look normal.
@@ -88,19 +83,22 @@ class NormalBehaviour:
         surprises = {signal: self._surprise(signal, learned_from) for signal in _SIGNALS}
         surprises["hour"] = F.get(F.lit(self.hour_surprises), utc_hour("created_at"))
         parts, strongest = F.col("parts"), F.array_max("parts")
+        score = sum(parts[i] for i in range(len(surprises)))
         main = F.get(F.lit(list(surprises)), (F.array_position(parts, strongest) - 1).cast("int"))
         return (
-            observed.join(self.customers, "customer_id", "left")
+            look_up(observed, self.customers, "customer_id")
+            .withColumns({f"log_{signal}": F.log1p(name) for signal, name in _SIGNALS.items()})
             .withColumn("parts", F.array(*map(F.zeroifnull, surprises.values())))
             .select(
                 *observed.columns,
-                sum(parts[i] for i in range(len(surprises))).alias("anomaly_score"),
+                score.alias("anomaly_score"),
                 F.when(strongest > 0, main).alias("main_signal"),
+                (score > self.review_above).alias("needs_review"),
             )
         )
 
     def _surprise(self, signal: str, learned_from: bool) -> Column:
-        x, own = F.log1p(_SIGNALS[signal]), F.col(signal)
+        x, own = F.col(f"log_{signal}"), F.col(signal)
         prior_mean, prior_square = self.population[signal]
 
         def moment(name: str, of_row: Column, of_population: float) -> Column:
@@ -110,19 +108,31 @@ class NormalBehaviour:
         count = moment("n", F.lit(1), 1)
         mean = moment("sum", x, prior_mean) / count
         variance = moment("squares", x * x, prior_square) / count - mean * mean
-        return F.when(x > mean, (x - mean) ** 2 / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE))))
+        surprise = (x - mean) ** 2 / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE)))
+        return F.when(x > mean, surprise)
 
 
 def _moments(x: Column) -> Column:
     return F.struct(F.count(x).alias("n"), F.sum(x).alias("sum"), F.sum(x * x).alias("squares"))
 
 
-def score_transactions(
-    transactions: DataFrame, folder: str, review_share: float = 0.01
-) -> DataFrame:
-    """Score every settled transaction; ``needs_review`` marks about the top ``review_share``."""
+def _population(customers: DataFrame) -> dict[str, list[float]]:
+    """Each signal's mean and mean square over customers, so that the busiest sets no norm."""
+
+    def typical(signal: str, moment: str) -> Column:
+        return F.zeroifnull(F.avg(F.try_divide(f"{signal}.{moment}", f"{signal}.n")))
+
+    means = (F.array(typical(s, "sum"), typical(s, "squares")).alias(s) for s in _SIGNALS)
+    return customers.agg(*means).first().asDict()
+
+
+def _hour_surprises(observed: DataFrame) -> list[float]:
+    per_hour = dict(observed.groupBy(utc_hour("created_at")).count().collect())
+    counts = [per_hour.get(hour, 0) + 1 for hour in range(DAY // HOUR)]
+    return [math.log(max(counts) / count) for count in counts]
+
+
+def score_transactions(transactions: DataFrame, folder: str) -> DataFrame:
+    """Learn normal behaviour from the settled transactions, save it, and score every one."""
     observed = storage.materialize(observations(transactions), "observed")
-    model = NormalBehaviour.fit(observed, folder)
-    scored = storage.materialize(model.score(observed, learned_from=True), "scored")
-    threshold = scored.agg(F.percentile_approx("anomaly_score", 1 - review_share)).first()[0]
-    return scored.withColumn("needs_review", F.col("anomaly_score") > F.lit(threshold))
+    return NormalBehaviour.fit(observed, folder).score(observed, learned_from=True)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from typing import Any
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +17,11 @@ from payflow.models.linear import (
     LABEL,
     MIN_TRAINING_ROWS,
     SCORE,
+    Coefficients,
     CustomerLinearModel,
     creation_details,
 )
 
-# Inverse variance of the normal prior on each coefficient, in log-odds.
-_COEFFICIENT_PRECISION = 2.0
 # Every customer starts with this many failures and successes that went exactly as expected.
 _PRIOR_OUTCOMES = 2.0
 _ROC_STEPS = 10_000
@@ -48,15 +46,10 @@ def train(transactions: DataFrame) -> CustomerLinearModel:
     known = transactions.where(present("failed")).withColumn(LABEL, F.col("failed").cast("double"))
     count, failures = known.agg(F.count("*"), F.count_if("failed")).first()
     if count < MIN_TRAINING_ROWS or failures in (0, count):
-        regression = math.log((failures + 1) / (count - failures + 1))
+        base = Coefficients(math.log((failures + 1) / (count - failures + 1)))
     else:
-        regression = GeneralizedLinearRegression(
-            family="binomial",
-            linkPredictionCol=BASE_SCORE,
-            regParam=_COEFFICIENT_PRECISION / count,
-            tol=1e-3,
-        )
-    return CustomerLinearModel.fit(known, regression, _log_odds_ratio())
+        base = Coefficients.fit(known, "binomial", count)
+    return CustomerLinearModel.fit(known, base, _log_odds_ratio())
 
 
 def _probability(log_odds: str) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass
 from typing import Any
@@ -45,10 +44,10 @@ class Evaluation:
 def report(predictions: DataFrame, quality: dict[str, Any], folder: str) -> Evaluation:
     """Log the quality figures and keep them beside the model as ``quality.json``."""
     _log.info("quality of %s on the held-out week: %s", folder, quality)
-    storage.publish_text(predictions.sparkSession, f"{folder}/quality.json", json.dumps(quality))
+    storage.publish_json(predictions.sparkSession, f"{folder}/quality.json", quality)
     return Evaluation(predictions, quality)
 
 
 def read_quality(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The figures that ``report`` kept."""
-    return json.loads(storage.read_text(spark, f"{folder}/quality.json"))
+    return storage.read_json(spark, f"{folder}/quality.json")

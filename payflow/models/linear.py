@@ -1,5 +1,8 @@
 """A linear model of what is known when a transaction is created, plus an offset per customer.
 
+Transactions that look alike to the model are first merged into weighted cells, in one pass. The
+regression then iterates over the cells, whose number does not grow with the feed.
+
 Customers are too many for a coefficient vector, which every task would have to hold. Their effect
 is learned afterwards from the residuals with one aggregate, kept as a table, and shrunk towards
 zero for customers with little history. An unseen customer gets none.
@@ -7,23 +10,31 @@ zero for customers with little history. An unseen customer gets none.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payflow import storage
 from payflow.functions.time import utc_hour, utc_weekday
+from payflow.operators.lookup import look_up
+from payflow.schemas import TEXT
 
 LABEL = "label"
 BASE_SCORE = "base_score"
 SCORE = "score"
 MIN_TRAINING_ROWS = 50
 
-_MAX_CATEGORIES = 128
+# The most common levels get an effect of their own; the others share the intercept.
+_MAX_LEVELS = 128
 # Keeps a handful of absurd amounts from deciding the slope.
 _LARGEST_TELLING_AMOUNT = 20_000
+_CELLS_PER_LOG_AMOUNT = 4
+# Inverse variance of the normal prior on each coefficient.
+_COEFFICIENT_PRECISION = 2.0
 
 
 def creation_details() -> dict[str, Column]:
@@ -35,62 +46,96 @@ def creation_details() -> dict[str, Column]:
     }
 
 
+@dataclass(frozen=True)
+class Coefficients:
+    """Scores rows with ``amount``, ``currency`` and ``created_at``. The defaults are a constant."""
+
+    intercept: float
+    per_log_amount: float = 0.0
+    effects: dict[str, dict[str, float]] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, training: DataFrame, family: str, row_count: int) -> Coefficients:
+        """Learn ``LABEL`` with a generalized linear regression of the given family."""
+        cells = training.groupBy(
+            *(level.alias(factor) for factor, level in _factors().items()),
+            F.floor(_log_amount() * _CELLS_PER_LOG_AMOUNT),
+        ).agg(
+            F.avg(_log_amount()).alias("log_amount"),
+            F.avg(LABEL).alias(LABEL),
+            F.count("*").alias("weight"),
+        )
+        levels = F.array(*(F.concat_ws("=", F.lit(factor), factor) for factor in _factors()))
+        stages = [
+            CountVectorizer(inputCol="levels", outputCol="flags", vocabSize=_MAX_LEVELS),
+            VectorAssembler(inputCols=["log_amount", "flags"], outputCol="features"),
+            GeneralizedLinearRegression(
+                family=family,
+                weightCol="weight",
+                regParam=_COEFFICIENT_PRECISION / row_count,
+                tol=1e-3,
+            ),
+        ]
+        inputs = cells.select(levels.alias("levels"), "log_amount", LABEL, "weight")
+        with storage.materialized(inputs, "cells") as stored:
+            vectorizer, _, regression = Pipeline(stages=stages).fit(stored).stages
+
+        per_log_amount, *per_level = regression.coefficients.toArray().tolist()
+        effects: dict[str, dict[str, float]] = {}
+        for name, effect in zip(vectorizer.vocabulary, per_level):
+            factor, _, level = name.partition("=")
+            effects.setdefault(factor, {})[level] = effect
+        return cls(regression.intercept, per_log_amount, effects)
+
+    def score(self) -> Column:
+        """The linear predictor, which is never null."""
+        score = self.intercept + self.per_log_amount * _log_amount()
+        for factor, effects in self.effects.items():
+            by_level = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
+            score += F.zeroifnull(F.try_element_at(by_level, _factors()[factor].cast(TEXT)))
+        return score
+
+
 @dataclass(frozen=True)
 class CustomerLinearModel:
-    """Scores rows with ``amount``, ``currency``, ``customer_id`` and ``created_at``."""
+    """Scores rows that also have a ``customer_id``."""
 
-    base: PipelineModel
+    base: Coefficients
     customer_offsets: DataFrame
 
     @classmethod
-    def fit(
-        cls, training: DataFrame, regression: Estimator | float, offset: Column
-    ) -> CustomerLinearModel:
-        """Learn ``LABEL``.
-
-        ``regression`` must write ``BASE_SCORE``; a number stands for a constant score, for data
-        too thin to learn from. ``offset`` aggregates a customer's labels and base scores.
-        """
-        if isinstance(regression, Estimator):
-            stages = [
-                CountVectorizer(inputCol="categories", outputCol="flags", vocabSize=_MAX_CATEGORIES),
-                VectorAssembler(inputCols=["log_amount", "flags"], outputCol="features"),
-                regression,
-            ]
-        else:
-            constant = f"SELECT *, double({regression}) AS {BASE_SCORE} FROM __THIS__"
-            stages = [SQLTransformer(statement=constant)]
-        inputs = _with_inputs(training)
-        base = Pipeline(stages=stages).fit(inputs)
-        known_customers = base.transform(inputs).where(F.isnotnull("customer_id"))
-        return cls(base, known_customers.groupBy("customer_id").agg(offset.alias("offset")))
+    def fit(cls, training: DataFrame, base: Coefficients, offset: Column) -> CustomerLinearModel:
+        """Learn the offsets. ``offset`` aggregates a customer's ``LABEL`` and ``BASE_SCORE``."""
+        scored = training.where(F.isnotnull("customer_id")).withColumn(BASE_SCORE, base.score())
+        return cls(base, scored.groupBy("customer_id").agg(offset.alias("offset")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CustomerLinearModel:
         """The model that ``save`` wrote."""
-        return cls(PipelineModel.load(f"{folder}/base"), spark.read.parquet(f"{folder}/customers"))
+        base = Coefficients(**storage.read_json(spark, f"{folder}/coefficients.json"))
+        return cls(base, spark.read.parquet(f"{folder}/customers"))
 
     def save(self, folder: str) -> None:
         """Write the model to a folder that holds none yet."""
-        self.base.save(f"{folder}/base")
         self.customer_offsets.write.parquet(f"{folder}/customers")
+        spark = self.customer_offsets.sparkSession
+        storage.publish_json(spark, f"{folder}/coefficients.json", asdict(self.base))
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``SCORE``, which is never null."""
-        adjusted = _with_inputs(transactions).join(self.customer_offsets, "customer_id", "left")
-        score = F.col(BASE_SCORE) + F.zeroifnull("offset")
-        return self.base.transform(adjusted).select(*transactions.columns, score.alias(SCORE))
+        score = self.base.score() + F.zeroifnull("offset")
+        adjusted = look_up(transactions, self.customer_offsets, "customer_id")
+        return adjusted.select(*transactions.columns, score.alias(SCORE))
+
 
+def _log_amount() -> Column:
+    return F.log1p(F.least(F.abs(F.zeroifnull("amount")), F.lit(_LARGEST_TELLING_AMOUNT)))
 
-def _with_inputs(transactions: DataFrame) -> DataFrame:
-    categories = {
-        "currency": F.upper(F.trim("currency")),
+
+def _factors() -> dict[str, Column]:
+    return {
+        "currency": F.upper(F.trim(F.coalesce("currency", F.lit("")))),
         "hour": utc_hour("created_at"),
         "weekday": utc_weekday("created_at"),
         "has_amount": F.isnotnull("amount"),
     }
-    amount = F.least(F.abs(F.zeroifnull("amount")), F.lit(_LARGEST_TELLING_AMOUNT))
-    labelled = (F.concat_ws("=", F.lit(name), value) for name, value in categories.items())
-    return transactions.withColumns(
-        {"log_amount": F.log1p(amount), "categories": F.array(*labelled)}
-    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict, dataclass
 from statistics import fmean
 
@@ -55,11 +54,11 @@ class LoadProfile:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LoadProfile:
         """The profile that ``save`` wrote."""
-        return cls(**json.loads(storage.read_text(spark, f"{folder}/profile.json")))
+        return cls(**storage.read_json(spark, f"{folder}/profile.json"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the profile to a folder that holds none yet."""
-        storage.publish_text(spark, f"{folder}/profile.json", json.dumps(asdict(self)))
+        storage.publish_json(spark, f"{folder}/profile.json", asdict(self))
 
     def forecast(self, hour_start: str) -> Column:
         """The expected number of payments in the hour."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -64,11 +63,11 @@ class Segments:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Segments:
         """The centres that ``save`` wrote."""
-        return cls(json.loads(storage.read_text(spark, f"{folder}/centres.json")))
+        return cls(storage.read_json(spark, f"{folder}/centres.json"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the centres to a folder that holds none yet, for assigning new customers."""
-        storage.publish_text(spark, f"{folder}/centres.json", json.dumps(self.centres))
+        storage.publish_json(spark, f"{folder}/centres.json", self.centres)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``segment``, the number of the nearest centre."""

@@ -1,12 +1,11 @@
 """How long a new transaction will take to settle: a robust regression on the log of the delay.
 
-A few transactions take days instead of minutes. Huber loss and clipped residuals keep them from
+A few transactions take days instead of minutes. Clipped delays and residuals keep them from
 pulling every prediction up, so the model predicts the typical delay rather than the mean.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from payflow.models.linear import (
     LABEL,
     MIN_TRAINING_ROWS,
     SCORE,
+    Coefficients,
     CustomerLinearModel,
     creation_details,
 )
@@ -25,20 +25,28 @@ from payflow.reports.lifecycle import settlement_delays
 # Every customer starts with this many transactions that took exactly as long as expected.
 _PRIOR_TRANSACTIONS = 2.0
 _LARGEST_RESIDUAL = 1.5
+# The regression sees the shortest and the longest delays as these quantiles.
+_CLIPPED_AT = (0.025, 0.975)
 
 
 def train(delays: DataFrame) -> CustomerLinearModel:
     """Learn from transactions with their ``delay_ms``."""
     known = delays.withColumn(LABEL, F.log1p("delay_ms"))
-    count, mean, varies = known.agg(F.count("*"), F.avg(LABEL), F.min(LABEL) < F.max(LABEL)).first()
-    if count < MIN_TRAINING_ROWS or not varies:
-        regression = mean or 0.0
+    count, mean, bounds = known.agg(
+        F.count("*"), F.avg(LABEL), F.percentile_approx(LABEL, _CLIPPED_AT, 1_000)
+    ).first()
+    if count < MIN_TRAINING_ROWS or bounds[0] == bounds[1]:
+        base = Coefficients(mean or 0.0)
     else:
-        regression = LinearRegression(loss="huber", predictionCol=BASE_SCORE, tol=1e-4)
-    limit = F.lit(_LARGEST_RESIDUAL)
-    residual = F.greatest(-limit, F.least(limit, F.col(LABEL) - F.col(BASE_SCORE)))
+        clipped = known.withColumn(LABEL, _clipped(F.col(LABEL), *bounds))
+        base = Coefficients.fit(clipped, "gaussian", count)
+    residual = _clipped(F.col(LABEL) - F.col(BASE_SCORE), -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
     offset = F.sum(residual) / (F.count("*") + _PRIOR_TRANSACTIONS)
-    return CustomerLinearModel.fit(known, regression, offset)
+    return CustomerLinearModel.fit(known, base, offset)
+
+
+def _clipped(value: Column, least: float, greatest: float) -> Column:
+    return F.greatest(F.lit(least), F.least(F.lit(greatest), value))
 
 
 def predict(model: CustomerLinearModel, transactions: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payflow import storage
+from payflow.operators.lookup import look_up
 
 # Executors can then run the functions below without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,8 +51,9 @@ def sigma_clip(
     wide_keys = storage.materialize(wide, "wide-keys")
     if wide_keys.isEmpty():
         return _clip_within_tasks(histogram, key, sigmas)
-    narrow_part = histogram.join(wide_keys, key, "left_anti")
-    wide_part = storage.materialize(histogram.join(wide_keys, key, "left_semi"), "wide-histogram")
+    flagged = look_up(histogram, wide_keys.select(key, F.lit(True).alias("is_wide")), key)
+    narrow_part = flagged.where(F.isnull("is_wide"))
+    wide_part = storage.materialize(flagged.where("is_wide"), "wide-histogram")
     return _clip_within_tasks(narrow_part, key, sigmas).unionByName(
         _clip_across_tasks(wide_part, wide_keys, key, sigmas)
     )
@@ -78,7 +80,7 @@ def _clip_across_tasks(histogram: DataFrame, ranges: DataFrame, key: str, sigmas
 
     for number in itertools.count():
         outcomes = (
-            histogram.join(ranges, key)
+            look_up(histogram, ranges, key)
             .where(F.col("value").between(F.col("low"), F.col("high")))
             .groupBy(key, "value_count")
             .agg(

@@ -9,7 +9,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payflow.plans import customers, daily, estimates, lateness, lifecycle, messages, volume
+from payflow.plans.customers import queries as customers
+from payflow.plans.daily import queries as daily
+from payflow.plans.estimates import queries as estimates
+from payflow.plans.lateness import queries as lateness
+from payflow.plans.lifecycle import queries as lifecycle
+from payflow.plans.messages import queries as messages
+from payflow.plans.volume import queries as volume
 
 Plan = Callable[[SparkSession, str], DataFrame]
 

@@ -1,89 +1 @@
-"""Plans that follow each customer through the transaction feed."""
-
-from __future__ import annotations
-
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from payflow.jobs import monitoring, sql
-from payflow.plans.replaying import NO_LATENESS, scratch_log, scratch_run, windows_of_whole_tables
-from payflow.reports import customers as reports
-from payflow.sinks import Sink
-from payflow.sources.replay import Replay
-from payflow.sources.tables import PAYMENT_EVENTS, TRANSACTION_EVENTS
-from payflow.streaming.run import RunningJob, StreamRun
-
-
-def customer_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's number of non-null transaction ids, in a table looked up by name."""
-    sql.declare(TRANSACTION_EVENTS.read(spark, data_dir), sql.TRANSACTIONS)
-    return reports.counts_by_customer(spark.table(sql.TRANSACTIONS), of="id")
-
-
-def customer_row_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest running row count of every customer, kept across restarts."""
-    run = scratch_run(spark, data_dir, TRANSACTION_EVENTS)
-    output = scratch_log(spark, monitoring.CUSTOMER_COUNT)
-    with Replay.in_order_of(TRANSACTION_EVENTS.read(spark, data_dir)) as replay:
-        run.play(
-            replay, lambda feed: monitoring.start_running_counts(feed, output, run), ends=False
-        )
-    return output.latest(spark, ["customer_id"])
-
-
-def customer_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insert, retract and update rows of the running count, for consumers of changes."""
-    return reports.count_changelog(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def trailing_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each settled transaction with its customer's count and total over the last seven days."""
-    return reports.trailing_week(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def trailing_week_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing seven-day totals, each emitted once by a stream that is stopped and resumed."""
-    job, schema = monitoring.start_trailing_week, monitoring.TRAILING_WEEK_TOTAL
-    return _replayed_in_creation_order(spark, data_dir, job, schema)
-
-
-def trailing_week_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert each time a customer's trailing seven-day total goes over 1000.00."""
-    job, schema = monitoring.start_limit_alerts, monitoring.LIMIT_ALERT
-    return _replayed_in_creation_order(spark, data_dir, job, schema)
-
-
-def customer_week_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every active customer's seven-day count and total at the end of each day."""
-    return reports.week_snapshots(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def customer_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's daily charges, refunds and running net total per currency."""
-    return reports.daily_statement(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def customer_day_both_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's settled activity per day, from the payment and the transaction stream."""
-    feeds = (PAYMENT_EVENTS, TRANSACTION_EVENTS)
-    return windows_of_whole_tables(spark, data_dir, reports.activity_in_both_feeds, *feeds)
-
-
-def customer_amount_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's usual transaction size with outliers removed, as a baseline for alerts."""
-    return reports.amount_baselines(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def _replayed_in_creation_order(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[DataFrame, Sink, StreamRun], RunningJob],
-    schema: StructType,
-) -> DataFrame:
-    run = scratch_run(spark, data_dir, TRANSACTION_EVENTS, lateness=NO_LATENESS)
-    output = scratch_log(spark, schema)
-    with Replay.in_order_of(TRANSACTION_EVENTS.read(spark, data_dir), "created_at") as replay:
-        run.play(replay, lambda feed: job(feed, output, run), ends=True)
-    return output.read(spark)
+"""Plans about customers, and the SQL that states their results."""

@@ -1,92 +1 @@
-"""Plans for the daily totals of the transaction feed, at rest and on streams."""
-
-from __future__ import annotations
-
-import functools
-
-from pyspark.sql import DataFrame, SparkSession
-
-from payflow import storage
-from payflow.jobs import daily as jobs
-from payflow.jobs.publish import REJECTED_TRANSACTION
-from payflow.plans.replaying import (
-    NO_LATENESS,
-    scratch_files,
-    scratch_log,
-    scratch_run,
-    windows_of_whole_tables,
-)
-from payflow.reports import daily as reports
-from payflow.sources.replay import Replay
-from payflow.sources.tables import TRANSACTION_EVENTS, TRANSACTION_MESSAGES, TRANSACTION_OUTBOX
-from payflow.sources.topics import FolderTopic
-from payflow.streaming.partition_clock import CLOSED_DAY, start_partition_aware_daily_totals
-
-
-def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of absolute amounts and the number of amounts per UTC day."""
-    return reports.totals_per_day(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def daily_totals_by_currency_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals by currency and status with subtotals, so currencies and twins are not mixed."""
-    return reports.totals_by_currency_and_status(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def daily_totals_local_zone_stream(
-    spark: SparkSession, data_dir: str, zone: str = "Europe/London"
-) -> DataFrame:
-    """Daily totals on a stream, with days that follow a local clock across its changes."""
-    local_days = functools.partial(reports.totals_per_day, zone=zone)
-    return windows_of_whole_tables(spark, data_dir, local_days, TRANSACTION_EVENTS)
-
-
-def daily_totals_idle_partitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals closed by the slowest partition that has not been silent for five seconds."""
-    run = scratch_run(spark, data_dir, TRANSACTION_MESSAGES)
-    output = scratch_log(spark, CLOSED_DAY)
-    with Replay.in_order_of(TRANSACTION_MESSAGES.read(spark, data_dir), deliveries=2) as replay:
-        run.play(
-            replay, lambda feed: start_partition_aware_daily_totals(feed, output, run), ends=True
-        )
-    return output.read(spark)
-
-
-def transactions_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON files that the daily job writes for the transaction topic, across one restart."""
-    run = scratch_run(spark, data_dir, TRANSACTION_MESSAGES)
-    output = jobs.daily_json_table(storage.scratch_path(spark, "daily"))
-    with Replay.in_order_of(TRANSACTION_MESSAGES.read(spark, data_dir), deliveries=2) as replay:
-        run.play(replay, lambda feed: jobs.start_daily_insert(feed, output, run), ends=True)
-    return output.read(spark)
-
-
-def transactions_daily_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that an endless job closes, stopped after each week and dropping late rows."""
-    run = scratch_run(spark, data_dir, TRANSACTION_EVENTS, lateness=NO_LATENESS)
-    output = jobs.daily_json_table(storage.scratch_path(spark, "daily"))
-    with Replay.weekly(TRANSACTION_EVENTS.read(spark, data_dir)) as replay:
-        run.play(replay, lambda feed: jobs.start_daily_totals(feed, output, run), ends=False)
-    return output.read(spark)
-
-
-def transactions_publish_to_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From end to end: publish the outbox as JSON, stream it back and write its daily totals."""
-    output = jobs.daily_json_table(storage.scratch_path(spark, "daily"))
-    jobs.publish_and_total(
-        TRANSACTION_OUTBOX.read(spark, data_dir),
-        topic=FolderTopic(storage.scratch_path(spark, "topic")),
-        rejects=scratch_files(spark, REJECTED_TRANSACTION, "rejects"),
-        output=output,
-        run=scratch_run(spark, data_dir, TRANSACTION_OUTBOX),
-    )
-    return output.read(spark)
-
-
-def transactions_daily_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored daily totals after merging each week's delivery, late rows correcting earlier days."""
-    table = storage.scratch_path(spark, "daily")
-    with Replay.weekly(TRANSACTION_EVENTS.read(spark, data_dir)) as replay:
-        for week in replay.names:
-            jobs.merge_daily_totals(spark, replay.path(week), table, week)
-    return jobs.merged_daily_table(spark, table).read()
+"""Plans about daily totals, and the SQL that states their results."""

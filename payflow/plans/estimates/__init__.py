@@ -1,67 +1 @@
-"""Plans whose results are estimated or learned, and so have bounds rather than exact values."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from payflow import storage
-from payflow.models import anomalies, failure_risk, load_forecast, segments, settlement_delay
-from payflow.plans.replaying import scratch_files, windows_of_whole_tables
-from payflow.reports import sketches
-from payflow.sources.tables import PAYMENT_EVENTS, TRANSACTION_EVENTS
-
-
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct paying customers per day and trailing week, answered from stored daily sketches."""
-    stored = scratch_files(spark, sketches.CUSTOMER_SKETCH, "sketches")
-    stored.write(sketches.daily_customer_sketches(PAYMENT_EVENTS.read(spark, data_dir)))
-    return sketches.active_customers(stored.read(spark))
-
-
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of settled amounts per currency and day, for setting limits."""
-    return sketches.amount_quantiles(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def approx_settlement_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and 95th percentile of the time to settle per hour, from a sketch in state."""
-    hours = sketches.hourly_delay_quantiles
-    return windows_of_whole_tables(spark, data_dir, hours, TRANSACTION_EVENTS)
-
-
-def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers with half a percent or more of the feed, who would overload a keyed job."""
-    return sketches.heavy_customers(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in four segments by how often and how much they pay."""
-    folder = storage.scratch_path(spark, "segments")
-    return segments.segment_customers(TRANSACTION_EVENTS.read(spark, data_dir), folder)
-
-
-def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest week's transactions with their chance of failing, learned from earlier weeks."""
-    events = TRANSACTION_EVENTS.read(spark, data_dir)
-    folder = storage.scratch_path(spark, "failure-risk")
-    return failure_risk.train_and_evaluate(events, folder).predictions
-
-
-def settlement_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest week's transactions with their predicted and their actual time to settle."""
-    events = TRANSACTION_EVENTS.read(spark, data_dir)
-    folder = storage.scratch_path(spark, "settlement-delay")
-    return settlement_delay.train_and_evaluate(events, folder).predictions
-
-
-def hourly_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest week's hourly payment counts beside a forecast made from earlier traffic."""
-    payments = PAYMENT_EVENTS.read(spark, data_dir)
-    folder = storage.scratch_path(spark, "load-forecast")
-    return load_forecast.train_and_evaluate(payments, folder).predictions
-
-
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every settled transaction scored by how unusual it is for its customer, and why."""
-    folder = storage.scratch_path(spark, "normal-behaviour")
-    return anomalies.score_transactions(TRANSACTION_EVENTS.read(spark, data_dir), folder)
+"""Plans built on sketches and models, whose results no SQL states."""

@@ -1,25 +1 @@
-"""Plans that show what late rows cost the windowed jobs."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from payflow.reports import lateness as reports
-from payflow.sources.tables import PAYMENT_EVENTS, TRANSACTION_EVENTS
-
-
-def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settled payments that arrived after their ten-minute window had closed."""
-    return reports.dropped_payments(PAYMENT_EVENTS.read(spark, data_dir))
-
-
-def volume_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume windows that need correcting, with their emitted and their correct totals."""
-    return reports.volume_corrections(PAYMENT_EVENTS.read(spark, data_dir))
-
-
-def watermark_delay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and money that each windowed job would drop at delays from zero to a week."""
-    return reports.delay_costs(
-        PAYMENT_EVENTS.read(spark, data_dir), TRANSACTION_EVENTS.read(spark, data_dir)
-    )
+"""Plans about late rows, and the SQL that states their results."""

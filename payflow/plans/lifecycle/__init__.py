@@ -1,90 +1 @@
-"""Plans that follow payments and transactions from Pending to their outcome."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from payflow import storage
-from payflow.jobs import sql, state
-from payflow.plans.replaying import scratch_files, scratch_log, scratch_run, updates_of_deliveries
-from payflow.reports import lifecycle as reports
-from payflow.schemas import TRANSACTION, TRANSACTION_EVENT
-from payflow.sources.replay import Replay
-from payflow.sources.tables import PAYMENT_EVENTS, TRANSACTION_EVENTS
-from payflow.streaming.deadlines import OVERDUE_ALERT, start_overdue_alerts
-from payflow.streaming.first_rows import first_settlements, settlement_pairs
-
-_SELECT_SETTLED = f"""
-    SELECT id, status, created_at, settled_at, customer_id, currency, amount
-    FROM {sql.TRANSACTIONS}
-    WHERE status = 'Settled'
-"""
-
-
-def settled_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settled rows of the transaction stream, selected continuously with SQL."""
-    sql.declare(TRANSACTION_EVENTS.read_stream(spark, data_dir), sql.TRANSACTIONS)
-    run = scratch_run(spark, data_dir, TRANSACTION_EVENTS)
-    output = scratch_files(spark, TRANSACTION)
-    sql.start_sql(spark, _SELECT_SETTLED, output, run).wait()
-    return output.read(spark)
-
-
-def transaction_state_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of each transaction, after merging the feed delivery by delivery."""
-    table = storage.scratch_path(spark, "states")
-    quarantine = storage.scratch_path(spark, "quarantine")
-    with Replay.in_order_of(TRANSACTION_EVENTS.read(spark, data_dir)) as replay:
-        for name in replay.names:
-            delivery = spark.read.schema(TRANSACTION_EVENT).parquet(replay.path(name))
-            state.merge_transaction_states(delivery, name, table, quarantine)
-    return state.state_table(spark, table).read()
-
-
-def daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many transactions and how much money settled, failed or are still open."""
-    return reports.outcomes_per_day(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def settlement_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, exact percentiles of the time to settle and the number slower than an hour."""
-    return reports.delay_percentiles_per_day(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def pending_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how many transactions and how much money were known to be pending."""
-    return reports.exposure_per_hour(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def transaction_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions whose rows break the feed's rules, one row per broken rule."""
-    return reports.audit(TRANSACTION_EVENTS.read(spark, data_dir))
-
-
-def payment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How payments move between statuses, which reveals retries, resends and wrong order."""
-    return reports.status_transitions(PAYMENT_EVENTS.read(spark, data_dir))
-
-
-def repeated_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely double charges: the same customer and amount under a new id within ten minutes."""
-    return reports.repeated_charges(PAYMENT_EVENTS.read(spark, data_dir))
-
-
-def payments_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each settled payment of an at-least-once stream, passed on once."""
-    return updates_of_deliveries(spark, data_dir, first_settlements, PAYMENT_EVENTS)
-
-
-def settlement_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each Pending transaction matched with its Settled twin, whichever arrives first."""
-    return updates_of_deliveries(spark, data_dir, settlement_pairs, TRANSACTION_EVENTS)
-
-
-def overdue_pending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each Pending transaction whose outcome did not arrive within an hour."""
-    run = scratch_run(spark, data_dir, TRANSACTION_EVENTS)
-    output = scratch_log(spark, OVERDUE_ALERT)
-    with Replay.in_order_of(TRANSACTION_EVENTS.read(spark, data_dir)) as replay:
-        run.play(replay, lambda feed: start_overdue_alerts(feed, output, run), ends=False)
-    return output.read(spark)
+"""Plans about statuses and outcomes, and the SQL that states their results."""

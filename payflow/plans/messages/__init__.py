@@ -1,87 +1 @@
-"""Plans that decode, encode, publish and inspect the JSON messages of the two topics."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from payflow import storage
-from payflow.codecs import payments
-from payflow.jobs import publish, sql
-from payflow.jobs.volume import QUARANTINED_MESSAGE
-from payflow.operators.ordered import OrderedRows
-from payflow.plans.replaying import scratch_files
-from payflow.reports import topics
-from payflow.schemas import PAYMENT, TRANSACTION
-from payflow.sources.tables import (
-    PAYMENT_EVENTS,
-    PAYMENT_MESSAGES,
-    TRANSACTION_EVENTS,
-    TRANSACTION_MESSAGES,
-    TRANSACTION_OUTBOX,
-)
-from payflow.sources.topics import FolderTopic
-
-_POSITION = ("partition_id", "msg_offset")
-
-
-def decode_payments_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment messages that fit the payment schema, as typed rows."""
-    decoded = payments.decode_payments(PAYMENT_MESSAGES.read(spark, data_dir))
-    return decoded.select(*_POSITION, *PAYMENT.names)
-
-
-def payments_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment messages that would stop a strict job, set aside with the reason for repair."""
-    quarantine = scratch_files(spark, QUARANTINED_MESSAGE, "quarantine")
-    quarantine.write(payments.invalid_payments(PAYMENT_MESSAGES.read(spark, data_dir)))
-    return quarantine.read(spark).select(*_POSITION, "reason", "msg_value")
-
-
-def payment_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment message's event time: its settlement time, or else its record timestamp."""
-    timed = payments.with_event_times(PAYMENT_MESSAGES.read(spark, data_dir))
-    return timed.select(*_POSITION, "event_time_ms", "time_source")
-
-
-def encode_payments_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed payments as the JSON messages that the volume job reads, for replay to a topic."""
-    rows = PAYMENT_EVENTS.read(spark, data_dir)
-    return rows.select("payment_id", payments.PAYMENT_JSON.encode().alias("msg_value"))
-
-
-def decode_transactions_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of the transaction topic, declared as the typed SQL table ``transactions``."""
-    sql.declare_transactions(TRANSACTION_MESSAGES.read(spark, data_dir))
-    return spark.sql(f"SELECT * FROM {sql.TRANSACTIONS}").select(*_POSITION, *TRANSACTION.names)
-
-
-def transaction_decode_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the messages and fields that lenient decoding loses before they reach any total."""
-    return topics.decode_losses(TRANSACTION_MESSAGES.read(spark, data_dir))
-
-
-def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, offsets, key skew and silences over five seconds, per topic partition and day."""
-    return topics.partition_health(
-        {
-            "payments": PAYMENT_MESSAGES.read(spark, data_dir),
-            "transactions": TRANSACTION_MESSAGES.read(spark, data_dir),
-        }
-    )
-
-
-def transactions_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the outbox to a topic, and number each key's records as a consumer gets them."""
-    topic = FolderTopic(storage.scratch_path(spark, "topic"))
-    rejects = scratch_files(spark, publish.REJECTED_TRANSACTION, "rejects")
-    publish.publish_transactions(TRANSACTION_OUTBOX.read(spark, data_dir), topic, rejects)
-    received = topic.read(spark).select("msg_key", "msg_offset", "msg_value")
-    by_offset = OrderedRows(received, ["msg_key"], ["msg_offset", "msg_value"])
-    return by_offset.with_row_numbers("key_position").select("msg_key", "key_position", "msg_value")
-
-
-def transactions_sorted_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all transactions as an archive in order of creation, and read it back."""
-    folder = storage.scratch_path(spark, "archive")
-    publish.write_sorted_archive(TRANSACTION_EVENTS.read(spark, data_dir), folder)
-    return publish.read_sorted_archive(spark, folder)
+"""Plans about the topics and their messages, and the SQL that states their results."""

@@ -1,142 +1 @@
-"""Plans for settled payment volume per customer and window, at rest and on streams."""
-
-from __future__ import annotations
-
-import functools
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from payflow import storage
-from payflow.functions.time import DAY, HOUR, SECOND, TEN_MINUTES
-from payflow.jobs import volume as jobs
-from payflow.operators.windows import window_aggregate
-from payflow.plans.replaying import (
-    NO_LATENESS,
-    scratch_files,
-    scratch_log,
-    scratch_run,
-    windows_of_deliveries,
-    windows_of_whole_tables,
-)
-from payflow.reports import volume as reports
-from payflow.schemas import RECORD, VOLUME_WINDOW
-from payflow.sources.replay import Replay
-from payflow.sources.tables import ACTIVITY_EVENTS, PAYMENT_EVENTS, PAYMENT_MESSAGES
-from payflow.sources.topics import FolderTopic
-
-
-def payments_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's total and number of settled payments per ten-minute window."""
-    return reports.customer_volume(PAYMENT_EVENTS.read(spark, data_dir))
-
-
-def payment_window_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer window's distinct payments, median and largest amount, first and last id."""
-    return reports.window_details(PAYMENT_EVENTS.read(spark, data_dir))
-
-
-def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer volumes per hour, day and week, each with its peak ten-minute window."""
-    return reports.rollup(payments_volume(spark, data_dir))
-
-
-def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows over five times the mean of the customer's windows in the week before."""
-    return reports.spikes(payments_volume(spark, data_dir))
-
-
-def top_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten largest customers by settled volume, beside the day's total."""
-    return reports.top_customers(PAYMENT_EVENTS.read(spark, data_dir))
-
-
-def tumbling_aggregate_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window operator on a table other than payments: activity per event type and hour."""
-    value = F.col("value")
-    finite = F.when(F.abs(value) < float("inf"), value)
-    return window_aggregate(
-        ACTIVITY_EVENTS.read(spark, data_dir),
-        keys=["event_type"],
-        time="ts",
-        size=HOUR,
-        aggregates={
-            "row_count": F.count("*"),
-            "value_count": F.count(finite),
-            "total_abs_value": F.sum(F.abs(finite)),
-            "max_value": F.max(finite),
-        },
-    )
-
-
-def payments_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON records that the volume job publishes for the payment topic, across one restart."""
-    run = scratch_run(spark, data_dir, PAYMENT_MESSAGES)
-    output = FolderTopic(storage.scratch_path(spark, "topic"))
-    quarantine = scratch_files(spark, jobs.QUARANTINED_MESSAGE, "quarantine")
-    with Replay.in_order_of(PAYMENT_MESSAGES.read(spark, data_dir), deliveries=2) as replay:
-        run.play(
-            replay, lambda feed: jobs.start_volume_records(feed, output, quarantine, run), ends=True
-        )
-    return output.read(spark).select(*RECORD.names)
-
-
-def payments_volume_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that an endless job closes, stopped after each week and dropping late rows."""
-    run = scratch_run(spark, data_dir, PAYMENT_EVENTS, lateness=NO_LATENESS)
-    output = scratch_files(spark, VOLUME_WINDOW)
-    with Replay.weekly(PAYMENT_EVENTS.read(spark, data_dir)) as replay:
-        run.play(replay, lambda feed: jobs.start_closed_volumes(feed, output, run), ends=False)
-    return output.read(spark)
-
-
-def payments_volume_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A volume table kept current from the stream, in which late payments revise their windows."""
-    run = scratch_run(spark, data_dir, PAYMENT_EVENTS)
-    table = storage.scratch_path(spark, "volumes")
-    with Replay.in_order_of(PAYMENT_EVENTS.read(spark, data_dir)) as replay:
-        run.play(replay, lambda feed: jobs.start_volume_upserts(feed, table, run), ends=False)
-    return jobs.live_volume_table(spark, table).read()
-
-
-def payments_volume_record_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume by the broker's record timestamp, for feeds whose settlement times are unreliable."""
-    run = scratch_run(spark, data_dir, PAYMENT_MESSAGES)
-    output = scratch_log(spark, VOLUME_WINDOW)
-    messages = PAYMENT_MESSAGES.read_stream(spark, data_dir)
-    jobs.start_provisional_volumes(messages, output, run, time="arrived_at").wait()
-    return output.latest(spark, reports.VOLUME_KEY)
-
-
-def payments_volume_early_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provisional window total that a live dashboard would be sent.
-
-    The job runs on a timer while deliveries come in. A window stays open for a day of event time,
-    and its row with the greatest ``revision`` is the current one.
-    """
-    run = scratch_run(spark, data_dir, PAYMENT_MESSAGES, lateness=DAY, every=SECOND)
-    output = scratch_log(spark, VOLUME_WINDOW)
-    with (
-        Replay.in_order_of(PAYMENT_MESSAGES.read(spark, data_dir)) as replay,
-        jobs.start_provisional_volumes(replay.stream(), output, run) as job,
-    ):
-        for _ in replay.releases():
-            job.catch_up()
-    return output.revisions(spark).withColumnRenamed("batch_id", "revision")
-
-
-def payments_volume_deduplicated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute customer volumes on a stream, with resent payments counted once."""
-    without_resends = functools.partial(reports.customer_volume, ignore_resends=True)
-    return windows_of_deliveries(spark, data_dir, without_resends, PAYMENT_EVENTS)
-
-
-def payments_volume_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's settled volume over the last hour, refreshed every ten minutes."""
-    sliding = functools.partial(reports.customer_volume, size=HOUR, step=TEN_MINUTES)
-    return windows_of_whole_tables(spark, data_dir, sliding, PAYMENT_EVENTS)
-
-
-def payment_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's bursts of settled payments that are at most ten minutes apart."""
-    return windows_of_deliveries(spark, data_dir, reports.payment_sessions, PAYMENT_EVENTS)
+"""Plans about payment volume, and the SQL that states their results."""

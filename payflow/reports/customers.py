@@ -54,14 +54,15 @@ def count_changelog(transactions: DataFrame) -> DataFrame:
     return numbered.select("customer_id", changes, "changed_at")
 
 
-def trailing_week_columns() -> list[Column | str]:
-    """What the trailing totals show of each transaction."""
-    return ["id", "customer_id", "created_at", F.abs("amount").alias("abs_amount")]
+def trailing_week_inputs() -> list[Column | str]:
+    """The columns of a transaction that ``TRAILING_WEEK`` works on."""
+    return ["customer_id", "created_at", F.abs("amount").alias("abs_amount")]
 
 
 def trailing_week(transactions: DataFrame) -> DataFrame:
     """Each settled transaction with its customer's count and absolute total of the last 168 h."""
-    return TRAILING_WEEK.totals(transactions.where(is_settled()).select(*trailing_week_columns()))
+    settled = transactions.where(is_settled())
+    return TRAILING_WEEK.totals(settled.select("id", *trailing_week_inputs()))
 
 
 def limit_crossings(trailing_totals: DataFrame, limit: Decimal) -> DataFrame:

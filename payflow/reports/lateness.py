@@ -25,13 +25,11 @@ from payflow.functions.time import (
     period_start,
     shifted,
 )
+from payflow.operators.lookup import look_up
 from payflow.operators.ordered import OrderedRows
 
 CANDIDATE_DELAY_SECONDS = (0, 5, 60, 600, 3_600, 86_400, 604_800)
 
-# Closing times take eight bytes each. Beyond this many they are joined by shuffle.
-_MAX_BROADCAST_CLOSINGS = 4_000_000
-
 
 def dropped_payments(payments: DataFrame, size: timedelta = TEN_MINUTES) -> DataFrame:
     """The settled payments that arrived after event time had passed the end of their window.
@@ -117,9 +115,8 @@ def _with_closing_times(
     closings = OrderedRows(windows, [], [-F.col("window")]).with_min_before(
         {_closed_at(delay): F.col(f"landed_{delay}") for delay in delays}
     )
-    if windows.count() * len(delays) <= _MAX_BROADCAST_CLOSINGS:
-        closings = F.broadcast(closings)
-    return timed.withColumn("window", period_number(time, size)).join(closings, "window", "left")
+    placed = timed.withColumn("window", period_number(time, size))
+    return look_up(placed, closings.select("window", *map(_closed_at, delays)), "window")
 
 
 def _closed_at(delay: int) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import bisect
-import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any
@@ -52,7 +51,7 @@ class CommitFolder:
 
     def commit(self, number: int, note: dict[str, Any]) -> None:
         """Publish a note. Raises ``FileExistsError`` if another writer took the number first."""
-        storage.publish_text(self.spark, self.note_path(number), json.dumps(note, sort_keys=True))
+        storage.publish_json(self.spark, self.note_path(number), note)
 
     def has_note(self, number: int) -> bool:
         """Whether this commit has happened."""
@@ -62,7 +61,7 @@ class CommitFolder:
         """A commit's note. Before the first commit, number 0, it is empty."""
         if number < 0:
             return {}
-        return json.loads(storage.read_text(self.spark, self.note_path(number)))
+        return storage.read_json(self.spark, self.note_path(number))
 
     def note_path(self, number: int) -> str:
         """Where a commit's note lies."""

@@ -17,6 +17,10 @@ class Table:
     name: str
     schema: StructType
 
+    def only(self, *columns: str) -> Table:
+        """The same table, read with just these columns."""
+        return Table(self.name, StructType([self.schema[column] for column in columns]))
+
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"

@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import atexit
 import functools
+import itertools
+import json
 import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +56,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def files_fit_in(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether ``rows`` are read from files, and these take ``max_bytes`` at most."""
+    paths = [unquote(address) for address in rows.inputFiles()]
+    sizes = (size_in_bytes(rows.sparkSession, path) for path in paths)
+    return bool(paths) and all(so_far <= max_bytes for so_far in itertools.accumulate(sizes))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, leaving out those Spark treats as hidden."""
     files, location = _resolve(spark, folder)
@@ -75,27 +86,21 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
     _own_paths.discard(draft)
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file so that readers see all of it or nothing."""
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small new JSON file so that readers see all of it or nothing."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     files, location = _resolve(spark, draft)
-    stream = files.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(files.create(location, False)) as stream:
+        stream.write(json.dumps(content, sort_keys=True).encode())
     publish(spark, draft, path)
     _own_paths.add(path)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
     files, location = _resolve(spark, path)
-    stream = files.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(files.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
 
 
 def fresh_path(parent: str, label: str) -> str:

@@ -131,7 +131,7 @@ class StreamRun:
         """
         marker = f"{self.clock.end_marker_folder}/marker"
         if not storage.exists(spark, marker):
-            storage.publish_text(spark, marker, "end of input\n")
+            storage.publish_json(spark, marker, "end of input")
 
     def finish(self, spark: SparkSession, job: Callable[[], RunningJob]) -> None:
         """Run a job over everything its source holds, then end the input and run it once more."""
