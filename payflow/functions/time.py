@@ -93,6 +93,8 @@ def wall_clock(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_WALL_CLOCK_EPOCH))
 
 
-def read_as_utc(reading: Column | str) -> Column:
+def read_as_utc(reading: str) -> Column:
     """The instant at which a UTC clock shows this timestamp without zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_WALL_CLOCK_EPOCH), reading))
+    # Not timestamp_diff, which first places both readings in the session's zone.
+    elapsed = F.col(reading) - F.expr(_WALL_CLOCK_EPOCH)
+    return F.timestamp_micros(F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND")))

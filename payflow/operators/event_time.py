@@ -50,7 +50,8 @@ class EventClock:
             timed = self.with_end_marker(rows, time).withWatermark(time, interval(self.lateness))
             # One predicate that mentions the time column: Catalyst pushes any other filter below
             # the watermark, where the rows it removes would no longer move event time.
-            return timed.where(F.when(F.isnull(time), False).otherwise(counted))
+            kept = is_end_marker(time) | counted
+            return timed.where(F.when(F.isnull(time), False).otherwise(kept))
         admitted = rows.where(counted & F.isnotnull(time))
         if rows.isStreaming and self.end_marker_folder:
             return _held_until_the_end(self.with_end_marker(admitted, time), time)

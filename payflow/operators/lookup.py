@@ -15,6 +15,8 @@ MAX_BROADCAST_BYTES = 16 << 20
 
 _BUCKETS = 65_536
 _COUNTED_SHARE = 0.01
+# Salted groups are hashed to tasks, so they must be well below a task's share to come out even.
+_GROUPS_PER_TASK = 8
 
 
 def look_up(
@@ -30,16 +32,16 @@ def look_up(
         return rows.join(F.broadcast(table), key, "left")
 
     hot_buckets = F.broadcast(_hot_buckets(rows, key))
-    tasks = F.coalesce("_tasks", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
 
-    def with_tasks(side: DataFrame) -> DataFrame:
+    def with_salts(side: DataFrame) -> DataFrame:
         return _with_bucket(side, key).join(hot_buckets, "_bucket", "left")
 
     # Unlike a random salt, a row's input partition is the same when a task is run again.
-    own_salt = F.pmod(F.spark_partition_id(), tasks)
-    every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
-    salted = with_tasks(rows).select(*rows.columns, own_salt.alias("_salt"))
-    copied = with_tasks(table).select(*table.columns, every_salt.alias("_salt"))
+    own_salt = F.pmod(F.spark_partition_id(), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = with_salts(rows).select(*rows.columns, own_salt.alias("_salt"))
+    copied = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
@@ -48,14 +50,15 @@ def _with_bucket(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _hot_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """The hash buckets with more rows than one task should get, and how many tasks they need.
+    """The hash buckets with more rows than one group should have, and how many salts they need.
 
     Estimated from a sample and fixed, so that both sides of the join agree.
     """
     spark = rows.sparkSession
     sample = _with_bucket(rows.sample(_COUNTED_SHARE, seed=1), key)
     counts = dict(sample.groupBy("_bucket").count().collect())
-    per_task = sum(counts.values()) / shuffle_partitions(spark)
-    hot = {bucket: math.ceil(n / per_task) for bucket, n in counts.items() if n > per_task}
+    groups = min(shuffle_partitions(spark) * _GROUPS_PER_TASK, _BUCKETS // 2)
+    per_group = sum(counts.values()) / groups
+    hot = {bucket: math.ceil(n / per_group) for bucket, n in counts.items() if n > per_group}
     columns = [pa.array(list(side), pa.int64()) for side in (hot, hot.values())]
-    return spark.createDataFrame(pa.table(columns, names=["_bucket", "_tasks"]))
+    return spark.createDataFrame(pa.table(columns, names=["_bucket", "_salts"]))

@@ -112,13 +112,15 @@ def payments_volume_record_time_stream(spark: SparkSession, data_dir: str) -> Da
     return output.latest(spark, reports.VOLUME_KEY).select(*VOLUME_WINDOW.names)
 
 
-def payments_volume_early_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_volume_early_updates_stream(
+    spark: SparkSession, data_dir: str, lateness: timedelta | None = DAY
+) -> DataFrame:
     """Every provisional window total that a live dashboard would be sent.
 
-    The job runs on a timer while deliveries come in. A window stays open for a day of event time,
-    and its row with the greatest ``revision`` is the current one.
+    The job runs on a timer while deliveries come in. A window stays open for ``lateness`` of event
+    time, and its row with the greatest ``revision`` is the current one.
     """
-    run = scratch_run(spark, data_dir, PAYMENT_MESSAGES, lateness=DAY, every=SECOND)
+    run = scratch_run(spark, data_dir, PAYMENT_MESSAGES, lateness=lateness, every=SECOND)
     output = scratch_log(spark, jobs.LIVE_VOLUME_WINDOW)
     with (
         Replay.in_order_of(PAYMENT_MESSAGES.read(spark, data_dir)) as replay,
