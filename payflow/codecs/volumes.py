@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payflow.codecs.wire import VALUE, WireFormat, pinned
+from payflow.codecs.wire import VALUE, WireFormat
 from payflow.functions.nulls import present
+from payflow.functions.pinning import pinned
 from payflow.schemas import VOLUME_WINDOW
 
 VOLUME_JSON = WireFormat(

@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, StructType, Var
 from payflow.functions import json_text
 from payflow.functions.json_text import NUMBER, STRING
 from payflow.functions.nulls import any_of
+from payflow.functions.pinning import pinned
 from payflow.schemas import INSTANT, TEXT, record
 
 VALUE = "msg_value"
@@ -141,16 +142,6 @@ class WireFormat:
         return _parse_object(F.col(VALUE), {name: kind})[name]
 
 
-def pinned(value: Column) -> Column:
-    """The value, computed where it stands in the query and only if something uses it.
-
-    Catalyst pushes a filter below a projection by copying the projected expressions into it,
-    which would parse a message again for every column that the filter mentions. It moves nothing
-    past an expression that depends on the task, as this always true test does.
-    """
-    return F.when(F.spark_partition_id() >= 0, value)
-
-
 def _is_usual() -> Column:
     return F.isnotnull(_MEMBERS)
 

@@ -6,11 +6,11 @@ working once one customer holds a third of a feed. Here such keys are cut into s
 1. One aggregate summarises each slice. From these summaries, at most two per cut, comes what each
    slice inherits from the slices before it.
 2. The window function runs per slice, and the inherited part is added to its result.
-3. In a flood of tied rows the result follows from the summaries alone, so they are spread over
-   many tasks. Neither a busy instant nor a mass of copies forms a hot group.
+3. In a flood of tied rows the result follows from the summaries alone, so they are not shuffled at
+   all. Neither a busy instant nor a mass of copies forms a hot group.
 
-If no key is hot, this is a plain window. Otherwise the input is read three times, though shuffled
-only once, so it must be deterministic and is best materialized if it is costly.
+If no key is hot, this is a plain window. Otherwise the input is read up to four times, though
+shuffled only once, so it must be deterministic and is best materialized if it is costly.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from payflow.operators.slices import SLICE, SPLIT_KEY, Slices, Slicing, in_flood
 from payflow.session import shuffle_partitions
 
-_SPREAD = "_spread"
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 _LONGEST_ARRAY = 100_000
@@ -51,7 +50,7 @@ class OrderedRows:
         drawn_from = self._rows if spread_like is None else spread_like.withColumns(computed)
         self._slices = Slices(drawn_from, keys, self._order, slicing)
 
-        within = [*keys, SLICE, _SPREAD] if self._slices.needed else keys
+        within = [*keys, SLICE] if self._slices.needed else keys
         self._in_slice = Window.partitionBy(*within).orderBy(*self._order)
         self._across_slices = Window.partitionBy(SPLIT_KEY).orderBy(SLICE)
         self._earlier_slices = self._across_slices.rowsBetween(*_ALL_BEFORE)
@@ -63,18 +62,17 @@ class OrderedRows:
 
         ``key_totals`` are summed over all of the key's rows in the same pass. Nulls add zero.
         """
-        inherited, results = {}, {}
+        own, inherited = {}, {}
         for name, value in sums.items():
+            own[name] = F.sum(value).over(self._in_slice)
             before = F.sum(F.sum(value)).over(self._earlier_slices)
             through = F.sum(F.sum(value)).over(self._across_slices)
             inherited[name] = F.when(in_flood(), through).otherwise(before)
-            own = F.when(~in_flood(), F.sum(value).over(self._in_slice))
-            results[name] = F.zeroifnull(own) + F.zeroifnull(_inherited(name))
         for name, value in (key_totals or {}).items():
-            inherited[name] = F.sum(F.sum(value)).over(self._across_slices.rowsBetween(*_ALL_ROWS))
-            of_whole_key = F.sum(value).over(self._in_slice.rowsBetween(*_ALL_ROWS))
-            results[name] = F.zeroifnull(F.coalesce(_inherited(name), of_whole_key))
-        return self._finish(self._inheriting(inherited), results)
+            own[name] = F.sum(value).over(self._in_slice.rowsBetween(*_ALL_ROWS))
+            of_key = F.sum(F.sum(value)).over(self._across_slices.rowsBetween(*_ALL_ROWS))
+            inherited[name] = of_key - F.zeroifnull(F.when(~in_flood(), F.sum(value)))
+        return self._combined(own, inherited, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
     def with_max_before(self, values: Mapping[str, Column]) -> DataFrame:
         """The greatest of each value among the key's rows strictly before this one, or null.
@@ -118,11 +116,8 @@ class OrderedRows:
         in_slice = earlier + F.row_number().over(self._in_slice)
         if not self._slices.has_floods:
             return numbered(self._inheriting(inherited), in_slice, earlier + 1)
-
-        # Both branches need the summaries, which are few, so they are computed beforehand.
-        planned = self._summaries(inherited)
-        summaries = planned.sparkSession.createDataFrame(planned.toArrow(), planned.schema)
-        floods = self._slices.floods().join(F.broadcast(summaries), [SPLIT_KEY, SLICE])
+        summaries = self._summaries(inherited)
+        floods = self._slices.possible_floods().join(F.broadcast(summaries), [SPLIT_KEY, SLICE])
         copies = _counted_out(floods, earlier + 1, earlier + F.col(_inherited("own")))
         return numbered(self._joined(summaries).where(~in_flood()), in_slice, earlier + 1).union(
             numbered(copies, F.col("_number"), F.col("_run"))
@@ -131,32 +126,47 @@ class OrderedRows:
     def _with_extremes_before(
         self, values: Mapping[str, Column], of_rows: Callable, of_columns: Callable
     ) -> DataFrame:
-        earlier_rows = self._in_slice.rangeBetween(*_ALL_BEFORE)
-        inherited, results = {}, {}
+        own, inherited = {}, {}
         for name, value in values.items():
+            own[name] = of_rows(value).over(self._in_slice.rangeBetween(*_ALL_BEFORE))
             inherited[name] = of_rows(of_rows(value)).over(self._earlier_slices)
-            results[name] = of_columns(of_rows(value).over(earlier_rows), _inherited(name))
-        return self._finish(self._inheriting(inherited), results)
+        return self._combined(own, inherited, of_columns)
+
+    def _combined(
+        self,
+        own: Mapping[str, Column],
+        inherited: Mapping[str, Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        """Combine each window function's result with what is inherited; in a flood it is null."""
+
+        def finished(rows: DataFrame, in_slice: Mapping[str, Column]) -> DataFrame:
+            results = {name: combine(in_slice[name], F.col(_inherited(name))) for name in own}
+            return self._finish(rows, results)
+
+        rows = self._inheriting(inherited)
+        if not self._slices.has_floods:
+            return finished(rows, own)
+        flooded = finished(rows.where(in_flood()), dict.fromkeys(own, F.lit(None)))
+        return finished(rows.where(~in_flood()), own).union(flooded)
 
     def _inheriting(self, inherited: Mapping[str, Column]) -> DataFrame:
-        """The labelled rows with what their slice inherits, given as aggregates over slices."""
+        """The rows with what their slice inherits, which is given as aggregates over slices."""
         if self._slices.needed:
             return self._joined(self._summaries(inherited))
-        nothing = {_inherited(name): F.lit(None) for name in inherited}
-        return self._rows.withColumns(nothing | {SLICE: F.lit(0)})
+        return self._rows.withColumns({_inherited(name): F.lit(None) for name in inherited})
 
     def _summaries(self, inherited: Mapping[str, Column]) -> DataFrame:
         named = [column.alias(_inherited(name)) for name, column in inherited.items()]
-        return self._slices.label_split_keys(self._rows).groupBy(SPLIT_KEY, SLICE).agg(*named)
+        summaries = self._slices.label_split_keys(self._rows).groupBy(SPLIT_KEY, SLICE).agg(*named)
+        if not self._slices.has_floods:
+            return summaries
+        # The floods and the other rows both need these few rows, so they are computed beforehand.
+        return summaries.sparkSession.createDataFrame(summaries.toArrow(), summaries.schema)
 
     def _joined(self, summaries: DataFrame) -> DataFrame:
-        # Unlike a random salt, a row's input partition is the same when a task is run again.
-        spread = F.when(in_flood(), F.spark_partition_id())
-        return (
-            self._slices.label(self._rows)
-            .join(F.broadcast(summaries), [SPLIT_KEY, SLICE], "left")
-            .withColumn(_SPREAD, spread)
-        )
+        labelled = self._slices.label(self._rows)
+        return labelled.join(F.broadcast(summaries), [SPLIT_KEY, SLICE], "left")
 
     def _finish(self, rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
         return rows.select(*self._columns, *(value.alias(name) for name, value in results.items()))

@@ -3,7 +3,7 @@
 A bounded number of rows is drawn as *cuts*. A key gets cuts in proportion to its rows, so most keys
 get none and stay whole, while a hot key is cut into as many slices as it needs. A place in the
 order that is drawn more than once is a *flood*: so many rows tie on it that they form a slice of
-their own, which must not be sent to one task.
+their own, which must not be gathered in one task.
 
 The draw only decides how work is divided. No row is left out, whatever is drawn.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow.functions.nulls import all_of
+from payflow.functions.pinning import pinned
 from payflow.session import shuffle_partitions
 
 SPLIT_KEY = "_split_key"
@@ -64,10 +65,11 @@ class Slices:
         """Like ``label``, for the rows of cut keys only."""
         return self._searched(rows, "inner")
 
-    def floods(self) -> DataFrame:
-        """The keys and order columns of each flood, labelled."""
-        cuts = self._cuts.select(*self._keys, F.inline(F.array_distinct(_CUTS)))
-        return self.label_split_keys(cuts).where(in_flood())
+    def possible_floods(self) -> DataFrame:
+        """Each cut's keys and order columns, with the label that a flood starting there has."""
+        cuts = self._cuts.select(*self._keys, SPLIT_KEY, F.posexplode(_CUTS).alias("passed", "cut"))
+        flood = (2 * F.col("passed") + 1).alias(SLICE)
+        return cuts.select(*self._keys, "cut.*", SPLIT_KEY, flood)
 
     def _draw(self, rows: DataFrame, slicing: Slicing) -> DataFrame:
         """One row per cut key. Candidates draw lots for a fixed number of places."""
@@ -90,11 +92,9 @@ class Slices:
         )
         if self._keys:
             cuts = cuts.where(F.size(_CUTS) >= slicing.min_cuts_per_key)
+        repeated = F.filter(_CUTS, lambda cut, i: cut.eqNullSafe(F.get(_CUTS, i + 1)))
         return cuts.drop("_stride").withColumns(
-            {
-                SPLIT_KEY: F.monotonically_increasing_id(),
-                "has_floods": F.size(F.array_distinct(_CUTS)) < F.size(_CUTS),
-            }
+            {SPLIT_KEY: F.monotonically_increasing_id(), "has_floods": F.size(repeated) > 0}
         )
 
     def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
@@ -117,7 +117,7 @@ class Slices:
             beyond = F.get(_CUTS, passed + (step - 1)) < place
             searched = searched.withColumn("_passed", passed + F.when(beyond, step).otherwise(0))
         flooded = F.get(_CUTS, passed + 1).eqNullSafe(place).cast("int")
-        return searched.select(*rows.columns, SPLIT_KEY, (2 * passed + flooded).alias(SLICE))
+        return searched.select(*rows.columns, SPLIT_KEY, pinned(2 * passed + flooded).alias(SLICE))
 
 
 def in_flood() -> Column:

@@ -1,5 +1,6 @@
 SELECT (created_at AT TIME ZONE 'UTC')::DATE AS created_date,
-       ['currency_status', 'currency', 'status', 'day'][grouping(currency, status) + 1] AS breakdown,
+       ['currency_status', 'currency', 'status', 'day'][grouping(currency, status) + 1]
+           AS breakdown,
        currency,
        status,
        sum(abs(amount)) AS total_amount,

@@ -17,6 +17,7 @@ SELECT choices.feed,
        delay_seconds,
        count(counted.feed) AS row_count,
        count(*) FILTER (overrun_us >= delay_seconds * 1000000) AS dropped_count,
-       coalesce(sum(abs(amount)) FILTER (overrun_us >= delay_seconds * 1000000), 0) AS dropped_amount
+       coalesce(sum(abs(amount)) FILTER (overrun_us >= delay_seconds * 1000000), 0)
+           AS dropped_amount
 FROM choices LEFT JOIN counted ON choices.feed = counted.feed
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH checked AS (
            count(*) FILTER (status = 'Pending') = 0 AS no_pending,
            count(*) FILTER (status IN ('Settled', 'Failed')) = 0 AS no_outcome,
            count(DISTINCT status) FILTER (status IN ('Settled', 'Failed')) = 2 AS two_outcomes,
-           count(*) FILTER (status IN ('Pending', 'Settled', 'Failed')) < count(*) AS unknown_status,
+           count(*) FILTER (status IN ('Pending', 'Settled', 'Failed')) < count(*)
+               AS unknown_status,
            least(count(created_at), count(customer_id), count(currency), count(amount)) < count(*)
                AS missing_field,
            greatest(count(DISTINCT created_at), count(DISTINCT customer_id),

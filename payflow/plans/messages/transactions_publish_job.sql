@@ -28,7 +28,8 @@ WITH printed AS (
 SELECT customer_id AS msg_key,
        row_number() OVER (
            PARTITION BY customer_id
-           ORDER BY created_at NULLS LAST, id NULLS LAST, status IS DISTINCT FROM 'Pending', msg_value
+           ORDER BY created_at NULLS LAST, id NULLS LAST, status IS DISTINCT FROM 'Pending',
+                    msg_value
        ) AS key_position,
        msg_value
 FROM records

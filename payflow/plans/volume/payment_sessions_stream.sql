@@ -6,7 +6,8 @@ WITH marked AS (
     WHERE status = 'Settled' AND settled_at IS NOT NULL AND customer_id IS NOT NULL
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (follows_gap) OVER (PARTITION BY customer_id ORDER BY settled_at) AS burst
+           count(*) FILTER (follows_gap) OVER (PARTITION BY customer_id ORDER BY settled_at)
+               AS burst
     FROM marked
 )
 SELECT customer_id,

@@ -1,6 +1,6 @@
 """What a watermark costs: the rows that windowed jobs drop, worked out from the stored feed.
 
-These reports judge every row against all rows that arrived strictly before it. That is the most a
+These reports compare every row with all rows that arrived strictly before it. That is the most a
 job can lose; one that works in micro-batches moves its watermark less often and drops fewer.
 """
 

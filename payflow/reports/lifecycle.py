@@ -82,7 +82,7 @@ def settlement_delays(transactions: DataFrame, **also: Column) -> DataFrame:
 
 
 def delay_percentiles_per_day(transactions: DataFrame) -> DataFrame:
-    """Exact percentiles of the time to settle per UTC day of creation, and how many took over 1 h."""
+    """Exact percentiles of the time to settle per UTC day of creation, and the count over 1 h."""
     delays = settlement_delays(transactions).select(
         utc_date("created_at").alias("created_date"), "delay_ms"
     )

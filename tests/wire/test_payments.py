@@ -107,8 +107,8 @@ def test_long_messages_are_read_whole(inspected):
     }
 
 
-def test_damaged_messages_are_judged_as_plain_python_judges_them(inspected):
-    def judged(text):
+def test_damaged_messages_are_read_as_plain_python_reads_them(inspected):
+    def read(text):
         fields = plain_python.leading_object(text)
         if fields is None:
             return "not_object"
@@ -127,7 +127,7 @@ def test_damaged_messages_are_judged_as_plain_python_judges_them(inspected):
 
     texts = plain_python.damaged_copies(USUAL, 20_000, seed=1)
     found = inspected(texts, "reason", *PAYMENT.names)
-    wrong = {text: row for text, row in found.items() if (row[0] or row[1:]) != judged(text)}
+    wrong = {text: row for text, row in found.items() if (row[0] or row[1:]) != read(text)}
     assert not wrong
 
 
