@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +19,8 @@ from payflow.sources.tables import parquet_stream
 from payflow.sources.topics import FolderTopic, Topic
 from payflow.streaming.run import RunningJob, StreamRun
 
+_log = logging.getLogger(__name__)
+
 _KAFKA_SCHEME = "kafka://"
 _TIME_UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -100,7 +103,7 @@ def kafka_options(start_at: str) -> tuple[Option, ...]:
 
 
 CHECKPOINT = folder("--checkpoint", "saved progress; the same folder resumes the job")
-STATE_PARTITIONS = Option("--state-partitions", "number of state stores, for good", type=int)
+STATE_PARTITIONS = Option("--state-partitions", "state stores; fixed by the first run", type=int)
 EVERY = Option("--every", "run without end, with a batch this often", type=duration)
 RUN_OPTIONS = (CHECKPOINT, STATE_PARTITIONS, EVERY)
 
@@ -164,5 +167,5 @@ def run_stream(
     run = StreamRun(given.checkpoint, lateness, given.every, given.state_partitions)
     if finish:
         run.finish(spark, lambda: job(run))
-    else:
-        job(run).wait()
+    elif dropped := job(run).wait().late_groups_dropped():
+        _log.warning("dropped late rows of %d closed windows; see --lateness", dropped)

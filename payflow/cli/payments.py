@@ -117,7 +117,10 @@ def deduplicate(spark: SparkSession, given: Namespace) -> None:
     *options.kafka_options("latest"),
 )
 def repair(spark: SparkSession, given: Namespace) -> None:
-    """Mend the quarantined messages whose meaning is beyond doubt, and send them again."""
+    """Mend the quarantined messages whose meaning is beyond doubt, and send them again.
+
+    Each run sends all of them. Windows that have closed since then need a backfill to count them.
+    """
     quarantined = FileSink(given.quarantine, jobs.QUARANTINED_MESSAGE).read(spark)
     jobs.resend_repaired(quarantined, options.topic(given.sink, given))
 

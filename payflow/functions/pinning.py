@@ -10,8 +10,7 @@ def pinned(value: Column) -> Column:
     """The value, computed where it stands in the query and only if something uses it.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once
-    for every mention. That would parse a message several times, and doubles with every step of a
-    chain of projections. It moves nothing past an expression that depends on the task, as this
-    always true test does.
+    for every mention, which would parse a message several times. It moves nothing past an
+    expression that depends on the task, as this always true test does.
     """
     return F.when(F.spark_partition_id() >= 0, value)

@@ -11,6 +11,7 @@ from payflow.codecs.transactions import OUTBOX_JSON, serialization_fault
 from payflow.functions.nulls import nulls_last
 from payflow.functions.status import is_pending
 from payflow.operators.ordered import OrderedRows
+from payflow.operators.slices import Slicing
 from payflow.schemas import (
     OUTBOX_TRANSACTION,
     RECORD,
@@ -29,6 +30,8 @@ REJECTED_TRANSACTION = record(OUTBOX_TRANSACTION, reason=TEXT)
 ARCHIVED_TRANSACTION = record(record(replay_position=WHOLE), TRANSACTION_EVENT)
 
 _RANGE = "from_position"
+# Every slice becomes a file, so a small archive gets fewer of them than usual.
+_ARCHIVE_SLICING = Slicing(candidate_share=0.0002)
 
 
 def _creation_order() -> list[Column | str]:
@@ -68,7 +71,7 @@ def write_sorted_archive(transactions: DataFrame, folder: str) -> None:
     rows = require_schema(transactions, TRANSACTION_EVENT).withColumn("is_twin", ~is_pending())
     rest = nulls_last("arrived_at", "status", "settled_at", "customer_id", "currency", "amount")
     (
-        OrderedRows(rows, [], [*_creation_order(), *rest])
+        OrderedRows(rows, [], [*_creation_order(), *rest], _ARCHIVE_SLICING)
         .with_row_numbers("replay_position", run_start=_RANGE)
         .select(*ARCHIVED_TRANSACTION.names, _RANGE)
         .sortWithinPartitions(_RANGE, "replay_position")

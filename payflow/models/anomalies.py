@@ -64,7 +64,7 @@ class NormalBehaviour:
 
         shared = {"population": _population(customers), "hour_surprises": _hour_surprises(observed)}
         scored = cls(customers, **shared).score(observed, learned_from=True)
-        bar = scored.agg(F.percentile_approx("anomaly_score", 1 - review_share)).first()[0]
+        bar = scored.agg(F.percentile_approx("anomaly_score", 1 - review_share, 2_000)).first()[0]
         storage.publish_json(spark, f"{folder}/shared.json", shared | {"review_above": bar or 0.0})
         return cls.load(spark, folder)
 

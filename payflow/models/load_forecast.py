@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payflow import storage
@@ -17,6 +17,8 @@ from payflow.models.holdout import Evaluation, HeldOutWeek, report
 _HISTORY = 8 * WEEK
 # The weight of a day relative to the same weekday one week later.
 _WEEKLY_DECAY = 0.7
+# An hour counts as at most this many times the median of its time of day.
+_LARGEST_SURGE = 4
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,15 @@ class LoadProfile:
     def fit(cls, hours: DataFrame, before_micros: int) -> LoadProfile:
         """Learn from the hourly counts of the weeks before an instant.
 
-        Days without any payment are taken for gaps in the feed, not for quiet days.
+        Days without any payment are taken for gaps in the feed, not for quiet days, and a surge
+        such as a flood of resends is not expected to recur.
         """
         weeks_ago = (before_micros - F.unix_micros("day")) / micros(WEEK)
-        history = hours.withColumn("day", period_start("hour_start", DAY)).where(
-            (weeks_ago > 0) & (weeks_ago <= _HISTORY / WEEK)
+        usual = F.median("actual_count").over(Window.partitionBy(utc_hour("hour_start")))
+        history = (
+            hours.withColumn("day", period_start("hour_start", DAY))
+            .where((weeks_ago > 0) & (weeks_ago <= _HISTORY / WEEK))
+            .withColumn("actual_count", F.least("actual_count", usual * _LARGEST_SURGE))
         )
         weight = F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)
         per_weekday = dict(

@@ -20,6 +20,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payflow import storage
 from payflow.operators.slices import SLICE, SPLIT_KEY, Slices, Slicing, in_flood
 from payflow.session import shuffle_partitions
 
@@ -116,7 +117,7 @@ class OrderedRows:
         in_slice = earlier + F.row_number().over(self._in_slice)
         if not self._slices.has_floods:
             return numbered(self._inheriting(inherited), in_slice, earlier + 1)
-        summaries = self._summaries(inherited)
+        summaries = storage.materialize(self._summaries(inherited), "summaries")
         floods = self._slices.possible_floods().join(F.broadcast(summaries), [SPLIT_KEY, SLICE])
         copies = _counted_out(floods, earlier + 1, earlier + F.col(_inherited("own")))
         return numbered(self._joined(summaries).where(~in_flood()), in_slice, earlier + 1).union(
@@ -144,9 +145,9 @@ class OrderedRows:
             results = {name: combine(in_slice[name], F.col(_inherited(name))) for name in own}
             return self._finish(rows, results)
 
-        rows = self._inheriting(inherited)
         if not self._slices.has_floods:
-            return finished(rows, own)
+            return finished(self._inheriting(inherited), own)
+        rows = self._joined(storage.materialize(self._summaries(inherited), "summaries"))
         flooded = finished(rows.where(in_flood()), dict.fromkeys(own, F.lit(None)))
         return finished(rows.where(~in_flood()), own).union(flooded)
 
@@ -158,11 +159,7 @@ class OrderedRows:
 
     def _summaries(self, inherited: Mapping[str, Column]) -> DataFrame:
         named = [column.alias(_inherited(name)) for name, column in inherited.items()]
-        summaries = self._slices.label_split_keys(self._rows).groupBy(SPLIT_KEY, SLICE).agg(*named)
-        if not self._slices.has_floods:
-            return summaries
-        # The floods and the other rows both need these few rows, so they are computed beforehand.
-        return summaries.sparkSession.createDataFrame(summaries.toArrow(), summaries.schema)
+        return self._slices.label_split_keys(self._rows).groupBy(SPLIT_KEY, SLICE).agg(*named)
 
     def _joined(self, summaries: DataFrame) -> DataFrame:
         labelled = self._slices.label(self._rows)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow.functions.nulls import all_of
-from payflow.functions.pinning import pinned
 from payflow.session import shuffle_partitions
 
 SPLIT_KEY = "_split_key"
@@ -117,7 +116,10 @@ class Slices:
             beyond = F.get(_CUTS, passed + (step - 1)) < place
             searched = searched.withColumn("_passed", passed + F.when(beyond, step).otherwise(0))
         flooded = F.get(_CUTS, passed + 1).eqNullSafe(place).cast("int")
-        return searched.select(*rows.columns, SPLIT_KEY, pinned(2 * passed + flooded).alias(SLICE))
+        # Through a generator, or Catalyst would trace filters and joins on the slice back through
+        # the search, into an expression that doubles with every step.
+        found = F.explode(F.array(2 * passed + flooded))
+        return searched.select(*rows.columns, SPLIT_KEY, found.alias(SLICE))
 
 
 def in_flood() -> Column:

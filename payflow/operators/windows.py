@@ -83,7 +83,8 @@ def session_aggregate(
 
     ``session_start`` is the run's first time and ``session_end`` its last plus the gap. Streams
     started by ``StreamRun`` merge sessions inside each task before the shuffle, so a hot key sends
-    a few sessions per task rather than its rows.
+    a few sessions per task rather than its rows. Spark does not do that for a stored table, so
+    read a skewed one as a stream.
     """
     rows = clock.admit(rows, time, counted)
     session = F.session_window(time, interval(gap))

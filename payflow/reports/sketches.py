@@ -26,6 +26,8 @@ CUSTOMER_SKETCH = record(settle_date=DateType(), payment_count=WHOLE, customers=
 _HLL_BUCKET_BITS = 14
 # Quantile ranks are off by at most one in this many.
 _QUANTILE_ACCURACY = 1_000
+# The sketches of all tasks are merged in this many groups first, and then into one.
+_MERGE_GROUPS = 512
 
 
 def daily_customer_sketches(payments: DataFrame) -> DataFrame:
@@ -102,12 +104,18 @@ def heavy_customers(
     cut = share - tolerance / 2
     most_reported = math.ceil(1 / (share - tolerance))
     tracked = max(most_reported, math.ceil(8 / tolerance))
-    leaders = F.call_function(
-        "approx_top_k", F.col("customer_id"), F.lit(most_reported), F.lit(tracked)
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("customer_id"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
     return (
         transactions.where(present("customer_id"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        .withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Grouped, because merging no sketches at all is an error.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .withColumn("leaders", leaders)
         .select(F.inline("leaders").alias("customer_id", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * cut)
     )

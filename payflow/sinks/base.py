@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -14,8 +14,8 @@ class Sink(ABC):
     """A destination that a job is given from outside, so that the same job runs anywhere."""
 
     @abstractmethod
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
-        """Add rows. After a failure, a stream offers the same ``batch_id`` again."""
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. Only a stream gives a ``batch_id``, and after a failure the same one again."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that sends the stream here."""
@@ -26,9 +26,9 @@ class Sink(ABC):
 class CallbackSink(Sink):
     """Hands each batch and its id to a function of the caller's, at least once."""
 
-    callback: Callable[[DataFrame, int], object]
+    callback: Callable[[DataFrame, int | None], object]
 
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self.callback(rows, batch_id)
 
 
@@ -38,7 +38,7 @@ class ConsoleSink(Sink):
 
     shown_rows: int = 20
 
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         rows.show(self.shown_rows, truncate=False)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -47,15 +47,15 @@ class ConsoleSink(Sink):
 
 @dataclass(frozen=True)
 class MemorySink(Sink):
-    """Shows the rows under a table name in the session. For tests and small results only."""
+    """Gathers rows in a list, for tests and small results. More than ``max_rows`` is an error."""
 
-    table: str
+    max_rows: int = 100_000
+    rows: list[Row] = field(default_factory=list, init=False)
 
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
-        rows.createOrReplaceTempView(self.table)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("memory").queryName(self.table)
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self.rows.extend(rows.take(self.max_rows + 1 - len(self.rows)))
+        if len(self.rows) > self.max_rows:
+            raise OverflowError(f"over {self.max_rows} rows; write them to files instead")
 
 
 def drain(batch: DataFrame) -> None:

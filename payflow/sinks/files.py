@@ -42,7 +42,7 @@ class FileSink(Sink):
     schema: StructType
     format: str = "parquet"
 
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         conform(rows, self.schema).write.save(self.path, self.format, "append", **self._options)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -65,12 +65,16 @@ class BatchLog(Sink):
     """Keeps each batch exactly once, in a Parquet folder of its own.
 
     Unlike ``FileSink`` it takes streams in update mode, whose later rows revise earlier ones.
+    Batches are told apart by number alone, so each checkpoint needs a folder of its own.
     """
 
     path: str
     schema: StructType
 
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        if batch_id is None:
+            written = storage.names_in(rows.sparkSession, self.path)
+            batch_id = max((int(name.partition("=")[2]) + 1 for name in written), default=0)
         if not write_once(conform(rows, self.schema), self.path, f"{BATCH_ID}={batch_id}"):
             drain(rows)
 

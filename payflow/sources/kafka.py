@@ -95,7 +95,7 @@ class KafkaTopic(Topic):
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return from_connector(spark.readStream.load(format="kafka", **self.source_options()))
 
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         to_connector(rows).write.save(format="kafka", mode="append", **self.sink_options())
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -54,7 +54,7 @@ class FolderTopic(Topic):
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return parquet_stream(spark, self.path, MESSAGE, self.max_bytes_per_batch)
 
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._files.write(self._as_messages(rows, F.lit(None)))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

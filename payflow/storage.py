@@ -17,6 +17,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_paths: set[str] = set()
-_scratch_paths: list[str] = []
+_scratch_space: ContextVar[list[str]] = ContextVar("scratch_space")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -121,22 +122,24 @@ def discard(spark: SparkSession, path: str) -> None:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the folder that the cluster shares for intermediate results."""
     path = fresh_path(_shared_folder(spark), label)
-    _scratch_paths.append(path)
+    _scratch_space.get([]).append(path)
     return path
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch paths made inside the block when it ends.
+    """Remove the scratch paths that this thread makes inside the block when it ends.
 
     Results may be read from such paths, so they must be used or written before then.
     """
-    made_earlier = len(_scratch_paths)
+    made: list[str] = []
+    outer = _scratch_space.set(made)
     try:
         yield
     finally:
-        while len(_scratch_paths) > made_earlier:
-            discard(spark, _scratch_paths.pop())
+        _scratch_space.reset(outer)
+        for path in made:
+            discard(spark, path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -52,15 +52,18 @@ class StatefulStep(Sink):
     ) -> tuple[DataFrame, Carried]:
         """The batch's output rows and the state after it."""
 
-    def write(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        if batch_id is None:
+            raise ValueError("state is carried by batch number, so this sink only takes a stream")
         spark = rows.sparkSession
         store = CommitFolder(spark, self._folder)
         if store.has_note(batch_id):
             drain(rows)
             return
         before = Carried(**store.note(batch_id - 1))
-        output, after = self.advance(rows, before, store)
-        self._output.write(output, batch_id)
+        with storage.scratch_space(spark):
+            output, after = self.advance(rows, before, store)
+            self._output.write(output, batch_id)
         store.commit(batch_id, asdict(after))
 
         storage.discard(spark, store.note_path(batch_id - 1))

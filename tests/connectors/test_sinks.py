@@ -26,20 +26,27 @@ def test_a_batch_log_keeps_a_repeated_batch_once_and_knows_the_latest_rows(spark
     log.write(table(CUSTOMER_COUNT, [("ann", 1), (None, 1)]), 9)
     for _ in range(2):
         log.write(table(CUSTOMER_COUNT, [(None, 5)]), 10)
-    assert log.read(spark).count() == 3
-    assert bag_of(log.latest(spark, ["customer_id"])) == bag(("ann", 1), (None, 5))
+    for count in (2, 3):
+        log.write(table(CUSTOMER_COUNT, [("ann", count)]))
+    assert log.read(spark).count() == 5
+    assert bag_of(log.latest(spark, ["customer_id"])) == bag(("ann", 3), (None, 5))
 
 
-def test_a_stream_can_go_to_memory_or_to_a_callback(spark, feed, new_run):
-    source, received = feed(CUSTOMER_COUNT), []
+def test_a_stream_can_go_to_memory_or_to_a_callback(feed, new_run):
+    source, memory, received = feed(CUSTOMER_COUNT), MemorySink(), []
     source.deliver(("ann", 1))
     callback = CallbackSink(lambda batch, batch_id: received.append((batch_id, rows_of(batch))))
-    for sink in (MemorySink("counts_in_memory"), callback):
+    for sink in (memory, callback):
         new_run().start(source.stream(), sink).wait()
-    assert rows_of(spark.table("counts_in_memory")) == [("ann", 1)]
+    assert memory.rows == [("ann", 1)]
     assert received == [(0, [("ann", 1)])]
 
 
+def test_memory_refuses_a_large_result(spark):
+    with pytest.raises(OverflowError):
+        MemorySink(max_rows=2).write(spark.range(3))
+
+
 def test_the_console_shows_whole_values(table, capsys):
     ConsoleSink().write(table(CUSTOMER_COUNT, [("ann" * 20, 1)]))
     assert "ann" * 20 in capsys.readouterr().out

@@ -14,13 +14,7 @@ def session_of(master, settings):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-@pytest.fixture
-def unrecorded(monkeypatch):
-    """Keeps paths on a made-up cluster out of the test session's clean-up."""
-    monkeypatch.setattr(storage, "_scratch_paths", [])
-
-
-def test_scratch_paths_lie_in_the_folder_that_the_cluster_names(unrecorded):
+def test_scratch_paths_lie_in_the_folder_that_the_cluster_names():
     session = session_of("yarn", {"spark.checkpoint.dir": "hdfs://shared/scratch/"})
     assert storage.scratch_path(session, "days").startswith("hdfs://shared/scratch/days-")
 

@@ -75,8 +75,9 @@ def test_too_little_history_gives_a_constant_model(table, tmp_path):
     assert rows_of(delays) == [("9", 60_000, pytest.approx(60_000))]
 
 
-def test_the_load_forecast_beats_a_flat_one(spark, data_root, tmp_path):
-    payments = PAYMENT_EVENTS.read(spark, data_root / "sf0.01")
+@pytest.mark.parametrize("flooded", [False, True])
+def test_the_load_forecast_beats_a_flat_one(spark, data_root, odd_data, tmp_path, flooded):
+    payments = PAYMENT_EVENTS.read(spark, odd_data if flooded else data_root / "sf0.01")
     evaluation = load_forecast.train_and_evaluate(payments, str(tmp_path))
     hours = rows_of(evaluation.predictions)
     error = fmean(abs(forecast - actual) for _, actual, forecast in hours)

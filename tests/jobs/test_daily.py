@@ -104,5 +104,6 @@ def test_sql_runs_continuously_on_the_topic(spark, feed, new_run, statement, mod
         )
     )
     declare_transactions(source.stream(), lateness=NO_LATENESS, wire_names=True)
-    start_sql(spark, statement, MemorySink("answer"), new_run(), mode).wait()
-    assert rows_of(spark.table("answer")) == expected
+    answer = MemorySink()
+    start_sql(spark, statement, answer, new_run(), mode).wait()
+    assert answer.rows == expected

@@ -71,13 +71,13 @@ def test_a_row_that_cannot_be_serialized_holds_up_no_other(spark, table, tmp_pat
 
 def test_archive_files_are_sorted_and_their_ranges_do_not_overlap(spark, table, tmp_path):
     chance = random.Random(2)
-    times = [at("00:00") + timedelta(seconds=chance.randrange(9_000)) for _ in range(8_000)]
-    times += [at("01:00")] * 4_000
+    times = [at("00:00") + timedelta(seconds=chance.randrange(9_000)) for _ in range(80_000)]
+    times += [at("01:00")] * 40_000
     folder = tmp_path / "archive"
     write_sorted_archive(table(TRANSACTION_EVENT, map(transaction, times), files=4), str(folder))
 
     files = [pq.read_table(file)["replay_position"].to_pylist() for file in folder.rglob("part-*")]
     assert len(files) > 4
-    assert [position for file in sorted(files) for position in file] == list(range(1, 12_001))
+    assert [position for file in sorted(files) for position in file] == list(range(1, 120_001))
     replayed = read_sorted_archive(spark, str(folder)).orderBy("replay_position")
     assert [time for (time,) in rows_of(replayed, "created_at")] == sorted(times)

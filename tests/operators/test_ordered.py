@@ -133,7 +133,7 @@ def test_a_hot_group_is_shared_among_tasks(spark, place):
 
 def test_as_many_cuts_as_a_large_cluster_draws_are_searched_in_good_time(spark):
     rows = spark.range(60_000).select(F.least("id", F.lit(40_000)).alias("place"))
-    slicing = Slicing(candidate_share=1.0, cuts_per_partition=4_000)
+    slicing = Slicing(candidate_share=1.0, cuts_per_partition=10_000)
     with settings_in_force(spark, {"spark.sql.codegen.fallback": "false"}):
         result = OrderedRows(rows, [], ["place"], slicing).with_running_sums({"n": F.lit(1)})
         assert result.where("n = if(place < 40000, place + 1, 60000)").count() == 60_000
