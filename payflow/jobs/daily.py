@@ -61,11 +61,12 @@ def merge_daily_totals(
     Late rows correct their days, and other days are neither read nor written. A delivery is known
     by its name, or else by its path; one that was merged before is skipped and False is returned.
     """
+    table = merged_daily_table(spark, table_path)
+    change = Change(delivery_name or delivery_path.rstrip("/"))
+    if table.has_applied(change):
+        return False
     transactions = require_schema(spark.read.parquet(delivery_path), TRANSACTION)
-    days = totals_per_day(transactions).withColumn("delivery_count", F.lit(1))
-    return merged_daily_table(spark, table_path).merge(
-        days,
-        Change(delivery_name or delivery_path.rstrip("/")),
-        keys=["window_start", "window_end"],
-        combine={name: F.sum(name) for name in ("total_amount", "total_count", "delivery_count")},
-    )
+    totals = totals_per_day(transactions).withColumn("delivery_count", F.lit(1))
+    sums = {name: F.sum(name) for name in ("total_amount", "total_count", "delivery_count")}
+    with storage.materialized(totals, "days") as days:
+        return table.merge(days, change, keys=["window_start", "window_end"], combine=sums)

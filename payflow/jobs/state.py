@@ -51,13 +51,9 @@ def merge_transaction_states(
     without_id = reports.where(F.isnull("id"))
     write_once(without_id, quarantine_folder, f"delivery={quote(delivery_name, safe='')}")
 
+    # Each report is the state that its transaction would have without the others.
+    states = reports.where(F.isnotnull("id")).withColumn("first_arrived_at", F.col("arrived_at"))
     combine = _winning_report()
-    states = (
-        reports.where(F.isnotnull("id"))
-        .withColumn("first_arrived_at", F.col("arrived_at"))
-        .groupBy("id")
-        .agg(*(value.alias(name) for name, value in combine.items()))
-    )
     return table.merge(states, change, keys=["id"], combine=combine, keys_can_change_day=True)
 
 

@@ -129,18 +129,17 @@ def live_volume_table(spark: SparkSession, path: str) -> DayTable:
 
 def upsert_volumes(payments: DataFrame, table_path: str, change: Change) -> bool:
     """Add a batch of typed payments to their windows; returns False if it was added before."""
-    windows = customer_volume(payments, also=_last_arrival())
-    return live_volume_table(payments.sparkSession, table_path).merge(
-        windows,
-        change,
-        keys=VOLUME_KEY,
-        combine={
-            "window_end": F.max("window_end"),
-            "total_amount": F.sum("total_amount"),
-            "payment_count": F.sum("payment_count"),
-            "last_arrived_at": F.max("last_arrived_at"),
-        },
-    )
+    table = live_volume_table(payments.sparkSession, table_path)
+    if table.has_applied(change):
+        return False
+    combine = {
+        "window_end": F.max("window_end"),
+        "total_amount": F.sum("total_amount"),
+        "payment_count": F.sum("payment_count"),
+        "last_arrived_at": F.max("last_arrived_at"),
+    }
+    with storage.materialized(customer_volume(payments, also=_last_arrival()), "windows") as added:
+        return table.merge(added, change, keys=VOLUME_KEY, combine=combine)
 
 
 def start_volume_upserts(payments: DataFrame, table_path: str, run: StreamRun) -> RunningJob:

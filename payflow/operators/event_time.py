@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow import storage
+from payflow.functions.pinning import pinned
 from payflow.functions.time import SECOND, interval
 
 # In the year 33658: later than anything a feed can state, with room left for window arithmetic.
@@ -28,8 +29,7 @@ class EventClock:
     """Decides which rows of a stream are in time, and when its windows are final.
 
     With a ``lateness``, a window closes once a row that much past its end has been seen, and
-    rows of later micro-batches that belong to it are dropped. Spark's watermark starts in 1970, so
-    earlier windows count as closed from the start. Without a lateness no row is ever late.
+    rows of later micro-batches that belong to it are dropped. Without a lateness no row is late.
 
     With an ``end_marker_folder``, a file in that folder closes all windows still open.
 
@@ -64,7 +64,11 @@ class EventClock:
         storage.make_folder(stream.sparkSession, self.end_marker_folder)
         markers = stream.sparkSession.readStream.text(self.end_marker_folder)
         end = markers.select(F.timestamp_micros(F.lit(END_OF_TIME_MICROS)).alias(time))
-        return stream.unionByName(end, allowMissingColumns=True)
+        # Spark plans a batch without the sources that have no rows, and refuses a state key that
+        # could not be null before and can be now. Pinning makes them nullable in every batch.
+        never_null = [field.name for field in stream.schema if not field.nullable]
+        nullable = stream.withColumns({name: pinned(F.col(name)) for name in never_null})
+        return nullable.unionByName(end, allowMissingColumns=True)
 
 
 def is_end_marker(time: str) -> Column:

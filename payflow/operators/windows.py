@@ -8,12 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payflow.functions.time import interval, read_as_utc, wall_clock
+from payflow.functions.time import interval, period_start, read_as_utc, wall_clock
 from payflow.operators.event_time import EventClock, closing_keys
 from payflow.schemas import WALL_CLOCK
 
 _WINDOW = "_window"
-_LOCAL_TIME = "_local_time"
+_WINDOW_TIME = "_window_time"
+_MOVED_BY = "_moved_by"
 
 
 def window_aggregate(
@@ -49,19 +50,23 @@ def window_aggregate(
     if on_wall_clock:
         # Watermarks need an instant, so the wall clock is windowed as if it showed UTC.
         local_time = read_as_utc(time) if has_no_zone else F.from_utc_timestamp(time, zone)
-        rows, time = rows.withColumn(_LOCAL_TIME, local_time), _LOCAL_TIME
+        rows, time = rows.withColumn(_WINDOW_TIME, local_time), _WINDOW_TIME
+
+    group = [*keys, _WINDOW]
+    bounds = {edge: F.col(_WINDOW)[edge] for edge in ("start", "end")}
+    if clock.lateness is not None and step is None:
+        rows, time = _moved_to_the_epoch(rows, time, size), _WINDOW_TIME
+        group.append(_MOVED_BY)
+        bounds = {edge: _moved(bound, -F.col(_MOVED_BY)) for edge, bound in bounds.items()}
+    if on_wall_clock:
+        bounds = {edge: wall_clock(bound) for edge, bound in bounds.items()}
 
     rows = clock.admit(rows, time, counted)
-    window = F.window(time, interval(size), interval(step or size))
-    rows = rows.withColumn(_WINDOW, window)
-    group = [*closing_keys(rows), *keys, _WINDOW]
+    rows = rows.withColumn(_WINDOW, F.window(time, interval(size), interval(step or size)))
+    group += closing_keys(rows)
     if distinct_by is not None:
         # An aggregate rather than dropDuplicates, which on a stream shuffles every single copy.
         rows = rows.groupBy(*group, *distinct_by, F.unix_micros(time)).count()
-
-    bounds = {edge: F.col(_WINDOW)[edge] for edge in ("start", "end")}
-    if on_wall_clock:
-        bounds = {edge: wall_clock(bound) for edge, bound in bounds.items()}
     return (
         rows.groupBy(*group)
         .agg(*_named(aggregates))
@@ -100,5 +105,16 @@ def session_aggregate(
     )
 
 
+def _moved_to_the_epoch(rows: DataFrame, time: str, size: timedelta) -> DataFrame:
+    """Let windows before 1970 close with its first, since Spark's watermark starts past them."""
+    distance = F.greatest(F.lit(0), -F.unix_micros(period_start(time, size)))
+    measured = rows.withColumn(_MOVED_BY, distance)
+    return measured.withColumn(_WINDOW_TIME, _moved(F.col(time), F.col(_MOVED_BY)))
+
+
+def _moved(instant: Column, by_micros: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + by_micros)
+
+
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -98,22 +98,24 @@ class DayTable:
         ``combine`` gives each other column as an aggregate over a key's stored and new rows. Null
         keys match each other. Only the days that ``rows`` touch are read and written. If the keys
         do not determine the day, the stored keys are scanned to find those days.
+
+        ``rows`` are read more than once, so materialize them if they are costly.
         """
         version = self._current()
         if version.includes(change):
             return False
-        with storage.materialized(conform(rows, self.schema), "changes") as changes:
-            touched = self._days_of(changes)
-            if keys_can_change_day and (others := version.days.keys() - touched):
-                touched |= self._days_holding(changes, keys, self._rows_of(version, others))
-            merged = (
-                self._rows_of(version, touched)
-                .unionByName(changes)
-                .groupBy(*keys)
-                .agg(*(value.alias(name) for name, value in combine.items()))
-            )
-            applied = version.applied | {change.source: change.sequence}
-            self._commit(version, merged, emptied=touched, applied=applied)
+        changes = conform(rows, self.schema)
+        touched = self._days_of(changes)
+        if keys_can_change_day and (others := version.days.keys() - touched):
+            touched |= self._days_holding(changes, keys, self._rows_of(version, others))
+        merged = (
+            self._rows_of(version, touched)
+            .unionByName(changes)
+            .groupBy(*keys)
+            .agg(*(value.alias(name) for name, value in combine.items()))
+        )
+        applied = version.applied | {change.source: change.sequence}
+        self._commit(version, merged, emptied=touched, applied=applied)
         return True
 
     def _current(self) -> _Version:
@@ -132,7 +134,7 @@ class DayTable:
     def _days_holding(self, changes: DataFrame, keys: Sequence[str], stored: DataFrame) -> set[str]:
         # Hashes are cheaper to shuffle than keys, and a false match only rewrites a day unchanged.
         key_hash = F.xxhash64(*keys).alias("_key_hash")
-        wanted = changes.select(key_hash)
+        wanted = changes.select(key_hash).distinct()
         return self._days_of(stored.select("*", key_hash).join(wanted, "_key_hash", "left_semi"))
 
     def _days_in(self, part: str) -> list[str]:

@@ -17,7 +17,7 @@ from payflow.sources.tables import parquet_stream
 
 _DELIVERY = "delivery"
 # Row groups below Spark's smallest split, so that even a small delivery is read in parallel.
-_WRITE_OPTIONS = {"parquet.block.size": str(2 << 20)}
+_WRITE_OPTIONS = storage.SCRATCH_FORMAT | {"parquet.block.size": str(2 << 20)}
 
 
 class Replay:

@@ -24,6 +24,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Building dictionaries takes a large part of a write, which a short-lived copy never earns back.
+SCRATCH_FORMAT = {"parquet.enable.dictionary": "false"}
 
 _own_paths: set[str] = set()
 _scratch_space: ContextVar[list[str]] = ContextVar("scratch_space")
@@ -178,5 +180,5 @@ def materialized(rows: DataFrame, label: str = "table") -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**SCRATCH_FORMAT).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -99,6 +99,14 @@ def test_any_row_moves_event_time_and_late_rows_are_dropped(spark, feed, new_run
     )
 
 
+def test_no_row_of_a_first_delivery_is_late_however_old(spark, feed, new_run, tmp_path):
+    source, output = feed(PAYMENT_EVENT), FileSink(str(tmp_path / "volumes"), VOLUME_WINDOW)
+    starts = [datetime(year, 1, 1, tzinfo=UTC) for year in (1901, 1969, 1970)]
+    source.deliver(*(payment(start + SECOND) for start in starts), payment(at("09:00")))
+    jobs.start_closed_volumes(source.stream(), output, new_run(lateness=NO_LATENESS)).wait()
+    assert bag_of(output.read(spark), *TOTALS) == bag(*((start, 1, 1) for start in starts))
+
+
 def test_a_running_job_revises_open_windows_until_they_close(spark, feed, new_run, tmp_path):
     source, run = feed(MESSAGE), new_run(lateness=TEN_MINUTES, every=SECOND / 10)
     output = BatchLog(str(tmp_path / "updates"), jobs.LIVE_VOLUME_WINDOW)

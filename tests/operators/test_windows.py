@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payflow.functions.time import DAY, HOUR, TEN_MINUTES, utc_date, utc_weekday, week_start
 from payflow.operators.event_time import EventClock
 from payflow.operators.windows import session_aggregate, window_aggregate
-from payflow.sinks import FileSink
+from payflow.sinks import FileSink, MemorySink
 from tests.support import at, bag, bag_of, midnight, rows_of
 
 
@@ -84,6 +84,18 @@ def test_a_row_exactly_one_gap_from_two_sessions_joins_them(counted):
     )
 
 
+@pytest.mark.parametrize("lateness", [None, HOUR])
+def test_a_job_with_a_key_that_is_never_null_can_be_finished(spark, feed, new_run, lateness):
+    source, run, output = feed("time timestamp"), new_run(lateness=lateness), MemorySink()
+    source.deliver((at("09:00"),))
+    rows = source.stream().withColumn("key", F.hash("time") != 0)
+    windows = window_aggregate(
+        rows, keys=["key"], time="time", size=HOUR, aggregates={"n": F.count("*")}, clock=run.clock
+    )
+    run.finish(spark, lambda: run.start(windows, output))
+    assert [(row.key, row.n) for row in output.rows] == [(True, 1)]
+
+
 def test_calendar_helpers_follow_utc(table):
     times = table("time timestamp", [(at("00:30", day=5),), (at("23:59", day=4),)])
     assert rows_of(times.select(utc_date("time"), utc_weekday("time"), week_start("time"))) == [
