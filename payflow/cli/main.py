@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import payflow
 from payflow import storage
-from payflow.cli import general, payments, transactions
+from payflow.cli import general, models, payments, transactions
 from payflow.cli.options import Command, UsageError
 from payflow.session import build_session
 
@@ -18,7 +18,7 @@ def build_parser() -> ArgumentParser:
     """A parser with a subcommand for every ``Command`` of the command modules."""
     parser = ArgumentParser(prog="payflow", description=payflow.__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (payments, transactions, general):
+    for module in (payments, transactions, models, general):
         for command in (member for member in vars(module).values() if isinstance(member, Command)):
             description = inspect.getdoc(command.run)
             subparser = subparsers.add_parser(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payflow.codecs.wire import VALUE, WireFormat
+from payflow.functions.columns import pinned
 from payflow.functions.json_text import is_blank
-from payflow.functions.pinning import pinned
 from payflow.schemas import PAYMENT
 
 PAYMENT_JSON = WireFormat(

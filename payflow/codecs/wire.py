@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, StructType, VariantType
 
 from payflow.functions import json_text
+from payflow.functions.columns import pinned
 from payflow.functions.json_text import NUMBER, STRING
 from payflow.functions.nulls import any_of
-from payflow.functions.pinning import pinned
 from payflow.schemas import INSTANT, TEXT, record
 
 VALUE = "msg_value"

@@ -1,11 +1,18 @@
-"""Keeping a costly expression from being copied into the filters that follow it."""
+"""Naming columns, and keeping costly ones where they are."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def pinned(value: Column) -> Column:
     """The value, computed where it stands in the query and only if something uses it.
 

@@ -1 +1,5 @@
-"""Models learned from the feeds. Each is saved to a folder and scores from what was saved."""
+"""Models learned from the feeds.
+
+Each model's module has ``train_and_evaluate(feed, folder)``, which saves the model and its quality
+figures to a new folder, and ``apply_saved(feed, folder)``, which uses it on other rows.
+"""

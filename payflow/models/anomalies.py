@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from payflow import storage
 from payflow.functions.status import is_settled
 from payflow.functions.time import DAY, HOUR, utc_hour
+from payflow.models.holdout import Evaluation, report
 from payflow.operators.lookup import look_up
 from payflow.reports.customers import TRAILING_WEEK, trailing_week_inputs
 
@@ -132,7 +133,15 @@ def _hour_surprises(observed: DataFrame) -> list[float]:
     return [math.log(max(counts) / count) for count in counts]
 
 
-def score_transactions(transactions: DataFrame, folder: str) -> DataFrame:
+def train_and_evaluate(transactions: DataFrame, folder: str) -> Evaluation:
     """Learn normal behaviour from the settled transactions, save it, and score every one."""
     observed = storage.materialize(observations(transactions), "observed")
-    return NormalBehaviour.fit(observed, folder).score(observed, learned_from=True)
+    model = NormalBehaviour.fit(observed, folder)
+    figures = {"transactions": observed.count(), "review_above": model.review_above}
+    return report(model.score(observed, learned_from=True), figures, folder)
+
+
+def apply_saved(transactions: DataFrame, folder: str) -> DataFrame:
+    """Score other settled transactions. Include the week before them for their trailing totals."""
+    model = NormalBehaviour.load(transactions.sparkSession, folder)
+    return model.score(observations(transactions), learned_from=False)

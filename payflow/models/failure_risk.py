@@ -19,7 +19,7 @@ from payflow.models.linear import (
     SCORE,
     Coefficients,
     CustomerLinearModel,
-    creation_details,
+    as_created,
 )
 
 # Every customer starts with this many failures and successes that went exactly as expected.
@@ -29,16 +29,7 @@ _ROC_STEPS = 10_000
 
 def labelled_transactions(events: DataFrame) -> DataFrame:
     """One row per dated transaction, with ``failed`` null while it has no outcome."""
-    return (
-        events.where(present("id"))
-        .groupBy("id")
-        .agg(
-            F.min("created_at").alias("created_at"),
-            F.bool_or(F.when(is_outcome(), is_failed())).alias("failed"),
-            *(value.alias(name) for name, value in creation_details().items()),
-        )
-        .where(present("created_at"))
-    )
+    return as_created(events, failed=F.bool_or(F.when(is_outcome(), is_failed())))
 
 
 def train(transactions: DataFrame) -> CustomerLinearModel:
@@ -83,6 +74,12 @@ def train_and_evaluate(events: DataFrame, folder: str) -> Evaluation:
     return report(predictions, _quality(predictions.where(present("failed"))), folder)
 
 
+def apply_saved(events: DataFrame, folder: str) -> DataFrame:
+    """Each dated transaction's chance of failing."""
+    model = CustomerLinearModel.load(events.sparkSession, folder)
+    return predict(model, as_created(events)).select("id", "failure_probability")
+
+
 def _quality(known: DataFrame) -> dict[str, Any]:
     summary = known.agg(
         F.count("*").alias("known_outcomes"),

@@ -1,4 +1,4 @@
-"""Keeping the latest week out of training, and reporting how a model did on it."""
+"""Keeping the latest week out of training, and reporting how well a model did."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ class HeldOutWeek:
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A model's predictions for the held-out week, and how good they were."""
+    """What a new model says about the rows that it was tried on, and how good that is."""
 
     predictions: DataFrame
     quality: dict[str, Any]
@@ -43,7 +43,7 @@ class Evaluation:
 
 def report(predictions: DataFrame, quality: dict[str, Any], folder: str) -> Evaluation:
     """Log the quality figures and keep them beside the model as ``quality.json``."""
-    _log.info("quality of %s on the held-out week: %s", folder, quality)
+    _log.info("quality of %s: %s", folder, quality)
     storage.publish_json(predictions.sparkSession, f"{folder}/quality.json", quality)
     return Evaluation(predictions, quality)
 

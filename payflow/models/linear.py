@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflow import storage
+from payflow.functions.columns import named
+from payflow.functions.nulls import present
 from payflow.functions.time import utc_hour, utc_weekday
 from payflow.operators.lookup import look_up
 from payflow.schemas import TEXT
@@ -46,6 +48,17 @@ def creation_details() -> dict[str, Column]:
     }
 
 
+def as_created(events: DataFrame, **also: Column) -> DataFrame:
+    """One row per dated transaction, with its details and the aggregates that ``also`` names."""
+    columns = {"created_at": F.min("created_at")} | creation_details() | also
+    return (
+        events.where(present("id"))
+        .groupBy("id")
+        .agg(*named(columns))
+        .where(present("created_at"))
+    )
+
+
 @dataclass(frozen=True)
 class Coefficients:
     """Scores rows with ``amount``, ``currency`` and ``created_at``. The defaults are a constant."""
@@ -58,7 +71,7 @@ class Coefficients:
     def fit(cls, training: DataFrame, family: str, row_count: int) -> Coefficients:
         """Learn ``LABEL`` with a generalized linear regression of the given family."""
         cells = training.groupBy(
-            *(level.alias(factor) for factor, level in _factors().items()),
+            *named(_factors()),
             F.floor(_log_amount() * _CELLS_PER_LOG_AMOUNT),
         ).agg(
             F.avg(_log_amount()).alias("log_amount"),

@@ -91,13 +91,12 @@ def train_and_evaluate(payments: DataFrame, folder: str) -> Evaluation:
     week = HeldOutWeek.latest_of(hours, "hour_start")
     LoadProfile.fit(hours, week.start_micros).save(spark, folder)
 
-    hour_start = F.timestamp_micros(week.start_micros + F.col("id") * micros(HOUR))
     predictions = (
-        spark.range(0, WEEK // HOUR if week.has_rows else 0, numPartitions=1)
-        .select(hour_start.alias("hour_start"))
+        _week_ahead(spark, folder, week.start_micros)
+        .where(F.lit(week.has_rows))
         .join(hours.where(week.holds("hour_start")), "hour_start", "left")
         .fillna(0, "actual_count")
-        .withColumn("forecast_count", LoadProfile.load(spark, folder).forecast("hour_start"))
+        .select("hour_start", "actual_count", "forecast_count")
     )
 
     def error_of(forecast: Column) -> Column:
@@ -111,3 +110,17 @@ def train_and_evaluate(payments: DataFrame, folder: str) -> Evaluation:
         error_of(F.lit(flat)).alias("flat_error"),
     )
     return report(predictions, quality.first().asDict(), folder)
+
+
+def apply_saved(payments: DataFrame, folder: str) -> DataFrame:
+    """The forecast for the seven UTC dates after that of the latest settled payment."""
+    latest = HeldOutWeek.latest_of(payments.where(is_settled()), "settled_at")
+    ahead = _week_ahead(payments.sparkSession, folder, latest.start_micros + micros(WEEK))
+    return ahead.where(F.lit(latest.has_rows))
+
+
+def _week_ahead(spark: SparkSession, folder: str, start_micros: int) -> DataFrame:
+    hour_start = F.timestamp_micros(start_micros + F.col("id") * micros(HOUR))
+    hours = spark.range(WEEK // HOUR, numPartitions=1).select(hour_start.alias("hour_start"))
+    profile = LoadProfile.load(spark, folder)
+    return hours.withColumn("forecast_count", profile.forecast("hour_start"))

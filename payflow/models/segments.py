@@ -13,6 +13,7 @@ from payflow import storage
 from payflow.functions.money import absolute_total
 from payflow.functions.nulls import present
 from payflow.functions.status import is_settled
+from payflow.models.holdout import Evaluation, report
 
 _AXES = ("log_count", "log_amount")
 _MAX_STARTS = 5
@@ -85,9 +86,16 @@ def _squared_distance(centre: list[float]) -> Column:
     return sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre))
 
 
-def segment_customers(transactions: DataFrame, folder: str, count: int = 4) -> DataFrame:
+def train_and_evaluate(transactions: DataFrame, folder: str, count: int = 4) -> Evaluation:
     """Find the segments, save their centres, and give every customer's point and segment."""
     spark = transactions.sparkSession
     points = storage.materialize(customer_points(transactions), "points")
     Segments.fit(points, count).save(spark, folder)
-    return Segments.load(spark, folder).assign(points)
+    assigned = Segments.load(spark, folder).assign(points)
+    sizes = sorted(assigned.groupBy("segment").count().collect())
+    return report(assigned, {"customers_per_segment": [size for _, size in sizes]}, folder)
+
+
+def apply_saved(transactions: DataFrame, folder: str) -> DataFrame:
+    """Every customer's point and the saved segment that is nearest to it."""
+    return Segments.load(transactions.sparkSession, folder).assign(customer_points(transactions))

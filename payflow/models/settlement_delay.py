@@ -18,6 +18,7 @@ from payflow.models.linear import (
     SCORE,
     Coefficients,
     CustomerLinearModel,
+    as_created,
     creation_details,
 )
 from payflow.reports.lifecycle import settlement_delays
@@ -78,3 +79,9 @@ def train_and_evaluate(events: DataFrame, folder: str) -> Evaluation:
         error_of(F.lit(median).cast("double")).alias("median_error"),
     )
     return report(predictions, quality.first().asDict(), folder)
+
+
+def apply_saved(events: DataFrame, folder: str) -> DataFrame:
+    """How long each dated transaction is expected to take, whether or not it has settled."""
+    model = CustomerLinearModel.load(events.sparkSession, folder)
+    return predict(model, as_created(events)).select("id", "predicted_ms")

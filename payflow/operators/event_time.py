@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow import storage
-from payflow.functions.pinning import pinned
+from payflow.functions.columns import pinned
 from payflow.functions.time import SECOND, interval
 
 # In the year 33658: later than anything a feed can state, with room left for window arithmetic.

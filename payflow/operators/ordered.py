@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payflow import storage
+from payflow.functions.columns import named
 from payflow.operators.slices import SLICE, SPLIT_KEY, Slices, Slicing, in_flood
 from payflow.session import shuffle_partitions
 
@@ -44,9 +45,9 @@ class OrderedRows:
         slicing: Slicing = Slicing(),
         spread_like: DataFrame | None = None,
     ) -> None:
-        named = {key if isinstance(key, str) else f"_order_{i}": key for i, key in enumerate(order)}
-        computed = {name: key for name, key in named.items() if isinstance(key, Column)}
-        self._columns, self._keys, self._order = rows.columns, list(keys), list(named)
+        self._columns, self._keys = rows.columns, list(keys)
+        self._order = [by if isinstance(by, str) else f"_order_{i}" for i, by in enumerate(order)]
+        computed = {name: by for name, by in zip(self._order, order) if isinstance(by, Column)}
         self._rows = rows.withColumns(computed)
         drawn_from = self._rows if spread_like is None else spread_like.withColumns(computed)
         self._slices = Slices(drawn_from, keys, self._order, slicing)
@@ -158,15 +159,15 @@ class OrderedRows:
         return self._rows.withColumns({_inherited(name): F.lit(None) for name in inherited})
 
     def _summaries(self, inherited: Mapping[str, Column]) -> DataFrame:
-        named = [column.alias(_inherited(name)) for name, column in inherited.items()]
-        return self._slices.label_split_keys(self._rows).groupBy(SPLIT_KEY, SLICE).agg(*named)
+        columns = [column.alias(_inherited(name)) for name, column in inherited.items()]
+        return self._slices.label_split_keys(self._rows).groupBy(SPLIT_KEY, SLICE).agg(*columns)
 
     def _joined(self, summaries: DataFrame) -> DataFrame:
         labelled = self._slices.label(self._rows)
         return labelled.join(F.broadcast(summaries), [SPLIT_KEY, SLICE], "left")
 
     def _finish(self, rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-        return rows.select(*self._columns, *(value.alias(name) for name, value in results.items()))
+        return rows.select(*self._columns, *named(results))
 
 
 def _inherited(name: str) -> str:

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payflow.functions.columns import named
 from payflow.functions.time import interval, period_start, read_as_utc, wall_clock
 from payflow.operators.event_time import EventClock, closing_keys
 from payflow.schemas import WALL_CLOCK
@@ -69,7 +70,7 @@ def window_aggregate(
         rows = rows.groupBy(*group, *distinct_by, F.unix_micros(time)).count()
     return (
         rows.groupBy(*group)
-        .agg(*_named(aggregates))
+        .agg(*named(aggregates))
         .select(*keys, *(at.alias(f"window_{edge}") for edge, at in bounds.items()), *aggregates)
     )
 
@@ -95,7 +96,7 @@ def session_aggregate(
     session = F.session_window(time, interval(gap))
     return (
         rows.groupBy(*closing_keys(rows), *keys, session)
-        .agg(*_named(aggregates))
+        .agg(*named(aggregates))
         .select(
             *keys,
             F.col("session_window.start").alias("session_start"),
@@ -114,7 +115,3 @@ def _moved_to_the_epoch(rows: DataFrame, time: str, size: timedelta) -> DataFram
 
 def _moved(instant: Column, by_micros: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + by_micros)
-
-
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]

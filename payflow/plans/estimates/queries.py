@@ -36,8 +36,8 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in four segments by how often and how much they pay."""
-    folder = storage.scratch_path(spark, "segments")
-    return segments.segment_customers(TRANSACTION_EVENTS.read(spark, data_dir), folder)
+    events = TRANSACTION_EVENTS.read(spark, data_dir)
+    return segments.train_and_evaluate(events, storage.scratch_path(spark, "segments")).predictions
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +63,6 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every settled transaction scored by how unusual it is for its customer, and why."""
+    events = TRANSACTION_EVENTS.read(spark, data_dir)
     folder = storage.scratch_path(spark, "normal-behaviour")
-    return anomalies.score_transactions(TRANSACTION_EVENTS.read(spark, data_dir), folder)
+    return anomalies.train_and_evaluate(events, folder).predictions

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payflow.functions.columns import named
 from payflow.functions.money import absolute_total
 from payflow.functions.nulls import present
 from payflow.functions.time import DAY, UTC, utc_date
@@ -50,7 +51,7 @@ def totals_by_currency_and_status(transactions: DataFrame) -> DataFrame:
     finest = (
         transactions.where(present("created_at"))
         .groupBy(utc_date("created_at").alias(day), currency, status)
-        .agg(*(value.alias(name) for name, value in _totals().items()))
+        .agg(*named(_totals()))
     )
     # In the order of their grouping ids.
     levels = {

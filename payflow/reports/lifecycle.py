@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow import storage
+from payflow.functions.columns import named
 from payflow.functions.money import or_zero, total
 from payflow.functions.nulls import any_of, nulls_last, present
 from payflow.functions.status import is_failed, is_outcome, is_pending, is_settled
@@ -76,7 +77,7 @@ def settlement_delays(transactions: DataFrame, **also: Column) -> DataFrame:
         .agg(
             earliest["created_at"].alias("created_at"),
             millis_between(earliest["created_at"], earliest["settled_at"]).alias("delay_ms"),
-            *(value.alias(name) for name, value in also.items()),
+            *named(also),
         )
     )
 

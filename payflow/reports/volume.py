@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payflow.functions.columns import named
 from payflow.functions.money import total
 from payflow.functions.nulls import present
 from payflow.functions.status import is_settled
@@ -186,7 +187,7 @@ def top_customers(payments: DataFrame, places: int = 10) -> DataFrame:
     customer_days = (
         payments.where(is_settled() & present("settled_at", "customer_id"))
         .groupBy(utc_date("settled_at").alias("settle_date"), "customer_id")
-        .agg(*(value.alias(name) for name, value in _volume_totals().items()))
+        .agg(*named(_volume_totals()))
     )
     by_volume = Window.partitionBy("settle_date").orderBy(F.desc("total_amount"), "customer_id")
     ranked = customer_days.withColumn("day_rank", F.row_number().over(by_volume))

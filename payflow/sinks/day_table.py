@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payflow import storage
+from payflow.functions.columns import named
 from payflow.schemas import TEXT, conform
 from payflow.sinks.commits import CommitFolder
 
@@ -112,7 +113,7 @@ class DayTable:
             self._rows_of(version, touched)
             .unionByName(changes)
             .groupBy(*keys)
-            .agg(*(value.alias(name) for name, value in combine.items()))
+            .agg(*named(combine))
         )
         applied = version.applied | {change.source: change.sequence}
         self._commit(version, merged, emptied=touched, applied=applied)

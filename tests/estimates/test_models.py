@@ -95,7 +95,7 @@ def test_the_load_forecast_repeats_a_steady_rhythm_through_an_outage(table, tmp_
 
 
 def test_segments_are_tight_ordered_and_saved(spark, events, tmp_path):
-    found = rows_of(segments.segment_customers(events, str(tmp_path)))
+    found = rows_of(segments.train_and_evaluate(events, str(tmp_path)).predictions)
     points, labels = np.array([row[1:3] for row in found]), np.array([row[3] for row in found])
     centres = np.array([points[labels == segment].mean(axis=0) for segment in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -108,7 +108,7 @@ def test_segments_are_tight_ordered_and_saved(spark, events, tmp_path):
 
 def test_fewer_points_than_segments_each_get_their_own(table, tmp_path):
     rows = [transaction(at("09:00"), size, who) for who, size in [("a", 9), ("b", -9), ("c", 1)]]
-    result = segments.segment_customers(table(TRANSACTION_EVENT, rows), str(tmp_path))
+    result = segments.train_and_evaluate(table(TRANSACTION_EVENT, rows), str(tmp_path)).predictions
     assert dict(rows_of(result, "customer_id", "segment")) == {"a": 1, "b": 1, "c": 0}
 
 
@@ -130,7 +130,8 @@ def test_what_is_anomalous_depends_on_the_customer(table, tmp_path):
         transaction(at("12:00", day=30), 1_200, "large", id="ordinary"),
         transaction(None, None, None, id="unknown"),
     ]
-    result = anomalies.score_transactions(table(TRANSACTION_EVENT, usual + planted), str(tmp_path))
+    events = table(TRANSACTION_EVENT, usual + planted)
+    result = anomalies.train_and_evaluate(events, str(tmp_path)).predictions
     found = {row["id"]: row for row in result.toArrow().to_pylist()}
     assert len(found) == len(usual + planted)
     assert max(found, key=lambda id: found[id]["anomaly_score"]) == "too_large"

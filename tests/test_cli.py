@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import shlex
 
 import pytest
@@ -135,6 +136,24 @@ def test_consumers_of_a_published_topic(payflow, written, line, format):
     assert sum(written("total_count", format)) == 40
 
 
+@pytest.mark.parametrize(
+    ("kind", "stored", "column"),
+    [
+        ("anomalies", "transaction_events", "anomaly_score"),
+        ("failure-risk", "transaction_events", "failure_probability"),
+        ("load-forecast", "payment_events", "forecast_count"),
+        ("segments", "transaction_events", "segment"),
+        ("settlement-delay", "transaction_events", "predicted_ms"),
+    ],
+)
+def test_a_saved_model_scores_other_rows(payflow, written, data_root, kind, stored, column):
+    learned, other = (data_root / size / f"{stored}.parquet" for size in ("sf0.001", "sf0.01"))
+    payflow(f"train {kind} --feed {learned} --model {{tmp}}/model")
+    payflow(f"score {kind} --feed {other} --model {{tmp}}/model --output {{tmp}}/out")
+    lowest, *_, highest = written(column)
+    assert 0 <= lowest < highest < math.inf
+
+
 def test_an_archive_is_numbered(payflow, transactions, written):
     payflow(f"archive --transactions {transactions} --output {{tmp}}/out")
     assert written("replay_position") == [1, 2]
