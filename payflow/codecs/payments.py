@@ -55,7 +55,7 @@ def decode_payments(messages: DataFrame, *, stop_at_invalid: bool = False) -> Da
 
 def invalid_payments(messages: DataFrame) -> DataFrame:
     """The messages that ``decode_payments`` leaves out, unchanged, each with its ``reason``."""
-    rejected = inspect_payments(messages).where(F.isnotnull("reason"))
+    rejected = inspect_payments(PAYMENT_JSON.unusual(messages)).where(F.isnotnull("reason"))
     return rejected.select(*messages.columns, "reason")
 
 

@@ -1,8 +1,8 @@
 """A flat JSON object with named, typed fields: how one is written and how messages are read.
 
-Nearly all messages have the *usual form*: compact, every field in order, nothing escaped. One
-pattern recognises those, and they are cut apart at their commas. Any other message goes to Spark's
-JSON parser, set to accept standard JSON only. Both ways give the same values.
+Nearly all messages have the *usual form*: compact, every field in order and readable, nothing
+escaped. One pattern recognises those, and they are cut apart at their commas. Any other message
+goes to Spark's JSON parser, set to accept standard JSON only. Both ways give the same values.
 """
 
 from __future__ import annotations
@@ -36,8 +36,11 @@ _STANDARD_JSON = {
 # Spelled out, because Java looks single characters up in a table but tries ranges one by one.
 _USUAL_CHARACTERS = re.escape(string.ascii_letters + string.digits + " _-.:/@#+=")
 _USUAL_TEXT = f'"[{_USUAL_CHARACTERS}]*"'
-_USUAL_INSTANT = r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|\.\d+Z)"'
-_USUAL_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
+_DAY_IN_EVERY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_USUAL_INSTANT = rf'"\d{{4}}-(?:{_DAY_IN_EVERY_YEAR})T{_TIME_OF_DAY}(?:Z|\.\d+Z)"'
 # Walks from the previous match over whole strings to the next number that is a field's value.
 _UP_TO_A_NUMBER_FIELD = rf'\G((?:{STRING}|[^":]++|:(?!\s*+-?[0-9]))*+:\s*+)({NUMBER})'
 
@@ -80,6 +83,10 @@ class WireFormat:
             .select(*messages.columns, *(pinned(c).alias(name) for name, c in results.items()))
         )
 
+    def unusual(self, messages: DataFrame) -> DataFrame:
+        """The messages that could have a fault, found without decoding the others."""
+        return messages.where(~F.col(VALUE).rlike(self._usual).eqNullSafe(True))
+
     def is_object(self) -> Column:
         """Test: the message begins with a complete, standard JSON object."""
         return _is_usual() | (F.isnotnull(_PARSED) & F.col(_PARSED)[_UNPARSED].isNull())
@@ -104,9 +111,8 @@ class WireFormat:
 
     @property
     def _usual(self) -> str:
-        tokens = {TEXT: _USUAL_TEXT, INSTANT: _USUAL_INSTANT}
         members = (
-            f'"{name}":(?:{tokens.get(self.schema[column].dataType, _USUAL_NUMBER)}|null)'
+            f'"{name}":(?:{_usual_token(self.schema[column].dataType)}|null)'
             for column, name in self.names.items()
         )
         return r"^\{" + ",".join(members) + r"\}"
@@ -142,6 +148,18 @@ class WireFormat:
         return _parse_object(F.col(VALUE), {name: kind})[name]
 
 
+def _usual_token(kind: DataType) -> str:
+    """A pattern for the common values of a type. Whatever it matches fits the type."""
+    if kind == TEXT:
+        return _USUAL_TEXT
+    if kind == INSTANT:
+        return _USUAL_INSTANT
+    if isinstance(kind, DecimalType):
+        # One whole digit fewer than would fit, because rounding may add one.
+        return rf"-?(?:0|[1-9]\d{{0,{kind.precision - kind.scale - 2}}})(?:\.\d+)?"
+    return r"-?(?:0|[1-9]\d{0,8})"
+
+
 def _is_usual() -> Column:
     return F.isnotnull(_MEMBERS)
 

@@ -13,6 +13,8 @@ live run did, wherever its batches are cut, as long as batches follow broker tim
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -58,11 +60,23 @@ def start_partition_aware_daily_totals(
     return run.start(run.clock.with_end_marker(arrivals, "arrived_at"), step)
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """The latest day that each partition has reached, and the first day that is still open."""
+
+    reached: Sequence[tuple[int, int]] = ()
+    first_open_day: int = _BEFORE_ALL
+
+    def advanced(self, latest_days: Iterable[tuple[int, int]], passed: Iterable[int]) -> _Progress:
+        """After partitions showed these days and the slowest was in the ``passed`` ones."""
+        reached = dict(sorted(map(tuple, [*self.reached, *latest_days])))
+        return _Progress(list(reached.items()), max([self.first_open_day, *passed]))
+
+
 class _PartitionClockStep(StatefulStep):
     """Works on subtotals per tick, partition and day, whose number the calendar bounds.
 
-    Carried are the subtotals of the unfinished tick and of the open days, the day that each
-    partition has reached, and the first day that is still open.
+    Carried are the ``_Progress`` and the subtotals of the unfinished tick and of the open days.
     """
 
     def __init__(self, folder: str, output: Sink, tick: timedelta) -> None:
@@ -79,32 +93,26 @@ class _PartitionClockStep(StatefulStep):
         input_has_ended = current_tick == END_OF_TIME_MICROS // micros(self._tick)
         finished = subtotals.where(tick < current_tick)
 
-        reached = dict(before.facts.get("reached", []))
-        first_open_day = before.facts.get("first_open_day", _BEFORE_ALL)
-        advances = _advances_of_slowest(finished, reached)
+        progress = _Progress(**before.facts)
+        advances = _advances_of_slowest(finished, dict(progress.reached))
         closing_tick = _closing_tick(advances)
-        late = (day < first_open_day) | (tick > closing_tick).eqNullSafe(True)
+        late = (day < progress.first_open_day) | (tick > closing_tick).eqNullSafe(True)
         days = _summed(finished.where(day.isNotNull() & ~late))
         closes = closing_tick.isNotNull() | F.lit(input_has_ended)
 
-        progress = _progress_per_partition(finished, late)
-        for partition, latest_day, _ in progress:
-            reached[partition] = max(latest_day, reached.get(partition, latest_day))
-        if late_rows := sum(row.late_rows for row in progress):
+        partitions = _per_partition(finished, late)
+        if late_rows := sum(row.late_rows for row in partitions):
             _log.warning("dropped %d rows of days that had already closed", late_rows)
+        progress = progress.advanced(
+            [(row.partition_id, row.latest_day) for row in partitions],
+            passed=[END_OF_TIME_MICROS] if input_has_ended else advances,
+        )
 
         open_days = days.where(~closes).withColumn("tick", F.lit(_BEFORE_ALL))
         unfinished = subtotals.where(tick == current_tick)
-        after = Carried(
-            parts={"open": [store.add_part(unfinished.unionByName(open_days, True))]},
-            facts={
-                "reached": list(reached.items()),
-                "first_open_day": (
-                    END_OF_TIME_MICROS if input_has_ended else max([first_open_day, *advances])
-                ),
-            },
-        )
-        return self._closed_days(days.where(closes), closing_tick), after
+        still_open = store.add_part(unfinished.unionByName(open_days, allowMissingColumns=True))
+        closed_days = self._closed_days(days.where(closes), closing_tick)
+        return closed_days, Carried({"open": [still_open]}, asdict(progress))
 
     def _subtotals(self, arrivals: DataFrame) -> DataFrame:
         tick = period_number("arrived_at", self._tick).alias("tick")
@@ -127,13 +135,13 @@ class _PartitionClockStep(StatefulStep):
         )
 
 
-def _progress_per_partition(subtotals: DataFrame, late: Column) -> list[Row]:
+def _per_partition(subtotals: DataFrame, late: Column) -> list[Row]:
     """Each partition's latest day and number of late rows."""
     late_rows = F.sum(F.when(late, F.col("rows")).otherwise(0))
     return (
         subtotals.where(present("partition_id", "day"))
         .groupBy("partition_id")
-        .agg(F.max("day"), late_rows.alias("late_rows"))
+        .agg(F.max("day").alias("latest_day"), late_rows.alias("late_rows"))
         .collect()
     )
 

@@ -132,9 +132,14 @@ def test_damaged_messages_are_read_as_plain_python_reads_them(inspected):
 
 
 def test_every_message_is_either_decoded_or_listed_as_invalid(table):
-    topic = table(MESSAGE, messages(USUAL, "{", "{}", None))
-    assert bag_of(decode_payments(topic), "msg_offset") == bag((0,), (2,))
-    assert bag_of(invalid_payments(topic), "msg_offset", "msg_value") == bag((1, "{"), (3, None))
+    dates = [f"{y}-{m:02d}-{d:02d}" for y in (2024, 2025) for m in range(14) for d in range(33)]
+    texts = [None, "{}", *plain_python.damaged_copies(USUAL, 5_000, seed=7)]
+    texts += [USUAL.replace("2025-07-13", date) for date in dates]
+    texts += [USUAL.replace("12:06:42", time) for time in ("24:00:00", "23:60:00", "23:59:60")]
+    texts += [USUAL.replace("10.00", "9" * digits + ".999") for digits in (35, 36)]
+    topic = table(MESSAGE, messages(*texts))
+    valid, invalid = (bag_of(f(topic), "msg_offset") for f in (decode_payments, invalid_payments))
+    assert valid and invalid and valid + invalid == bag_of(topic, "msg_offset")
 
 
 def test_strict_mode_names_an_invalid_message_even_if_a_filter_would_remove_it(table):
