@@ -14,9 +14,9 @@ def session_of(master, settings):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_scratch_paths_lie_in_the_folder_that_the_cluster_names():
-    session = session_of("yarn", {"spark.checkpoint.dir": "hdfs://shared/scratch/"})
-    assert storage.scratch_path(session, "days").startswith("hdfs://shared/scratch/days-")
+def test_scratch_paths_lie_in_the_folder_that_the_cluster_names(tmp_path):
+    session = session_of("yarn", {"spark.checkpoint.dir": f"{tmp_path}/"})
+    assert storage.scratch_path(session, "days").startswith(f"{tmp_path}/days-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
