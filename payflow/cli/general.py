@@ -20,6 +20,10 @@ _TABLE_OF_COMMAND = {
     "daily-merge": merged_daily_table,
     "state-merge": state_table,
 }
+_TABLE = (
+    Option("written_by", "the command that maintains the table", choices=list(_TABLE_OF_COMMAND)),
+    options.folder("--table", "the table"),
+)
 
 
 @command(
@@ -32,16 +36,22 @@ def plan(spark: SparkSession, given: Namespace) -> None:
     options.deliver(all_plans()[given.name](spark, given.data), given)
 
 
-@command(
-    Option("written_by", "the command that maintains the table", choices=list(_TABLE_OF_COMMAND)),
-    options.folder("--table", "the table"),
-    OUTPUT,
-)
+@command(*_TABLE, OUTPUT)
 def export(spark: SparkSession, given: Namespace) -> None:
     """Print or copy the current rows of a maintained table."""
     options.deliver(_TABLE_OF_COMMAND[given.written_by](spark, given.table).read(), given)
 
 
+@command(*_TABLE)
+def superseded(spark: SparkSession, given: Namespace) -> None:
+    """List the folders of a maintained table that no longer count.
+
+    Nothing is removed. A retention job can remove them while no job is writing to the table.
+    """
+    for folder in _TABLE_OF_COMMAND[given.written_by](spark, given.table).superseded_folders():
+        print(folder)
+
+
 @command(options.CHECKPOINT)
 def end_input(spark: SparkSession, given: Namespace) -> None:
     """Tell a streaming job that its input has ended, so that it releases all that is open.

@@ -113,12 +113,13 @@ def sql_over(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path) -> None:
-    """Both give the same columns and the same rows as often; doubles agree to nine digits."""
+def comparable(rows: list[tuple]) -> Counter:
+    """The rows without their order, and with doubles cut to nine digits."""
+    return Counter(tuple(map(_nine_digits, row)) for row in rows)
 
-    def comparable(rows: list[tuple]) -> Counter:
-        return Counter(tuple(map(_nine_digits, row)) for row in rows)
 
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path) -> None:
+    """Both give the same columns and the same rows as often."""
     with sql_over(data_dir) as connection:
         stated = connection.sql(statement)
         assert result.columns == stated.columns

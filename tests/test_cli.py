@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -113,6 +114,15 @@ def test_maintained_tables(
     assert written(column) == expected
 
 
+def test_a_replaced_day_is_listed_but_not_removed(payflow, tmp_path, capsys):
+    (tmp_path / "a.jsonl").write_text(PAID)
+    for _ in range(2):
+        payflow("volume-backfill --archive {tmp}/a.jsonl --quarantine {tmp}/bad --table {tmp}/t")
+    payflow("superseded volume-backfill --table {tmp}/t")
+    (folder,) = map(Path, capsys.readouterr().out.split())
+    assert folder.name == "window_date=2025-10-01" and folder.exists()
+
+
 def test_synthetic_transactions_go_all_the_way_to_daily_totals(payflow, written):
     payflow("generate --outbox {tmp}/outbox")
     stages = "--outbox {tmp}/outbox --topic {tmp}/topic --rejects {tmp}/bad --output {tmp}/out"
