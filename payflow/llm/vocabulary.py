@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -95,7 +96,8 @@ class Vocabulary:
         """
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         data, bounds = arrays.unpack(texts)
         cut = np.empty(len(data) + 1, bool)
         cut[1:-1] = self.cuts[_byte_pairs(data)]
