@@ -102,7 +102,8 @@ def _leaking_documents(documents: DataFrame, benchmark: DataFrame, search: LeakS
         shared.destroy()
 
     leak = F.struct(*(name for name, _ in _LEAK_FIELDS))
-    best = functools.reduce(DataFrame.union, found).groupBy(*KEY, "item_id").agg(F.max(leak).alias("leak"))
+    places = functools.reduce(DataFrame.union, found)
+    best = places.groupBy(*KEY, "item_id").agg(F.max(leak).alias("leak"))
     return best.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
 
@@ -123,7 +124,8 @@ class _Block:
             return arrays.lists(self._vocabulary.find(words.hashes), words.bounds).to_pylist()
 
         self._items, self._lengths = terms(texts), texts.counts
-        self._answers = [own or item[-_CLOSING_WORDS:] for own, item in zip(terms(answers), self._items)]
+        stated = zip(terms(answers), self._items)
+        self._answers = [answer or item[-_CLOSING_WORDS:] for answer, item in stated]
         self._queries = Passages.of(self._vocabulary.find(texts.hashes), texts.bounds)
         # A copy of a short item fills only a part of a passage, which lowers its cosine.
         filled = np.minimum(self._lengths[self._queries.text] / PASSAGE_WORDS, 1)

@@ -73,7 +73,7 @@ class CharacterModel:
         doubtful = np.flatnonzero(arrays.marks_between(observed.doubtful, observed.bounds))
         choice = np.arange(len(stretches))
         choice[doubtful] = len(stretches) + np.arange(len(doubtful))
-        decoded = (self._decode(_Observed.of(part)) for part in frames.chunks(stretches.take(doubtful)))
+        decoded = map(self._decode, map(_Observed.of, frames.chunks(stretches.take(doubtful))))
         data, starts = arrays.unpack(pa.concat_arrays([stretches, *decoded]).take(choice[numbers]))
         return arrays.pack(data, starts[bounds], pa.string())
 
@@ -162,7 +162,8 @@ class _Observed(NamedTuple):
         punctuation &= sign & ~among(string.digits)
         substituted = sign & wordy & ~punctuation
         repeated = again & (letter | substituted)
-        return cls(characters, bounds, substituted, spaced & ~punctuation, repeated, repeated & stretched)
+        spaced &= ~punctuation
+        return cls(characters, bounds, substituted, spaced, repeated, repeated & stretched)
 
     @property
     def doubtful(self) -> np.ndarray:

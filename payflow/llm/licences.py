@@ -37,7 +37,7 @@ _HELD_OUT_SHARE = 0.25
 _DROPPED_WORD_SHARE = 0.1
 _TEMPERATURES = [0.5, 0.7, 1.0, 1.4, 2.0]
 _UNKNOWN_SHIFTS = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
-_NOTICES = "array<struct<paragraph:int,family:string,probability:double,similarity:double,confirmed:boolean>>"
+_NOTICE = "paragraph int, family string, probability double, similarity double, confirmed boolean"
 
 
 @dataclass(frozen=True)
@@ -101,13 +101,14 @@ class LicenceModel:
         # A paragraph without any word of the vocabulary has no feature, so it can be no notice.
         unigrams = [gram for gram in self.vocabulary if " " not in gram]
         rows = rows.where(F.exists("words", lambda word: word.isin(unigrams)))
-        rows = self._with_logits(rows.withColumn("grams", _grams(F.col("words"))), *KEY, "paragraph")
+        rows = rows.withColumn("grams", _grams(F.col("words")))
+        rows = self._with_logits(rows, *KEY, "paragraph")
 
         best = F.array_position("logits", F.array_max("logits")).cast("int") - 1
         rows = rows.withColumn("label", pinned(best)).where("label > 0")
         probability = F.exp(_log_probability(F.col("logits"), F.col("label")))
         templates = F.get(_constant(self.templates, "array<array<array<int>>>"), "label")
-        held = F.transform(templates, lambda own: F.size(F.array_intersect(own, "found")) / F.size(own))
+        held = F.transform(templates, _share_found)
         rows = rows.withColumns({"probability": probability, "similarity": F.array_max(held)})
         notice = F.struct(
             "paragraph",
@@ -119,14 +120,14 @@ class LicenceModel:
         found = rows.where(F.col("probability") >= min_probability).groupBy(*KEY)
         found = found.agg(F.sort_array(F.collect_list(notice)).alias("notices"))
 
-        notices = F.coalesce("notices", F.array().cast(_NOTICES))
+        notices = F.coalesce("notices", F.array().cast(f"array<struct<{_NOTICE}>>"))
         confirmed = F.filter(notices, lambda own: own["confirmed"])["family"]
         return frames.attach(documents, found).withColumns(
             {"notices": notices, "licences": F.sort_array(F.array_distinct(confirmed))}
         )
 
     def _with_logits(self, rows: DataFrame, *identity: str) -> DataFrame:
-        """Each identity whose ``grams`` are in the vocabulary, with those ``found`` and ``logits``."""
+        """Each identity with ``grams`` of the vocabulary, those ``found``, and its ``logits``."""
         vocabulary = F.posexplode(_constant(self.vocabulary, "array<string>"))
         vocabulary = rows.sparkSession.range(1).select(vocabulary.alias("number", "gram"))
         grams = rows.select(*identity, F.explode("grams").alias("gram"))
@@ -170,13 +171,15 @@ def _examples(known: DataFrame) -> DataFrame:
         return is_whole | ~frames.in_sample(_DROPPED_WORD_SHARE, "example", place)
 
     def any_word(draw: int) -> Column:
-        return F.get("words", F.pmod(F.xxhash64("example", F.lit(draw)), F.size("words")).cast("int"))
+        place = F.pmod(F.xxhash64("example", F.lit(draw)), F.size("words"))
+        return F.get("words", place.cast("int"))
 
     scrap = F.array(any_word(0), any_word(1))
+    damaged = frames.let(F.filter("words", stays), _grams)
     return rows.select(
         "example",
         F.when(is_scrap, 0).otherwise(F.col("label")).alias("label"),
-        F.when(is_scrap, scrap).otherwise(frames.let(F.filter("words", stays), _grams)).alias("grams"),
+        F.when(is_scrap, scrap).otherwise(damaged).alias("grams"),
         (~is_whole & frames.in_sample(_HELD_OUT_SHARE, "example")).alias("held_out"),
     )
 
@@ -195,6 +198,10 @@ def _grams(words: Column) -> Column:
     return F.concat(words, pairs)
 
 
+def _share_found(template: Column) -> Column:
+    return F.size(F.array_intersect(template, "found")) / F.size(template)
+
+
 def _log_probability(logits: Column, label: Column) -> Column:
     def log_of_total(top: Column) -> Column:
         return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, x: total + F.exp(x - top)))

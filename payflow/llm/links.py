@@ -63,7 +63,8 @@ class LinkCounter:
 
         counted = members.where(F.col("clique") != _NO_CLIQUE)
         counted = counted.selectExpr("set_id", "part_copies - copies AS links", "part AS root")
-        seated = members.withColumn("tile", _tile()).join(_matches(parts, meeting), ["part", "tile"])
+        tiled = members.withColumn("tile", _tile())
+        seated = tiled.join(_matches(parts, meeting), ["part", "tile"])
         seated = seated.select("match.*", "side", "set_id", "copies", "content")
         compared = frames.map_groups(seated, seated.columns[:4], self._compare_tiles, _LINKS)
         return compared.unionByName(counted)
@@ -98,7 +99,9 @@ class LinkCounter:
         found = pa.record_batch({"set_id": members["set_id"], "clique": cliques})
         yield found.filter(cliques != _NO_CLIQUE)
 
-    def _compare_tiles(self, seated: pa.RecordBatch, matches: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _compare_tiles(
+        self, seated: pa.RecordBatch, matches: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         sets, threshold = self._sets(seated), self._exact_threshold
         ids, copies, sides = (seated[name].to_numpy() for name in ("set_id", "copies", "side"))
         links, roots, all_sizes = np.zeros_like(copies), ids.copy(), sets.counts

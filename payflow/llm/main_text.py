@@ -30,7 +30,8 @@ class LineBlocks:
     def extract(self, page: str) -> str:
         """The lines of ``span``, joined by one space."""
         lines = text_lines(page, self.window)
-        return " ".join(line.text for line in lines[self.span([line.weight for line in lines])] if line.text)
+        kept = lines[self.span([line.weight for line in lines])]
+        return " ".join(line.text for line in kept if line.text)
 
     def span(self, weights: list[int]) -> slice:
         """The lines from the foot of the first surge to the dive after the last one."""

@@ -61,7 +61,8 @@ def drop_near_duplicates(
     kept = frames.without(documents, later)
     repeats = Window.partitionBy(*frames.key_values()).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
     number = frames.unused_name()
-    return kept.withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1).drop(number)
+    numbered = kept.withColumn(number, F.row_number().over(repeats))
+    return numbered.where(F.col(number) == 1).drop(number)
 
 
 @frames.stores_only_result
@@ -95,7 +96,8 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Each text that has links, with their number and the key of its class's ``first`` row."""
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     components = connected_components(links.select("set_id", "root"))
-    joined = sets.join(totals.join(components.toDF("set_id", "component"), "set_id"), "set_id", "left")
+    totals = totals.join(components.toDF("set_id", "component"), "set_id")
+    joined = sets.join(totals, "set_id", "left")
     linked = joined.select(
         "doc_rank",
         *_TEXT_IDENTITY,

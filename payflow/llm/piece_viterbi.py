@@ -125,7 +125,7 @@ class _Merges:
         self._last_symbol = self._first_symbol.copy()
         score_of = {piece: scores[number] for piece, number in pieces.items()}
         self.reachable = {
-            piece: number for piece, number in pieces.items() if self._build(piece, pieces, score_of)
+            piece: pieces[piece] for piece in pieces if self._build(piece, pieces, score_of)
         }
 
         halves = [
@@ -152,9 +152,10 @@ class _Merges:
         return answers & 1 == 1
 
     def _replay(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """Run the merges of both pieces side by side: the best first, and of equals the leftmost."""
+        """Run both pieces' merges side by side: the best first, and of equals the leftmost."""
         crossed, going = np.zeros(len(lefts), bool), np.arange(len(lefts))
-        left, right = (side.astype(np.int64) * self._next_score.shape[1] for side in (lefts, rights))
+        row_length = np.int64(self._next_score.shape[1])
+        left, right = lefts * row_length, rights * row_length
         while len(going):
             ends = self._pair_keys(self._last_symbol.take(left), self._first_symbol.take(right))
             across = self._scores.take(self._merged.find(ends))
@@ -170,7 +171,8 @@ class _Merges:
         symbols = list(piece)
         for step in range(len(piece)):
             cell = pieces[piece], step
-            self._first_symbol[cell], self._last_symbol[cell] = pieces[symbols[0]], pieces[symbols[-1]]
+            self._first_symbol[cell] = pieces[symbols[0]]
+            self._last_symbol[cell] = pieces[symbols[-1]]
             offers = [score_of.get(one + two, -math.inf) for one, two in zip(symbols, symbols[1:])]
             self._next_score[cell] = best = max(offers, default=-math.inf)
             if best == -math.inf:

@@ -75,7 +75,8 @@ class BetaPrior:
         """Match the moments of a beta-binomial to all hosts' ``documents`` and ``failures``."""
         documents, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
         moments = (documents, failures, documents * documents, failures * failures / documents)
-        count, total, failed, squares, spread = hosts.agg(F.count("*"), *map(F.sum, moments)).first()
+        sums = hosts.agg(F.count("*"), *map(F.sum, moments))
+        count, total, failed, squares, spread = sums.first()
         mean = failed / total if count else 0.0
         if count < 2 or total == count or mean in (0.0, 1.0):
             return cls(mean, _STRONGEST_PRIOR)
@@ -132,7 +133,7 @@ def drop_rejected(
 
 def host_rates(rows: DataFrame, host: str, failed: Column) -> DataFrame:
     """Each ``host`` with its ``documents``, its ``failures`` and its shrunk failure ``rate``."""
-    outcomes = rows.where(F.col(host).isNotNull()).select(F.col(host), failed).toDF("host", "failed")
+    outcomes = rows.where(F.isnotnull(host)).select(host, failed).toDF("host", "failed")
     hosts = outcomes.groupBy("host").agg(
         F.count("*").alias("documents"), F.count_if("failed").alias("failures")
     )

@@ -84,8 +84,8 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, and which."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    checked = decontamination.with_leaks(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    checked = decontamination.with_leaks(documents, read_table(spark, data_dir, "benchmark"))
     return checked.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), "leaks")
 
 

@@ -74,7 +74,8 @@ def with_shards(
 
     earlier = Window.partitionBy(shard).orderBy(cell)
     offsets = rows.groupBy(shard, cell).count()
-    offsets = offsets.select(shard, cell, (F.sum("count").over(earlier) - F.col("count")).alias(offset))
+    before = F.sum("count").over(earlier) - F.col("count")
+    offsets = offsets.select(shard, cell, before.alias(offset))
     number = F.row_number().over(Window.partitionBy(shard, cell).orderBy(draw, key, *tie_breakers))
     placed = rows.join(offsets, [shard, cell])
     placed = placed.withColumns({"shard": F.col(shard), "slot": F.col(offset) + number - 1})
@@ -89,7 +90,7 @@ def moved_rows(rows: DataFrame, shards: int, grown_shards: int, key: str = "doc_
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
-    """Write rows as Parquet into a new folder, below ``shard=N``. Large shards get several files."""
+    """Write rows to a new Parquet folder, below ``shard=N``. Large shards get several files."""
     sharded = rows.withColumn("shard", shard_of(key, shards))
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 

@@ -58,7 +58,8 @@ def test_copies_and_paraphrases_are_found_and_other_texts_left_alone(table, docu
         return f"{prose((seed, 1), seed % 70)} {passage} {prose((seed, 2), seed % 30)}"
 
     def paraphrased(n):
-        padded = [word if place % 7 else f"well, {word}" for place, word in enumerate(edited(items[n], n, len(items[n].split()) // 5).split())]
+        changed = edited(items[n], n, len(items[n].split()) // 5).split()
+        padded = [word if place % 7 else f"well, {word}" for place, word in enumerate(changed)]
         return " ".join(padded).upper()
 
     def shuffled(n):
@@ -75,7 +76,7 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(table, documents):
     question, answer = words("question", 40), "forty two"
     loose = " ".join("other" if place % 3 == 0 else word for place, word in enumerate(question))
     benchmark = table(f"{ITEM}, answer string", [(7, " ".join(question), answer)])
-    texts = [f"{loose}? Forty-two.", f"{loose}? Forty-one.", prose("long", 40_000) + " " + " ".join(question)]
+    texts = [f"{loose}? Forty-two.", f"{loose}? Forty-one.", " ".join(words(1, 40_000) + question)]
     assert leaked_items(with_leaks(documents(texts), benchmark)) == {(0, 7), (2, 7)}
 
 

@@ -47,15 +47,18 @@ def test_unseen_wordings_get_their_family_and_look_alikes_none(licence_model, do
 
 
 def test_each_notice_is_located_and_a_doubtful_one_is_not_confirmed(licence_model, documents):
-    text = f"{prose(1)}\nAll rights reserved.\n\nMy Apache license arrived.\nLicensed under the MIT."
-    ((notices, licences),) = rows_of(licence_model.with_licences(documents([text])), "notices", "licences")
+    lines = [prose(1), "All rights reserved.", "", "My Apache license arrived."]
+    text = "\n".join([*lines, "Licensed under the MIT."])
+    scanned = licence_model.with_licences(documents([text]))
+    ((notices, licences),) = rows_of(scanned, "notices", "licences")
     found = [(notice["paragraph"], notice["family"], notice["confirmed"]) for notice in notices]
     assert found == [(1, "proprietary", True), (3, "Apache", False), (4, "MIT", True)]
     assert licences == ["MIT", "proprietary"]
 
 
 def test_stored_notices_are_all_found_without_python(spark, data_root, licence_model):
-    scanned = licence_model.with_licences(queries.read_table(spark, data_root / "sf0.01", "documents"))
+    stored = queries.read_table(spark, data_root / "sf0.01", "documents")
+    scanned = licence_model.with_licences(stored)
     for text, licences in rows_of(scanned, "text", "licences"):
         assert licences == sorted(family for words, family in STORED.items() if words in text)
     plan = scanned._jdf.queryExecution().executedPlan().toString()

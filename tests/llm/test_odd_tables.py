@@ -64,7 +64,8 @@ def apply(request, table):
 def test_every_row_and_column_passes_through(odd_documents, apply, name, result_column):
     result = apply[name](odd_documents.withColumn(result_column, F.lit(None).cast("date")))
     own = ["doc_id", F.hex("text"), "source", *(F.col(f"`{name}`")["own"] for name in CLASHING)]
-    assert bag_of(result, *own, F.isnull(result_column)) == bag_of(odd_documents, *own, F.lit(False))
+    with_a_result = bag_of(odd_documents, *own, F.lit(True))
+    assert bag_of(result, *own, F.isnotnull(result_column)) == with_a_result
     assert len(set(result.columns)) == len(result.columns)
     assert not [column for column in result.columns if column.startswith("_")]
 

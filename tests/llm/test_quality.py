@@ -72,11 +72,13 @@ def test_a_bad_host_loses_its_good_pages_and_an_unlucky_small_one_does_not(table
 def test_the_prior_recovers_the_distribution_of_hosts(table):
     draw = random.Random(1)
     sizes = [draw.randint(1, 200) for _ in range(3000)]
-    hosts = [(size, sum(draw.random() < rate for _ in range(size))) for size in sizes for rate in [draw.betavariate(2, 8)]]
+    rates = [draw.betavariate(2, 8) for _ in sizes]
+    hosts = [(n, sum(draw.random() < rate for _ in range(n))) for n, rate in zip(sizes, rates)]
     prior = quality.BetaPrior.fit(table("documents long, failures long", hosts))
     assert (prior.mean, prior.strength) == pytest.approx((0.2, 10), rel=0.1)
 
 
 def test_hosts_are_read_from_urls(table):
     urls = table("url string", [("https://WWW.Example.org:80/a?b",), ("no url",), (None,)])
-    assert bag_of(urls.select(quality.host_of(F.col("url")))) == bag(("example.org",), (None,), (None,))
+    hosts = urls.select(quality.host_of(F.col("url")))
+    assert bag_of(hosts) == bag(("example.org",), (None,), (None,))

@@ -36,7 +36,8 @@ def test_suffix_arrays_equal_sorted_suffixes(texts):
 def outcomes(rows, window=50):
     """Id, removed spans and kept bytes of each row, by brute force."""
     for (doc_id, text), mask in zip(rows, removed_bytes(rows, window)):
-        runs = [list(run) for gone, run in itertools.groupby(range(len(mask)), mask.__getitem__) if gone]
+        stretches = itertools.groupby(range(len(mask)), mask.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip((text or "").encode(), mask) if not gone)
         yield doc_id, tuple((run[0], run[-1] + 1) for run in runs), kept
 
@@ -60,7 +61,8 @@ def test_fifty_shared_bytes_go_and_forty_nine_stay(documents):
 @pytest.mark.parametrize("window", [8, 50])
 def test_odd_documents_match_brute_force(table, window):
     first, second, long = prose("first"), prose("second"), prose("long", 30_000)
-    rows = [(5, first), (5, first), (5, first + second), (-3, second), (None, first), (None, "x" * 90)]
+    rows = [(5, first), (5, first), (5, first + second), (-3, second)]
+    rows += [(None, first), (None, "x" * 90)]
     rows += [(7, None), (8, ""), (9, prose("own") * 3), (10, long), (11, edited(long, 1, 200))]
     rows += [(12, "ab" * 20_000), (13, "ba" * 9_000), (14, "\x00" * 70), (15, "\x00" * 50 + "😀")]
     assert_exact(table, rows, window)
@@ -69,7 +71,9 @@ def test_odd_documents_match_brute_force(table, window):
 def test_a_passage_in_a_third_of_all_documents_is_split_and_still_exact(table):
     common = prose("common", 40)
     texts = [
-        f"{prose(n % 97, 3)} {edited(common, n % 50, n % 2)} {prose(n, 3)}" if n % 3 == 0 else prose(n, 12)
+        f"{prose(n % 97, 3)} {edited(common, n % 50, n % 2)} {prose(n, 3)}"
+        if n % 3 == 0
+        else prose(n, 12)
         for n in range(3000)
     ]
     assert_exact(table, list(enumerate(texts)))

@@ -45,7 +45,7 @@ def variant(vocabulary, tmp_path):
 def encode(vocabulary, viterbi, texts):
     distinct, numbers, bounds = vocabulary.split(pa.array(texts, pa.string()))
     by_word = arrays.lists(*viterbi.encode(distinct)).take(numbers).to_pylist()
-    return [list(itertools.chain(*by_word[start:stop])) for start, stop in itertools.pairwise(bounds)]
+    return [sum(by_word[start:stop], []) for start, stop in itertools.pairwise(bounds)]
 
 
 @settings(max_examples=150, deadline=None, database=None)

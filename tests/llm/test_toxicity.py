@@ -30,7 +30,7 @@ DISGUISES = {
     "stuuuuupiiid": "stupid",
     "m000r0n": "moron",
     "l 0 s 3 r": "loser",
-    "mo​ron": "moron",
+    "mo\u200bron": "moron",
 }
 
 
@@ -41,7 +41,7 @@ def insulting(seed, *insults):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [
-        (n, insulting(n, INSULTS[n % 4], INSULTS[n % 3]) if n % 5 == 0 else prose(n), int(n % 5 == 0))
+        (n, prose(n), 0) if n % 5 else (n, insulting(n, INSULTS[n % 4], INSULTS[n % 3]), 1)
         for n in range(600)
     ]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -55,8 +55,9 @@ def test_a_disguise_is_undone(model, disguised, plain):
 
 
 def test_plain_text_stays_as_it_is(model, documents):
-    texts = [prose("new", 500), "In 2024, 3.50 € (15%)!!! Bace! DIFO!! guha$$$", "", "é" + "aé" * 900]
-    for text, restored in rows_of(with_restored_text(documents(texts), model.characters).drop("doc_id")):
+    texts = [prose("new", 500), "", "é" + "aé" * 900]
+    texts.append("In 2024, 3.50 € (15%)!!! Bace! DIFO!! guha$$$")
+    for _, text, restored in rows_of(with_restored_text(documents(texts), model.characters)):
         assert restored == text
 
 
@@ -68,7 +69,8 @@ def test_a_text_is_restored_the_same_whatever_stands_beside_it(model, texts):
 
 
 def test_disguised_insults_score_like_plain_ones_also_in_a_long_text(model, documents):
-    toxic = [insulting(word, word, "l0ser" if "ot" in plain else "1diot") for word, plain in DISGUISES.items()]
+    others = {word: "l0ser" if plain == "idiot" else "1diot" for word, plain in DISGUISES.items()}
+    toxic = [insulting(word, word, other) for word, other in others.items()]
     toxic.append(prose("long", 50_000) + " you s t u p i d m0r0n")
     clean = [None, "", prose("long", 50_000), *(prose(("clean", n)) for n in range(100))]
     scores = dict(rows_of(model.with_scores(documents(toxic + clean)), "text", "score"))
@@ -89,7 +91,8 @@ def test_too_few_labels_give_defined_scores(table, labels, low, high):
 def test_held_out_labels_are_predicted_and_never_used(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
     labels = queries.read_table(spark, folder, "labels")
-    toxic, found = dict(rows_of(labels, "doc_id", "toxic")), rows_of(queries.toxicity_scores(spark, folder))
+    toxic = dict(rows_of(labels, "doc_id", "toxic"))
+    found = rows_of(queries.toxicity_scores(spark, folder))
     assert all(held == (zlib.crc32(str(n).encode()) % 5 == 0) for n, held, _, _ in found)
     right = [predicted == toxic[n] for n, held, _, predicted in found if held and n in toxic]
     assert sum(right) >= 0.93 * len(right)
