@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from payflow.llm import arrays, frames
 from payflow.llm.arrays import KeyIndex
 from payflow.llm.frames import KEY
-from payflow.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages
+from payflow.llm.latent import PASSAGE_WORDS, LatentSpace, Passages
 from payflow.llm.words import Words
 
 _LEAK = "struct<item_id:bigint,overlap:double,cosine:double,has_answer:boolean>"

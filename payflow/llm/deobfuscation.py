@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from payflow.llm import arrays, frames
 from payflow.llm.words import WHITE_SPACE, WORD_BYTES
