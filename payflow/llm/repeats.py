@@ -24,7 +24,7 @@ from payflow.llm.suffix_array import suffix_arrays
 MIN_REPEAT_BYTES = 50
 
 _SORTED_AT_ONCE_BYTES = 1 << 20
-# A row without ``undecided`` is a repeat. The others are windows that are first in a split lane.
+# A row without ``undecided`` is a repeat. Otherwise that window is first in a split lane.
 _FINDING = "doc_rank long, text_hash long, start long, end long, undecided binary"
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
@@ -94,8 +94,8 @@ def _search_lanes(
         values = cells[offset:][order]
         differs |= values[1:] != values[:-1]
     first, counts = arrays.runs_between(differs, len(order))
-    ranks = pieces["doc_rank"].to_numpy()[piece_at[order]]
-    repeated = ranks > np.minimum.reduceat(ranks, first).repeat(counts)
+    kind, ranks = arrays.owners(counts), pieces["doc_rank"].to_numpy()[piece_at[order]]
+    repeated = ranks > np.minimum.reduceat(ranks, first)[kind]
 
     def findings(starts: np.ndarray, lengths: np.ndarray | int, undecided: pa.Array):
         piece = piece_at[starts]
@@ -107,10 +107,15 @@ def _search_lanes(
     first, counts = arrays.runs_between(np.diff(starts) > 1, len(starts))
     yield findings(starts[first], counts + window - 1, pa.nulls(len(first), pa.binary()))
 
-    starts = order[~repeated]
-    starts = np.sort(starts[pieces["split"].to_numpy(zero_copy_only=False)[piece_at[starts]]])
+    # Periodic text has one window over and over; occurrences that overlap stand or fall as a span.
+    undecided = ~repeated & pieces["split"].to_numpy(zero_copy_only=False)[piece_at[order]]
+    kinds, starts = np.divmod(np.sort((kind * len(data) + order)[undecided]), len(data))
+    apart = (np.diff(kinds) > 0) | (np.diff(piece_at[starts]) > 0) | (np.diff(starts) > window)
+    first, counts = arrays.runs_between(apart, len(starts))
+    by_place = starts[first].argsort()
+    starts, ends = starts[first[by_place]], starts[(first + counts - 1)[by_place]] + window
     content = np.lib.stride_tricks.sliding_window_view(data, window)[starts].ravel()
-    yield findings(starts, window, arrays.pack(content, window * np.arange(len(starts) + 1)))
+    yield findings(starts, ends - starts, arrays.pack(content, window * np.arange(len(starts) + 1)))
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
