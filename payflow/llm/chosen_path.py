@@ -8,11 +8,15 @@ there. A similar pair is thus expected to stay together in one child at least, a
 A small bucket is compared by brute force. So is one that its last split hardly shrank, as its sets
 are alike and more splitting would only copy them. Runs are repeated until the chance that all of
 them missed a pair at the threshold, given the depths that they reached, is small enough.
+
+Spark splits the large buckets level by level. Once a bucket is small enough to be held by a task,
+the same recursion goes on there.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -30,6 +34,7 @@ TOKENS = 128
 
 _PERMUTATIONS = arrays.mix(np.arange(TOKENS)).astype(np.uint32) | 1
 _PLANNED_DEPTH = 5
+_MOST_SETS_IN_TASK = 1024
 # The part of the allowed misses that is spent on comparing tokens in place of whole sets.
 _SKETCH_MISS_SHARE = 0.1
 
@@ -67,24 +72,24 @@ class ChosenPath:
         Gives ``path``, ``first_set`` and ``set_id``. The first two name a group.
         """
         depths: list[int] = []
-        leaves: list[DataFrame] = []
+        levels: list[tuple[DataFrame, DataFrame]] = []
         while self.miss_chance(depths) > 1 - self.recall:
             planned = [max([_PLANNED_DEPTH, *depths])]
             while self.miss_chance(depths + planned) > 1 - self.recall:
                 planned.append(planned[0])
             found, reached = self._descend(sets, range(len(depths), len(depths) + len(planned)))
-            leaves, depths = leaves + found, depths + reached
+            levels, depths = levels + found, depths + reached
 
-        members = functools.reduce(DataFrame.unionByName, leaves)
-        alike = members.where(F.col("size") > self.small_bucket)
-        small = members.where(F.col("size") <= self.small_bucket).join(sets, "set_id")
-        compared = frames.map_groups(
-            small.select("path", "set_id", "tokens"),
+        paths, buckets = (functools.reduce(DataFrame.union, tables) for tables in zip(*levels))
+        members = paths.join(buckets.where(F.col("size") <= _MOST_SETS_IN_TASK), "path")
+        finished = frames.map_groups(
+            members.join(sets, "set_id").select("path", "set_id", "tokens"),
             ["path"],
-            self._compare_buckets,
+            self._finish_buckets,
             "path long, first_set long, set_id long",
         )
-        return compared.unionByName(alike.select(*compared.columns))
+        alike = paths.join(buckets.where(F.col("size") > _MOST_SETS_IN_TASK), "path")
+        return finished.unionByName(alike.select(*finished.columns))
 
     def miss_chance(self, depths: Sequence[int]) -> float:
         """The chance that runs of these depths all miss a pair at the threshold."""
@@ -111,22 +116,25 @@ class ChosenPath:
         allowed = _SKETCH_MISS_SHARE * (1 - self.recall)
         return int(self._shared_token_chances.cumsum().searchsorted(allowed, "right"))
 
-    def _descend(self, sets: DataFrame, runs: range) -> tuple[list[DataFrame], list[int]]:
-        """Split level by level. Gives the members of final buckets, and the depth of each run."""
+    def _descend(self, sets: DataFrame, runs: range) -> tuple[list, list[int]]:
+        """Split level by level. Gives each level's paths and final buckets, and each run's depth.
+
+        What tasks do with a final bucket counts as one more level.
+        """
         run = F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))).alias("run")
         members = sets.select("set_id", "tokens", run).withColumns(
             {"path": F.xxhash64(F.lit(self.seed), "run"), "size": F.lit(2**63 - 1)}
         )
-        leaves, depths, going = [], dict.fromkeys(runs, 0), list(runs)
+        levels, depths, going = [], dict.fromkeys(runs, 1), list(runs)
         while going:
             depths |= {number: depths[number] + 1 for number in going}
             children = frames.stored(self._split(members), "paths")
             buckets = frames.stored(self._buckets(children), "buckets")
-            children, unfinished = children.select("set_id", "path"), buckets.where("NOT final")
-            leaves.append(children.join(buckets.where("final"), "path"))
-            members = children.join(unfinished, "path").join(sets, "set_id")
+            paths, unfinished = children.select("set_id", "path"), buckets.where("NOT final")
+            levels.append((paths, buckets.where("final")))
+            members = paths.join(unfinished, "path").join(sets, "set_id")
             going = unfinished.agg(F.collect_set("run")).first()[0]
-        return leaves, list(depths.values())
+        return levels, list(depths.values())
 
     def _split(self, members: DataFrame) -> DataFrame:
         surplus, certain = math.modf(1 / self.threshold)
@@ -143,26 +151,62 @@ class ChosenPath:
             F.min("run").alias("run"),
             F.min("set_id").alias("first_set"),
             size.alias("size"),
-            ((size <= self.small_bucket) | hardly_shrunk).alias("final"),
+            ((size <= _MOST_SETS_IN_TASK) | hardly_shrunk).alias("final"),
         )
         return buckets.where(F.col("size") > 1)
 
-    def _compare_buckets(
+    def _finish_buckets(
         self, members: pa.RecordBatch, buckets: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
-        """Compare the tokens of all pairs in each bucket, and emit the groups that they form."""
+        """Search buckets to the end, and emit the groups that the pairs found in each one form.
+
+        The search is repeated until it misses no more than a single further split would.
+        """
         tokens = members["tokens"].flatten().to_numpy().reshape(-1, TOKENS)
-        bucket_end = buckets[1:].repeat(np.diff(buckets))
-        ones, others = [], []
-        for distance in range(1, np.diff(buckets).max()):
-            shared = np.count_nonzero(tokens[:-distance] == tokens[distance:], axis=1)
-            close = np.flatnonzero(shared >= self._min_shared_tokens)
-            ones.append(close[close + distance < bucket_end[close]])
-            others.append(ones[-1] + distance)
-        roots = least_connected(len(tokens), np.concatenate(ones), np.concatenate(others))
+        paths, depths, pairs = members["path"].to_numpy().view(np.uint64), [], []
+        rows = np.arange(len(tokens))
+        while self.miss_chance(depths) > self.miss_chance([1]):
+            levels = list(self._search(tokens, rows, arrays.mix(paths[rows] + len(depths))))
+            depths, pairs = [*depths, len(levels) - 1], pairs + levels
+            rows = np.flatnonzero((np.diff(buckets) > self.small_bucket).repeat(np.diff(buckets)))
+        roots = least_connected(len(tokens), *np.hstack(pairs))
 
         ids = members["set_id"].to_numpy()
         first = ids.copy()
         np.minimum.at(first, roots, ids)
         grouped = {"path": members["path"], "first_set": first[roots], "set_id": ids}
         yield pa.record_batch(grouped).filter(np.bincount(roots)[roots] > 1)
+
+    def _search(
+        self, tokens: np.ndarray, rows: np.ndarray, paths: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Recurse from the buckets of these rows. Yields the pairs of rows found at each level."""
+        surplus, certain = math.modf(1 / self.threshold)
+        parent_sizes = np.full(len(rows), np.inf)
+        while len(rows):
+            order = paths.argsort()
+            rows, paths, parent_sizes = rows[order], paths[order], parent_sizes[order]
+            starts, counts = arrays.runs(paths)
+            sizes, firsts = counts.repeat(counts), rows[starts].repeat(counts)
+            small = sizes <= self.small_bucket
+            alike = ~small & (sizes >= self.threshold * parent_sizes)
+            close = rows[small][self._close_pairs(tokens[rows[small]], paths[small])]
+            yield np.hstack([close, [rows[alike], firsts[alike]]])
+
+            going = np.flatnonzero(~small & ~alike)
+            samples = int(certain) + (arrays.mix(paths[going]) < surplus * 2.0**64)
+            going = going.repeat(samples)
+            draws = arrays.mix(paths[going] + arrays.ranges(1, samples).view(np.uint64))
+            rows, parent_sizes = rows[going], sizes[going]
+            paths = arrays.mix(draws + tokens[rows, draws % TOKENS].view(np.uint32))
+
+    def _close_pairs(self, tokens: np.ndarray, paths: np.ndarray) -> np.ndarray:
+        """By brute force, the rows that have the same sorted path and enough tokens in common."""
+        pairs, ones = [np.empty((2, 0), np.int64)], np.arange(len(paths))
+        for distance in itertools.count(1):
+            ones = ones[ones + distance < len(paths)]
+            ones = ones[paths[ones] == paths[ones + distance]]
+            if not len(ones):
+                return np.hstack(pairs)
+            shared = np.count_nonzero(tokens[ones] == tokens[ones + distance], axis=1)
+            pairs.append(ones[shared >= self._min_shared_tokens] + np.array([[0], [distance]]))

@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow.llm import frames
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_in_task: int = 100_000) -> DataFrame:
     """Each ``node`` of a two-column edge table with a ``component``, one of its component's nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the first
     of itself and its neighbours in a hashed order, so the graph shrinks by a constant share each
     time, whatever its shape. The first pass takes the plain order, which finishes stars around
     their least node at once. A node's neighbours are aggregated map-side and never gathered.
+    When contraction has left only a small graph, one task finishes it.
     """
     edges, merges = edges.toDF("node", "other"), []
     for level in itertools.count():
         merges.append(frames.stored(_first_neighbours(edges, level), "merges"))
         edges = frames.stored(_contracted(edges, merges[-1]), "edges")
-        if edges.isEmpty():
+        if edges.count() <= max_edges_in_task:
             break
 
-    labels = merges.pop()
+    labels = edges.repartition(1).mapInArrow(_label_small_graph, "node long, component long")
     for earlier in reversed(merges):
         joined = earlier.join(labels.toDF("component", "later"), "component", "left")
         final = F.coalesce("later", "component").alias("component")
@@ -45,6 +48,13 @@ def least_connected(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarr
     return roots
 
 
+def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        nodes, ends = np.unique(np.stack(pa.concat_batches(edges).columns), return_inverse=True)
+        roots = least_connected(len(nodes), *ends.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
 def _first_neighbours(edges: DataFrame, level: int) -> DataFrame:
     def ranked(name: str) -> Column:
         rank = F.xxhash64(F.lit(level), name) if level else F.lit(0)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from payflow import storage
 from payflow.llm import arrays
+from payflow.operators.bloom import with_possible_match
 from payflow.session import settings_in_force
 
 # Tables of findings name a document by these columns, which also tell apart rows that share an id.
@@ -52,18 +53,27 @@ def unused_name() -> str:
 
 def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Every document with the other columns of its one row in ``findings``, or with nulls."""
-    names = {name: unused_name() for name in findings.columns}
-    same_document = [value == F.col(names[name]) for name, value in zip(KEY, key_values())]
-    joined = documents.join(findings.toDF(*names.values()), same_document, "left")
-    added = {name: F.col(working) for name, working in names.items() if name not in KEY}
-    return joined.withColumns(added).drop(*names.values())
+    added = {name: unused_name() for name in findings.columns if name not in KEY}
+    joined = _joined(documents, findings.withColumnsRenamed(added), "left")
+    return joined.withColumns({name: F.col(added[name]) for name in added}).drop(*added.values())
+
+
+def sifted(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be among the findings, and those that surely are not."""
+    flag, wanted = unused_name(), findings.select(F.xxhash64(*KEY))
+    flagged = with_possible_match(documents, F.xxhash64(*key_values()), wanted, flag)
+    return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)
+
+
+def only(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents whose ``KEY`` is in the stored ``findings``. Few others are shuffled."""
+    return _joined(sifted(documents, findings)[0], findings.select(*KEY), "left_semi")
 
 
 def without(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents whose ``KEY`` is not in ``findings``."""
-    names = [unused_name() for _ in KEY]
-    same_document = [value == F.col(name) for name, value in zip(names, key_values())]
-    return documents.join(findings.select(*KEY).toDF(*names), same_document, "left_anti")
+    """The documents whose ``KEY`` is not in the stored ``findings``. Few of them are shuffled."""
+    possible, others = sifted(documents, findings)
+    return others.union(_joined(possible, findings.select(*KEY), "left_anti"))
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -161,6 +171,15 @@ def stores_only_result(function: Callable[..., DataFrame]) -> Callable[..., Data
     return run
 
 
+def _joined(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    # As columns rather than in the condition, or the text would be shuffled just to be hashed.
+    own, other = ([unused_name() for _ in KEY] for _ in range(2))
+    left = documents.withColumns(dict(zip(own, key_values())))
+    right = findings.withColumnsRenamed(dict(zip(KEY, other)))
+    same_document = [F.col(one) == F.col(two) for one, two in zip(own, other)]
+    return left.join(right, same_document, how).drop(*own, *other)
+
+
 def _freeing_shuffles(spark: SparkSession):
     return settings_in_force(
         spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -6,7 +6,9 @@ pair of sets is then checked at most once. A large home is cut into tiles, and o
 tiles by a matrix product. It emits a row per set, never a row per pair.
 
 Jaccard distance is a metric, so sets within half the allowed distance of one centre are all linked.
-Such a clique is counted and not compared, which keeps a mass of close copies linear.
+Such a clique is counted and not compared, which keeps a mass of close copies linear. Where many
+sets are only just similar, their links are as many as their pairs and each must be looked at. That
+work is quadratic, but evenly spread: a tile travels as one row, and no task holds more than a few.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +33,11 @@ _MATRIX_COLUMNS = 8192
 _LINKS = "set_id long, links long, root long"
 
 
+def homes(groups: DataFrame) -> DataFrame:
+    """The ``home`` of each ``set_id`` that is in a group."""
+    return groups.groupBy("set_id").agg(F.min("first_set").alias("home"))
+
+
 @dataclass(frozen=True)
 class LinkCounter:
     """Compares texts by their sets of word shingles, in tiles of about these sizes."""
@@ -39,14 +47,13 @@ class LinkCounter:
     tile_sets: int = 128
     tile_bytes: int = 2 << 20
 
-    def count(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
-        """Check the groups of ``ChosenPath``, given each ``set_id``'s ``content`` and ``copies``.
+    def count(self, groups: DataFrame, members: DataFrame) -> DataFrame:
+        """Check the groups of ``ChosenPath``.
 
-        Gives rows of ``set_id``, ``links`` and ``root``. A set's ``links`` add up to the copies of
-        other sets that are similar to it, and the edges to each ``root`` span the linked sets.
+        The stored ``members`` are the ``homes`` with each set's ``content`` and ``copies``. Gives
+        rows of ``set_id``, ``links`` and ``root``. A set's ``links`` add up to the copies of other
+        sets that are similar to it, and the edges to each ``root`` span the linked sets.
         """
-        homes = groups.groupBy("set_id").agg(F.min("first_set").alias("home"))
-        members = frames.stored(texts.join(frames.stored(homes, "homes"), "set_id"), "members")
         meeting = groups.join(members, "set_id").select("path", "first_set", "home").distinct()
         meeting = meeting.join(meeting.withColumnRenamed("home", "other"), ["path", "first_set"])
         meeting = meeting.where("home <= other").select("home", "other").distinct()
@@ -63,10 +70,11 @@ class LinkCounter:
 
         counted = members.where(F.col("clique") != _NO_CLIQUE)
         counted = counted.selectExpr("set_id", "part_copies - copies AS links", "part AS root")
-        tiled = members.withColumn("tile", _tile())
-        seated = tiled.join(_matches(parts, meeting), ["part", "tile"])
-        seated = seated.select("match.*", "side", "set_id", "copies", "content")
-        compared = frames.map_groups(seated, seated.columns[:4], self._compare_tiles, _LINKS)
+        tiles = members.groupBy("part", _tile().alias("tile")).agg(
+            F.collect_list(F.struct("set_id", "copies", "content")).alias("sets")
+        )
+        seated = tiles.join(_matches(parts, meeting), ["part", "tile"]).select("match.*", "sets")
+        compared = frames.map_groups(seated, seated.columns[:-1], self._compare_tiles, _LINKS)
         return compared.unionByName(counted)
 
     def _tile_count(self) -> Column:
@@ -102,17 +110,19 @@ class LinkCounter:
     def _compare_tiles(
         self, seated: pa.RecordBatch, matches: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
-        sets, threshold = self._sets(seated), self._exact_threshold
-        ids, copies, sides = (seated[name].to_numpy() for name in ("set_id", "copies", "side"))
+        members = pa.RecordBatch.from_struct_array(seated["sets"].flatten())
+        tile_sizes = seated["sets"].value_lengths().to_numpy()
+        sets, tiles = self._sets(members), arrays.owners(tile_sizes)
+        ids, copies = members["set_id"].to_numpy(), members["copies"].to_numpy()
         links, roots, all_sizes = np.zeros_like(copies), ids.copy(), sets.counts
-        for start, stop in pairwise(matches):
+        for start, stop in pairwise(arrays.bounds_of(tile_sizes)[matches]):
             order = ids[start:stop].argsort()
             rows, shingles = start + order, sets.hashes[sets.bounds[start] : sets.bounds[stop]]
             common = _overlaps(shingles, all_sizes[start:stop])[np.ix_(order, order)]
             either = all_sizes[rows, None] + all_sizes[rows] - common
-            # A tile that meets itself has one side; then each set is compared with all others.
-            side = sides[rows] if sides[rows].any() else rows
-            linked = _at_least(common, either, threshold) & (side[:, None] != side)
+            # A tile that meets itself comes alone; then each set is compared with all others.
+            side = rows if tiles[start] == tiles[stop - 1] else tiles[rows]
+            linked = _at_least(common, either, self._exact_threshold) & (side[:, None] != side)
             links[rows] = linked @ copies[rows]
             roots[rows] = ids[rows][least_connected(len(rows), *np.nonzero(linked))]
         yield pa.record_batch({"set_id": ids, "links": links, "root": roots}).filter(links > 0)
@@ -120,7 +130,7 @@ class LinkCounter:
     def _sets(self, members: pa.RecordBatch) -> Words:
         return Words.as_written(members["content"]).shingles(self.shingle_words).distinct()
 
-    @property
+    @cached_property
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
@@ -130,7 +140,7 @@ def _tile() -> Column:
 
 
 def _matches(parts: DataFrame, meeting_homes: DataFrame) -> DataFrame:
-    """Each ``part`` and ``tile`` with the comparisons that it takes a ``side`` in."""
+    """Each ``part`` and ``tile`` with every ``match`` of two tiles that it is in."""
     ones = parts.select("home", "clique", "part", "tiles")
     others = ones.toDF("other", "other_clique", "other_part", "other_tiles")
     pairs = meeting_homes.join(ones, "home").join(others, "other")
@@ -147,8 +157,7 @@ def _matches(parts: DataFrame, meeting_homes: DataFrame) -> DataFrame:
 
     match = F.struct("part", "tile", "other_part", "other_tile").alias("match")
     seats = F.array_distinct(F.array(seat("part", "tile"), seat("other_part", "other_tile")))
-    seated = pairs.select(match, F.posexplode(seats).alias("side", "seat"))
-    return seated.select("match", "side", "seat.*")
+    return pairs.select(match, F.inline(seats))
 
 
 def _overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -8,16 +8,14 @@ from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payflow.llm import arrays, frames
+from payflow.llm import arrays, frames, links
 from payflow.llm.chosen_path import TOKENS, ChosenPath, embed
 from payflow.llm.components import connected_components
 from payflow.llm.frames import KEY
-from payflow.llm.links import LinkCounter
 from payflow.llm.words import Words
 
 SHINGLE_WORDS = 5
@@ -55,14 +53,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row from each class of ``with_classes``, the one with the least ``doc_id``.
 
-    Hashes of the rows settle ties. Rows that repeat both id and text stay once, even if blank.
+    Hashes of the rows settle ties, and a repeated row stays once. Null and blank texts all stay.
     """
-    later = _linked_documents(documents, search, shingle_words).where("NOT is_first")
-    kept = frames.without(documents, later)
+    linked = _linked_documents(documents, search, shingle_words)
+    firsts, number = frames.only(documents, linked.where("is_first")), frames.unused_name()
     repeats = Window.partitionBy(*frames.key_values()).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    number = frames.unused_name()
-    numbered = kept.withColumn(number, F.row_number().over(repeats))
-    return numbered.where(F.col(number) == 1).drop(number)
+    firsts = firsts.withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1)
+    return frames.without(documents, linked).union(firsts.drop(number))
 
 
 @frames.stores_only_result
@@ -80,22 +77,21 @@ def _linked_documents(documents: DataFrame, search: ChosenPath, shingle_words: i
     sets = frames.stored(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
     groups = frames.stored(search.groups(sets.select("set_id", "tokens")), "groups")
-    candidates = sets.join(groups.select("set_id").distinct(), "set_id")
-    candidates = frames.stored(candidates.select(*KEY, "set_id", "copies"), "candidates")
-    texts = frames.keyed(documents, frames.text_bytes().alias("content")).join(candidates, KEY)
-    texts = texts.select("set_id", "copies", "content").dropDuplicates(["set_id"])
-    links = LinkCounter(search.threshold, shingle_words).count(groups, texts)
+    homes = frames.stored(links.homes(groups).join(sets.drop("tokens"), "set_id"), "homes")
+    texts = frames.keyed(frames.sifted(documents, homes)[0], frames.text_bytes().alias("content"))
+    members = frames.stored(texts.dropDuplicates(KEY).join(homes, KEY), "members")
+    found = links.LinkCounter(search.threshold, shingle_words).count(groups, members)
 
-    classes = _classes(sets.drop("tokens"), frames.stored(links, "links"))
+    classes = _classes(sets.drop("tokens"), frames.stored(found, "links"))
     rows = sketched.select("doc_rank", *_TEXT_IDENTITY).distinct().join(classes, _TEXT_IDENTITY)
     is_first = (_key() == F.col("first")).alias("is_first")
     return rows.select(*KEY, F.col("first.doc_rank").alias("class_rank"), "n_links", is_first)
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
     """Each text that has links, with their number and the key of its class's ``first`` row."""
-    totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    components = connected_components(links.select("set_id", "root"))
+    totals = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    components = connected_components(found.select("set_id", "root"))
     totals = totals.join(components.toDF("set_id", "component"), "set_id")
     joined = sets.join(totals, "set_id", "left")
     linked = joined.select(

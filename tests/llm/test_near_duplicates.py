@@ -7,16 +7,18 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from payflow.llm import queries
+from payflow.llm import chosen_path, queries
 from payflow.llm.chosen_path import ChosenPath
 from payflow.llm.components import connected_components
-from payflow.llm.links import LinkCounter
+from payflow.llm.links import LinkCounter, homes
 from payflow.llm.near_duplicates import drop_near_duplicates, with_classes
 from tests.llm.corpus import DOCUMENT, edited, prose, similarity_classes, words
 from tests.support import bag, bag_of, rows_of
 
 
-def test_classes_and_links_equal_those_of_all_pairs(documents):
+@pytest.mark.parametrize("sets_in_task", [128, 1024], ids=["split_by_spark", "split_in_tasks"])
+def test_classes_and_links_equal_those_of_all_pairs(documents, monkeypatch, sets_in_task):
+    monkeypatch.setattr(chosen_path, "_MOST_SETS_IN_TASK", sets_in_task)
     hot, drifting, passage = prose("hot", 150), words("drift", 400), prose("passage", 60)
     texts = [edited(hot, n, n % 4) for n in range(420)]
     texts += [" ".join(drifting[start : start + 200]) for start in range(0, 200, 10)]
@@ -53,7 +55,7 @@ def test_close_copies_are_counted_without_comparing_tiles(table):
     rows = [(n, 2, edited(original, n, 1).encode()) for n in range(300)]
     texts = table("set_id long, copies long, content binary", rows)
     groups = texts.select(F.lit(1).alias("path"), F.lit(0).alias("first_set"), "set_id")
-    links = LinkCounter(0.8, 5, tile_sets=32).count(groups, texts)
+    links = LinkCounter(0.8, 5, tile_sets=32).count(groups, texts.join(homes(groups), "set_id"))
     assert bag_of(links) == bag(*((n, 2 * 299, 0) for n in range(300)))
 
 
@@ -63,9 +65,11 @@ def test_deeper_runs_miss_more_and_more_runs_miss_less():
     assert search.miss_chance([2] * 8) < search.miss_chance([2] * 4) < search.miss_chance([9] * 4)
 
 
-def test_a_long_chain_and_a_star_are_one_component_each(table):
+@pytest.mark.parametrize("edges_in_task", [0, 100])
+def test_a_long_chain_and_a_star_are_one_component_each(table, edges_in_task):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 400)] + [(500, 500)]
-    labels = dict(rows_of(connected_components(table("one long, other long", edges))))
+    graph = table("one long, other long", edges)
+    labels = dict(rows_of(connected_components(graph, edges_in_task)))
     parts = (range(61), range(100, 400), [500])
     assert [len({labels[node] for node in part}) for part in parts] == [1, 1, 1]
     assert len(set(labels.values())) == 3
