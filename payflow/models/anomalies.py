@@ -21,7 +21,7 @@ from payflow.functions.status import is_settled
 from payflow.functions.time import DAY, HOUR, utc_hour
 from payflow.models.holdout import Evaluation, report
 from payflow.operators.lookup import look_up
-from payflow.reports.customers import TRAILING_WEEK, trailing_week_inputs
+from payflow.reports.customers import TRAILING_WEEK
 
 _SIGNALS = {
     "amount": "abs_amount",
@@ -35,8 +35,18 @@ _LEAST_VARIANCE = 0.01
 
 
 def observations(transactions: DataFrame) -> DataFrame:
-    """Each settled transaction with its trailing week, if it has a time. Resends count once."""
-    settled = transactions.where(is_settled()).select("id", *trailing_week_inputs()).distinct()
+    """Each settled transaction once, with its trailing week if it has a time.
+
+    There is one row per id; of reports that disagree, it is the one with the largest amount. Rows
+    without id are the same transaction only if they are equal in all their other columns.
+    """
+    details = F.struct("amount", "customer_id", "currency", "created_at", "settled_at")
+    settled = (
+        transactions.where(is_settled())
+        .groupBy("id", F.when(F.isnull("id"), details))
+        .agg(F.max(F.struct(F.abs("amount").alias("size"), details.alias("own"))).alias("report"))
+        .select("id", "report.own.*", F.col("report.size").alias(TRAILING_WEEK.amount))
+    )
     once = storage.materialize(settled, "settled")
     undated = once.where(F.isnull("created_at"))
     return TRAILING_WEEK.totals(once).unionByName(undated, allowMissingColumns=True)
@@ -58,7 +68,7 @@ class NormalBehaviour:
         The bar for a review is set so that about ``review_share`` of these rows pass it.
         """
         spark = observed.sparkSession
-        moments = [_moments(F.log1p(column)).alias(signal) for signal, column in _SIGNALS.items()]
+        moments = [_moments(F.log1p(_SIGNALS[signal])).alias(_own(signal)) for signal in _SIGNALS]
         known = observed.where(F.isnotnull("customer_id"))
         known.groupBy("customer_id").agg(*moments).write.parquet(f"{folder}/customers")
         customers = spark.read.parquet(f"{folder}/customers")
@@ -99,7 +109,7 @@ class NormalBehaviour:
         )
 
     def _surprise(self, signal: str, learned_from: bool) -> Column:
-        x, own = F.col(f"log_{signal}"), F.col(signal)
+        x, own = F.col(f"log_{signal}"), F.col(_own(signal))
         prior_mean, prior_square = self.population[signal]
 
         def moment(name: str, of_row: Column, of_population: float) -> Column:
@@ -113,6 +123,10 @@ class NormalBehaviour:
         return F.when(x > mean, surprise)
 
 
+def _own(signal: str) -> str:
+    return f"{signal}_moments"
+
+
 def _moments(x: Column) -> Column:
     return F.struct(F.count(x).alias("n"), F.sum(x).alias("sum"), F.sum(x * x).alias("squares"))
 
@@ -121,7 +135,7 @@ def _population(customers: DataFrame) -> dict[str, list[float]]:
     """Each signal's mean and mean square over customers, so that the busiest sets no norm."""
 
     def typical(signal: str, moment: str) -> Column:
-        return F.zeroifnull(F.avg(F.try_divide(f"{signal}.{moment}", f"{signal}.n")))
+        return F.zeroifnull(F.avg(F.try_divide(f"{_own(signal)}.{moment}", f"{_own(signal)}.n")))
 
     means = (F.array(typical(s, "sum"), typical(s, "squares")).alias(s) for s in _SIGNALS)
     return customers.agg(*means).first().asDict()

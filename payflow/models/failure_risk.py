@@ -15,7 +15,7 @@ from payflow.models.holdout import Evaluation, HeldOutWeek, report
 from payflow.models.linear import (
     BASE_SCORE,
     LABEL,
-    MIN_TRAINING_ROWS,
+    LARGEST_TELLING_AMOUNT,
     SCORE,
     Coefficients,
     CustomerLinearModel,
@@ -32,14 +32,16 @@ def labelled_transactions(events: DataFrame) -> DataFrame:
     return as_created(events, failed=F.bool_or(F.when(is_outcome(), is_failed())))
 
 
-def train(transactions: DataFrame) -> CustomerLinearModel:
-    """Learn from the labelled transactions whose outcome is known."""
+def train(
+    transactions: DataFrame, largest_amount: float | None = LARGEST_TELLING_AMOUNT
+) -> CustomerLinearModel:
+    """Learn from the transactions whose outcome is known. With one kind only, no slope exists."""
     known = transactions.where(present("failed")).withColumn(LABEL, F.col("failed").cast("double"))
     count, failures = known.agg(F.count("*"), F.count_if("failed")).first()
-    if count < MIN_TRAINING_ROWS or failures in (0, count):
+    if failures in (0, count):
         base = Coefficients(math.log((failures + 1) / (count - failures + 1)))
     else:
-        base = Coefficients.fit(known, "binomial", count)
+        base = Coefficients.fit(known, "binomial", count, largest_amount)
     return CustomerLinearModel.fit(known, base, _log_odds_ratio())
 
 

@@ -1,15 +1,16 @@
-"""A linear model of what is known when a transaction is created, plus an offset per customer.
+"""A linear model of what is known when a transaction is created, plus tables of offsets.
 
 Transactions that look alike to the model are first merged into weighted cells, in one pass. The
 regression then iterates over the cells, whose number does not grow with the feed.
 
-Customers are too many for a coefficient vector, which every task would have to hold. Their effect
-is learned afterwards from the residuals with one aggregate, kept as a table, and shrunk towards
-zero for customers with little history. An unseen customer gets none.
+Customers, and a dirty feed's currency texts, are too many for a coefficient vector, which every
+task would have to hold. Their effects are learned afterwards from the residuals with one aggregate
+each, kept as tables, and shrunk towards zero where there is little history. Unseen ones get none.
 """
 
 from __future__ import annotations
 
+import string
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline
@@ -28,12 +29,9 @@ from payflow.schemas import TEXT
 LABEL = "label"
 BASE_SCORE = "base_score"
 SCORE = "score"
-MIN_TRAINING_ROWS = 50
+# By default larger amounts count as this one, so that a few absurd ones do not decide the slope.
+LARGEST_TELLING_AMOUNT = 20_000.0
 
-# The most common levels get an effect of their own; the others share the intercept.
-_MAX_LEVELS = 128
-# Keeps a handful of absurd amounts from deciding the slope.
-_LARGEST_TELLING_AMOUNT = 20_000
 _CELLS_PER_LOG_AMOUNT = 4
 # Inverse variance of the normal prior on each coefficient.
 _COEFFICIENT_PRECISION = 2.0
@@ -61,26 +59,33 @@ def as_created(events: DataFrame, **also: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Coefficients:
-    """Scores rows with ``amount``, ``currency`` and ``created_at``. The defaults are a constant."""
+    """Scores rows with ``amount`` and ``created_at``. The defaults are a constant."""
 
     intercept: float
     per_log_amount: float = 0.0
     effects: dict[str, dict[str, float]] = field(default_factory=dict)
+    largest_amount: float | None = None
 
     @classmethod
-    def fit(cls, training: DataFrame, family: str, row_count: int) -> Coefficients:
-        """Learn ``LABEL`` with a generalized linear regression of the given family."""
+    def fit(
+        cls, training: DataFrame, family: str, row_count: int, largest_amount: float | None
+    ) -> Coefficients:
+        """Learn ``LABEL`` with a generalized linear regression of the given family.
+
+        Amounts above ``largest_amount``, if there is one, count as that.
+        """
+        log_amount = _log_amount(largest_amount)
         cells = training.groupBy(
             *named(_factors()),
-            F.floor(_log_amount() * _CELLS_PER_LOG_AMOUNT),
+            F.floor(log_amount * _CELLS_PER_LOG_AMOUNT),
         ).agg(
-            F.avg(_log_amount()).alias("log_amount"),
+            F.avg(log_amount).alias("log_amount"),
             F.avg(LABEL).alias(LABEL),
             F.count("*").alias("weight"),
         )
         levels = F.array(*(F.concat_ws("=", F.lit(factor), factor) for factor in _factors()))
         stages = [
-            CountVectorizer(inputCol="levels", outputCol="flags", vocabSize=_MAX_LEVELS),
+            CountVectorizer(inputCol="levels", outputCol="flags"),
             VectorAssembler(inputCols=["log_amount", "flags"], outputCol="features"),
             GeneralizedLinearRegression(
                 family=family,
@@ -98,11 +103,11 @@ class Coefficients:
         for name, effect in zip(vectorizer.vocabulary, per_level):
             factor, _, level = name.partition("=")
             effects.setdefault(factor, {})[level] = effect
-        return cls(regression.intercept, per_log_amount, effects)
+        return cls(regression.intercept, per_log_amount, effects, largest_amount)
 
     def score(self) -> Column:
         """The linear predictor, which is never null."""
-        score = self.intercept + self.per_log_amount * _log_amount()
+        score = self.intercept + self.per_log_amount * _log_amount(self.largest_amount)
         for factor, effects in self.effects.items():
             by_level = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
             score += F.zeroifnull(F.try_element_at(by_level, _factors()[factor].cast(TEXT)))
@@ -111,43 +116,58 @@ class Coefficients:
 
 @dataclass(frozen=True)
 class CustomerLinearModel:
-    """Scores rows that also have a ``customer_id``."""
+    """Scores rows that also have a ``currency`` and a ``customer_id``."""
 
     base: Coefficients
-    customer_offsets: DataFrame
+    offsets: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, training: DataFrame, base: Coefficients, offset: Column) -> CustomerLinearModel:
-        """Learn the offsets. ``offset`` aggregates a customer's ``LABEL`` and ``BASE_SCORE``."""
-        scored = training.where(F.isnotnull("customer_id")).withColumn(BASE_SCORE, base.score())
-        return cls(base, scored.groupBy("customer_id").agg(offset.alias("offset")))
+        """Learn the offsets. ``offset`` aggregates a level's ``LABEL`` and ``BASE_SCORE``."""
+        model = cls(base, {})
+        for name, level in _offset_levels().items():
+            scored = model.score(training).withColumnRenamed(SCORE, BASE_SCORE)
+            learned = scored.where(level.isNotNull()).groupBy(level.alias("level"))
+            table = storage.materialize(learned.agg(offset.alias("offset")), name)
+            model = cls(base, model.offsets | {name: table})
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CustomerLinearModel:
         """The model that ``save`` wrote."""
         base = Coefficients(**storage.read_json(spark, f"{folder}/coefficients.json"))
-        return cls(base, spark.read.parquet(f"{folder}/customers"))
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in _offset_levels()}
+        return cls(base, tables)
 
     def save(self, folder: str) -> None:
         """Write the model to a folder that holds none yet."""
-        self.customer_offsets.write.parquet(f"{folder}/customers")
-        spark = self.customer_offsets.sparkSession
+        for name, table in self.offsets.items():
+            table.write.parquet(f"{folder}/{name}")
+        spark = self.offsets["customers"].sparkSession
         storage.publish_json(spark, f"{folder}/coefficients.json", asdict(self.base))
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``SCORE``, which is never null."""
-        score = self.base.score() + F.zeroifnull("offset")
-        adjusted = look_up(transactions, self.customer_offsets, "customer_id")
-        return adjusted.select(*transactions.columns, score.alias(SCORE))
+        rows = transactions.withColumn(SCORE, self.base.score())
+        for name, table in self.offsets.items():
+            rows = look_up(rows.withColumn("level", _offset_levels()[name]), table, "level")
+            score = F.col(SCORE) + F.zeroifnull("offset")
+            rows = rows.select(*transactions.columns, score.alias(SCORE))
+        return rows
 
 
-def _log_amount() -> Column:
-    return F.log1p(F.least(F.abs(F.zeroifnull("amount")), F.lit(_LARGEST_TELLING_AMOUNT)))
+def _log_amount(largest: float | None) -> Column:
+    return F.log1p(F.least(F.abs(F.zeroifnull("amount")).cast("double"), F.lit(largest)))
+
+
+def _offset_levels() -> dict[str, Column]:
+    currency = F.trim(F.coalesce("currency", F.lit("")))
+    in_capitals = F.translate(currency, string.ascii_lowercase, string.ascii_uppercase)
+    return {"currencies": in_capitals, "customers": F.col("customer_id")}
 
 
 def _factors() -> dict[str, Column]:
     return {
-        "currency": F.upper(F.trim(F.coalesce("currency", F.lit("")))),
         "hour": utc_hour("created_at"),
         "weekday": utc_weekday("created_at"),
         "has_amount": F.isnotnull("amount"),

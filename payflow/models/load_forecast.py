@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,11 +13,10 @@ from payflow.functions.status import is_settled
 from payflow.functions.time import DAY, HOUR, WEEK, micros, period_start, utc_hour, utc_weekday
 from payflow.models.holdout import Evaluation, HeldOutWeek, report
 
-_HISTORY = 8 * WEEK
 # The weight of a day relative to the same weekday one week later.
 _WEEKLY_DECAY = 0.7
-# An hour counts as at most this many times the median of its time of day.
-_LARGEST_SURGE = 4
+# A weekday whose own days weigh much less than this is expected to be like any other day.
+_PRIOR_DAY_WEIGHT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -29,33 +27,34 @@ class LoadProfile:
     hour_shares: list[float]
 
     @classmethod
-    def fit(cls, hours: DataFrame, before_micros: int) -> LoadProfile:
-        """Learn from the hourly counts of the weeks before an instant.
-
-        Days without any payment are taken for gaps in the feed, not for quiet days, and a surge
-        such as a flood of resends is not expected to recur.
+    def fit(
+        cls, hours: DataFrame, before_micros: int, largest_surge: float | None = 4
+    ) -> LoadProfile:
+        """Learn from all hourly counts before an instant; the older a day, the less it weighs.
+
+        Days without any payment are taken for gaps in the feed, not for quiet days. A surge such as
+        a flood of resends is not expected to recur, so an hour counts as at most ``largest_surge``
+        times the weighted median of its time of day. None lets every hour count in full.
         """
-        weeks_ago = (before_micros - F.unix_micros("day")) / micros(WEEK)
-        usual = F.median("actual_count").over(Window.partitionBy(utc_hour("hour_start")))
-        history = (
-            hours.withColumn("day", period_start("hour_start", DAY))
-            .where((weeks_ago > 0) & (weeks_ago <= _HISTORY / WEEK))
-            .withColumn("actual_count", F.least("actual_count", usual * _LARGEST_SURGE))
-        )
-        weight = F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)
-        per_weekday = dict(
-            history.groupBy("day")
-            .agg(F.sum("actual_count").alias("payments"))
-            .groupBy(utc_weekday("day"))
-            .agg(F.sum(weight * F.col("payments")) / F.sum(weight))
-            .collect()
-        )
-        per_hour = dict(history.groupBy(utc_hour("hour_start")).sum("actual_count").collect())
-        any_day, all_hours = fmean(per_weekday.values() or [0]), sum(per_hour.values()) or 1
-        return cls(
-            weekday_totals=[per_weekday.get(day, any_day) for day in range(WEEK.days)],
-            hour_shares=[per_hour.get(hour, 0) / all_hours for hour in range(DAY // HOUR)],
-        )
+        history = hours.where(F.unix_micros("hour_start") < before_micros)
+        history = history.withColumn("day", period_start("hour_start", DAY))
+        age = F.lit(history.agg(F.unix_micros(F.max("day"))).first()[0]) - F.unix_micros("day")
+        history = history.withColumn("weight", F.pow(F.lit(_WEEKLY_DECAY), age / micros(WEEK)))
+
+        median = F.percentile("actual_count", 0.5, F.ceil(F.col("weight") / _PRIOR_DAY_WEIGHT))
+        ceiling = median.over(Window.partitionBy(utc_hour("hour_start"))) * F.lit(largest_surge)
+        history = history.withColumn("weighted", F.col("weight") * F.least("actual_count", ceiling))
+        days = history.groupBy("day", "weight").agg(F.sum("weighted").alias("weighted"))
+        weekdays = days.groupBy(utc_weekday("day")).sum("weighted", "weight").collect()
+        per_hour = dict(history.groupBy(utc_hour("hour_start")).sum("weighted").collect())
+
+        all_hours = sum(per_hour.values())
+        totals = [all_hours / (sum(weight for *_, weight in weekdays) or 1)] * WEEK.days
+        for day, payments, weight in weekdays:
+            prior = _PRIOR_DAY_WEIGHT * totals[day]
+            totals[day] = (payments + prior) / (weight + _PRIOR_DAY_WEIGHT)
+        shares = [per_hour.get(hour, 0) / (all_hours or 1) for hour in range(DAY // HOUR)]
+        return cls(totals, shares)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LoadProfile:

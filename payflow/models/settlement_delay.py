@@ -14,7 +14,7 @@ from payflow.models.holdout import Evaluation, HeldOutWeek, report
 from payflow.models.linear import (
     BASE_SCORE,
     LABEL,
-    MIN_TRAINING_ROWS,
+    LARGEST_TELLING_AMOUNT,
     SCORE,
     Coefficients,
     CustomerLinearModel,
@@ -25,23 +25,29 @@ from payflow.reports.lifecycle import settlement_delays
 
 # Every customer starts with this many transactions that took exactly as long as expected.
 _PRIOR_TRANSACTIONS = 2.0
-_LARGEST_RESIDUAL = 1.5
-# The regression sees the shortest and the longest delays as these quantiles.
-_CLIPPED_AT = (0.025, 0.975)
 
 
-def train(delays: DataFrame) -> CustomerLinearModel:
-    """Learn from transactions with their ``delay_ms``."""
+def train(
+    delays: DataFrame,
+    largest_amount: float | None = LARGEST_TELLING_AMOUNT,
+    clipped_at: tuple[float, float] = (0.025, 0.975),
+    largest_residual: float = 1.5,
+) -> CustomerLinearModel:
+    """Learn from transactions with their ``delay_ms``.
+
+    The regression sees the shortest and longest delays as the quantiles ``clipped_at``, and a row
+    moves an offset by ``largest_residual`` at most. ``(0, 1)`` and infinity turn that off.
+    """
     known = delays.withColumn(LABEL, F.log1p("delay_ms"))
     count, mean, bounds = known.agg(
-        F.count("*"), F.avg(LABEL), F.percentile_approx(LABEL, _CLIPPED_AT, 1_000)
+        F.count("*"), F.avg(LABEL), F.percentile_approx(LABEL, [*map(float, clipped_at)], 1_000)
     ).first()
-    if count < MIN_TRAINING_ROWS or bounds[0] == bounds[1]:
+    if not count or bounds[0] == bounds[1]:
         base = Coefficients(mean or 0.0)
     else:
         clipped = known.withColumn(LABEL, _clipped(F.col(LABEL), *bounds))
-        base = Coefficients.fit(clipped, "gaussian", count)
-    residual = _clipped(F.col(LABEL) - F.col(BASE_SCORE), -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
+        base = Coefficients.fit(clipped, "gaussian", count, largest_amount)
+    residual = _clipped(F.col(LABEL) - F.col(BASE_SCORE), -largest_residual, largest_residual)
     offset = F.sum(residual) / (F.count("*") + _PRIOR_TRANSACTIONS)
     return CustomerLinearModel.fit(known, base, offset)
 

@@ -17,7 +17,7 @@ from payflow.models.holdout import HeldOutWeek, read_quality
 from payflow.models.linear import CustomerLinearModel
 from payflow.schemas import PAYMENT_EVENT, TRANSACTION_EVENT
 from payflow.sources.tables import PAYMENT_EVENTS, TRANSACTION_EVENTS
-from tests.support import at, payment, rows_of, transaction
+from tests.support import at, bag, bag_of, payment, rows_of, transaction
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,7 @@ def test_predicted_delays_beat_the_median_without_a_look_at_settlements(events,
     assert found == pytest.approx({id: guess for id, _, guess in scored}, rel=0.01)
 
 
-def test_too_little_history_gives_a_constant_model(table, tmp_path):
+def test_a_single_label_value_gives_a_constant_model(table, tmp_path):
     rows = [transaction(at("09:00", d), id=str(d), settled_at=at("09:01", d)) for d in (0, 9)]
     few = table(TRANSACTION_EVENT, rows)
     risks = failure_risk.train_and_evaluate(few, str(tmp_path / "risk")).predictions
@@ -75,6 +75,45 @@ def test_too_little_history_gives_a_constant_model(table, tmp_path):
     assert rows_of(delays) == [("9", 60_000, pytest.approx(60_000))]
 
 
+@pytest.mark.parametrize("count", [2, 49, 51])
+def test_the_regression_is_fitted_however_few_the_rows(table, count):
+    rows = [
+        transaction(at("09:00"), [1, 900][n % 2], id=str(n), status=["Settled", "Failed"][n % 2])
+        for n in range(count)
+    ]
+    model = failure_risk.train(failure_risk.labelled_transactions(table(TRANSACTION_EVENT, rows)))
+    assert model.base.per_log_amount > 0
+
+
+def test_each_of_many_currencies_has_its_own_effect(table):
+    outcomes = ["Settled", "Failed"]
+    rows = [
+        transaction(at("09:00"), n % 7, id=str(n), currency=f"C{n % 200}", status=outcomes[n % 2])
+        for n in range(2_800)
+    ]
+    known = failure_risk.labelled_transactions(table(TRANSACTION_EVENT, rows))
+    scored = failure_risk.predict(failure_risk.train(known), known)
+    found = rows_of(scored, "failed", "failure_probability")
+    assert all((probability > 0.5) == failed for failed, probability in found)
+
+
+def test_the_load_forecast_learns_from_traffic_before_a_long_gap(table, tmp_path):
+    history = [payment(at("09:00", day)) for day in range(28)] * 3
+    rows = table(PAYMENT_EVENT, [*history, payment(at("09:00", day=100))])
+    hours = rows_of(load_forecast.train_and_evaluate(rows, str(tmp_path)).predictions)
+    assert [forecast for start, _, forecast in hours if start.hour == 9] == pytest.approx([3] * 7)
+
+
+def test_each_settled_transaction_gets_one_anomaly_score(table, tmp_path):
+    twins = [transaction(at("09:00"), amount, id="a") for amount in (5, 5, 6)]
+    nameless = [transaction(at("09:00"), amount, id=None) for amount in (5, 5, -5)]
+    nameless.append(transaction(at("09:00"), 5, id=None, currency="EUR"))
+    scored = anomalies.train_and_evaluate(table(TRANSACTION_EVENT, twins + nameless), str(tmp_path))
+    assert bag_of(scored.predictions, "id", "amount", "currency") == bag(
+        ("a", 6, "GBP"), (None, 5, "GBP"), (None, -5, "GBP"), (None, 5, "EUR")
+    )
+
+
 @pytest.mark.parametrize("flooded", [False, True])
 def test_the_load_forecast_beats_a_flat_one(spark, data_root, odd_data, tmp_path, flooded):
     payments = PAYMENT_EVENTS.read(spark, odd_data if flooded else data_root / "sf0.01")
