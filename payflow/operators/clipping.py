@@ -4,20 +4,21 @@ A pass removes all values further than some number of standard deviations from t
 left, and passes repeat until one removes nothing. What is left is always a range of values, and a
 pass only needs that range's count, sum and sum of squares.
 
-Values are first counted per key. A key with few distinct values is then finished inside one task.
-The others are never gathered: they take one distributed aggregate per pass.
+Values are first counted per key. Most keys lose nothing in the first pass, and that aggregate
+finishes them. Of the rest, those with few distinct values take their passes together in numpy. The
+others are never gathered: they take one distributed aggregate per pass.
 """
 
 from __future__ import annotations
 
-import bisect
 import itertools
 import math
 import sys
-from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow import storage
@@ -41,40 +42,63 @@ def sigma_clip(
     """
     counted = rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("copies"))
     histogram = storage.materialize(counted, "histogram")
-    sizes = histogram.groupBy(key).agg(
-        F.count("*").alias("distinct_values"),
-        F.sum("copies").alias("value_count"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+    first_pass = storage.materialize(_first_pass(histogram, key, sigmas), "first-pass")
+    unclipped = first_pass.where("keeps_all").selectExpr(
+        key, "value_count", "value_count AS kept_count", "mean", "stddev", "high AS max_kept"
     )
-    wide = sizes.where(F.col("distinct_values") > max_values_in_task).drop("distinct_values")
-    wide_keys = storage.materialize(wide, "wide-keys")
+    is_wide = F.col("distinct_values") > max_values_in_task
+    clipped_keys = first_pass.where("NOT keeps_all")
+    flagged = look_up(histogram, clipped_keys.select(key, is_wide.alias("is_wide")), key)
+    finished = unclipped.unionByName(_clip_within_tasks(flagged.where("NOT is_wide"), key, sigmas))
+    wide_keys = clipped_keys.where(is_wide).select(key, "value_count", "low", "high")
     if wide_keys.isEmpty():
-        return _clip_within_tasks(histogram, key, sigmas)
-    flagged = look_up(histogram, wide_keys.select(key, F.lit(True).alias("is_wide")), key)
-    narrow_part = flagged.where(F.isnull("is_wide"))
+        return finished
     wide_part = storage.materialize(flagged.where("is_wide"), "wide-histogram")
-    return _clip_within_tasks(narrow_part, key, sigmas).unionByName(
-        _clip_across_tasks(wide_part, wide_keys, key, sigmas)
+    wide_keys = storage.materialize(wide_keys, "wide-keys")
+    return finished.unionByName(_clip_across_tasks(wide_part, wide_keys, key, sigmas))
+
+
+def _first_pass(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
+    """Each key's range and moments, and whether it provably ``keeps_all`` its values."""
+    count, total, squares = _moments()
+    # As in _one_pass, multiplied through by the count. An overflow gives null and proves nothing.
+    spread = F.try_multiply(count, squares) - F.try_multiply(total, total)
+    low, high = F.min("value"), F.max("value")
+    offsets = (F.abs(count.cast("decimal(18,0)") * end - total) for end in (low, high))
+    furthest = F.greatest(*offsets)
+    within = F.try_multiply(furthest, furthest) <= F.try_multiply(spread, F.lit(sigmas * sigmas))
+    return histogram.groupBy(key).agg(
+        F.count("*").alias("distinct_values"),
+        count.alias("value_count"),
+        low.alias("low"),
+        high.alias("high"),
+        (total.cast("double") / count).alias("mean"),
+        (F.sqrt(spread) / count).alias("stddev"),
+        within.eqNullSafe(True).alias("keeps_all"),
     )
 
 
+def _moments() -> list[Column]:
+    exact, copies = F.col("value").cast("decimal(19,0)"), F.col("copies")
+    return [F.sum(copies), F.sum(exact * copies), F.sum(exact * exact * copies)]
+
+
 def _clip_within_tasks(histogram: DataFrame, key: str, sigmas: int) -> DataFrame:
-    clip = F.udf(_all_passes, _OUTCOME, useArrow=True)
+    def clip(values: pa.Array, copies: pa.Array) -> pa.Array:
+        return _all_passes(values, copies, sigmas)
+
     gathered = histogram.groupBy(key).agg(
         F.sum("copies").alias("value_count"),
         F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("bars"),
     )
-    clipped = gathered.withColumn("outcome", clip("bars.value", "bars.copies", F.lit(sigmas)))
-    return clipped.select(key, "value_count", *_REPORTED)
+    outcome = F.arrow_udf(clip, _OUTCOME)("bars.value", "bars.copies")
+    return gathered.withColumn("outcome", outcome).select(key, "value_count", *_REPORTED)
 
 
 def _clip_across_tasks(histogram: DataFrame, ranges: DataFrame, key: str, sigmas: int) -> DataFrame:
     """Each pass is written to the shared folder, so a lost executor costs one pass at most."""
     spark, folder = histogram.sparkSession, storage.scratch_path(histogram.sparkSession, "passes")
     one_pass = F.udf(_one_pass, _OUTCOME, useArrow=True)
-    exact, copies = F.col("value").cast("decimal(19,0)"), F.col("copies")
-    moments = [F.sum(copies), F.sum(exact * copies), F.sum(exact * exact * copies)]
     is_final = F.col("outcome.low") <= F.col("min_kept")
     is_final &= F.col("outcome.max_kept") <= F.col("outcome.high")
 
@@ -84,7 +108,7 @@ def _clip_across_tasks(histogram: DataFrame, ranges: DataFrame, key: str, sigmas
             .where(F.col("value").between(F.col("low"), F.col("high")))
             .groupBy(key, "value_count")
             .agg(
-                one_pass(*moments, F.max("value"), F.lit(sigmas)).alias("outcome"),
+                one_pass(*_moments(), F.max("value"), F.lit(sigmas)).alias("outcome"),
                 F.min("value").alias("min_kept"),
             )
         )
@@ -106,19 +130,34 @@ def _one_pass(count: int, total: int, squares: int, greatest: int, sigmas: int)
     return low, high, count, total / count, math.sqrt(spread) / count, greatest
 
 
-def _all_passes(values: Sequence[int], copies: Sequence[int], sigmas: int) -> tuple:
-    """The outcome of the last pass over one key's ascending histogram."""
-    bars = [(int(value), int(count)) for value, count in zip(values, copies)]
-    moments_before = [
-        list(itertools.accumulate((count * value**power for value, count in bars), initial=0))
-        for power in range(3)
-    ]
-    first, end = 0, len(bars)
-    while True:
-        moments = (before[end] - before[first] for before in moments_before)
-        outcome = _one_pass(*moments, bars[end - 1][0], sigmas)
-        low, high = outcome[:2]
-        kept = bisect.bisect_left(values, low, first, end), bisect.bisect(values, high, first, end)
-        if kept == (first, end):
-            return outcome
-        first, end = kept
+def _all_passes(values: pa.Array, copies: pa.Array, sigmas: int) -> pa.Array:
+    """The outcome of the last pass for each key, from their ascending histograms.
+
+    All keys that are still losing values take a pass together. Moments are differences of prefix
+    sums, which hold integers of any size, so a value on the boundary is judged exactly.
+    """
+    flat, weights = (lists.flatten().to_numpy() for lists in (values, copies))
+    end = values.value_lengths().to_numpy().cumsum()
+    first, exact = np.append(0, end[:-1]), flat.astype(object)
+    before = [np.append(0, (weights * exact**power).cumsum()) for power in range(3)]
+    outcomes, going = np.zeros((6, len(end)), object), np.arange(len(end))
+    while len(going):
+        moments = (sums[end] - sums[first] for sums in before)
+        outcomes[:, going] = np.frompyfunc(_one_pass, 5, 6)(*moments, exact[end - 1], sigmas)
+        low, high = outcomes[:2, going].astype(np.int64)
+        kept = _first_at_least(flat, low, first, end), _first_at_least(flat, high + 1, first, end)
+        shrunk = (kept[0] > first) | (kept[1] < end)
+        going, first, end = going[shrunk], kept[0][shrunk], kept[1][shrunk]
+    names = [field.split()[0] for field in _OUTCOME.split(",")]
+    return pa.StructArray.from_arrays(list(map(pa.array, outcomes)), names)
+
+
+def _first_at_least(
+    values: np.ndarray, bounds: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """A binary search in many ascending ranges at once."""
+    while (searching := first < end).any():
+        middle = (first + end) // 2
+        below = searching & (values.take(middle, mode="clip") < bounds)
+        first, end = np.where(below, middle + 1, first), np.where(below, end, middle)
+    return first
