@@ -19,8 +19,9 @@ STRING = r'"(?:[^"\\]++|\\.)*+"'
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 # ISO-8601 date and time with a zone. Whether the date exists is left to the cast.
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_AFTER_MINUTES = len("2025-10-01T09:03") + 1
+_ISO_YEAR = r"(?:\d{4}|\+\d{5}|-\d{4,5})"
+_ISO_TIME = r"\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ISO_INSTANT = rf"^{_ISO_YEAR}-\d\d-\d\dT{_ISO_TIME}\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -36,11 +37,19 @@ def parse_decimal(text: Column, kind: DecimalType) -> Column:
     return F.when(text.rlike(rf"^{NUMBER}\z"), number)
 
 
+def decimal_places(number: Column) -> Column:
+    """A JSON number's fraction digits minus its exponent, at least zero, as a double."""
+    digits = F.length(F.regexp_extract(number, r"\.(\d+)", 1))
+    exponent = F.regexp_extract(number, r"[eE]([+-]?\d+)", 1).try_cast("double")
+    return F.greatest(digits - F.zeroifnull(exponent), F.lit(0.0))
+
+
 def parse_instant(text: Column) -> Column:
-    """An ISO-8601 time with ``Z`` or an offset, cut to microseconds; null for anything else."""
-    has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
-    padded = F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0)
-    complete = F.when(has_seconds, text).otherwise(padded)
+    """An ISO-8601 time with ``Z`` or an offset, cut to microseconds; null for anything else.
+
+    A year outside 0000 to 9999 has a sign and up to five digits, as ``format_instant`` writes it.
+    """
+    complete = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
     return F.when(text.rlike(_ISO_INSTANT), complete.try_cast(INSTANT))
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow.functions.columns import named
-from payflow.functions.time import interval, period_start, read_as_utc, wall_clock
+from payflow.functions.time import DAY, interval, read_as_utc, shifted, wall_clock
 from payflow.operators.event_time import EventClock, closing_keys
 from payflow.schemas import WALL_CLOCK
 
 _WINDOW = "_window"
 _WINDOW_TIME = "_window_time"
-_MOVED_BY = "_moved_by"
+# Spark's watermark starts in 1970 and takes earlier rows for late, so it sees times this far on.
+_LEAD = 12_000 * 366 * DAY
 
 
 def window_aggregate(
@@ -55,10 +56,10 @@ def window_aggregate(
 
     group = [*keys, _WINDOW]
     bounds = {edge: F.col(_WINDOW)[edge] for edge in ("start", "end")}
-    if clock.lateness is not None and step is None:
-        rows, time = _moved_to_the_epoch(rows, time, size), _WINDOW_TIME
-        group.append(_MOVED_BY)
-        bounds = {edge: _moved(bound, -F.col(_MOVED_BY)) for edge, bound in bounds.items()}
+    if clock.lateness is not None:
+        lead = _LEAD - _LEAD % (step or size)
+        rows, time = rows.withColumn(_WINDOW_TIME, shifted(time, lead)), _WINDOW_TIME
+        bounds = {edge: shifted(bound, -lead) for edge, bound in bounds.items()}
     if on_wall_clock:
         bounds = {edge: wall_clock(bound) for edge, bound in bounds.items()}
 
@@ -92,26 +93,16 @@ def session_aggregate(
     a few sessions per task rather than its rows. Spark does not do that for a stored table, so
     read a skewed one as a stream.
     """
-    rows = clock.admit(rows, time, counted)
-    session = F.session_window(time, interval(gap))
+    lead = timedelta(0) if clock.lateness is None else _LEAD
+    rows = clock.admit(rows.withColumn(_WINDOW_TIME, shifted(time, lead)), _WINDOW_TIME, counted)
+    session = F.session_window(_WINDOW_TIME, interval(gap))
     return (
         rows.groupBy(*closing_keys(rows), *keys, session)
         .agg(*named(aggregates))
         .select(
             *keys,
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
+            shifted("session_window.start", -lead).alias("session_start"),
+            shifted("session_window.end", -lead).alias("session_end"),
             *aggregates,
         )
     )
-
-
-def _moved_to_the_epoch(rows: DataFrame, time: str, size: timedelta) -> DataFrame:
-    """Let windows before 1970 close with its first, since Spark's watermark starts past them."""
-    distance = F.greatest(F.lit(0), -F.unix_micros(period_start(time, size)))
-    measured = rows.withColumn(_MOVED_BY, distance)
-    return measured.withColumn(_WINDOW_TIME, _moved(F.col(time), F.col(_MOVED_BY)))
-
-
-def _moved(instant: Column, by_micros: Column) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + by_micros)

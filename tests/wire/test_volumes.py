@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from payflow.codecs.volumes import decode_volumes, encode_volumes
 from payflow.jobs.volume import consume_volume_records
@@ -33,6 +34,15 @@ def test_windows_survive_encoding_and_decoding(table):
     assert bag_of(decode_volumes(encode_volumes(table(VOLUME_WINDOW, WINDOWS)))) == bag(*WINDOWS)
 
 
+@pytest.mark.parametrize("start", [253_402_300_200, -62_167_219_800], ids=["10000", "-0001"])
+def test_years_beyond_four_digits_survive_too(table, start):
+    bounds = {"window_start": start, "window_end": start + 600}
+    instants = {name: F.timestamp_seconds(F.lit(seconds)) for name, seconds in bounds.items()}
+    windows = table(VOLUME_WINDOW, WINDOWS[:1]).withColumns(instants)
+    decoded = decode_volumes(encode_volumes(windows))
+    assert rows_of(decoded, *map(F.unix_seconds, bounds)) == [tuple(bounds.values())]
+
+
 def test_a_consumer_counts_redelivered_records_once(table):
     records = encode_volumes(table(VOLUME_WINDOW, WINDOWS * 2 + WINDOWS[:1]))
     assert bag_of(consume_volume_records(records)) == bag(
