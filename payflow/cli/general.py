@@ -12,6 +12,7 @@ from payflow.jobs.daily import merged_daily_table
 from payflow.jobs.state import state_table
 from payflow.jobs.volume import live_volume_table, volume_table
 from payflow.plans.catalog import all_plans
+from payflow.streaming import steps
 from payflow.streaming.run import StreamRun
 
 _TABLE_OF_COMMAND = {
@@ -52,10 +53,20 @@ def superseded(spark: SparkSession, given: Namespace) -> None:
         print(folder)
 
 
+@command(options.CHECKPOINT)
+def superseded_state(spark: SparkSession, given: Namespace) -> None:
+    """List what earlier runs of a streaming job carried between batches and it no longer needs.
+
+    Nothing is removed. A retention job can remove it while the job is stopped.
+    """
+    for path in steps.superseded_state(spark, StreamRun(given.checkpoint).step_folder):
+        print(path)
+
+
 @command(options.CHECKPOINT)
 def end_input(spark: SparkSession, given: Namespace) -> None:
     """Tell a streaming job that its input has ended, so that it releases all that is open.
 
-    This cannot be undone: whatever the job reads afterwards counts as late.
+    This cannot be undone: rows that the job reads afterwards make it fail.
     """
     StreamRun(given.checkpoint).end_input(spark)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import re
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
@@ -19,8 +18,6 @@ from payflow.sources.tables import parquet_stream
 from payflow.sources.topics import FolderTopic, Topic
 from payflow.streaming.run import RunningJob, StreamRun
 
-_log = logging.getLogger(__name__)
-
 _KAFKA_SCHEME = "kafka://"
 _TIME_UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -98,6 +95,7 @@ def kafka_options(start_at: str) -> tuple[Option, ...]:
             default=start_at,
         ),
         Option("--max-records-per-batch", "how much of a Kafka backlog a batch takes", type=int),
+        Option("--max-bytes-per-batch", "how much of a folder's backlog a batch takes", type=int),
         Option("--pem", "PEM files for mutual TLS", nargs=3, metavar=("KEY", "CHAIN", "TRUSTED")),
     )
 
@@ -113,12 +111,18 @@ EVENT_TIME_OPTIONS = (LATENESS, FINISH)
 
 TYPED = Option("--typed", "the source is a folder of typed Parquet files", action="store_true")
 OUTPUT = folder("--output", "Parquet output; without it rows are printed", required=False)
+LATE = folder("--late", "for rows that come too late; without it they are logged", required=False)
+
+
+def is_kafka(address: str) -> bool:
+    """Whether a topic's address names a broker rather than a folder."""
+    return address.startswith(_KAFKA_SCHEME)
 
 
 def topic(address: str, given: Namespace) -> Topic:
-    """The topic at an address."""
-    if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
+    """The topic at an address. What has been sent to Kafka is recorded in the checkpoint."""
+    if not is_kafka(address):
+        return FolderTopic(address, max_bytes_per_batch=given.max_bytes_per_batch)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise UsageError(f"{address} is not of the form {_KAFKA_SCHEME}HOST:PORT,.../NAME")
@@ -129,6 +133,7 @@ def topic(address: str, given: Namespace) -> Topic:
         credentials=PemCredentials.from_files(*given.pem) if given.pem else None,
         start_at=given.start_at,
         max_records_per_batch=given.max_records_per_batch,
+        sent_folder=given.checkpoint and f"{given.checkpoint}/sent",
     )
 
 
@@ -140,7 +145,7 @@ def typed_stream(
 ) -> DataFrame:
     """The ``--source`` as a stream of ``schema``: decoded from JSON, or with ``--typed`` as is."""
     if given.typed:
-        return parquet_stream(spark, given.source, schema)
+        return parquet_stream(spark, given.source, schema, given.max_bytes_per_batch)
     return decode(topic(given.source, given).read_stream(spark)).select(*schema.names)
 
 
@@ -149,8 +154,13 @@ def output(given: Namespace, schema: StructType) -> Sink:
     return BatchLog(given.output, schema) if given.output else ConsoleSink()
 
 
+def late(given: Namespace, schema: StructType) -> Sink | None:
+    """The sink that ``--late`` asks for."""
+    return BatchLog(given.late, schema) if given.late else None
+
+
 def deliver(rows: DataFrame, given: Namespace) -> None:
-    """Write a finished result to the new folder ``--output``, or print its first rows."""
+    """Write a finished result to the new folder ``--output``, or print it."""
     if given.output:
         rows.write.parquet(given.output)
     else:
@@ -167,5 +177,5 @@ def run_stream(
     run = StreamRun(given.checkpoint, lateness, given.every, given.state_partitions)
     if finish:
         run.finish(spark, lambda: job(run))
-    elif dropped := job(run).wait().late_groups_dropped():
-        _log.warning("dropped late rows of %d closed windows; see --lateness", dropped)
+    else:
+        job(run).wait()

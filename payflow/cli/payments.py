@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from payflow.cli import options
 from payflow.cli.options import EVENT_TIME_OPTIONS, OUTPUT, RUN_OPTIONS, TYPED, Option, command
 from payflow.codecs.payments import decode_payments
+from payflow.jobs import recovery
 from payflow.jobs import volume as jobs
 from payflow.schemas import PAYMENT_EVENT, VOLUME_WINDOW
 from payflow.sinks import FileSink
+from payflow.sources.topics import Topic
 from payflow.streaming.first_rows import first_settlements
+from payflow.streaming.run import StreamRun
 
 _SOURCE = (options.topic_option("--source", "JSON payments"), *options.kafka_options("latest"))
 _TIME = Option(
@@ -24,6 +27,13 @@ _TIME = Option(
     default="settled_at",
 )
 _TABLE = options.folder("--table", "the volume table")
+_MENDING = (
+    options.folder("--quarantine", "the volume command's quarantine"),
+    options.topic_option("--sink", "where the mended messages go"),
+    Option("--ignore-fields", "extra fields that may be dropped", nargs="+", default=()),
+    options.CHECKPOINT,
+    *options.kafka_options("earliest"),
+)
 
 
 @command(
@@ -32,16 +42,22 @@ _TABLE = options.folder("--table", "the volume table")
     options.folder("--quarantine", "without it an invalid message stops the job", required=False),
     _TIME,
     Option("--key", "the records' key", choices=("msg_value", "customer_id"), default="msg_value"),
+    Option("--scale", "sum up to this many decimals exactly, without rounding to cents", type=int),
     *RUN_OPTIONS,
     *EVENT_TIME_OPTIONS,
 )
 def volume(spark: SparkSession, given: Namespace) -> None:
     """Publish each customer's settled total and count per ten-minute window as JSON records."""
-    messages = options.topic(given.source, given).read_stream(spark)
-    sink = options.topic(given.sink, given)
-    quarantine = FileSink(given.quarantine, jobs.QUARANTINED_MESSAGE) if given.quarantine else None
+    source = options.topic(given.source, given)
     job = partial(
-        jobs.start_volume_records, messages, sink, quarantine, time=given.time, key=given.key
+        jobs.start_volume_records,
+        source.read_stream(spark),
+        options.topic(given.sink, given),
+        FileSink(given.quarantine, jobs.QUARANTINED_MESSAGE) if given.quarantine else None,
+        time=given.time,
+        key=given.key,
+        scale=given.scale,
+        second_reading=source.for_another_query("quarantine").read_stream(spark),
     )
     options.run_stream(spark, given, job)
 
@@ -69,12 +85,12 @@ def volume_windows(spark: SparkSession, given: Namespace) -> None:
     options.run_stream(spark, given, job)
 
 
-@command(*_SOURCE, OUTPUT, _TIME, *RUN_OPTIONS, options.LATENESS)
+@command(*_SOURCE, OUTPUT, options.LATE, _TIME, *RUN_OPTIONS, options.LATENESS)
 def volume_live(spark: SparkSession, given: Namespace) -> None:
     """Publish provisional totals of the windows that are still open, for a dashboard."""
     messages = options.topic(given.source, given).read_stream(spark)
-    sink = options.output(given, jobs.LIVE_VOLUME_WINDOW)
-    job = partial(jobs.start_provisional_volumes, messages, sink, time=given.time)
+    sink, late = options.output(given, jobs.LIVE_VOLUME_WINDOW), options.late(given, PAYMENT_EVENT)
+    job = partial(jobs.start_provisional_volumes, messages, sink, time=given.time, late=late)
     options.run_stream(spark, given, job)
 
 
@@ -111,18 +127,27 @@ def deduplicate(spark: SparkSession, given: Namespace) -> None:
     options.run_stream(spark, given, lambda run: run.start(first, sink, mode="update"))
 
 
-@command(
-    options.folder("--quarantine", "the volume command's quarantine"),
-    options.topic_option("--sink", "where the mended messages go"),
-    *options.kafka_options("latest"),
-)
+@command(*_MENDING)
 def repair(spark: SparkSession, given: Namespace) -> None:
-    """Mend the quarantined messages whose meaning is beyond doubt, and send them again.
+    """Mend the quarantined messages whose meaning is beyond doubt, and send each again once.
 
-    Each run sends all of them. Windows that have closed since then need a backfill to count them.
+    Windows that have closed since then need a backfill to count them; see also recover.
     """
+    ledger = recovery.ledger_of(StreamRun(given.checkpoint))
+    recovery.resend_repaired(*_quarantine_and_sink(spark, given), ledger, given.ignore_fields)
+
+
+@command(*_MENDING, _TABLE)
+def recover(spark: SparkSession, given: Namespace) -> None:
+    """Like repair, to a topic of its own, which is then folded into a volume-upsert table."""
+    quarantined, topic = _quarantine_and_sink(spark, given)
+    run = StreamRun(given.checkpoint)
+    recovery.recover_payments(quarantined, topic, given.table, run, given.ignore_fields)
+
+
+def _quarantine_and_sink(spark: SparkSession, given: Namespace) -> tuple[DataFrame, Topic]:
     quarantined = FileSink(given.quarantine, jobs.QUARANTINED_MESSAGE).read(spark)
-    jobs.resend_repaired(quarantined, options.topic(given.sink, given))
+    return quarantined, options.topic(given.sink, given)
 
 
 def _payments(spark: SparkSession, given: Namespace) -> DataFrame:

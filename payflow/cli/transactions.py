@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payflow import storage
 from payflow.cli import options
 from payflow.cli.options import EVENT_TIME_OPTIONS, OUTPUT, RUN_OPTIONS, TYPED, Option, command
 from payflow.codecs.transactions import decode_transactions
@@ -16,15 +17,15 @@ from payflow.functions.time import UTC
 from payflow.jobs import daily as daily_jobs
 from payflow.jobs import monitoring
 from payflow.jobs.publish import REJECTED_TRANSACTION, publish_transactions, write_sorted_archive
-from payflow.jobs.sql import declare_transactions
+from payflow.jobs.sql import declare_transactions, json_table, start_select
 from payflow.jobs.state import merge_transaction_states
-from payflow.schemas import TRANSACTION_EVENT
+from payflow.schemas import TRANSACTION, TRANSACTION_EVENT
 from payflow.sinks import FileSink
 from payflow.sources.generator import CUSTOMERS, generate_transactions
 from payflow.streaming.changelog import COUNT_CHANGE, start_count_changelog
 from payflow.streaming.deadlines import OVERDUE_ALERT, start_overdue_alerts
 from payflow.streaming.first_rows import settlement_pairs
-from payflow.streaming.partition_clock import CLOSED_DAY, start_partition_aware_daily_totals
+from payflow.streaming.partition_clock import LATE_TRANSACTION, PartitionClock
 from payflow.streaming.run import StreamRun
 
 _log = logging.getLogger(__name__)
@@ -38,6 +39,7 @@ _PUBLISHING = (
     *_KAFKA,
 )
 _DAILY_OUTPUT = options.folder("--output", "for the daily totals, as JSON lines")
+_ZONE = Option("--zone", "whose midnights bound the days", default=UTC)
 _MERGING = (
     options.folder("--delivery", "Parquet files of typed transactions"),
     Option("--name", "by which the delivery is recognised again; by default its folder"),
@@ -58,9 +60,14 @@ def generate(spark: SparkSession, given: Namespace) -> None:
     rows.write.parquet(given.outbox)
 
 
-@command(*_PUBLISHING)
+@command(*_PUBLISHING, options.folder("--checkpoint", "records what went to Kafka", required=False))
 def publish(spark: SparkSession, given: Namespace) -> None:
-    """Send an outbox to a topic as JSON, keyed by customer, in order of creation."""
+    """Send an outbox to a topic as JSON, keyed by customer, in order of creation.
+
+    Running it again for the same rows sends only what a stopped run left unsent.
+    """
+    if options.is_kafka(given.topic) and not given.checkpoint:
+        raise options.UsageError("publishing to Kafka needs a --checkpoint")
     outbox, topic = spark.read.parquet(given.outbox), options.topic(given.topic, given)
     publish_transactions(outbox, topic, FileSink(given.rejects, REJECTED_TRANSACTION))
 
@@ -69,7 +76,7 @@ def publish(spark: SparkSession, given: Namespace) -> None:
     *_SOURCE,
     TYPED,
     _DAILY_OUTPUT,
-    Option("--zone", "whose midnights bound the days", default=UTC),
+    _ZONE,
     *RUN_OPTIONS,
     *EVENT_TIME_OPTIONS,
 )
@@ -82,18 +89,25 @@ def daily(spark: SparkSession, given: Namespace) -> None:
 
 @command(
     *_SOURCE,
-    OUTPUT,
+    _DAILY_OUTPUT,
+    options.LATE,
+    _ZONE,
     Option("--idle-timeout", "ignore a partition this silent", type=options.duration, default="5s"),
+    Option("--partitions", "how many the topic has; days then close a batch sooner", type=int),
+    Option("--backlog-batches", "by which a partition may be read later", type=int, default=1),
     *RUN_OPTIONS,
     options.FINISH,
 )
 def daily_by_partition(spark: SparkSession, given: Namespace) -> None:
     """Like daily, but close a day only when the slowest talking partition has passed it."""
     job = partial(
-        start_partition_aware_daily_totals,
+        daily_jobs.start_daily_insert_by_partition,
         options.topic(given.source, given).read_stream(spark),
-        options.output(given, CLOSED_DAY),
-        idle_timeout=given.idle_timeout,
+        given.output,
+        clock=PartitionClock(
+            given.zone, given.idle_timeout, given.backlog_batches, given.partitions
+        ),
+        late=options.late(given, LATE_TRANSACTION),
     )
     options.run_stream(spark, given, job)
 
@@ -119,7 +133,8 @@ def daily_merge(spark: SparkSession, given: Namespace) -> None:
 @command(*_MERGING, options.folder("--quarantine", "for rows without id"))
 def state_merge(spark: SparkSession, given: Namespace) -> None:
     """Merge one delivery into the table of each transaction's current state."""
-    delivery, name = spark.read.parquet(given.delivery), given.name or given.delivery.rstrip("/")
+    delivery = spark.read.parquet(given.delivery)
+    name = given.name or storage.qualified(spark, given.delivery)
     _report_merge(merge_transaction_states(delivery, name, given.table, given.quarantine))
 
 
@@ -140,23 +155,26 @@ def count_changes(spark: SparkSession, given: Namespace) -> None:
     options.run_stream(spark, given, job)
 
 
-@command(*_WATCHING, *EVENT_TIME_OPTIONS)
+@command(*_WATCHING, options.LATE, *EVENT_TIME_OPTIONS)
 def trailing_week(spark: SparkSession, given: Namespace) -> None:
     """Emit each settled transaction with its customer's count and total of the last seven days."""
     sink = options.output(given, monitoring.TRAILING_WEEK_TOTAL)
-    job = partial(monitoring.start_trailing_week, _transactions(spark, given), sink)
+    late = options.late(given, monitoring.LATE_SETTLEMENT)
+    job = partial(monitoring.start_trailing_week, _transactions(spark, given), sink, late=late)
     options.run_stream(spark, given, job)
 
 
 @command(
     *_WATCHING,
+    options.LATE,
     *EVENT_TIME_OPTIONS,
     Option("--limit", "on the seven-day total", type=Decimal, default=monitoring.WEEKLY_LIMIT),
 )
 def limit_alerts(spark: SparkSession, given: Namespace) -> None:
     """Alert when a transaction takes its customer's seven-day total over a limit."""
     transactions, sink = _transactions(spark, given), options.output(given, monitoring.LIMIT_ALERT)
-    job = partial(monitoring.start_limit_alerts, transactions, sink, limit=given.limit)
+    late = options.late(given, monitoring.LATE_SETTLEMENT)
+    job = partial(monitoring.start_limit_alerts, transactions, sink, limit=given.limit, late=late)
     options.run_stream(spark, given, job)
 
 
@@ -180,6 +198,8 @@ def pair_settlements(spark: SparkSession, given: Namespace) -> None:
     Option("statement", "a SELECT over the table transactions"),
     *_SOURCE,
     OUTPUT,
+    Option("--columns", 'make the output a JSON table declared like "id STRING, total BIGINT"'),
+    options.folder("--too-early", "for rows before 1970, which no lateness covers", required=False),
     Option(
         "--mode",
         "how a stream emits rows, or snapshot to query what the topic holds now",
@@ -189,7 +209,7 @@ def pair_settlements(spark: SparkSession, given: Namespace) -> None:
     options.folder("--checkpoint", "saved progress, for all modes but snapshot", required=False),
     options.STATE_PARTITIONS,
     options.EVERY,
-    options.LATENESS,
+    *EVENT_TIME_OPTIONS,
 )
 def sql(spark: SparkSession, given: Namespace) -> None:
     """Run SQL on the transaction topic, once or continuously.
@@ -198,16 +218,22 @@ def sql(spark: SparkSession, given: Namespace) -> None:
     and amount. On a stream createdAt is its event time.
     """
     source = options.topic(given.source, given)
+    if given.columns and not given.output:
+        raise options.UsageError("--columns needs an --output")
+    table = json_table(given.output, given.columns) if given.columns else None
     if given.mode == "snapshot":
         declare_transactions(source.read(spark), wire_names=True)
-        options.deliver(spark.sql(given.statement), given)
+        deliver = table.write if table else partial(options.deliver, given=given)
+        deliver(spark.sql(given.statement))
         return
     if not given.checkpoint:
         raise options.UsageError(f"--mode {given.mode} needs a --checkpoint")
-    declare_transactions(source.read_stream(spark), lateness=given.lateness, wire_names=True)
-    rows = spark.sql(given.statement)
-    sink = options.output(given, rows.schema)
-    options.run_stream(spark, given, lambda run: run.start(rows, sink, mode=given.mode))
+    messages = source.read_stream(spark)
+    declare_transactions(messages, wire_names=True)
+    sink = table or options.output(given, spark.sql(given.statement).schema)
+    early = FileSink(given.too_early, TRANSACTION) if given.too_early else None
+    job = partial(start_select, messages, given.statement, sink, mode=given.mode, too_early=early)
+    options.run_stream(spark, given, job)
 
 
 def _transactions(spark: SparkSession, given: Namespace) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from payflow.codecs.wire import VALUE, WireFormat
 from payflow.functions.columns import pinned
-from payflow.functions.json_text import is_blank
-from payflow.schemas import PAYMENT
+from payflow.functions.json_text import decimal_places, is_blank
+from payflow.schemas import PAYMENT, exact_amount, record
 
 PAYMENT_JSON = WireFormat(
     PAYMENT,
@@ -23,22 +23,32 @@ PAYMENT_JSON = WireFormat(
 )
 
 
-def inspect_payments(messages: DataFrame) -> DataFrame:
+def inspect_payments(messages: DataFrame, scale: int | None = None) -> DataFrame:
     """Add the payment columns and ``reason``, which is null for a valid message.
 
     The reason is the first that applies of ``empty``, ``not_object``, ``unknown_field`` and
     ``bad_value``. Missing and null fields are no fault.
+
+    Amounts are rounded to cents. With a ``scale`` they are kept exactly instead, ``decimals`` tells
+    how many each was written with, and more than the scale are the reason ``inexact_amount``.
     """
+    wire = _payment_json(scale)
     no_object = F.when(is_blank(F.col(VALUE)), "empty").otherwise("not_object")
     reason = (
-        F.when(~PAYMENT_JSON.is_object(), no_object)
-        .when(PAYMENT_JSON.has_other_fields(), "unknown_field")
-        .when(PAYMENT_JSON.has_unreadable_field(), "bad_value")
+        F.when(~wire.is_object(), no_object)
+        .when(wire.has_other_fields(), "unknown_field")
+        .when(wire.has_unreadable_field(), "bad_value")
     )
-    return PAYMENT_JSON.decode(messages, reason=reason)
+    if scale is None:
+        return wire.decode(messages, reason=reason)
+    decimals = decimal_places(wire.as_written("amount"))
+    reason = reason.when(decimals > scale, "inexact_amount")
+    return wire.decode(messages, reason=reason, decimals=decimals.try_cast("int"))
 
 
-def decode_payments(messages: DataFrame, *, stop_at_invalid: bool = False) -> DataFrame:
+def decode_payments(
+    messages: DataFrame, *, stop_at_invalid: bool = False, scale: int | None = None
+) -> DataFrame:
     """The valid messages as typed payments.
 
     Invalid messages are left out (``invalid_payments`` lists them). With ``stop_at_invalid`` one
@@ -50,12 +60,15 @@ def decode_payments(messages: DataFrame, *, stop_at_invalid: bool = False) -> Da
         failure = F.raise_error(F.concat(F.lit("Invalid payment message: "), details))
         # Pinned, so that a later filter cannot run first and hide the invalid message.
         accepted = pinned(F.when(accepted, True).otherwise(failure))
-    return inspect_payments(messages).where(accepted).drop(VALUE, "reason")
+    return inspect_payments(messages, scale).where(accepted).drop(VALUE, "reason")
 
 
-def invalid_payments(messages: DataFrame) -> DataFrame:
+def invalid_payments(messages: DataFrame, scale: int | None = None) -> DataFrame:
     """The messages that ``decode_payments`` leaves out, unchanged, each with its ``reason``."""
-    rejected = inspect_payments(PAYMENT_JSON.unusual(messages)).where(F.isnotnull("reason"))
+    suspect = _payment_json(scale).is_unusual()
+    if scale is not None:
+        suspect |= F.col(VALUE).rlike(rf'"amount":-?\d++\.\d{{{scale + 1}}}')
+    rejected = inspect_payments(messages.where(suspect), scale).where(F.isnotnull("reason"))
     return rejected.select(*messages.columns, "reason")
 
 
@@ -72,3 +85,10 @@ def with_event_times(messages: DataFrame) -> DataFrame:
         F.unix_millis(event_time).alias("event_time_ms"),
         F.when(from_payload, "payload").otherwise("record").alias("time_source"),
     )
+
+
+def _payment_json(scale: int | None) -> WireFormat:
+    if scale is None:
+        return PAYMENT_JSON
+    kinds = {field.name: field.dataType for field in PAYMENT} | {"amount": exact_amount(scale)}
+    return WireFormat(record(**kinds), PAYMENT_JSON.names)

@@ -6,7 +6,7 @@ quarantine for a person to look at.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +53,12 @@ _REPAIRS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def repair_payments(invalid: DataFrame) -> DataFrame:
+def repair_payments(invalid: DataFrame, ignorable: Collection[str] = ()) -> DataFrame:
     """Add ``repaired_value``, a valid payment message, and ``repairs``, what it took to get it.
 
-    Both are null for a message that cannot be mended. Unknown fields are dropped, but only from a
-    message that names its payment; any other object may not be a payment at all.
+    Both are null for a message that cannot be mended. An unknown field may be a misspelled one
+    or change what another means, so it is dropped only if the caller lists it as ``ignorable``, and
+    only from a message that has all five payment fields.
     """
     rows = invalid.withColumns({_ORIGINAL: F.col(VALUE), _APPLIED: F.lit([]).cast("array<string>")})
     for name, repair in _REPAIRS.items():
@@ -72,9 +73,10 @@ def repair_payments(invalid: DataFrame) -> DataFrame:
         rows,
         readable=PAYMENT_JSON.is_object() & ~PAYMENT_JSON.has_unreadable_field(),
         has_extras=PAYMENT_JSON.has_other_fields(),
+        harmless=PAYMENT_JSON.has_every_field() & ~PAYMENT_JSON.has_other_fields(ignorable),
     )
     has_extras = F.col("has_extras")
-    is_mended = F.col("readable") & (~has_extras | F.isnotnull("payment_id"))
+    is_mended = F.col("readable") & (~has_extras | F.col("harmless"))
     applied = F.array_append(_APPLIED, F.when(has_extras, "unknown_fields"))
     return decoded.withColumn(VALUE, F.col(_ORIGINAL)).select(
         *invalid.columns,

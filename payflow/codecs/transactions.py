@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +25,6 @@ TRANSACTION_JSON = WireFormat(TRANSACTION, _WIRE_NAMES)
 
 _TEXT_COLUMNS = ("id", "customer_id", "currency", "status")
 _TIME_COLUMNS = ("created_at", "settled_at")
-# The wire format has four digits for the year.
-_FIRST_INSTANT = datetime.min.replace(tzinfo=timezone.utc)
-_LAST_INSTANT = datetime.max.replace(tzinfo=timezone.utc)
 
 
 def inspect_transactions(messages: DataFrame) -> DataFrame:
@@ -57,7 +52,4 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
 def serialization_fault() -> Column:
     """Why an outbox row has no faithful JSON form, or null if it has one."""
     broken_text = any_of(~F.is_valid_utf8(column) for column in _TEXT_COLUMNS)
-    out_of_range = any_of(
-        ~F.col(column).between(_FIRST_INSTANT, _LAST_INSTANT) for column in _TIME_COLUMNS
-    )
-    return F.when(broken_text, "invalid_utf8").when(out_of_range, "year_out_of_range")
+    return F.when(broken_text, "invalid_utf8")

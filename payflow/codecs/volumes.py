@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payflow.codecs.wire import VALUE, WireFormat
 from payflow.functions.columns import pinned
 from payflow.functions.nulls import present
-from payflow.schemas import VOLUME_WINDOW
+from payflow.schemas import TEXT, VOLUME_WINDOW
 
 VOLUME_JSON = WireFormat(
     VOLUME_WINDOW,
@@ -27,9 +27,11 @@ def encode_volumes(windows: DataFrame, key: str = VALUE) -> DataFrame:
     """One ``msg_key``, ``msg_value`` record per window.
 
     By default the key repeats the value, which spreads even the busiest customer over all
-    partitions. ``key="customer_id"`` keeps a customer's records in order instead.
+    partitions. ``key="customer_id"`` keeps a customer's records in order instead. A total that is
+    text already, like that of ``exact_total``, is written as it is.
     """
-    encoded = windows.withColumn(VALUE, VOLUME_JSON.encode())
+    printed = ["total_amount"] if windows.schema["total_amount"].dataType == TEXT else []
+    encoded = windows.withColumn(VALUE, VOLUME_JSON.encode(verbatim=printed))
     return encoded.select(F.col(key).alias("msg_key"), VALUE)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,11 +55,12 @@ class WireFormat:
     schema: StructType
     names: Mapping[str, str]
 
-    def encode(self) -> Column:
-        """The row as a compact JSON object; nulls are written."""
+    def encode(self, verbatim: Collection[str] = ()) -> Column:
+        """The row as a compact JSON object, with nulls. ``verbatim`` columns hold JSON already."""
         parts = []
         for column, name in self.names.items():
-            token = _format(F.col(column), self.schema[column].dataType)
+            value, kind = F.col(column), self.schema[column].dataType
+            token = value if column in verbatim else _format(value, kind)
             parts += [F.lit("," if parts else "{"), F.lit(f'"{name}":')]
             parts += [F.coalesce(token, F.lit("null"))]
         return F.concat(*parts, F.lit("}"))
@@ -83,19 +84,28 @@ class WireFormat:
             .select(*messages.columns, *(pinned(c).alias(name) for name, c in results.items()))
         )
 
-    def unusual(self, messages: DataFrame) -> DataFrame:
-        """The messages that could have a fault, found without decoding the others."""
-        return messages.where(~F.col(VALUE).rlike(self._usual).eqNullSafe(True))
+    def is_unusual(self) -> Column:
+        """Whether a message that has not been decoded could have a fault."""
+        return ~F.col(VALUE).rlike(self._usual).eqNullSafe(True)
 
     def is_object(self) -> Column:
         """Test: the message begins with a complete, standard JSON object."""
         return _is_usual() | (F.isnotnull(_PARSED) & F.col(_PARSED)[_UNPARSED].isNull())
 
-    def has_other_fields(self) -> Column:
-        """Test: the object has a top-level field that the format does not name."""
-        others = F.array_except(F.json_object_keys(VALUE), F.lit(list(self.names.values())))
+    def has_other_fields(self, besides: Collection[str] = ()) -> Column:
+        """Test: the object has a top-level field that the format does not name, besides these."""
+        others = F.array_except(F.json_object_keys(VALUE), F.lit([*self.names.values(), *besides]))
         return ~_is_usual() & (F.size(others) > 0)
 
+    def has_every_field(self) -> Column:
+        """Test: the object has all fields of the format, if only as nulls."""
+        absent = F.array_except(F.lit(list(self.names.values())), F.json_object_keys(VALUE))
+        return _is_usual() | (F.size(absent) == 0)
+
+    def as_written(self, column: str) -> Column:
+        """The text of the column's field, without quotes."""
+        return F.col(_text_of(column))
+
     def was_sent(self, column: str) -> Column:
         """Test: the column's field held something other than null, readable or not."""
         return F.isnotnull(_text_of(column))

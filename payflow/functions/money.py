@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from payflow.schemas import MONEY, TRANSACTION_AMOUNT
+from payflow.schemas import MONEY, TEXT, TRANSACTION_AMOUNT
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -18,6 +19,23 @@ def total(amount: Column | str = "amount") -> Column:
     return or_zero(F.sum(amount))
 
 
+def exact_total(amount: str, decimals: str, scale: int) -> Column:
+    """Aggregate: the signed sum as plain text, with the most ``decimals`` of any of its amounts.
+
+    Whole parts and fractions are summed apart, since together they could need over 38 digits.
+    """
+    one, below_one = F.lit(1).cast(DecimalType(1, 0)), DecimalType(scale + 1, scale)
+    fractions = F.zeroifnull(F.sum(F.pmod(amount, one).cast(DecimalType(scale + 10, scale))))
+    floor = F.zeroifnull(F.sum(F.floor(amount).cast(DecimalType(27, 0)))) + F.floor(fractions)
+    fraction = F.pmod(fractions, one).cast(below_one)
+    borrows = (floor < 0) & (fraction > 0)
+    whole = F.abs(F.when(borrows, floor + one).otherwise(floor))
+    # Printed after a one, because a tiny decimal alone would get an exponent.
+    digits = (F.when(borrows, one - fraction).otherwise(fraction) + one).cast(TEXT)
+    shown = F.when(F.max(decimals) > 0, F.substr(digits, F.lit(2), F.max(decimals) + 1))
+    return F.concat_ws("", F.when(floor < 0, "-"), whole.cast(TEXT), shown)
+
+
 def absolute_total(amount: Column | str = "amount") -> Column:
     """Aggregate: money moved in either direction; null if no amount is known."""
     return F.sum(F.abs(amount)).cast(MONEY)

@@ -11,8 +11,9 @@ from payflow.jobs.publish import publish_transactions
 from payflow.jobs.sql import declare_transactions
 from payflow.reports.daily import totals_per_day
 from payflow.schemas import DAILY_TOTAL, TRANSACTION, WHOLE, record, require_schema
-from payflow.sinks import Change, DayTable, FileSink, Sink
+from payflow.sinks import Change, DayTable, FileSink, Fold, Sink
 from payflow.sources.topics import Topic
+from payflow.streaming.partition_clock import PartitionClock, start_partition_aware_daily_totals
 from payflow.streaming.run import RunningJob, StreamRun
 
 MERGED_DAILY_TOTAL = record(DAILY_TOTAL, delivery_count=WHOLE)
@@ -37,12 +38,28 @@ def start_daily_insert(
     return start_daily_totals(declare_transactions(messages), output, run, zone=zone)
 
 
+def start_daily_insert_by_partition(
+    messages: DataFrame,
+    folder: str,
+    run: StreamRun,
+    clock: PartitionClock = PartitionClock(),
+    *,
+    late: Sink | None = None,
+) -> RunningJob:
+    """Insert each day into the JSON table once the slowest waking partition has passed it."""
+    table = daily_json_table(folder)
+    return start_partition_aware_daily_totals(
+        messages, table, run, clock, late=late, columns=table.schema.names
+    )
+
+
 def publish_and_total(
-    outbox: DataFrame, topic: Topic, rejects: Sink, output: Sink, run: StreamRun
+    outbox: DataFrame, topic: Topic, rejects: FileSink, output: Sink, run: StreamRun
 ) -> None:
     """Publish an outbox, read the topic back and insert the totals of all its days.
 
-    The topic must be read from its start.
+    The topic must be read from its start. Running it again changes nothing, and another outbox
+    needs another checkpoint, or ``InputAfterEnd`` is raised.
     """
     spark = outbox.sparkSession
     publish_transactions(outbox, topic, rejects)
@@ -51,7 +68,9 @@ def publish_and_total(
 
 def merged_daily_table(spark: SparkSession, path: str) -> DayTable:
     """The table that ``merge_daily_totals`` maintains."""
-    return DayTable(spark, path, MERGED_DAILY_TOTAL, "window_date", F.to_date("window_start"))
+    sums = {name: F.sum(name) for name in ("total_amount", "total_count", "delivery_count")}
+    fold = Fold(["window_start", "window_end"], sums)
+    return DayTable(spark, path, MERGED_DAILY_TOTAL, "window_date", F.to_date("window_start"), fold)
 
 
 def merge_daily_totals(
@@ -63,11 +82,10 @@ def merge_daily_totals(
     by its name, or else by its path; one that was merged before is skipped and False is returned.
     """
     table = merged_daily_table(spark, table_path)
-    change = Change(delivery_name or delivery_path.rstrip("/"))
+    change = Change(delivery_name or storage.qualified(spark, delivery_path))
     if table.has_applied(change):
         return False
     transactions = require_schema(spark.read.parquet(delivery_path), TRANSACTION)
     totals = totals_per_day(transactions).withColumn("delivery_count", F.lit(1))
-    sums = {name: F.sum(name) for name in ("total_amount", "total_count", "delivery_count")}
     with storage.materialized(totals, "days") as days:
-        return table.merge(days, change, keys=["window_start", "window_end"], combine=sums)
+        return table.merge(days, change)

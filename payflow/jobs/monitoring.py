@@ -19,13 +19,11 @@ from payflow.sinks import Sink
 from payflow.streaming.run import RunningJob, StreamRun
 from payflow.streaming.trailing import start_trailing_totals
 
+LATE_SETTLEMENT = record(
+    id=TEXT, customer_id=TEXT, created_at=INSTANT, abs_amount=TRANSACTION_AMOUNT
+)
 TRAILING_WEEK_TOTAL = record(
-    id=TEXT,
-    customer_id=TEXT,
-    created_at=INSTANT,
-    abs_amount=TRANSACTION_AMOUNT,
-    one_week_total_count=WHOLE,
-    one_week_total_amount=MONEY,
+    LATE_SETTLEMENT, one_week_total_count=WHOLE, one_week_total_amount=MONEY
 )
 LIMIT_ALERT = record(
     customer_id=TEXT,
@@ -44,8 +42,18 @@ def start_running_counts(
     return run.start(counts_by_customer(transactions, of), output, mode="update")
 
 
-def start_trailing_week(transactions: DataFrame, output: Sink, run: StreamRun) -> RunningJob:
-    """Emit each settled transaction once, with its customer's totals over the last 168 hours."""
+def start_trailing_week(
+    transactions: DataFrame,
+    output: Sink,
+    run: StreamRun,
+    *,
+    late: Sink | None = None,
+    waits_for_ties: bool = True,
+) -> RunningJob:
+    """Emit each settled transaction once, with its customer's totals over the last 168 hours.
+
+    One that comes after its time goes to ``late`` as a ``LATE_SETTLEMENT``.
+    """
     return start_trailing_totals(
         transactions,
         TRAILING_WEEK,
@@ -53,11 +61,18 @@ def start_trailing_week(transactions: DataFrame, output: Sink, run: StreamRun) -
         run,
         columns=["id", *trailing_week_inputs()],
         counted=is_settled(),
+        late=late,
+        waits_for_ties=waits_for_ties,
     )
 
 
 def start_limit_alerts(
-    transactions: DataFrame, output: Sink, run: StreamRun, limit: Decimal = WEEKLY_LIMIT
+    transactions: DataFrame,
+    output: Sink,
+    run: StreamRun,
+    limit: Decimal = WEEKLY_LIMIT,
+    *,
+    late: Sink | None = None,
 ) -> RunningJob:
     """Alert each time settled transactions take a customer's trailing week over ``limit``."""
     return start_trailing_totals(
@@ -65,7 +80,8 @@ def start_limit_alerts(
         TRAILING_WEEK,
         output,
         run,
-        columns=trailing_week_inputs(),
+        columns=["id", *trailing_week_inputs()] if late else trailing_week_inputs(),
         counted=is_settled() & present("customer_id", "amount"),
         finish=lambda totals: limit_crossings(totals, limit),
+        late=late,
     )

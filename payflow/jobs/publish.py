@@ -21,7 +21,7 @@ from payflow.schemas import (
     record,
     require_schema,
 )
-from payflow.sinks import Sink
+from payflow.sinks import FileSink
 from payflow.sources.topics import SEND_POSITION, Topic
 
 _log = logging.getLogger(__name__)
@@ -39,16 +39,23 @@ def _creation_order() -> list[Column | str]:
     return [*nulls_last("created_at", "id"), "is_twin"]
 
 
-def publish_transactions(outbox: DataFrame, topic: Topic, rejects: Sink) -> None:
+def publish_transactions(
+    outbox: DataFrame, topic: Topic, rejects: FileSink, name: str | None = None
+) -> None:
     """Send every outbox row as a JSON record keyed by customer, in order of creation.
 
     A row that cannot be serialized goes to ``rejects`` with the reason and holds up no other.
+
+    An outbox is a closed batch, known by ``name`` or else by a digest of its rows. Publishing it
+    again sends only what a stopped run left unsent.
     """
     checked = require_schema(outbox, OUTBOX_TRANSACTION).withColumn("reason", serialization_fault())
-    faulty = checked.where(F.isnotnull("reason"))
-    if rejected := faulty.count():
+    digest = F.sum(F.xxhash64(*OUTBOX_TRANSACTION.names).cast("decimal(28,0)"))
+    rows, digest, rejected = checked.agg(F.count("*"), digest, F.count("reason")).first()
+    name = name or f"outbox-{rows}-{digest}"
+    if rejected:
         _log.warning("%d transactions cannot be serialized and are not published", rejected)
-        rejects.write(faulty)
+        rejects.append_once(checked.where(F.isnotnull("reason")), name)
 
     records = checked.where(F.isnull("reason")).select(
         "created_at",
@@ -59,7 +66,7 @@ def publish_transactions(outbox: DataFrame, topic: Topic, rejects: Sink) -> None
     )
     in_order = OrderedRows(records, [], [*_creation_order(), "msg_value", "msg_key"])
     numbered = in_order.with_row_numbers(SEND_POSITION)
-    topic.send_in_order(numbered.select(SEND_POSITION, *RECORD.names))
+    topic.send_in_order(numbered.select(SEND_POSITION, *RECORD.names), name)
 
 
 def write_sorted_archive(transactions: DataFrame, folder: str) -> None:

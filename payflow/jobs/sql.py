@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payflow.codecs.transactions import TRANSACTION_JSON, decode_transactions
+from payflow.functions.columns import pinned
 from payflow.functions.time import interval
+from payflow.operators.event_time import is_end_marker
 from payflow.schemas import TRANSACTION
-from payflow.sinks import Sink
+from payflow.sinks import FileSink, Sink
+from payflow.sinks.base import drain
 from payflow.streaming.run import RunningJob, StreamRun
 
 TRANSACTIONS = "transactions"
@@ -22,25 +28,20 @@ def declare(rows: DataFrame, name: str) -> DataFrame:
 
 
 def declare_transactions(
-    messages: DataFrame,
-    name: str = TRANSACTIONS,
-    *,
-    lateness: timedelta | None = None,
-    wire_names: bool = False,
+    messages: DataFrame, name: str = TRANSACTIONS, *, wire_names: bool = False
 ) -> DataFrame:
     """Register a topic of JSON transactions as a typed table.
 
     The table has the messages' metadata and the seven transaction columns, or with ``wire_names``
-    just the seven, spelled as in the JSON. With a ``lateness``, the creation time becomes its
-    event time, so SQL that groups by a ``window`` of it can append closed windows.
+    just the seven, spelled as in the JSON.
     """
     transactions = decode_transactions(messages)
-    if lateness is not None:
-        transactions = transactions.withWatermark("created_at", interval(lateness))
-    if wire_names:
-        seven = transactions.select(*TRANSACTION.names)
-        transactions = seven.withColumnsRenamed(dict(TRANSACTION_JSON.names))
-    return declare(transactions, name)
+    return declare(_with_wire_names(transactions) if wire_names else transactions, name)
+
+
+def json_table(folder: str, columns: str) -> FileSink:
+    """A sink table of JSON lines, with columns declared like ``"id STRING, total BIGINT"``."""
+    return FileSink(folder, StructType.fromDDL(columns), "json")
 
 
 def start_sql(
@@ -48,3 +49,75 @@ def start_sql(
 ) -> RunningJob:
     """Run a SELECT over declared streams continuously. Running aggregates need update mode."""
     return run.start(spark.sql(statement), output, mode=mode)
+
+
+def start_select(
+    messages: DataFrame,
+    statement: str,
+    output: Sink,
+    run: StreamRun,
+    *,
+    mode: str = "append",
+    too_early: Sink | None = None,
+) -> RunningJob:
+    """Run a SELECT over the topic, declared as ``transactions`` with ``createdAt`` as event time.
+
+    A result that does not fit ``output`` is refused before anything is read or written. In append
+    mode each row of an aggregate is written once: when ``run.lateness`` closes its window, or at
+    the end of input. Without a lateness nothing is late, and any grouping can be appended.
+
+    Spark's event time starts in 1970, so with a lateness an aggregate cannot count earlier rows.
+    They go to ``too_early``, and without that sink one of them stops the job.
+    """
+    spark, transactions = messages.sparkSession, decode_transactions(messages)
+    declare(_with_wire_names(transactions), TRANSACTIONS)
+    aggregates = _aggregates(output.fitted(spark.sql(statement)))
+    has_watermark = run.lateness is not None
+
+    rows = transactions
+    if aggregates and has_watermark:
+        failure = F.raise_error("A transaction from before 1970 needs a sink or unlimited lateness")
+        verdict = F.when(_is_too_early(), F.lit(False) if too_early else failure).otherwise(True)
+        rows = rows.where(pinned(verdict))
+    rows = run.clock.with_end_marker(rows, "created_at")
+    if has_watermark:
+        rows = rows.withWatermark("created_at", interval(run.lateness))
+    # Pinned, so that the caller's filters stay above the watermark and all rows move event time.
+    declare(_with_wire_names(rows.where(pinned(~is_end_marker("created_at")))), TRANSACTIONS)
+
+    if aggregates and not has_watermark and mode == "append":
+        if run.every:
+            raise ValueError("an endless aggregate needs a lateness, or it never appends a row")
+        output, mode = _FinalResult(output, run.has_ended(spark)), "complete"
+    job = start_sql(spark, statement, output, run, mode)
+    if too_early and aggregates and has_watermark:
+        early = transactions.where(_is_too_early()).select(*TRANSACTION.names)
+        return job.and_start(lambda: run.start(early, too_early, name="too-early"))
+    return job
+
+
+@dataclass(frozen=True)
+class _FinalResult(Sink):
+    """Gets the whole result after every batch, and passes on only that of the last."""
+
+    output: Sink
+    input_has_ended: bool
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        if self.input_has_ended:
+            self.output.write(rows, 0)
+        else:
+            drain(rows)
+
+
+def _with_wire_names(transactions: DataFrame) -> DataFrame:
+    return transactions.select(*TRANSACTION.names).withColumnsRenamed(dict(TRANSACTION_JSON.names))
+
+
+def _is_too_early() -> Column:
+    return F.unix_micros("created_at") < 0
+
+
+def _aggregates(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return bool(re.search(r"^[ :+-]*~?Aggregate ", plan, re.MULTILINE))

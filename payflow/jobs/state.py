@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payflow.functions.status import is_outcome
 from payflow.functions.time import utc_date
 from payflow.schemas import INSTANT, TRANSACTION_EVENT, record, require_schema
-from payflow.sinks import Change, DayTable, write_once
+from payflow.sinks import Change, DayTable, Fold, write_once
 
 TRANSACTION_STATE = record(TRANSACTION_EVENT, first_arrived_at=INSTANT)
 
@@ -31,8 +31,8 @@ def state_table(spark: SparkSession, path: str) -> DayTable:
     It is divided by the day on which a transaction was first seen. Outcomes follow within days,
     so a delivery rewrites the recent part of the table; hashing random ids would touch all of it.
     """
-    first_seen = utc_date("first_arrived_at")
-    return DayTable(spark, path, TRANSACTION_STATE, "first_arrival_date", first_seen)
+    first_seen, fold = utc_date("first_arrived_at"), Fold(["id"], _winning_report())
+    return DayTable(spark, path, TRANSACTION_STATE, "first_arrival_date", first_seen, fold)
 
 
 def merge_transaction_states(
@@ -53,8 +53,7 @@ def merge_transaction_states(
 
     # Each report is the state that its transaction would have without the others.
     states = reports.where(F.isnotnull("id")).withColumn("first_arrived_at", F.col("arrived_at"))
-    combine = _winning_report()
-    return table.merge(states, change, keys=["id"], combine=combine, keys_can_change_day=True)
+    return table.merge(states, change, keys_can_change_day=True)
 
 
 def _winning_report() -> dict[str, Column]:

@@ -4,24 +4,40 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payflow import storage
 from payflow.codecs.payments import decode_payments, inspect_payments, invalid_payments
-from payflow.codecs.repairs import repair_payments
 from payflow.codecs.volumes import decode_volumes, encode_volumes
+from payflow.functions.money import exact_total
 from payflow.functions.status import is_settled
 from payflow.functions.time import TEN_MINUTES, utc_date
-from payflow.operators.event_time import EventClock
-from payflow.reports.volume import VOLUME_KEY, customer_volume, daily_volume_of_deliveries
-from payflow.schemas import INSTANT, MESSAGE, TEXT, VOLUME_WINDOW, record
-from payflow.sinks import CallbackSink, Change, DayTable, Sink
+from payflow.reports.volume import (
+    VOLUME_KEY,
+    customer_volume,
+    daily_volume_of_deliveries,
+    live_volume,
+)
+from payflow.schemas import (
+    INSTANT,
+    MESSAGE,
+    MONEY,
+    PAYMENT_EVENT,
+    TEXT,
+    VOLUME_WINDOW,
+    WHOLE,
+    record,
+)
+from payflow.sinks import CallbackSink, Change, DayTable, FileSink, Fold, Sink
+from payflow.streaming.provisional import ProvisionalVolumeStep, live_volume_fold
 from payflow.streaming.run import RunningJob, StreamRun
 
 QUARANTINED_MESSAGE = record(MESSAGE, reason=TEXT)
 QUARANTINED_LINE = record(file_name=TEXT, reason=TEXT, msg_value=TEXT)
 LIVE_VOLUME_WINDOW = record(VOLUME_WINDOW, last_arrived_at=INSTANT)
+STORED_VOLUME_WINDOW = record(LIVE_VOLUME_WINDOW, replayed_amount=MONEY, replayed_count=WHOLE)
 
 
 def start_volume_records(
@@ -32,29 +48,29 @@ def start_volume_records(
     *,
     time: str = "settled_at",
     key: str = "msg_value",
+    scale: int | None = None,
+    second_reading: DataFrame | None = None,
 ) -> RunningJob:
     """Turn a stream of JSON payments into one JSON record per customer and closed window.
 
     Invalid messages go to ``quarantine`` with their reason. Without a quarantine the job is
     strict: it stops at an invalid message and names it, so none is ever lost silently.
 
-    ``time`` may also be ``arrived_at``, the broker's record timestamp.
+    Args:
+        time: may also be ``arrived_at``, the broker's record timestamp.
+        scale: sum amounts of up to this many decimals exactly, instead of rounding each to cents.
+            A total is then written with the most decimals of any of its amounts.
+        second_reading: the same messages for the quarantine's own query, if it needs another
+            consumer group.
     """
-    payments = decode_payments(messages, stop_at_invalid=quarantine is None)
-    job = run.start(encode_volumes(customer_volume(payments, run.clock, time=time), key), output)
+    payments = decode_payments(messages, stop_at_invalid=quarantine is None, scale=scale)
+    exact = {} if scale is None else {"total_amount": exact_total("amount", "decimals", scale)}
+    windows = customer_volume(payments, run.clock, time=time, also=exact)
+    job = run.start(encode_volumes(windows, key), output)
     if quarantine is None:
         return job
-    try:
-        return job + run.start(invalid_payments(messages), quarantine, name="quarantine")
-    except Exception:
-        job.stop()
-        raise
-
-
-def resend_repaired(quarantined: DataFrame, topic: Sink) -> None:
-    """Send the quarantined messages that can be mended to a topic, under their own keys."""
-    mended = repair_payments(quarantined).where(F.isnotnull("repaired_value"))
-    topic.write(mended.select("msg_key", F.col("repaired_value").alias("msg_value")))
+    invalid = invalid_payments(messages if second_reading is None else second_reading, scale)
+    return job.and_start(lambda: run.start(invalid, quarantine, name="quarantine"))
 
 
 def start_closed_volumes(
@@ -74,35 +90,44 @@ def start_closed_volumes(
 
 
 def start_provisional_volumes(
-    messages: DataFrame, output: Sink, run: StreamRun, *, time: str = "settled_at"
+    messages: DataFrame,
+    output: Sink,
+    run: StreamRun,
+    *,
+    time: str = "settled_at",
+    late: Sink | None = None,
 ) -> RunningJob:
     """Publish the new totals of every open window that a batch of JSON payments changes.
 
-    A window is revised until ``run.lateness`` after its end and then forgotten; without a
-    lateness it can be revised for ever. A consumer keeps the last row per customer and window.
+    A window is revised until ``run.lateness`` after its end and then forgotten. Settled payments
+    that come later go to ``late`` as typed rows. Without a lateness a window can be revised for
+    ever. A consumer keeps the last row per customer and window.
     """
-    clock = EventClock(run.lateness)
-    windows = customer_volume(decode_payments(messages), clock, time=time, also=_last_arrival())
-    return run.start(windows, output, mode="update")
+    payments = decode_payments(messages).select(*PAYMENT_EVENT.names)
+    if run.lateness is None:
+        return run.start(live_volume(payments, time), output, mode="update")
+    step = ProvisionalVolumeStep(run.step_folder, output, late, time, run.lateness)
+    return run.start(payments, step)
 
 
 def volume_table(spark: SparkSession, path: str) -> DayTable:
     """The table that ``backfill_volumes`` writes."""
-    return DayTable(spark, path, VOLUME_WINDOW, "window_date", utc_date("window_start"))
+    sums = {name: F.sum(name) for name in ("total_amount", "payment_count")}
+    return _by_window_date(spark, path, VOLUME_WINDOW, Fold([*VOLUME_KEY, "window_end"], sums))
 
 
 def backfill_volumes(
     spark: SparkSession,
     archive: str,
     table_path: str,
-    quarantine: Sink,
+    quarantine: FileSink,
     days: tuple[date, date] | None = None,
 ) -> None:
     """Recompute the volume table from a folder of JSON-lines payments, which is parsed once.
 
     Every UTC day that the archive has windows for is replaced whole and other days are left alone.
     If the archive also holds stragglers of days that it does not cover, name its first and last
-    day in ``days``.
+    day in ``days``. Invalid lines that the quarantine already holds are not added again.
     """
     lines = spark.read.text(archive).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("msg_value")
@@ -115,7 +140,8 @@ def backfill_volumes(
         .drop("payment_id")
     )
     with storage.materialized(of_interest, "inspected") as inspected:
-        quarantine.write(inspected.where(invalid).select(*QUARANTINED_LINE.names))
+        rejected = inspected.where(invalid).select(*QUARANTINED_LINE.names)
+        quarantine.write(rejected.exceptAll(quarantine.read(spark)))
         windows = customer_volume(inspected.where(~invalid))
         if days:
             windows = windows.where(utc_date("window_start").between(*days))
@@ -124,32 +150,37 @@ def backfill_volumes(
 
 def live_volume_table(spark: SparkSession, path: str) -> DayTable:
     """The table that ``start_volume_upserts`` keeps current."""
-    return DayTable(spark, path, LIVE_VOLUME_WINDOW, "window_date", utc_date("window_start"))
+    fold = live_volume_fold("replayed_amount", "replayed_count")
+    return _by_window_date(spark, path, STORED_VOLUME_WINDOW, fold)
 
 
-def upsert_volumes(payments: DataFrame, table_path: str, change: Change) -> bool:
-    """Add a batch of typed payments to their windows; returns False if it was added before."""
-    table = live_volume_table(payments.sparkSession, table_path)
-    if table.has_applied(change):
-        return False
-    combine = {
-        "window_end": F.max("window_end"),
-        "total_amount": F.sum("total_amount"),
-        "payment_count": F.sum("payment_count"),
-        "last_arrived_at": F.max("last_arrived_at"),
+def upsert_volumes(
+    payments: DataFrame, table_path: str, change: Change, *, replayed: bool = False
+) -> bool:
+    """Add a batch of typed payments to their windows; returns False if it was added before.
+
+    Only the batch's own windows are written. ``replayed`` payments also count as recovered.
+    """
+    recovered = {
+        "replayed_amount": F.col("total_amount") if replayed else F.lit(0),
+        "replayed_count": F.col("payment_count") if replayed else F.lit(0),
     }
-    with storage.materialized(customer_volume(payments, also=_last_arrival()), "windows") as added:
-        return table.merge(added, change, keys=VOLUME_KEY, combine=combine)
+    table = live_volume_table(payments.sparkSession, table_path)
+    return table.add(live_volume(payments).withColumns(recovered), change)
 
 
-def start_volume_upserts(payments: DataFrame, table_path: str, run: StreamRun) -> RunningJob:
+def start_volume_upserts(
+    payments: DataFrame, table_path: str, run: StreamRun, *, replayed: bool = False
+) -> RunningJob:
     """Keep a volume table current: open windows show at once and late payments revise old ones.
 
-    The table is the only state, so no payment is ever too late and executors hold nothing.
+    The table is the only state, so no payment is ever too late and executors hold nothing. It
+    knows a batch by its number and the id in the checkpoint, wherever that lies.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_volumes(batch, table_path, Change(run.checkpoint, batch_id))
+        change = Change(run.query_id(batch.sparkSession), batch_id)
+        upsert_volumes(batch, table_path, change, replayed=replayed)
 
     return run.start(payments, CallbackSink(upsert))
 
@@ -159,5 +190,5 @@ def consume_volume_records(records: DataFrame) -> DataFrame:
     return daily_volume_of_deliveries(decode_volumes(records))
 
 
-def _last_arrival() -> dict[str, Column]:
-    return {"last_arrived_at": F.max("arrived_at")}
+def _by_window_date(spark: SparkSession, path: str, schema: StructType, fold: Fold) -> DayTable:
+    return DayTable(spark, path, schema, "window_date", utc_date("window_start"), fold)

@@ -9,13 +9,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from payflow.codecs.transactions import decode_transactions
 from payflow.jobs import monitoring, sql
 from payflow.plans.replaying import NO_LATENESS, scratch_log, scratch_run, windows_of_whole_tables
 from payflow.reports import customers as reports
 from payflow.schemas import CUSTOMER_COUNT
 from payflow.sinks import Sink
 from payflow.sources.replay import Replay
-from payflow.sources.tables import PAYMENT_EVENTS, TRANSACTION_EVENTS
+from payflow.sources.tables import PAYMENT_EVENTS, TRANSACTION_EVENTS, TRANSACTION_MESSAGES
 from payflow.streaming.changelog import COUNT_CHANGE, start_count_changelog
 from payflow.streaming.run import RunningJob, StreamRun
 
@@ -64,6 +65,18 @@ def trailing_week_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return _replayed_in_creation_order(spark, data_dir, job, schema, "id")
 
 
+def trailing_week_totals_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing totals from the JSON topic as it arrives week by week, with late rows set aside."""
+    run = scratch_run(spark, data_dir, TRANSACTION_MESSAGES, lateness=NO_LATENESS)
+    output = scratch_log(spark, monitoring.TRAILING_WEEK_TOTAL)
+    late = scratch_log(spark, monitoring.LATE_SETTLEMENT)
+    job = functools.partial(monitoring.start_trailing_week, late=late, waits_for_ties=False)
+    messages = TRANSACTION_MESSAGES.only("arrived_at", "msg_value").read(spark, data_dir)
+    with Replay.weekly(messages) as replay:
+        run.play(replay, lambda feed: job(decode_transactions(feed), output, run), ends=True)
+    return output.read(spark)
+
+
 def trailing_week_alerts_stream(
     spark: SparkSession, data_dir: str, limit: Decimal = monitoring.WEEKLY_LIMIT
 ) -> DataFrame:

@@ -18,12 +18,36 @@ from payflow.plans.replaying import (
     windows_of_whole_tables,
 )
 from payflow.reports import daily as reports
-from payflow.schemas import DAILY_TOTAL
+from payflow.schemas import DAILY_TOTAL, TRANSACTION
 from payflow.sources.replay import Replay
 from payflow.sources.tables import TRANSACTION_EVENTS, TRANSACTION_MESSAGES, TRANSACTION_OUTBOX
 from payflow.sources.topics import FolderTopic
-from payflow.streaming.partition_clock import CLOSED_DAY, start_partition_aware_daily_totals
+from payflow.streaming.partition_clock import (
+    CLOSED_DAY,
+    LATE_TRANSACTION,
+    PartitionClock,
+    start_partition_aware_daily_totals,
+)
+
+_VALUES = TRANSACTION_MESSAGES.only("arrived_at", "msg_value")
+_PLACED_VALUES = TRANSACTION_MESSAGES.only("partition_id", "msg_offset", "arrived_at", "msg_value")
 
+_SELECT_HOURLY_TOTALS = f"""
+    SELECT currency,
+           timestampadd(SECOND, unix_seconds(window.start), TIMESTAMP_NTZ '1970-01-01 00:00:00')
+               AS window_start,
+           window_start + INTERVAL 1 HOUR AS window_end,
+           sum(abs(amount)) AS total_amount,
+           count(amount) AS total_count,
+           max(settledAt) AS last_settled_at
+    FROM {sql.TRANSACTIONS}
+    WHERE status = 'Settled'
+    GROUP BY currency, window(createdAt, '1 hour')
+"""
+_HOURLY_TOTAL_COLUMNS = """
+    currency STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ,
+    total_amount DECIMAL(38, 2), total_count BIGINT, last_settled_at TIMESTAMP_LTZ
+"""
 _SELECT_DAILY_TOTALS = f"""
     SELECT to_timestamp_ntz(date_from_unix_date(unix_seconds(day.start) div 86400)) AS window_start,
            window_start + INTERVAL 1 DAY AS window_end,
@@ -53,31 +77,61 @@ def daily_totals_local_zone_stream(
 
 
 def daily_totals_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that continuous SQL over the transaction topic has closed: all but the latest."""
+    """The days that continuous SQL over the transaction topic has closed: all but the latest.
+
+    Days before 1970, whose rows the stream sets aside, are added from there.
+    """
     messages = TRANSACTION_MESSAGES.read_stream(spark, data_dir)
-    sql.declare_transactions(messages, lateness=NO_LATENESS, wire_names=True)
+    run = scratch_run(spark, data_dir, TRANSACTION_MESSAGES, lateness=NO_LATENESS)
+    output, early = scratch_files(spark, DAILY_TOTAL), scratch_files(spark, TRANSACTION, "early")
+    sql.start_select(messages, _SELECT_DAILY_TOTALS, output, run, too_early=early).wait()
+    return output.read(spark).unionByName(reports.totals_per_day(early.read(spark)))
+
+
+def transactions_sql_insert_job(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = _SELECT_HOURLY_TOTALS,
+    columns: str = _HOURLY_TOTAL_COLUMNS,
+) -> DataFrame:
+    """The JSON table that a SELECT fills from the whole transaction topic, across one restart."""
     run = scratch_run(spark, data_dir, TRANSACTION_MESSAGES)
-    output = scratch_files(spark, DAILY_TOTAL)
-    sql.start_sql(spark, _SELECT_DAILY_TOTALS, output, run).wait()
+    output = sql.json_table(storage.scratch_path(spark, "inserted"), columns)
+    with Replay.in_order_of(_VALUES.read(spark, data_dir), deliveries=2) as replay:
+        run.play(replay, lambda feed: sql.start_select(feed, statement, output, run), ends=True)
     return output.read(spark)
 
 
+def transactions_daily_slowest_partition_job(
+    spark: SparkSession, data_dir: str, clock: PartitionClock = PartitionClock("Europe/London")
+) -> DataFrame:
+    """The daily JSON table with local days, each closed by the slowest partition that is awake."""
+    run = scratch_run(spark, data_dir, TRANSACTION_MESSAGES)
+    folder, late = storage.scratch_path(spark, "daily"), scratch_log(spark, LATE_TRANSACTION)
+    job = functools.partial(
+        jobs.start_daily_insert_by_partition, folder=folder, run=run, clock=clock, late=late
+    )
+    with Replay.in_order_of(_PLACED_VALUES.read(spark, data_dir)) as replay:
+        run.play(replay, job, ends=True)
+    return jobs.daily_json_table(folder).read(spark)
+
+
 def daily_totals_idle_partitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals closed by the slowest partition that has not been silent for five seconds."""
     run = scratch_run(spark, data_dir, TRANSACTION_MESSAGES)
     output = scratch_log(spark, CLOSED_DAY)
-    with Replay.in_order_of(TRANSACTION_MESSAGES.read(spark, data_dir), deliveries=2) as replay:
+    with Replay.in_order_of(_PLACED_VALUES.read(spark, data_dir)) as replay:
         run.play(
             replay, lambda feed: start_partition_aware_daily_totals(feed, output, run), ends=True
         )
-    return output.read(spark)
+    return output.read(spark).select(*DAILY_TOTAL.names)
 
 
 def transactions_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON files that the daily job writes for the transaction topic, across one restart."""
     run = scratch_run(spark, data_dir, TRANSACTION_MESSAGES)
     output = jobs.daily_json_table(storage.scratch_path(spark, "daily"))
-    with Replay.in_order_of(TRANSACTION_MESSAGES.read(spark, data_dir), deliveries=2) as replay:
+    with Replay.in_order_of(_VALUES.read(spark, data_dir), deliveries=2) as replay:
         run.play(replay, lambda feed: jobs.start_daily_insert(feed, output, run), ends=True)
     return output.read(spark)
 
@@ -86,7 +140,8 @@ def transactions_daily_restart_job(spark: SparkSession, data_dir: str) -> DataFr
     """The days that an endless job closes, stopped after each week and dropping late rows."""
     run = scratch_run(spark, data_dir, TRANSACTION_EVENTS, lateness=NO_LATENESS)
     output = jobs.daily_json_table(storage.scratch_path(spark, "daily"))
-    with Replay.weekly(TRANSACTION_EVENTS.read(spark, data_dir)) as replay:
+    table = TRANSACTION_EVENTS.only("created_at", "amount", "arrived_at")
+    with Replay.weekly(table.read(spark, data_dir)) as replay:
         run.play(replay, lambda feed: jobs.start_daily_totals(feed, output, run), ends=False)
     return output.read(spark)
 

@@ -23,6 +23,9 @@ from payflow.sources.tables import (
 )
 from payflow.sources.topics import FolderTopic
 
+# What the feed's producers are known to add to a payment without changing its meaning.
+HARMLESS_FIELDS = ("channel", "memo", "previous")
+
 _POSITION = ("partition_id", "msg_offset")
 
 
@@ -41,7 +44,8 @@ def payments_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_quarantine_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid payment message, with a valid one to replay if it can be mended safely."""
-    repaired = repair_payments(payments.invalid_payments(PAYMENT_MESSAGES.read(spark, data_dir)))
+    invalid = payments.invalid_payments(PAYMENT_MESSAGES.read(spark, data_dir))
+    repaired = repair_payments(invalid, HARMLESS_FIELDS)
     return repaired.select(*_POSITION, "reason", "repairs", "repaired_value")
 
 

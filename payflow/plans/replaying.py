@@ -17,6 +17,7 @@ from payflow.streaming.run import StreamRun
 NO_LATENESS = timedelta(0)
 
 _INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def scratch_run(
@@ -51,10 +52,10 @@ def windows_of_whole_tables(
 ) -> DataFrame:
     """Stream the tables' own files through ``windows(*streams, clock)`` to the end of input."""
     run = scratch_run(spark, data_dir, *tables)
-    rows = windows(*(table.read_stream(spark, data_dir) for table in tables), run.clock)
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    rows = windows(*(table.read_stream(spark, data_dir, limit) for table in tables), run.clock)
     output = scratch_files(spark, rows.schema)
-    run.end_input(spark)
-    run.start(rows, output).wait()
+    run.finish(spark, lambda: run.start(rows, output))
     return output.read(spark)
 
 

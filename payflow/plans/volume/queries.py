@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payflow import storage
+from payflow.codecs.payments import decode_payments, invalid_payments
+from payflow.codecs.volumes import VOLUME_JSON
 from payflow.functions.time import DAY, HOUR, SECOND, TEN_MINUTES
 from payflow.jobs import volume as jobs
+from payflow.jobs.recovery import recover_payments
 from payflow.operators.windows import window_aggregate
+from payflow.plans.messages.queries import HARMLESS_FIELDS
 from payflow.plans.replaying import (
     NO_LATENESS,
     scratch_files,
@@ -21,11 +25,13 @@ from payflow.plans.replaying import (
     windows_of_whole_tables,
 )
 from payflow.reports import volume as reports
-from payflow.schemas import RECORD, VOLUME_WINDOW
+from payflow.schemas import EXACT_DIGITS, PAYMENT_EVENT, RECORD, VOLUME_WINDOW
 from payflow.sources.replay import Replay
 from payflow.sources.tables import ACTIVITY_EVENTS, PAYMENT_EVENTS, PAYMENT_MESSAGES
 from payflow.sources.topics import FolderTopic
 
+_WITHOUT_IDS = PAYMENT_EVENTS.only("customer_id", "amount", "status", "settled_at", "arrived_at")
+
 
 def payments_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's total and number of settled payments per ten-minute window."""
@@ -75,21 +81,38 @@ def tumbling_aggregate_any_table(spark: SparkSession, data_dir: str) -> DataFram
 
 def payments_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON records that the volume job publishes for the payment topic, across one restart."""
-    run = scratch_run(spark, data_dir, PAYMENT_MESSAGES)
-    output = FolderTopic(storage.scratch_path(spark, "topic"))
+    return _published_records(spark, data_dir)
+
+
+def payments_volume_unrounded_job(
+    spark: SparkSession, data_dir: str, scale: int = EXACT_DIGITS
+) -> DataFrame:
+    """The volume job's records when amounts finer than cents are summed without any rounding."""
+    records = VOLUME_JSON.decode(_published_records(spark, data_dir, scale))
+    return records.select(*reports.VOLUME_KEY, "msg_value")
+
+
+def payments_repair_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume table after mended payments were replayed into it twice, and what they added."""
+    table = storage.scratch_path(spark, "volumes")
     quarantine = scratch_files(spark, jobs.QUARANTINED_MESSAGE, "quarantine")
-    with Replay.in_order_of(PAYMENT_MESSAGES.read(spark, data_dir), deliveries=2) as replay:
-        run.play(
-            replay, lambda feed: jobs.start_volume_records(feed, output, quarantine, run), ends=True
-        )
-    return output.read(spark).select(*RECORD.names)
+    messages = PAYMENT_MESSAGES.read_stream(spark, data_dir)
+    run = scratch_run(spark, data_dir, PAYMENT_MESSAGES)
+    filling = jobs.start_volume_upserts(decode_payments(messages), table, run)
+    filling.and_start(lambda: run.start(invalid_payments(messages), quarantine, name="bad")).wait()
+
+    replay_topic = FolderTopic(storage.scratch_path(spark, "topic"))
+    replay_run = scratch_run(spark, data_dir, PAYMENT_MESSAGES)
+    for _ in range(2):
+        recover_payments(quarantine.read(spark), replay_topic, table, replay_run, HARMLESS_FIELDS)
+    return jobs.live_volume_table(spark, table).read().drop("last_arrived_at")
 
 
 def payments_volume_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that an endless job closes, stopped after each week and dropping late rows."""
     run = scratch_run(spark, data_dir, PAYMENT_EVENTS, lateness=NO_LATENESS)
     output = scratch_files(spark, VOLUME_WINDOW)
-    with Replay.weekly(PAYMENT_EVENTS.read(spark, data_dir)) as replay:
+    with Replay.weekly(_WITHOUT_IDS.read(spark, data_dir)) as replay:
         run.play(replay, lambda feed: jobs.start_closed_volumes(feed, output, run), ends=False)
     return output.read(spark)
 
@@ -98,9 +121,9 @@ def payments_volume_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A volume table kept current from the stream, in which late payments revise their windows."""
     run = scratch_run(spark, data_dir, PAYMENT_EVENTS)
     table = storage.scratch_path(spark, "volumes")
-    with Replay.in_order_of(PAYMENT_EVENTS.read(spark, data_dir)) as replay:
+    with Replay.in_order_of(_WITHOUT_IDS.read(spark, data_dir)) as replay:
         run.play(replay, lambda feed: jobs.start_volume_upserts(feed, table, run), ends=False)
-    return jobs.live_volume_table(spark, table).read()
+    return jobs.live_volume_table(spark, table).read().select(*jobs.LIVE_VOLUME_WINDOW.names)
 
 
 def payments_volume_record_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,17 +141,22 @@ def payments_volume_early_updates_stream(
     """Every provisional window total that a live dashboard would be sent.
 
     The job runs on a timer while deliveries come in. A window stays open for ``lateness`` of event
-    time, and its row with the greatest ``revision`` is the current one.
+    time, and its row with the greatest ``revision`` is the current one. Payments that come later
+    are set aside, and follow as one row per window that has no revision and ``is_late``. Added to
+    the current row, it gives the window's final totals.
     """
     run = scratch_run(spark, data_dir, PAYMENT_MESSAGES, lateness=lateness, every=SECOND)
-    output = scratch_log(spark, jobs.LIVE_VOLUME_WINDOW)
+    output, late = scratch_log(spark, jobs.LIVE_VOLUME_WINDOW), scratch_log(spark, PAYMENT_EVENT)
+    messages = PAYMENT_MESSAGES.only("arrived_at", "msg_value").read(spark, data_dir)
     with (
-        Replay.in_order_of(PAYMENT_MESSAGES.read(spark, data_dir)) as replay,
-        jobs.start_provisional_volumes(replay.stream(), output, run) as job,
+        Replay.in_order_of(messages) as replay,
+        jobs.start_provisional_volumes(replay.stream(), output, run, late=late) as job,
     ):
         for _ in replay.releases():
             job.catch_up()
-    return output.revisions(spark).withColumnRenamed("batch_id", "revision")
+    updates = output.revisions(spark).withColumnRenamed("batch_id", "revision")
+    rows = updates.unionByName(reports.live_volume(late.read(spark)), allowMissingColumns=True)
+    return rows.withColumn("is_late", F.isnull("revision"))
 
 
 def payments_volume_deduplicated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +175,16 @@ def payments_volume_sliding_stream(
 
 def payment_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's bursts of settled payments that are at most ten minutes apart."""
-    table = PAYMENT_EVENTS.only("customer_id", "amount", "status", "settled_at", "arrived_at")
-    return windows_of_deliveries(spark, data_dir, reports.payment_sessions, table)
+    return windows_of_deliveries(spark, data_dir, reports.payment_sessions, _WITHOUT_IDS)
+
+
+def _published_records(spark: SparkSession, data_dir: str, scale: int | None = None) -> DataFrame:
+    run = scratch_run(spark, data_dir, PAYMENT_MESSAGES)
+    output = FolderTopic(storage.scratch_path(spark, "topic"))
+    quarantine = scratch_files(spark, jobs.QUARANTINED_MESSAGE, "quarantine")
+    job = functools.partial(
+        jobs.start_volume_records, output=output, quarantine=quarantine, run=run, scale=scale
+    )
+    with Replay.in_order_of(PAYMENT_MESSAGES.read(spark, data_dir), deliveries=2) as replay:
+        run.play(replay, job, ends=True)
+    return output.read(spark).select(*RECORD.names)

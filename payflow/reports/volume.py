@@ -51,7 +51,7 @@ def customer_volume(
     """Each customer's signed total and number of settled payments per window of ``time``.
 
     With ``ignore_resends``, rows equal in customer, time, payment id and amount count once.
-    ``also`` names further aggregates.
+    ``also`` names further aggregates, or replaces one of the two.
     """
     return window_aggregate(
         payments,
@@ -66,6 +66,11 @@ def customer_volume(
     )
 
 
+def live_volume(payments: DataFrame, time: str = "settled_at") -> DataFrame:
+    """``customer_volume`` with ``last_arrived_at``, which tells how fresh each window is."""
+    return customer_volume(payments, time=time, also={"last_arrived_at": F.max("arrived_at")})
+
+
 def payment_sessions(
     payments: DataFrame, clock: EventClock = EventClock(), gap: timedelta = TEN_MINUTES
 ) -> DataFrame:

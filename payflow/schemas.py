@@ -21,12 +21,20 @@ INSTANT = TimestampType()
 WALL_CLOCK = TimestampNTZType()
 MONEY = DecimalType(38, 2)
 TRANSACTION_AMOUNT = DecimalType(10, 2)
+EXACT_DIGITS = 18
 
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns that a job or a table declares."""
 
 
+def exact_amount(scale: int) -> DecimalType:
+    """The type of an unrounded amount: below 1e18, with up to ``scale`` decimals."""
+    if not 0 <= scale <= EXACT_DIGITS:
+        raise ValueError(f"the scale must be from 0 to {EXACT_DIGITS}")
+    return DecimalType(EXACT_DIGITS + scale, scale)
+
+
 def record(*bases: StructType, **fields: DataType) -> StructType:
     """A schema of nullable columns: those of ``bases``, then the named ones."""
     inherited = [field for base in bases for field in base.fields]

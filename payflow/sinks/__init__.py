@@ -3,6 +3,7 @@
 from payflow.sinks.base import CallbackSink, ConsoleSink, MemorySink, Sink
 from payflow.sinks.day_table import Change, DayTable
 from payflow.sinks.files import BatchLog, FileSink, write_once
+from payflow.sinks.keyed import Fold
 
 __all__ = [
     "BatchLog",
@@ -11,6 +12,7 @@ __all__ = [
     "ConsoleSink",
     "DayTable",
     "FileSink",
+    "Fold",
     "MemorySink",
     "Sink",
     "write_once",

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+_PRINTED_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 class Sink(ABC):
     """A destination that a job is given from outside, so that the same job runs anywhere."""
@@ -17,6 +26,10 @@ class Sink(ABC):
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Only a stream gives a ``batch_id``, and after a failure the same one again."""
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """The rows as this sink would keep them. Raises if their columns do not fit it."""
+        return rows
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that sends the stream here."""
         return stream.writeStream.foreachBatch(self.write)
@@ -34,15 +47,13 @@ class CallbackSink(Sink):
 
 @dataclass(frozen=True)
 class ConsoleSink(Sink):
-    """Prints the first rows of each batch, for looking at a query by hand."""
-
-    shown_rows: int = 20
+    """Prints every row as a line of JSON, holding one partition of the result at a time."""
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        rows.show(self.shown_rows, truncate=False)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("console").options(numRows=self.shown_rows, truncate=False)
+        lines = rows.select(F.to_json(F.struct("*"), _PRINTED_JSON))
+        for (line,) in lines.toLocalIterator():
+            print(line)
+        sys.stdout.flush()
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import bisect
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from payflow import storage
 from payflow.session import no_rows
+from payflow.sinks import keyed
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,13 @@ class CommitFolder:
         """Every part on disk, whether or not a note names it."""
         return storage.names_in(self.spark, self._parts)
 
+    def kept_apart(self, names: Sequence[str]) -> int:
+        """How many of these parts, oldest first, stay while the rest are folded into one."""
+        if len(names) < keyed.FOLDED_AT_ONCE:
+            return len(names)
+        paths = map(self.part_path, names)
+        return keyed.kept_apart([storage.size_in_bytes(self.spark, path) for path in paths])
+
     def commit(self, number: int, note: dict[str, Any]) -> None:
         """Publish a note. Raises ``FileExistsError`` if another writer took the number first."""
         storage.publish_json(self.spark, self.note_path(number), note)
@@ -67,6 +75,11 @@ class CommitFolder:
         """Where a commit's note lies."""
         return f"{self.path.rstrip('/')}/commits/{number:012d}.json"
 
+    def note_numbers(self) -> list[int]:
+        """The commits whose notes are on disk, in order."""
+        names = storage.names_in(self.spark, f"{self.path.rstrip('/')}/commits")
+        return [int(name.removesuffix(".json")) for name in names]
+
     def latest_number(self) -> int:
         """The last of the consecutive commits from 0, found without listing them; -1 if none."""
         bound = 1

@@ -1,4 +1,4 @@
-"""A Parquet table divided by day, whose days can be replaced or merged into safely.
+"""A Parquet table divided by day, whose days can be replaced, merged into or added to safely.
 
 Overwriting partitions in place is not atomic and cannot record what was applied, so a merge that
 is stopped midway would count rows twice when repeated. Here new versions of the touched days are
@@ -7,7 +7,7 @@ written beside the old ones, and one small commit switches to them and records t
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payflow import storage
-from payflow.functions.columns import named
-from payflow.schemas import TEXT, conform
+from payflow.schemas import TEXT, WHOLE, conform, record
 from payflow.sinks.commits import CommitFolder
+from payflow.sinks.keyed import KEY_HASH, Fold
 
 # How many commits a reader may fall behind before the files that it reads can be removed.
 KEPT_VERSIONS = 16
@@ -34,35 +34,52 @@ class Change:
 @dataclass(frozen=True)
 class _Version:
     number: int
-    days: dict[str, str] = field(default_factory=dict)
+    days: dict[str, list[str]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
     def includes(self, change: Change) -> bool:
         return self.applied.get(change.source, -1) >= change.sequence
 
+    def folders(self, days: Collection[str] | None = None) -> list[str]:
+        wanted = (names for day, names in self.days.items() if days is None or day in days)
+        return [name for names in wanted for name in names]
+
     def parts(self) -> set[str]:
-        return {name.partition("/")[0] for name in self.days.values()}
+        return {name.partition("/")[0] for name in self.folders()}
 
 
 class DayTable:
-    """Rows of ``schema``, stored in one folder per value of the date expression ``day``."""
+    """Rows of ``schema``, one per key of ``fold``, in folders by the date expression ``day``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, day_name: str, day: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        day_name: str,
+        day: Column,
+        fold: Fold,
     ) -> None:
         self.schema = schema
         self._spark = spark
         self._folder = CommitFolder(spark, path)
         self._day_name = day_name
         self._day = F.coalesce(day.cast(TEXT), F.lit("undated"))
+        self._fold = fold
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ISO dates."""
-        return self._rows_of(self._current(), days)
+        version = self._current()
+        wanted = {day for day in version.days if days is None or day in days}
+        layered = {day for day in wanted if len(version.days[day]) > 1}
+        plain = self._rows_in(version.folders(wanted - layered)).drop(KEY_HASH)
+        folded = conform(self._fold(self._rows_in(version.folders(layered))), self.schema)
+        return plain.unionByName(folded)
 
-    def day_folders(self) -> dict[str, str]:
-        """The folder that currently holds each day, for readers outside this library."""
-        return {day: self._folder.part_path(name) for day, name in self._current().days.items()}
+    def day_folders(self) -> dict[str, list[str]]:
+        """The folders that hold each day. Other readers must fold those of a day with several."""
+        days = self._current().days
+        return {day: [self._folder.part_path(name) for name in days[day]] for day in days}
 
     def superseded_folders(self) -> list[str]:
         """Day folders that no longer count.
@@ -73,7 +90,7 @@ class DayTable:
         on_disk = {
             f"{part}/{name}" for part in self._folder.part_names() for name in self._days_in(part)
         }
-        unused = on_disk - set(self._current().days.values())
+        unused = on_disk - set(self._current().folders())
         return [self._folder.part_path(name) for name in sorted(unused)]
 
     def has_applied(self, change: Change) -> bool:
@@ -83,23 +100,32 @@ class DayTable:
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in ``rows`` and leave the other days alone."""
         version = self._current()
-        self._commit(version, rows, emptied=(), applied=version.applied)
+        self._commit(version, version.days | self._written(rows))
 
-    def merge(
-        self,
-        rows: DataFrame,
-        change: Change,
-        *,
-        keys: Sequence[str],
-        combine: Mapping[str, Column],
-        keys_can_change_day: bool = False,
-    ) -> bool:
-        """Insert new keys and update stored ones; returns False for a change already applied.
-
-        ``combine`` gives each other column as an aggregate over a key's stored and new rows. Null
-        keys match each other. Only the days that ``rows`` touch are read and written. If the keys
-        do not determine the day, the stored keys are scanned to find those days.
+    def add(self, rows: DataFrame, change: Change) -> bool:
+        """Insert or revise keys by writing just ``rows``; False for a change already applied.
 
+        They must have one row per key, and the keys must determine the day. When a day has several
+        folders of similar size, these are folded into one.
+        """
+        version = self._current()
+        if version.includes(change):
+            return False
+        days, crowded = dict(version.days), []
+        for day, new in self._written(rows).items():
+            names = days.get(day, []) + new
+            kept = self._folder.kept_apart(names)
+            days[day], crowded = names[:kept], crowded + names[kept:]
+        if crowded:
+            folded = self._written(self._fold(self._rows_in(crowded)))
+            days |= {day: days[day] + new for day, new in folded.items()}
+        self._commit(version, days, change)
+        return True
+
+    def merge(self, rows: DataFrame, change: Change, *, keys_can_change_day: bool = False) -> bool:
+        """Fold rows into their days and rewrite those; False for a change already applied.
+
+        If the keys do not determine the day, the stored key hashes tell which other days hold one.
         ``rows`` are read more than once, so materialize them if they are costly.
         """
         version = self._current()
@@ -107,16 +133,11 @@ class DayTable:
             return False
         changes = conform(rows, self.schema)
         touched = self._days_of(changes)
-        if keys_can_change_day and (others := version.days.keys() - touched):
-            touched |= self._days_holding(changes, keys, self._rows_of(version, others))
-        merged = (
-            self._rows_of(version, touched)
-            .unionByName(changes)
-            .groupBy(*keys)
-            .agg(*named(combine))
-        )
-        applied = version.applied | {change.source: change.sequence}
-        self._commit(version, merged, emptied=touched, applied=applied)
+        if keys_can_change_day and (others := version.folders(version.days.keys() - touched)):
+            touched |= self._days_of(self._fold.matching(self._rows_in(others), changes))
+        stored = self._rows_in(version.folders(touched)).drop(KEY_HASH)
+        kept = {day: names for day, names in version.days.items() if day not in touched}
+        self._commit(version, kept | self._written(self._fold(stored.unionByName(changes))), change)
         return True
 
     def _current(self) -> _Version:
@@ -125,31 +146,28 @@ class DayTable:
     def _version(self, number: int) -> _Version:
         return _Version(number, **self._folder.note(number))
 
-    def _rows_of(self, version: _Version, days: Collection[str] | None) -> DataFrame:
-        names = [name for day, name in version.days.items() if days is None or day in days]
-        return self._folder.read_parts(names, self.schema)
+    def _rows_in(self, folders: Collection[str]) -> DataFrame:
+        return self._folder.read_parts(folders, record(self.schema, **{KEY_HASH: WHOLE}))
 
     def _days_of(self, rows: DataFrame) -> set[str]:
         return {day for (day,) in rows.select(self._day).distinct().collect()}
 
-    def _days_holding(self, changes: DataFrame, keys: Sequence[str], stored: DataFrame) -> set[str]:
-        # Hashes are cheaper to shuffle than keys, and a false match only rewrites a day unchanged.
-        key_hash = F.xxhash64(*keys).alias("_key_hash")
-        wanted = changes.select(key_hash).distinct()
-        return self._days_of(stored.select("*", key_hash).join(wanted, "_key_hash", "left_semi"))
-
     def _days_in(self, part: str) -> list[str]:
         return storage.names_in(self._spark, self._folder.part_path(part))
 
+    def _written(self, rows: DataFrame) -> dict[str, list[str]]:
+        dated = self._fold.hashed(conform(rows, self.schema)).withColumn(self._day_name, self._day)
+        # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
+        dated = dated.hint("rebalance", self._day_name)
+        in_order = dated.sortWithinPartitions(self._day_name, KEY_HASH)
+        part = self._folder.add_part(in_order, self._day_name)
+        return {name.partition("=")[2]: [f"{part}/{name}"] for name in self._days_in(part)}
+
     def _commit(
-        self, base: _Version, rows: DataFrame, emptied: Collection[str], applied: dict[str, int]
+        self, base: _Version, days: dict[str, list[str]], change: Change | None = None
     ) -> None:
-        dated = conform(rows, self.schema).withColumn(self._day_name, self._day)
-        # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
-        part = self._folder.add_part(dated.hint("rebalance", self._day_name), self._day_name)
-        kept = {day: name for day, name in base.days.items() if day not in emptied}
-        written = {name.partition("=")[2]: f"{part}/{name}" for name in self._days_in(part)}
-        self._folder.commit(base.number + 1, {"days": kept | written, "applied": applied})
+        applied = base.applied | ({change.source: change.sequence} if change else {})
+        self._folder.commit(base.number + 1, {"days": days, "applied": applied})
 
         expired = base.number - KEPT_VERSIONS
         for name in self._version(expired).parts() - self._version(expired + 1).parts():

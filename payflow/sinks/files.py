@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +12,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from payflow import storage
-from payflow.schemas import WHOLE, conform, record
+from payflow.schemas import TEXT, WALL_CLOCK, WHOLE, conform, record
 from payflow.session import no_rows
 from payflow.sinks.base import Sink, drain
 
 BATCH_ID = "batch_id"
 
+_APPENDED = "_appended"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {
         "ignoreNullFields": "false",
-        "mode": "FAILFAST",
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     },
 }
 
@@ -35,25 +36,58 @@ class FileSink(Sink):
 
     A stream appends exactly once: Spark lists each batch's files in a log inside the folder, and
     ``read`` sees no file that is not listed. Feed one folder from one stream or from batch writes,
-    not both. In JSON, timestamps without zone are window bounds and are written to the second.
+    not both.
     """
 
     path: str
     schema: StructType
     format: str = "parquet"
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.schema)
+        if self.format != "json":
+            return rows
+        # Unlike a pattern, the cast writes a fraction of a second only where there is one.
+        readings = [field.name for field in self.schema if field.dataType == WALL_CLOCK]
+        return rows.withColumns({name: F.col(name).cast(TEXT) for name in readings})
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        conform(rows, self.schema).write.save(self.path, self.format, "append", **self._options)
+        if batch_id is None:
+            self.fitted(rows).write.save(self.path, self.format, "append", **self._options)
+            return
+        query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not self.append_once(rows, f"{query}-{batch_id}"):
+            drain(rows)
+
+    def append_once(self, rows: DataFrame, name: str) -> bool:
+        """Append rows unless that was done under this name before; tells whether they were new.
+
+        They are first published as one hidden folder, whose files then move into the table. The
+        emptied folder stays as the record, and a call after a stop moves what is left in it.
+        """
+        spark, record_folder = rows.sparkSession, self._record_of(name)
+        is_new = not storage.exists(spark, record_folder)
+        if is_new:
+            draft = storage.fresh_path(f"{self.path}/{_APPENDED}", "_draft")
+            self.fitted(rows).write.save(draft, self.format, **self._options)
+            storage.publish(spark, draft, record_folder)
+        for file in storage.names_in(spark, record_folder):
+            storage.publish(spark, f"{record_folder}/{file}", f"{self.path}/{file}")
+        return is_new
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = conform(stream, self.schema)
-        return rows.writeStream.format(self.format).options(path=self.path, **self._options)
+        writer = self.fitted(stream).writeStream.format(self.format)
+        return writer.options(path=self.path, **self._options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of finished writes."""
         if not storage.exists(spark, self.path):
             return no_rows(spark, self.schema)
-        return spark.read.load(self.path, self.format, self.schema, **self._options)
+        reader = spark.read.options(mode="FAILFAST", **self._options)
+        return reader.load(self.path, self.format, self.schema)
+
+    def _record_of(self, name: str) -> str:
+        return f"{self.path}/{_APPENDED}/{quote(name, safe='')}.done"
 
     @property
     def _options(self) -> dict[str, str]:
@@ -71,11 +105,14 @@ class BatchLog(Sink):
     path: str
     schema: StructType
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema)
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if batch_id is None:
             written = storage.names_in(rows.sparkSession, self.path)
             batch_id = max((int(name.partition("=")[2]) + 1 for name in written), default=0)
-        if not write_once(conform(rows, self.schema), self.path, f"{BATCH_ID}={batch_id}"):
+        if not write_once(self.fitted(rows), self.path, f"{BATCH_ID}={batch_id}"):
             drain(rows)
 
     def revisions(self, spark: SparkSession) -> DataFrame:

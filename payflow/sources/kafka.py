@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payflow import storage
+from payflow.functions.time import floor_div
 from payflow.schemas import TEXT, WHOLE
 from payflow.sources.topics import SEND_POSITION, Topic
 
 STARTING_POINTS = ("earliest", "latest")
 
+_FORMAT = "kafka"
+_PRIVATE_KEY_OPTION = "kafka.ssl.keystore.key"
+_REDACTED_OPTIONS = "spark.sql.redaction.options.regex"
+
 
 @dataclass(frozen=True)
 class PemCredentials:
@@ -36,7 +42,7 @@ class PemCredentials:
         return {
             "kafka.security.protocol": "SSL",
             "kafka.ssl.keystore.type": "PEM",
-            "kafka.ssl.keystore.key": self.private_key,
+            _PRIVATE_KEY_OPTION: self.private_key,
             "kafka.ssl.keystore.certificate.chain": self.certificate_chain,
             "kafka.ssl.truststore.type": "PEM",
             "kafka.ssl.truststore.certificates": self.trusted_certificates,
@@ -53,6 +59,7 @@ class KafkaTopic(Topic):
         max_records_per_batch: how much of a backlog one micro-batch takes.
         max_records_per_task: shares a busy partition among several reading tasks.
         records_per_wave: how much ``send_in_order`` sends at a time.
+        sent_folder: a shared folder in which finished sendings to this topic are recorded.
     """
 
     servers: str
@@ -63,6 +70,7 @@ class KafkaTopic(Topic):
     max_records_per_batch: int | None = None
     max_records_per_task: int = 1_000_000
     records_per_wave: int = 20_000_000
+    sent_folder: str | None = None
 
     def __post_init__(self) -> None:
         if not self.servers or not self.topic:
@@ -88,37 +96,64 @@ class KafkaTopic(Topic):
         durable = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
         return self._client_options() | durable | {"topic": self.topic}
 
+    def for_another_query(self, name: str) -> KafkaTopic:
+        """The same topic under a consumer group of its own, since queries must not share one."""
+        return replace(self, consumer_group=self.consumer_group and f"{self.consumer_group}-{name}")
+
     def read(self, spark: SparkSession) -> DataFrame:
+        hide_private_keys(spark)
         options = self.source_options() | {"startingOffsets": "earliest"}
-        return from_connector(spark.read.load(format="kafka", **options))
+        return from_connector(spark.read.load(format=_FORMAT, **options))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return from_connector(spark.readStream.load(format="kafka", **self.source_options()))
+        hide_private_keys(spark)
+        return from_connector(spark.readStream.load(format=_FORMAT, **self.source_options()))
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        to_connector(rows).write.save(format="kafka", mode="append", **self.sink_options())
+        hide_private_keys(rows.sparkSession)
+        to_connector(rows).write.save(format=_FORMAT, mode="append", **self.sink_options())
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return to_connector(stream).writeStream.format("kafka").options(**self.sink_options())
+        hide_private_keys(stream.sparkSession)
+        return to_connector(stream).writeStream.format(_FORMAT).options(**self.sink_options())
+
+    def send_once(self, records: DataFrame, name: str) -> None:
+        if self.sent_folder is None:
+            raise ValueError("sending something once needs a sent_folder to record it in")
+        spark, receipt = records.sparkSession, f"{self.sent_folder}/{quote(name, safe='')}.json"
+        if not storage.exists(spark, receipt):
+            self.write(records)
+            storage.publish_json(spark, receipt, {"topic": self.topic})
 
-    def send_in_order(self, records: DataFrame) -> None:
-        """Send consecutive ranges of positions one after the other.
+    def send_in_order(self, records: DataFrame, name: str) -> None:
+        """Send consecutive ranges of positions one after the other, each from its own files.
 
         A key's order only holds if one producer sends its records. Waves bound what that one task
-        gets, and keep the topic as a whole close to sending order for consumers' watermarks.
+        gets, and keep the topic as a whole close to sending order for consumers' watermarks. After
+        a stop only the unfinished wave is repeated.
         """
-        in_runs = records.sortWithinPartitions(SEND_POSITION)
-        with storage.materialized(in_runs, "outgoing") as outgoing:
-            for sent in range(0, outgoing.count(), self.records_per_wave):
-                due = F.col(SEND_POSITION).between(sent + 1, sent + self.records_per_wave)
-                wave = outgoing.where(due).repartition("msg_key")
-                self.write(wave.sortWithinPartitions(SEND_POSITION))
+        spark = records.sparkSession
+        wave = floor_div(F.col(SEND_POSITION) - 1, self.records_per_wave)
+        with storage.scratch_space(spark):
+            folder = storage.scratch_path(spark, "outgoing")
+            records.withColumn("wave", wave).write.parquet(folder, partitionBy="wave")
+            for number in range(len(storage.names_in(spark, folder))):
+                due = spark.read.schema(records.schema).parquet(f"{folder}/wave={number}")
+                due = due.repartition("msg_key").sortWithinPartitions(SEND_POSITION)
+                self.send_once(due, f"{name}-wave-{number}-of-{self.records_per_wave}")
 
     def _client_options(self) -> dict[str, str]:
         security = self.credentials.client_options() if self.credentials else {}
         return {"kafka.bootstrap.servers": self.servers} | security
 
 
+def hide_private_keys(spark: SparkSession) -> None:
+    """Have the session redact the key's option in plans and event logs, which Spark does not."""
+    hidden = spark.conf.get(_REDACTED_OPTIONS)
+    if not hidden.endswith(_PRIVATE_KEY_OPTION):
+        spark.conf.set(_REDACTED_OPTIONS, f"{hidden}|{_PRIVATE_KEY_OPTION}")
+
+
 def from_connector(consumed: DataFrame) -> DataFrame:
     """The rows that Spark's Kafka source gives, as messages."""
     return consumed.select(
@@ -132,10 +167,8 @@ def from_connector(consumed: DataFrame) -> DataFrame:
 
 def to_connector(records: DataFrame) -> DataFrame:
     """Records as the rows that Spark's Kafka sink takes."""
-    # Kafka scatters records without a key; pinning them makes null one key like any other.
-    partition = F.when(F.isnull("msg_key"), 0)
-    return records.select(
-        F.col("msg_key").alias("key"),
-        F.col("msg_value").alias("value"),
-        partition.alias("partition"),
-    )
+    columns = [F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
+    if SEND_POSITION in records.columns:
+        # Kafka scatters records without a key, which would lose their order.
+        columns.append(F.when(F.isnull("msg_key"), 0).alias("partition"))
+    return records.select(*columns)

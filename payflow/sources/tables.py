@@ -29,9 +29,11 @@ class Table:
         """The whole table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read_stream(
+        self, spark: SparkSession, data_dir: str, max_bytes_per_batch: int | None = None
+    ) -> DataFrame:
         """The table as a stream: its present files first, then any that are added."""
-        return parquet_stream(spark, self.path(data_dir), self.schema)
+        return parquet_stream(spark, self.path(data_dir), self.schema, max_bytes_per_batch)
 
 
 PAYMENT_MESSAGES = Table("payment_messages", schemas.MESSAGE)

@@ -20,6 +20,10 @@ SEND_POSITION = "send_position"
 class Topic(Sink):
     """A sink for ``msg_key``, ``msg_value`` records that can be read back as a stream."""
 
+    def for_another_query(self, name: str) -> Topic:
+        """The topic as a further query of the same job should read it."""
+        return self
+
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now, with partition, offset and record timestamp."""
@@ -29,10 +33,14 @@ class Topic(Sink):
         """The topic's messages as a stream."""
 
     @abstractmethod
-    def send_in_order(self, records: DataFrame) -> None:
-        """Publish records so that each key's lie in one partition, in ``send_position`` order.
+    def send_once(self, records: DataFrame, name: str) -> None:
+        """Publish records, unless that was done under this name before."""
+
+    @abstractmethod
+    def send_in_order(self, records: DataFrame, name: str) -> None:
+        """Like ``send_once``, with each key's records in one partition in ``send_position`` order.
 
-        Positions must run from 1 without gaps.
+        Positions must run from 1 without gaps. A call after a stop goes on where that one ended.
         """
 
 
@@ -55,15 +63,18 @@ class FolderTopic(Topic):
         return parquet_stream(spark, self.path, MESSAGE, self.max_bytes_per_batch)
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._files.write(self._as_messages(rows, F.lit(None)))
+        self._files.write(self._as_messages(rows, F.lit(None)), batch_id)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._files.writer(self._as_messages(stream, F.lit(None)))
 
-    def send_in_order(self, records: DataFrame) -> None:
+    def send_once(self, records: DataFrame, name: str) -> None:
+        self._files.append_once(self._as_messages(records, F.lit(None)), name)
+
+    def send_in_order(self, records: DataFrame, name: str) -> None:
         offset = F.col(SEND_POSITION) + self._last_offset(records.sparkSession)
         messages = self._as_messages(records, offset)
-        self._files.write(messages.sortWithinPartitions("partition_id", "msg_offset"))
+        self._files.append_once(messages.sortWithinPartitions("partition_id", "msg_offset"), name)
 
     @property
     def _files(self) -> FileSink:

@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full address of a path, however it was spelled."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
     files, location = _resolve(spark, path)

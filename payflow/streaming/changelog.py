@@ -1,20 +1,22 @@
 """The running count per customer as a stream of inserts, retractions and updates.
 
 Update mode only gives a key's new value. A consumer that adds counts up, instead of storing them
-by key, also needs the old value withdrawn, so the counts are carried as a table here.
+by key, also needs the old value withdrawn, so the counts are carried as a table here. A batch
+writes and shuffles only the customers that it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow.reports.customers import count_changes
-from payflow.schemas import CUSTOMER_COUNT, INSTANT, TEXT, WHOLE, record
-from payflow.sinks import Sink
+from payflow.schemas import INSTANT, TEXT, WHOLE, record
+from payflow.sinks import Fold, Sink
 from payflow.sinks.commits import CommitFolder
 from payflow.streaming.run import RunningJob, StreamRun
 from payflow.streaming.steps import Carried, StatefulStep
+from payflow.streaming.totals import IS_NEW, add_totals
 
 COUNT_CHANGE = record(customer_id=TEXT, change_kind=TEXT, total_count=WHOLE, changed_at=INSTANT)
 
@@ -33,22 +35,22 @@ class _ChangelogStep(StatefulStep):
     def advance(
         self, batch: DataFrame, before: Carried, store: CommitFolder
     ) -> tuple[DataFrame, Carried]:
-        carried = store.read_parts(before.parts_for("counts"), CUSTOMER_COUNT)
-        earlier = F.zeroifnull(F.sum("total_count"))
-        counts = (
-            batch.unionByName(carried, allowMissingColumns=True)
-            .groupBy("customer_id")
-            .agg(
-                earlier.alias("earlier_count"),
-                (earlier + F.count_if(F.isnull("total_count"))).alias("total_count"),
-                F.max("arrived_at").alias("changed_at"),
-            )
+        count = F.sum("total_count")
+        added = batch.groupBy("customer_id").agg(
+            F.count("*").alias("total_count"), F.max("arrived_at").alias("changed_at")
         )
-        part = store.add_part(counts)
-        old, new = F.col("earlier_count"), F.col("total_count")
-        changes = (
-            store.read_parts([part], counts.schema)
-            .where(new > old)
-            .select("customer_id", count_changes(old, new), "changed_at")
+        fold = Fold(["customer_id"], {"total_count": count, "changed_at": F.max("changed_at")})
+        touched, parts = add_totals(added, fold, before.parts_for("counts"), store)
+
+        def of_batch(column: str) -> Column:
+            return F.max(F.when(F.col(IS_NEW), F.col(column)))
+
+        counts = touched.groupBy("customer_id").agg(
+            (count - of_batch("total_count")).alias("old"),
+            count.alias("new"),
+            of_batch("changed_at").alias("changed_at"),
+        )
+        changes = counts.where(F.isnotnull("old")).select(
+            "customer_id", count_changes(F.col("old"), F.col("new")), "changed_at"
         )
-        return changes, Carried({"counts": [part]})
+        return changes, Carried({"counts": parts})

@@ -1,177 +1,246 @@
 """Daily totals that wait for the slowest partition of a topic.
 
 Spark's watermark follows the fastest row of a source, so a partition that lags loses its rows
-unless every day waits for a generous delay. Here each partition has its own event time, and a day
-closes once all partitions that are still talking have moved past it.
-
-Broker time (``arrived_at``) is divided into ticks as long as the idle timeout, and the partitions
-are compared at the end of each tick. One without a message in the tick has been silent for the
-whole timeout and is ignored. Since ticks come from the data, a replay drops the same rows as the
-live run did, wherever its batches are cut, as long as batches follow broker time.
+unless every day waits for a generous delay. Here each partition has its own clock, the latest day
+that it has shown. The watermark rises to the least clock among the partitions that have had a
+message within the idle timeout, or to the greatest clock if none has. A row is late if the
+watermark had passed its day before it arrived.
+
+All of this is judged in broker time (``arrived_at``), and only up to the time to which every
+partition has been read; later rows wait. So a partition that is merely read later is not taken for
+silent, and the result does not depend on where batches are cut.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payflow import storage
 from payflow.codecs.transactions import inspect_transactions
 from payflow.functions.money import absolute_total
-from payflow.functions.nulls import present
-from payflow.functions.time import DAY, SECOND, micros, period_number, wall_clock
+from payflow.functions.time import DAY, SECOND, UTC, floor_div, micros, period_number, wall_clock
 from payflow.operators.event_time import END_OF_TIME_MICROS
-from payflow.schemas import DAILY_TOTAL, INSTANT, MONEY, WHOLE, record
+from payflow.schemas import DAILY_TOTAL, INSTANT, MONEY, TRANSACTION, WHOLE, record
 from payflow.sinks import Sink
 from payflow.sinks.commits import CommitFolder
 from payflow.streaming.run import RunningJob, StreamRun
 from payflow.streaming.steps import Carried, StatefulStep
 
-_log = logging.getLogger(__name__)
-
-IDLE_TIMEOUT = 5 * SECOND
 CLOSED_DAY = record(DAILY_TOTAL, closed_at=INSTANT)
-
-_SUBTOTAL = record(
-    tick=WHOLE, partition_id=WHOLE, day=WHOLE, total_amount=MONEY, total_count=WHOLE, rows=WHOLE
+LATE_TRANSACTION = record(
+    record(partition_id=WHOLE, msg_offset=WHOLE, arrived_at=INSTANT), TRANSACTION
 )
+
+_OPEN_DAY = record(day=WHOLE, total_amount=MONEY, total_count=WHOLE)
 _BEFORE_ALL = -END_OF_TIME_MICROS
 
 
+@dataclass(frozen=True)
+class PartitionClock:
+    """When days close.
+
+    Attributes:
+        zone: whose midnights bound the days.
+        idle_timeout: a partition that has been silent for longer holds no day open.
+        backlog_batches: a partition that is absent from this many batches in a row is taken to have
+            had no backlog before them. One suits Kafka, where a batch reads from every backlog.
+        partitions: how many the topic has. Without it, days also wait that long for unseen ones.
+    """
+
+    zone: str = UTC
+    idle_timeout: timedelta = 5 * SECOND
+    backlog_batches: int = 1
+    partitions: int | None = None
+
+
 def start_partition_aware_daily_totals(
-    messages: DataFrame, output: Sink, run: StreamRun, idle_timeout: timedelta = IDLE_TIMEOUT
+    messages: DataFrame,
+    output: Sink,
+    run: StreamRun,
+    clock: PartitionClock = PartitionClock(),
+    *,
+    late: Sink | None = None,
+    columns: Sequence[str] = CLOSED_DAY.names,
 ) -> RunningJob:
-    """Append each UTC day's totals once, and drop and log the rows that come after that.
+    """Append ``columns`` of each day's totals once. Rows that come after that go to ``late``.
 
     ``closed_at`` is the broker time at which the day closed, or null if the end of input closed it.
     """
     # Any message shows that its partition is alive, even one that cannot be read.
-    arrivals = inspect_transactions(messages).select(
-        "partition_id",
-        "arrived_at",
-        "amount",
-        F.when(F.col("is_object"), period_number("created_at", DAY)).alias("day"),
-    )
-    step = _PartitionClockStep(run.step_folder, output, idle_timeout)
+    local_day = period_number(F.from_utc_timestamp("created_at", clock.zone), DAY)
+    day = F.when(F.col("is_object"), local_day).alias("day")
+    arrivals = inspect_transactions(messages).select(*LATE_TRANSACTION.names, day)
+    step = _PartitionClockStep(run.step_folder, output, late, clock, columns)
     return run.start(run.clock.with_end_marker(arrivals, "arrived_at"), step)
 
 
 @dataclass(frozen=True)
 class _Progress:
-    """The latest day that each partition has reached, and the first day that is still open."""
+    """What is carried besides tables. Times are microseconds of broker time."""
 
-    reached: Sequence[tuple[int, int]] = ()
+    judged_until: int = _BEFORE_ALL
     first_open_day: int = _BEFORE_ALL
-
-    def advanced(self, latest_days: Iterable[tuple[int, int]], passed: Iterable[int]) -> _Progress:
-        """After partitions showed these days and the slowest was in the ``passed`` ones."""
-        reached = dict(sorted(map(tuple, [*self.reached, *latest_days])))
-        return _Progress(list(reached.items()), max([self.first_open_day, *passed]))
+    # Partition, clock and latest message, as of ``judged_until``.
+    clocks: Sequence[Sequence[int | None]] = ()
+    # Partition, latest message read, and for how many batches it has been absent since.
+    read: Sequence[Sequence[int]] = ()
+    # The latest message of all after each of the last batches, oldest first.
+    fronts: Sequence[int] = ()
+    # The latest message in each part that has rows yet to be judged.
+    waiting: Mapping[str, int] = field(default_factory=dict)
 
 
 class _PartitionClockStep(StatefulStep):
-    """Works on subtotals per tick, partition and day, whose number the calendar bounds.
-
-    Carried are the ``_Progress`` and the subtotals of the unfinished tick and of the open days.
-    """
-
-    def __init__(self, folder: str, output: Sink, tick: timedelta) -> None:
-        super().__init__(folder, output)
-        self._tick = tick
+    """Works out when days closed from a few rows per partition and timeout, then sums the days."""
+
+    def __init__(
+        self,
+        folder: str,
+        output: Sink,
+        late: Sink | None,
+        clock: PartitionClock,
+        columns: Sequence[str],
+    ) -> None:
+        super().__init__(folder, output, late)
+        self._clock = clock
+        self._timeout = micros(clock.idle_timeout)
+        self._columns = columns
 
     def advance(
         self, batch: DataFrame, before: Carried, store: CommitFolder
-    ) -> tuple[DataFrame, Carried]:
-        tick, day = F.col("tick"), F.col("day")
-        parts = [store.add_part(self._subtotals(batch)), *before.parts_for("open")]
-        subtotals = store.read_parts(parts, _SUBTOTAL)
-        current_tick = subtotals.agg(F.coalesce(F.max(tick), F.lit(_BEFORE_ALL))).first()[0]
-        input_has_ended = current_tick == END_OF_TIME_MICROS // micros(self._tick)
-        finished = subtotals.where(tick < current_tick)
-
-        progress = _Progress(**before.facts)
-        advances = _advances_of_slowest(finished, dict(progress.reached))
-        closing_tick = _closing_tick(advances)
-        late = (day < progress.first_open_day) | (tick > closing_tick).eqNullSafe(True)
-        days = _summed(finished.where(day.isNotNull() & ~late))
-        closes = closing_tick.isNotNull() | F.lit(input_has_ended)
-
-        partitions = _per_partition(finished, late)
-        if late_rows := sum(row.late_rows for row in partitions):
-            _log.warning("dropped %d rows of days that had already closed", late_rows)
-        progress = progress.advanced(
-            [(row.partition_id, row.latest_day) for row in partitions],
-            passed=[END_OF_TIME_MICROS] if input_has_ended else advances,
+    ) -> tuple[DataFrame | None, Carried]:
+        known, at, day = _Progress(**before.facts), F.unix_micros("arrived_at"), F.col("day")
+        part = store.add_part(batch)
+        new = store.read_parts([part], batch.schema)
+        brought = dict(new.groupBy("partition_id").agg(F.max(at)).collect())
+        has_ended = brought.pop(None, None) == END_OF_TIME_MICROS
+        read, fronts, complete_until = self._reading(known, brought)
+        horizon = max(known.judged_until, fronts[-1] if has_ended else complete_until)
+
+        waited = store.read_parts(known.waiting, batch.schema).where(at > known.judged_until)
+        due = new.unionByName(waited).where(at <= horizon)
+        spans = storage.materialize(self._spans(due, known.clocks), "spans")
+        advances = self._advances(spans, known.judged_until, horizon)
+        is_late = (day < known.first_open_day) | (at > _closing_time(advances)).eqNullSafe(True)
+        added = self._sums_in_time(due.where(day.isNotNull()), is_late)
+
+        first_open = max([END_OF_TIME_MICROS if has_ended else known.first_open_day, *advances])
+        days = (
+            store.read_parts(before.parts_for("open"), _OPEN_DAY)
+            .unionByName(added)
+            .groupBy("day")
+            .agg(*(F.sum(name).alias(name) for name in ("total_amount", "total_count")))
         )
-
-        open_days = days.where(~closes).withColumn("tick", F.lit(_BEFORE_ALL))
-        unfinished = subtotals.where(tick == current_tick)
-        still_open = store.add_part(unfinished.unionByName(open_days, allowMissingColumns=True))
-        closed_days = self._closed_days(days.where(closes), closing_tick)
-        return closed_days, Carried({"open": [still_open]}, asdict(progress))
-
-    def _subtotals(self, arrivals: DataFrame) -> DataFrame:
-        tick = period_number("arrived_at", self._tick).alias("tick")
-        return arrivals.groupBy(tick, "partition_id", "day").agg(
+        ends = {**known.waiting, part: max(brought.values(), default=_BEFORE_ALL)}
+        waiting = {name: latest for name, latest in ends.items() if latest > horizon}
+        clocks = spans.groupBy("partition_id").agg(F.max("clock"), F.max("last")).collect()
+        progress = _Progress(horizon, first_open, [*map(list, clocks)], read, fronts, waiting)
+        parts = {"open": [store.add_part(days.where(day >= first_open))], "waiting": list(waiting)}
+        closed = _with_bounds(days.where(day < first_open), _closing_time(advances))
+        output = closed.select(*self._columns) if first_open > known.first_open_day else None
+        return output, Carried(parts, asdict(progress))
+
+    def _sums_in_time(self, rows: DataFrame, is_late: Column) -> DataFrame:
+        """The days' totals of the rows that are not late. The others are set aside."""
+        sums = rows.groupBy("day", is_late.alias("is_late")).agg(
             absolute_total().alias("total_amount"),
             F.count("amount").alias("total_count"),
             F.count("*").alias("rows"),
         )
-
-    def _closed_days(self, days: DataFrame, closing_tick: Column) -> DataFrame:
-        def midnight(day: Column) -> Column:
-            return wall_clock(F.timestamp_micros(day * micros(DAY)))
-
-        return days.select(
-            midnight(F.col("day")).alias("window_start"),
-            midnight(F.col("day") + 1).alias("window_end"),
-            "total_amount",
-            "total_count",
-            F.timestamp_micros((closing_tick + 1) * micros(self._tick)).alias("closed_at"),
+        sums = storage.materialize(sums, "days")
+        late_rows = sums.where("is_late").agg(F.sum("rows")).first()[0]
+        self.set_aside(rows.where(is_late).drop("day"), late_rows or 0)
+        return sums.where("NOT is_late").select(*_OPEN_DAY.names)
+
+    def _reading(self, known: _Progress, brought: Mapping[int, int]) -> tuple[list, list, int]:
+        """The new ``read`` and ``fronts``, and the time before which all has been read."""
+        read = {partition: (latest, absent + 1) for partition, latest, absent in known.read}
+        read |= {partition: (latest, 0) for partition, latest in brought.items()}
+        patience = self._clock.backlog_batches
+        fronts = [*[_BEFORE_ALL] * (patience + 1), *known.fronts]
+        fronts = [*fronts, max([fronts[-1], *brought.values()])][-patience - 1 :]
+        complete = [
+            max(latest, fronts[0]) if absent >= patience else latest
+            for latest, absent in read.values()
+        ]
+        if self._clock.partitions is None or len(read) < self._clock.partitions:
+            complete.append(fronts[0])
+        return [[partition, *state] for partition, state in read.items()], fronts, min(complete)
+
+    def _spans(self, arrivals: DataFrame, clocks: Sequence[Sequence[int | None]]) -> DataFrame:
+        """The times, from ``first`` up to ``until``, in which a partition is awake at a ``clock``.
+
+        Messages in one tick of the timeout's length leave no silence between them, so only the
+        first and last of each are kept. The calendar thus bounds what is sorted per partition.
+        """
+        at = F.unix_micros("arrived_at")
+        marks = arrivals.groupBy("partition_id", "day", floor_div(at, self._timeout).alias("tick"))
+        marks = marks.agg(F.min(at).alias("first"), F.max(at).alias("last")).drop("tick")
+        if clocks:
+            partitions, days, latest = (pa.array(column, pa.int64()) for column in zip(*clocks))
+            earlier = pa.table([partitions, days, latest, latest], names=marks.columns)
+            marks = marks.union(arrivals.sparkSession.createDataFrame(earlier))
+
+        in_order = Window.partitionBy("partition_id").orderBy("first", F.desc("day"))
+        marks = marks.withColumns(
+            {
+                "clock": F.max("day").over(in_order),
+                "idle_after": F.max("last").over(in_order) + self._timeout,
+                "next": F.lead("first", default=END_OF_TIME_MICROS).over(in_order),
+            }
+        )
+        moved = ~F.col("clock").eqNullSafe(F.lag("clock").over(in_order))
+        return marks.withColumns({"until": F.least("next", "idle_after"), "moved": moved})
+
+    def _advances(self, spans: DataFrame, start: int, end: int) -> dict[int, int]:
+        """For each day that the watermark took between two times, the moment after which it did.
+
+        It can only rise when a clock moves or a partition falls idle, so only those are looked at.
+        """
+        spans, moment = spans.where(F.isnotnull("clock")), F.col("moment")
+        first_shown = _lookup(dict(spans.groupBy("clock").agg(F.min("first")).collect()))
+        greatest = F.array_max(F.map_keys(F.map_filter(first_shown, lambda _, at: at <= moment)))
+
+        events = F.expr("array(if(moved, first, NULL), if(idle_after < next, idle_after, NULL))")
+        moments = spans.select(F.explode(F.array_compact(events)).alias("moment"))
+        moments = moments.select(F.greatest(moment, F.lit(start)).alias("moment")).distinct()
+        moments = moments.where(moment < end).withColumn("tick", floor_div(moment, self._timeout))
+        ticks = F.sequence(*(floor_div(F.col(edge), self._timeout) for edge in ("first", "until")))
+        covers = F.expr("tick = span_tick AND first <= moment AND moment < until")
+        return dict(
+            moments.join(spans.withColumn("span_tick", F.explode(ticks)), covers, "left")
+            .groupBy("moment")
+            .agg(F.min("clock").alias("slowest"))
+            .groupBy(F.coalesce("slowest", greatest))
+            .agg(F.min("moment"))
+            .collect()
         )
 
 
-def _per_partition(subtotals: DataFrame, late: Column) -> list[Row]:
-    """Each partition's latest day and number of late rows."""
-    late_rows = F.sum(F.when(late, F.col("rows")).otherwise(0))
-    return (
-        subtotals.where(present("partition_id", "day"))
-        .groupBy("partition_id")
-        .agg(F.max("day").alias("latest_day"), late_rows.alias("late_rows"))
-        .collect()
-    )
-
-
-def _advances_of_slowest(subtotals: DataFrame, reached: dict[int, int]) -> dict[int, int]:
-    """For each day that the slowest talking partition was in, the first such tick."""
-    so_far = F.max("day").over(Window.partitionBy("partition_id").orderBy("tick"))
-    at_start = F.try_element_at(_lookup(reached), F.col("partition_id"))
-    return dict(
-        subtotals.where(F.isnotnull("partition_id"))
-        .withColumn("reached", F.greatest(so_far, at_start, F.lit(_BEFORE_ALL)))
-        .groupBy("tick")
-        .agg(F.min("reached").alias("slowest"))
-        .groupBy("slowest")
-        .agg(F.min("tick"))
-        .collect()
-    )
-
-
-def _closing_tick(advances: dict[int, int]) -> Column:
-    """The first tick at whose end the slowest partition was past the row's day, or null."""
-    later_days = F.map_filter(_lookup(advances), lambda slowest, _: slowest > F.col("day"))
-    return F.array_min(F.map_values(later_days))
+def _closing_time(advances: Mapping[int, int]) -> Column:
+    """The moment after which the watermark was past the row's day, or null."""
+    closing = F.when(F.lit(False), F.lit(None).cast(WHOLE))
+    passed = _BEFORE_ALL
+    for watermark in sorted(advances, key=advances.get):
+        if watermark > passed:
+            closing, passed = closing.when(F.col("day") < watermark, advances[watermark]), watermark
+    return closing
 
 
-def _lookup(pairs: dict[int, int]) -> Column:
+def _lookup(pairs: Mapping[int, int]) -> Column:
     keys, values = (F.lit(list(side)).cast("array<bigint>") for side in (pairs, pairs.values()))
     return F.map_from_arrays(keys, values)
 
 
-def _summed(subtotals: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("total_amount", "total_count", "rows")]
-    return subtotals.groupBy("day").agg(*sums)
+def _with_bounds(days: DataFrame, closing_time: Column) -> DataFrame:
+    def midnight(day: Column) -> Column:
+        return wall_clock(F.timestamp_micros(day * micros(DAY)))
+
+    bounds = {"window_start": midnight(F.col("day")), "window_end": midnight(F.col("day") + 1)}
+    return days.withColumns(bounds | {"closed_at": F.timestamp_micros(closing_time)})

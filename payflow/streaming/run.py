@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from payflow import storage
 from payflow.functions.time import interval
@@ -16,6 +18,8 @@ from payflow.session import settings_in_force
 from payflow.sinks import Sink
 from payflow.sources.replay import Replay
 
+_log = logging.getLogger(__name__)
+
 # Used unless the session says otherwise. RocksDB keeps state off the heap, and with a changelog a
 # batch uploads what it changed rather than a snapshot. Counting the state's rows for the progress
 # report would cost an extra lookup per write, which halves throughput.
@@ -37,6 +41,11 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
 # Windows close in the batch after the one that moved the watermark, even if no new rows come.
 _REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 _POLL_SECONDS = 1
+_END_OF_INPUT = "end-of-input"
+
+
+class InputAfterEnd(RuntimeError):
+    """Rows reached a job whose input had been declared finished, so they count nowhere."""
 
 
 @dataclass(frozen=True)
@@ -44,18 +53,33 @@ class RunningJob:
     """The started queries of one job. Leaving a ``with`` block stops them."""
 
     queries: tuple[StreamingQuery, ...]
+    _reviewed: dict[str, str] = field(default_factory=dict, init=False, repr=False)
+
+    def and_start(self, other: Callable[[], RunningJob]) -> RunningJob:
+        """This job with further queries. If they fail to start, it is stopped."""
+        try:
+            return RunningJob(self.queries + other().queries)
+        except Exception:
+            self.stop()
+            raise
 
     def wait(self) -> RunningJob:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        """Block until all queries have ended. If one fails, stop the others and raise its error.
+
+        Batches that drop late rows are logged, and rows after the end of input raise.
+        """
         with self:
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
-                pass
+            ended = False
+            while not ended:
+                ended = all([query.awaitTermination(_POLL_SECONDS) for query in self.queries])
+                self._review_batches()
         return self
 
     def catch_up(self) -> None:
         """Block until everything that the sources hold now has been processed."""
         for query in self.queries:
             query.processAllAvailable()
+        self._review_batches()
 
     def stop(self) -> None:
         """Stop all queries. The next start resumes from their saved progress."""
@@ -68,15 +92,17 @@ class RunningJob:
 
     def late_groups_dropped(self) -> int:
         """How often a recent batch held rows for a window and key that had already closed."""
-        return sum(
-            operator.numRowsDroppedByWatermark
-            for query in self.queries
-            for batch in query.recentProgress
-            for operator in batch.stateOperators
-        )
+        return sum(_dropped_in(batch) for query in self.queries for batch in query.recentProgress)
 
-    def __add__(self, other: RunningJob) -> RunningJob:
-        return RunningJob(self.queries + other.queries)
+    def _review_batches(self) -> None:
+        for query in self.queries:
+            latest, reviewed = query.lastProgress, self._reviewed.get(query.runId, "")
+            if latest is None or latest.timestamp == reviewed:
+                continue
+            for batch in query.recentProgress:
+                if batch.timestamp > reviewed:
+                    self._reviewed[query.runId] = batch.timestamp
+                    _review(batch)
 
     def __enter__(self) -> RunningJob:
         return self
@@ -105,7 +131,7 @@ class StreamRun:
     @property
     def clock(self) -> EventClock:
         """The clock that closes this job's windows."""
-        return EventClock(self.lateness, f"{self.checkpoint}/end-of-input")
+        return EventClock(self.lateness, f"{self.checkpoint}/{_END_OF_INPUT}")
 
     @property
     def step_folder(self) -> str:
@@ -129,9 +155,16 @@ class StreamRun:
         Works on a running job and on one that is started later. If the source limits the size of
         a batch, the job must have caught up first, as ``finish`` ensures. This cannot be undone.
         """
-        marker = f"{self.clock.end_marker_folder}/marker"
-        if not storage.exists(spark, marker):
-            storage.publish_json(spark, marker, "end of input")
+        if not self.has_ended(spark):
+            storage.publish_json(spark, f"{self.clock.end_marker_folder}/marker", "end of input")
+
+    def has_ended(self, spark: SparkSession) -> bool:
+        """Whether the input has been declared finished."""
+        return bool(storage.names_in(spark, self.clock.end_marker_folder))
+
+    def query_id(self, spark: SparkSession, name: str = "main") -> str:
+        """A started query's id, which belongs to the checkpoint and not to its path."""
+        return storage.read_json(spark, f"{self.checkpoint}/{name}/metadata")["id"]
 
     def finish(self, spark: SparkSession, job: Callable[[], RunningJob]) -> None:
         """Run a job over everything its source holds, then end the input and run it once more."""
@@ -144,7 +177,8 @@ class StreamRun:
     def play(self, replay: Replay, job: Callable[[DataFrame], RunningJob], *, ends: bool) -> None:
         """Run a job over a replay, stopping after each delivery and resuming for the next.
 
-        With ``ends``, the last delivery is also the end of input.
+        With ``ends``, the last delivery is also the end of input. A replay brings each delivery
+        as one batch, so the end marker cannot overtake any row.
         """
         for name in replay.releases():
             if ends and name == replay.names[-1]:
@@ -159,3 +193,20 @@ class StreamRun:
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings | _REQUIRED_SETTINGS
+
+
+def _dropped_in(batch: StreamingQueryProgress) -> int:
+    return sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+
+
+def _review(batch: StreamingQueryProgress) -> None:
+    had_ended = any(
+        source.description.endswith(f"/{_END_OF_INPUT}]") and "logOffset" in str(source.startOffset)
+        for source in batch.sources
+    )
+    if had_ended and batch.numInputRows:
+        raise InputAfterEnd(
+            f"{batch.numInputRows} rows came after the end of input; start with a new checkpoint"
+        )
+    if dropped := _dropped_in(batch):
+        _log.warning("batch %d dropped late rows of %d closed windows", batch.batchId, dropped)

@@ -7,16 +7,19 @@ hand instead, including the operators that split hot keys.
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from payflow import storage
 from payflow.sinks.base import Sink, drain
 from payflow.sinks.commits import CommitFolder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Carried:
@@ -40,17 +43,29 @@ class StatefulStep(Sink):
     Output is written before the state is committed, both under the batch's id. After a failure
     the batch is worked again from the same state, so an idempotent sink such as ``BatchLog`` gets
     every row exactly once.
+
+    A process removes the parts that it wrote once they are no longer needed. Those of earlier
+    processes are no longer read either, and ``superseded_state`` lists them for a retention job.
     """
 
-    def __init__(self, folder: str, output: Sink) -> None:
+    def __init__(self, folder: str, output: Sink, late: Sink | None = None) -> None:
         self._folder = folder
         self._output = output
+        self._late = late
+        self._batch_id = 0
 
     @abstractmethod
     def advance(
         self, batch: DataFrame, before: Carried, store: CommitFolder
-    ) -> tuple[DataFrame, Carried]:
-        """The batch's output rows and the state after it."""
+    ) -> tuple[DataFrame | None, Carried]:
+        """The batch's output rows, if it has any, and the state after it."""
+
+    def set_aside(self, rows: DataFrame, count: int) -> None:
+        """Log that this many rows of the batch came too late, and send them to their sink."""
+        if count:
+            _log.warning("batch %d: %d rows came too late", self._batch_id, count)
+            if self._late:
+                self._late.write(rows, self._batch_id)
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if batch_id is None:
@@ -60,12 +75,21 @@ class StatefulStep(Sink):
         if store.has_note(batch_id):
             drain(rows)
             return
-        before = Carried(**store.note(batch_id - 1))
+        self._batch_id, before = batch_id, Carried(**store.note(batch_id - 1))
         with storage.scratch_space(spark):
             output, after = self.advance(rows, before, store)
-            self._output.write(output, batch_id)
+            if output is not None:
+                self._output.write(output, batch_id)
         store.commit(batch_id, asdict(after))
 
         storage.discard(spark, store.note_path(batch_id - 1))
         for name in (before.all_parts() | store.added_parts) - after.all_parts():
             storage.discard(spark, store.part_path(name))
+
+
+def superseded_state(spark: SparkSession, folder: str) -> list[str]:
+    """The parts and notes in a step's folder that can be removed while its job is stopped."""
+    store = CommitFolder(spark, folder)
+    *earlier, latest = store.note_numbers() or [-1]
+    unused = set(store.part_names()) - Carried(**store.note(latest)).all_parts()
+    return [*map(store.note_path, earlier), *map(store.part_path, sorted(unused))]

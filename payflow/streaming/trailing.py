@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from payflow import storage
 from payflow.functions.time import micros
 from payflow.operators.event_time import END_OF_TIME_MICROS
 from payflow.operators.trailing import CHANGE_AT, TrailingFrame
@@ -17,9 +16,8 @@ from payflow.sinks.commits import CommitFolder
 from payflow.streaming.run import RunningJob, StreamRun
 from payflow.streaming.steps import Carried, StatefulStep
 
-_log = logging.getLogger(__name__)
-
 _COUNTED = "_counted"
+_IN_TIME = "_in_time"
 
 
 def start_trailing_totals(
@@ -31,14 +29,21 @@ def start_trailing_totals(
     columns: list[Column | str],
     counted: Column,
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    late: Sink | None = None,
+    waits_for_ties: bool = True,
 ) -> RunningJob:
     """Emit ``columns`` of each counted row once, with its frame's totals, after its time passed.
 
     All rows move event time, counted or not. ``finish`` is applied to each batch of results; rows
-    with the same time are always in the same batch.
+    with the same time are always in the same batch. Counted rows whose time has passed join no
+    frame, and their ``columns`` go to ``late``.
+
+    Without ``waits_for_ties`` a row is emitted as soon as event time reaches it, and a later
+    batch's row of that very time is late.
     """
+    delay = None if run.lateness is None else micros(run.lateness) - (not waits_for_ties)
     flagged = rows.select(*columns, counted.alias(_COUNTED))
-    step = _TrailingStep(run.step_folder, output, frame, run.lateness, finish)
+    step = _TrailingStep(run.step_folder, output, late, frame, delay, finish)
     return run.start(run.clock.with_end_marker(flagged, frame.time), step)
 
 
@@ -55,13 +60,14 @@ class _TrailingStep(StatefulStep):
         self,
         folder: str,
         output: Sink,
+        late: Sink | None,
         frame: TrailingFrame,
-        lateness: timedelta | None,
+        delay_micros: int | None,
         finish: Callable[[DataFrame], DataFrame],
     ) -> None:
-        super().__init__(folder, output)
+        super().__init__(folder, output, late)
         self._frame = frame
-        self._lateness = lateness
+        self._delay_micros = delay_micros
         self._finish = finish
 
     def advance(
@@ -71,13 +77,13 @@ class _TrailingStep(StatefulStep):
         start = before.facts.get("horizon", -END_OF_TIME_MICROS)
         time_ranges = dict(before.facts.get("time_ranges", {}))
 
-        seen = self._times_in(batch, start)
-        if seen.late_rows:
-            _log.warning("dropped %d rows whose time had already passed", seen.late_rows)
-        in_time = F.col(_COUNTED) & (F.unix_micros(frame.time) >= start)
-        admitted = batch.where(in_time).drop(_COUNTED)
+        marked = self._marked(batch, start)
+        new_part = store.add_part(marked)
+        arrived = store.read_parts([new_part], marked.schema)
+        seen = self._times_in(arrived)
+        self.set_aside(arrived.where(~F.col(_IN_TIME)).drop(_IN_TIME), seen.late_rows)
         if seen.first is not None:
-            time_ranges[store.add_part(admitted)] = (seen.first, seen.last)
+            time_ranges[new_part] = (seen.first, seen.last)
         end = max(start, self._horizon_at(seen.latest))
 
         lifetime = frame.lifetime_micros
@@ -86,10 +92,11 @@ class _TrailingStep(StatefulStep):
             for part, (first, last) in time_ranges.items()
             if any(first + delay < end and last + delay >= start for delay in (0, lifetime))
         ]
-        changes = frame.changes(store.read_parts(active, admitted.schema))
+        history = store.read_parts(active, marked.schema).where(_IN_TIME).drop(_IN_TIME)
+        changes = frame.changes(history)
         due = changes.where((F.col(CHANGE_AT) >= start) & (F.col(CHANGE_AT) < end))
         opening = store.read_parts(before.parts_for("balances"), frame.balances(due).schema)
-        applied = due.unionByName(opening, allowMissingColumns=True)
+        applied = storage.materialize(due.unionByName(opening, allowMissingColumns=True), "changes")
 
         needed = {part: times for part, times in time_ranges.items() if times[1] + lifetime >= end}
         balances = [store.add_part(frame.balances(applied))] if needed else []
@@ -99,20 +106,27 @@ class _TrailingStep(StatefulStep):
         )
         return self._finish(frame.totals_from(applied)), after
 
-    def _times_in(self, batch: DataFrame, horizon: int) -> Row:
+    def _marked(self, batch: DataFrame, horizon: int) -> DataFrame:
+        """The rows with ``_IN_TIME``. One that is not counted keeps nothing but its time."""
+        time, counted = self._frame.time, F.col(_COUNTED)
+        rows = batch.withColumn(_IN_TIME, F.unix_micros(time) >= horizon)
+        blanked = {name: F.when(counted, F.col(name)) for name in rows.columns if name != time}
+        return rows.withColumns(blanked).drop(_COUNTED)
+
+    def _times_in(self, marked: DataFrame) -> Row:
         at = F.unix_micros(self._frame.time)
-        admitted_at = F.when(F.col(_COUNTED) & (at >= horizon), at)
-        return batch.agg(
+        admitted_at = F.when(F.col(_IN_TIME), at)
+        return marked.agg(
             F.max(at).alias("latest"),
             F.min(admitted_at).alias("first"),
             F.max(admitted_at).alias("last"),
-            F.count_if(F.col(_COUNTED) & (at < horizon)).alias("late_rows"),
+            F.count_if(~F.col(_IN_TIME)).alias("late_rows"),
         ).first()
 
     def _horizon_at(self, latest: int | None) -> int:
         """The time before which nothing more is expected, given the latest time seen."""
         if latest == END_OF_TIME_MICROS:
             return latest
-        if latest is None or self._lateness is None:
+        if latest is None or self._delay_micros is None:
             return -END_OF_TIME_MICROS
-        return latest - micros(self._lateness)
+        return latest - self._delay_micros

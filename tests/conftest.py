@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
+        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the stored feeds at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,6 +71,12 @@ def table(feed):
     return stored
 
 
+@pytest.fixture
+def new_process(monkeypatch):
+    """Makes the library forget which files it has written, as it does when a process ends."""
+    return lambda: monkeypatch.setattr(storage, "_own_paths", set())
+
+
 @pytest.fixture
 def new_run(tmp_path):
     """Makes a small ``StreamRun`` with a checkpoint of its own."""

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payflow.sinks import Change, DayTable, day_table
+from payflow.session import settings_in_force
+from payflow.sinks import Change, DayTable, Fold, day_table
 from payflow.sinks.commits import CommitFolder
 from tests.support import bag, bag_of
 
@@ -16,18 +17,18 @@ SCHEMA = "key string, day date, n long"
 MONDAY, TUESDAY = date(2025, 9, 29), date(2025, 9, 30)
 
 
+def day_table_at(spark, folder, fold):
+    return DayTable(spark, f"{folder}/days", StructType.fromDDL(SCHEMA), "date", F.col("day"), fold)
+
+
 @pytest.fixture
 def days(spark, tmp_path):
-    return DayTable(spark, str(tmp_path / "days"), StructType.fromDDL(SCHEMA), "date", F.col("day"))
+    return day_table_at(spark, tmp_path, Fold(["key", "day"], {"n": F.sum("n")}))
 
 
 @pytest.fixture
 def add(days, table):
-    def merge(change, *rows):
-        combine = {"n": F.sum("n")}
-        return days.merge(table(SCHEMA, rows), change, keys=["key", "day"], combine=combine)
-
-    return merge
+    return lambda change, *rows: days.merge(table(SCHEMA, rows), change)
 
 
 def test_a_merge_rewrites_only_the_days_that_it_touches(days, add):
@@ -39,7 +40,7 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(days, add):
     )
     assert bag_of(days.read([str(TUESDAY)])) == bag(("a", TUESDAY, 2))
     assert days.day_folders()[str(TUESDAY)] == before[str(TUESDAY)]
-    assert days.superseded_folders() == [before[str(MONDAY)], before["undated"]]
+    assert days.superseded_folders() == before[str(MONDAY)] + before["undated"]
 
 
 def test_a_change_is_applied_once_even_if_a_run_stops_before_its_commit(days, add, monkeypatch):
@@ -55,11 +56,32 @@ def test_a_change_is_applied_once_even_if_a_run_stops_before_its_commit(days, ad
     assert bag_of(days.read()) == bag(("a", MONDAY, 1))
 
 
-def test_a_key_can_move_to_another_day(days, table):
-    combine = {"day": F.min("day"), "n": F.sum("n")}
+def test_adding_a_row_to_a_large_day_writes_little_and_is_folded_in_time(spark, days, table):
+    days.add(table(SCHEMA, [(str(key), MONDAY, 1) for key in range(20_000)]), Change("stream", 0))
+    (large,) = days.day_folders()[str(MONDAY)]
+    for number in range(1, 9):
+        assert days.add(table(SCHEMA, [("7", MONDAY, 10)]), Change("stream", number))
+    first, *later = days.day_folders()[str(MONDAY)]
+    assert first == large and spark.read.parquet(*later).count() == len(later) == 3
+    assert bag_of(days.read(), "n") == {(1,): 19_999, (81,): 1}
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 2_000])
+def test_stored_keys_are_sifted_before_any_shuffle(spark, wanted):
+    fold = Fold(["id"], {})
+    with settings_in_force(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = fold.matching(fold.hashed(spark.range(100_000)), spark.range(wanted))
+        assert bag_of(found, "id") == bag(*zip(range(wanted)))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan[: plan.index("Range (0, 100000")] if wanted else ""
+    assert "Exchange" not in above_scan.rpartition("BroadcastHashJoin")[2]
+
+
+def test_a_key_can_move_to_another_day(spark, table, tmp_path):
+    days = day_table_at(spark, tmp_path, Fold(["key"], {"day": F.min("day"), "n": F.sum("n")}))
     for number, day in enumerate([TUESDAY, MONDAY]):
         rows, change = table(SCHEMA, [("a", day, 1)]), Change("stream", number)
-        days.merge(rows, change, keys=["key"], combine=combine, keys_can_change_day=True)
+        days.merge(rows, change, keys_can_change_day=True)
     assert bag_of(days.read()) == bag(("a", MONDAY, 2))
     assert list(days.day_folders()) == [str(MONDAY)]
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,10 +28,11 @@ def test_settings_that_are_not_given_are_left_to_the_connector():
 def test_a_source_can_have_a_group_and_start_at_offsets():
     topic = KafkaTopic(SERVERS, "payments", consumer_group="volume", start_at={0: 7, 1: 0})
     assert topic.source_options()["kafka.group.id"] == "volume"
+    assert topic.for_another_query("bad").source_options()["kafka.group.id"] == "volume-bad"
     assert topic.source_options()["startingOffsets"] == '{"payments": {"0": 7, "1": 0}}'
 
 
-def test_credentials_reach_source_and_sink_but_no_log(tmp_path):
+def test_credentials_reach_source_and_sink(tmp_path):
     files = [tmp_path / name for name in ("key", "chain", "trusted")]
     for file in files:
         file.write_text(f"made-up {file.name}")
@@ -51,24 +56,59 @@ def test_rows_are_converted_to_and_from_the_connectors_columns(table):
     received = from_connector(table(connector, [(None, "é".encode(), 3, 9, at("09:00"))]))
     assert received.schema == MESSAGE
     assert rows_of(received) == [(3, 9, at("09:00"), None, "é")]
-    sent = to_connector(table(RECORD, [("ann", "1"), (None, "2")]))
-    assert rows_of(sent, "key", "value", "partition") == [("ann", "1", None), (None, "2", 0)]
+    records = table(RECORD, [("ann", "1"), (None, "2")])
+    assert rows_of(to_connector(records)) == [("ann", "1"), (None, "2")]
+    in_order = to_connector(records.withColumn("send_position", F.lit(1)))
+    assert rows_of(in_order, "key", "value", "partition") == [("ann", "1", None), (None, "2", 0)]
 
 
-def test_each_wave_sends_a_key_from_one_task_in_order(table, monkeypatch):
-    waves = []
+def test_waves_keep_each_keys_order_and_resume_after_a_stop(table, monkeypatch, tmp_path):
+    waves, stops = [], [False, True, False, False]
 
     def capture(_, rows):
+        if stops.pop(0):
+            raise InterruptedError("a stop made up for the test")
+        assert all(f"/wave={len(waves)}/" in file for file in rows.inputFiles())
         waves.append(rows_of(rows.select("msg_key", "send_position", F.spark_partition_id())))
 
     monkeypatch.setattr(KafkaTopic, "write", capture)
     keys = ["ann", "bob", None]
     records = [(position, keys[position % 3], "") for position in range(50, 0, -1)]
     outgoing = table("send_position long, msg_key string, msg_value string", records, files=4)
-    KafkaTopic(SERVERS, "transactions", records_per_wave=20).send_in_order(outgoing)
+    topic = KafkaTopic(SERVERS, "transactions", records_per_wave=20, sent_folder=f"{tmp_path}/sent")
+    with pytest.raises(InterruptedError):
+        topic.send_in_order(outgoing, "outbox")
+    for _ in range(2):
+        topic.send_in_order(outgoing, "outbox")
 
     assert [len(wave) for wave in waves] == [20, 20, 10]
     for key in keys:
         positions = [position for wave in waves for k, position, _ in wave if k == key]
         assert positions == sorted(position for position, k, _ in records if k == key)
         assert all(len({task for k, _, task in wave if k == key}) == 1 for wave in waves)
+
+
+# Parquet stands in for the connector: Spark logs the options of both alike.
+WRITE_WITH_CREDENTIALS = """
+import sys
+from payflow.session import build_session
+from payflow.sources import kafka
+
+logging = {"enabled": "true", "dir": sys.argv[1], "compress": "false", "rolling.enabled": "false"}
+settings = {f"spark.eventLog.{key}": value for key, value in logging.items()}
+spark = build_session(settings=settings | {"spark.master": "local[1]"})
+options = kafka.KafkaTopic.sink_options
+kafka._FORMAT = "parquet"
+kafka.KafkaTopic.sink_options = lambda topic: options(topic) | {"path": f"{sys.argv[1]}/sent"}
+credentials = kafka.PemCredentials("made-up-key", "made-up-chain", "made-up-trusted")
+topic = kafka.KafkaTopic("broker.example:9092", "payments", credentials=credentials)
+topic.write(spark.sql("SELECT 'k' AS msg_key, 'v' AS msg_value"))
+spark.stop()
+"""
+
+
+def test_the_private_key_reaches_neither_plans_nor_the_event_log(tmp_path):
+    command = [sys.executable, "-c", WRITE_WITH_CREDENTIALS, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[2], check=True, timeout=300)
+    (log,) = (file.read_text() for file in tmp_path.glob("local-*"))
+    assert "made-up-chain" in log and "made-up-key" not in log

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.errors import PySparkException
 
+from payflow import storage
 from payflow.schemas import CUSTOMER_COUNT, SchemaMismatch
 from payflow.sinks import BatchLog, CallbackSink, ConsoleSink, FileSink, MemorySink
 from tests.support import bag, bag_of, rows_of
@@ -50,3 +53,28 @@ def test_memory_refuses_a_large_result(spark):
 def test_the_console_shows_whole_values(table, capsys):
     ConsoleSink().write(table(CUSTOMER_COUNT, [("ann" * 20, 1)]))
     assert "ann" * 20 in capsys.readouterr().out
+
+
+def test_the_console_shows_every_row_of_a_batch(feed, new_run, capsys):
+    source = feed(CUSTOMER_COUNT)
+    source.deliver(*((None, number) for number in range(100)))
+    new_run().start(source.stream(), ConsoleSink()).wait()
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert printed == [{"customer_id": None, "total_count": number} for number in range(100)]
+
+
+def test_an_append_that_stops_halfway_is_completed_once(spark, table, tmp_path, monkeypatch):
+    sink, publish = FileSink(str(tmp_path / "counts"), CUSTOMER_COUNT, "json"), storage.publish
+    rows, moves = table(CUSTOMER_COUNT, [("ann", number) for number in range(3)], files=3), []
+
+    def stop_at_the_second_file(*arguments):
+        moves.append(arguments)
+        if len(moves) == 3:
+            raise InterruptedError("a stop made up for the test")
+        publish(*arguments)
+
+    monkeypatch.setattr(storage, "publish", stop_at_the_second_file)
+    with pytest.raises(InterruptedError):
+        sink.append_once(rows, "week/1")
+    assert [sink.append_once(rows, "week/1") for _ in range(2)] == [False, False]
+    assert bag_of(sink.read(spark)) == bag_of(rows)

@@ -1,21 +1,24 @@
-"""The daily jobs, and SQL over the transaction topic. Broken messages are made up for the test."""
+"""The daily jobs. Broken messages are made up for the test."""
 
 from __future__ import annotations
 
-import json
+from pathlib import Path
 
 import pytest
 
 from payflow.jobs import daily as jobs
-from payflow.jobs.sql import declare_transactions, start_sql
+from payflow.jobs.publish import REJECTED_TRANSACTION
 from payflow.reports.daily import totals_per_day
-from payflow.schemas import MESSAGE, TRANSACTION_EVENT, SchemaMismatch
-from payflow.sinks import MemorySink
+from payflow.schemas import MESSAGE, OUTBOX_TRANSACTION, TRANSACTION_EVENT, SchemaMismatch
+from payflow.sinks import FileSink
+from payflow.sources.topics import FolderTopic
+from payflow.streaming.run import InputAfterEnd
 from tests.support import (
     NO_LATENESS,
     at,
     bag,
     bag_of,
+    created,
     messages,
     midnight,
     money,
@@ -24,10 +27,6 @@ from tests.support import (
 )
 
 
-def created(time, amount, **others):
-    return json.dumps({"createdAt": time.isoformat(), "amount": amount} | others)
-
-
 def test_each_day_is_inserted_once_as_a_json_line(spark, feed, new_run, tmp_path):
     source, run, folder = feed(MESSAGE), new_run(lateness=NO_LATENESS), tmp_path / "daily"
     output = jobs.daily_json_table(str(folder))
@@ -77,33 +76,39 @@ def test_a_delivery_of_another_schema_is_refused_before_anything_is_written(spar
     assert not (tmp_path / "daily").exists()
 
 
-@pytest.mark.parametrize(
-    ("statement", "mode", "expected"),
-    [
-        ("SELECT id FROM transactions WHERE status = 'Settled'", "append", [("b",)]),
-        (
-            "SELECT customerId, count(*) AS n, count(id) AS ids FROM transactions GROUP BY 1",
-            "update",
-            [("ann", 3, 2)],
-        ),
-        (
-            "SELECT sum(abs(amount)) AS sum FROM transactions GROUP BY window(createdAt, '1 day')",
-            "append",
-            [(money(3),)],
-        ),
-    ],
-    ids=["filter", "running_counts", "closed_days"],
-)
-def test_sql_runs_continuously_on_the_topic(spark, feed, new_run, statement, mode, expected):
-    source = feed(MESSAGE)
-    source.deliver(
-        *messages(
-            created(at("09:00"), 1, id="a", customerId="ann", status="settled"),
-            created(at("10:00"), -2, id="b", customerId="ann", status="Settled"),
-            created(at("09:00", day=1), 4, customerId="ann"),
-        )
-    )
-    declare_transactions(source.stream(), lateness=NO_LATENESS, wire_names=True)
-    answer = MemorySink()
-    start_sql(spark, statement, answer, new_run(), mode).wait()
-    assert answer.rows == expected
+def test_a_delivery_is_recognised_however_its_path_is_spelled(spark, feed, tmp_path):
+    source, path = feed(TRANSACTION_EVENT), str(tmp_path / "daily")
+    source.deliver(transaction(at("09:00")))
+    spellings = [str(source.folder), f"file://{source.folder}/", f"{source.folder}/../feed-0"]
+    merged = [jobs.merge_daily_totals(spark, delivery, path) for delivery in spellings]
+    assert merged == [True, False, False]
+
+
+def test_a_finished_run_can_be_repeated_but_takes_no_other_outbox(
+    spark, table, new_run, new_process, tmp_path
+):
+    topic, run = FolderTopic(str(tmp_path / "topic")), new_run()
+    output = jobs.daily_json_table(str(tmp_path / "daily"))
+    rejects = FileSink(str(tmp_path / "rejects"), REJECTED_TRANSACTION)
+
+    def publish(day):
+        new_process()
+        outbox = table(OUTBOX_TRANSACTION, [{"amount": 2.0, "created_at": at("09:00", day)}])
+        jobs.publish_and_total(outbox, topic, rejects, output, run)
+
+    publish(0)
+    publish(0)
+    assert rows_of(output.read(spark), "total_amount") == [(money(2),)]
+    with pytest.raises(InputAfterEnd, match="1 rows"):
+        publish(1)
+
+
+def test_a_backlog_taken_in_several_batches_loses_no_row(spark, feed, new_run, tmp_path):
+    source, run = feed(MESSAGE), new_run()
+    output = jobs.daily_json_table(str(tmp_path / "daily"))
+    for amount in (1, 2, 4):
+        source.deliver(*messages(created(at("09:00"), amount)))
+    backlog = FolderTopic(str(source.folder), max_bytes_per_batch=1).read_stream(spark)
+    run.finish(spark, lambda: jobs.start_daily_insert(backlog, output, run))
+    assert Path(run.checkpoint, "main", "commits", "3").exists()
+    assert rows_of(output.read(spark), "total_amount") == [(money(7),)]

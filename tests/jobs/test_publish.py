@@ -18,7 +18,7 @@ from payflow.jobs.publish import (
 from payflow.schemas import OUTBOX_TRANSACTION, TRANSACTION_EVENT
 from payflow.sinks import FileSink
 from payflow.sources.topics import FolderTopic
-from tests.support import at, bag, bag_of, rows_of, transaction
+from tests.support import at, bag, rows_of, transaction
 
 
 def outgoing(id, status, created_at, customer="ann"):
@@ -61,12 +61,14 @@ def test_a_row_that_cannot_be_serialized_holds_up_no_other(spark, table, tmp_pat
             "settled_at": F.expr("if(id = 'far', timestamp_seconds(300000000000), NULL)"),
         }
     )
-    publish_transactions(outbox, topic, rejects)
-    assert [json.loads(v)["id"] for (v,) in rows_of(topic.read(spark), "msg_value")] == ["fine"]
-    assert bag_of(rejects.read(spark), "id", "reason") == bag(
-        ("bytes", "invalid_utf8"), ("far", "year_out_of_range")
+    for _ in range(2):
+        publish_transactions(outbox, topic, rejects)
+    sent = [json.loads(value) for (value,) in rows_of(topic.read(spark), "msg_value")]
+    assert bag(*((fields["id"], fields["settledAt"]) for fields in sent)) == bag(
+        ("fine", None), ("far", "+11476-08-15T05:20:00Z")
     )
-    assert "2 transactions cannot be serialized" in caplog.text
+    assert rows_of(rejects.read(spark), "id", "reason") == [("bytes", "invalid_utf8")]
+    assert "1 transactions cannot be serialized" in caplog.text
 
 
 def test_archive_files_are_sorted_and_their_ranges_do_not_overlap(spark, table, tmp_path):

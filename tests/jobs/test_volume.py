@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -110,7 +111,8 @@ def test_no_row_of_a_first_delivery_is_late_however_old(spark, feed, new_run, tm
 def test_a_running_job_revises_open_windows_until_they_close(spark, feed, new_run, tmp_path):
     source, run = feed(MESSAGE), new_run(lateness=TEN_MINUTES, every=SECOND / 10)
     output = BatchLog(str(tmp_path / "updates"), jobs.LIVE_VOLUME_WINDOW)
-    with jobs.start_provisional_volumes(source.stream(), output, run) as job:
+    late = BatchLog(str(tmp_path / "late"), PAYMENT_EVENT)
+    with jobs.start_provisional_volumes(source.stream(), output, run, late=late) as job:
         for clock, amount in [("09:01:00", 1), ("09:02:00", 2), ("09:25:00", 4), ("09:03:00", 8)]:
             source.deliver(*messages(settled(clock, amount)))
             job.catch_up()
@@ -119,6 +121,44 @@ def test_a_running_job_revises_open_windows_until_they_close(spark, feed, new_ru
         (at("09:00"), money(3), 2),
         (at("09:20"), money(4), 1),
     ]
+    assert rows_of(late.read(spark), "settled_at", "amount") == [(at("09:03"), money(8))]
+
+
+def test_a_watermark_before_1970_closes_windows_like_any_other(spark, feed, new_run, tmp_path):
+    source, run = feed(PAYMENT_EVENT), new_run(lateness=NO_LATENESS)
+    output = FileSink(str(tmp_path / "volumes"), VOLUME_WINDOW)
+    first, fifth = (datetime(1969, 6, day, tzinfo=UTC) for day in (1, 5))
+    for delivery in ([payment(first, 1), payment(fifth, 2)], [payment(first, 4)]):
+        source.deliver(*delivery)
+        jobs.start_closed_volumes(source.stream(), output, run).wait()
+        assert rows_of(output.read(spark), *TOTALS) == [(first, money(1), 1)]
+
+
+def test_unrounded_amounts_are_summed_and_written_exactly(spark, feed, new_run, tmp_path):
+    nines, tiny = "9" * 18, "0." + "0" * 17 + "1"
+    sums = {
+        "3.505": ["1.005", "2.50"],
+        "36.40": ["18", "1840e-2"],
+        "1200": ["1.2E3", "null"],
+        "0": ["null"],
+        "0.000": ["-1.250", '"1.25"', "-0"],
+        "-0.75": ["-1", "0.25"],
+        "-3.0": ["-1.5", "-1.5"],
+        f"-{tiny}": ["-1e-18"],
+        f"{nines}999.{'9' * 15}000": [f"{nines}.{nines}"] * 1_000,
+    }
+    refused = {"1e18": "bad_value", "1e-19": "inexact_amount", f"{tiny}0": "inexact_amount"}
+    paid = [(amount, total) for total, amounts in sums.items() for amount in amounts]
+    paid += [(amount, "refused") for amount in refused]
+    source, run, output = feed(MESSAGE), new_run(), FolderTopic(str(tmp_path / "volumes"))
+    source.deliver(*messages(*(message("1", *own, "Settled", "09:00:00") for own in paid)))
+    quarantine = FileSink(str(tmp_path / "quarantine"), jobs.QUARANTINED_MESSAGE)
+    run.end_input(spark)
+    jobs.start_volume_records(source.stream(), output, quarantine, run, scale=18).wait()
+
+    expected = [record(total, total, len(sums[total]), "09:00:00", "09:10:00") for total in sums]
+    assert bag_of(output.read(spark), "msg_value") == bag(*zip(expected))
+    assert bag_of(quarantine.read(spark), "reason") == bag(*zip(refused.values()))
 
 
 def test_upserts_revise_old_windows_and_survive_a_repeated_batch(spark, feed, new_run, tmp_path):
@@ -131,7 +171,8 @@ def test_upserts_revise_old_windows_and_survive_a_repeated_batch(spark, feed, ne
     # As if the job had died after writing its last batch, but before recording that.
     for commit in Path(run.checkpoint, "main", "commits").glob("*1*"):
         commit.unlink()
-    repeated = jobs.start_volume_upserts(source.stream(), path, run).wait()
+    respelled = replace(run, checkpoint=f"file://{run.checkpoint}/")
+    repeated = jobs.start_volume_upserts(source.stream(), path, respelled).wait()
     assert repeated.queries[0].lastProgress.batchId == 1
     assert bag_of(jobs.live_volume_table(spark, path).read(), *TOTALS, "last_arrived_at") == bag(
         (at("09:00"), money(3), 2, at("08:00", day=9)),
@@ -139,6 +180,16 @@ def test_upserts_revise_old_windows_and_survive_a_repeated_batch(spark, feed, ne
     )
 
 
+def test_a_new_checkpoint_at_an_old_path_skips_no_batch(spark, feed, new_run, tmp_path):
+    run, path = new_run(), str(tmp_path / "volumes")
+    for amount in (1, 2):
+        source = feed(PAYMENT_EVENT)
+        source.deliver(payment(at("09:00"), amount))
+        jobs.start_volume_upserts(source.stream(), path, run).wait()
+        Path(run.checkpoint).rename(tmp_path / f"archived-{amount}")
+    assert rows_of(jobs.live_volume_table(spark, path).read(), "total_amount") == [(money(3),)]
+
+
 def test_a_backfill_replaces_its_own_days_only(spark, tmp_path):
     path = str(tmp_path / "volumes")
     quarantine = FileSink(str(tmp_path / "quarantine"), jobs.QUARANTINED_LINE)
@@ -148,7 +199,8 @@ def test_a_backfill_replaces_its_own_days_only(spark, tmp_path):
         jobs.backfill_volumes(spark, str(tmp_path / name), path, quarantine, days)
         return bag_of(jobs.volume_table(spark, path).read(), *TOTALS)
 
-    backfill("both.jsonl", [settled("09:00:00", 1), "{cut", settled("09:00:00", 2, "2025-10-02")])
+    both = [settled("09:00:00", 1), "{cut", settled("09:00:00", 2, "2025-10-02")]
+    assert backfill("both.jsonl", both) == backfill("both.jsonl", both)
     corrected = [settled("11:00:00", 5, "2025-10-02")] * 2
     expected = bag((at("09:00"), money(1), 1), (at("11:00", day=1), money(10), 2))
     assert backfill("second.jsonl", corrected) == expected

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from payflow.jobs.monitoring import start_running_counts
 from payflow.schemas import CUSTOMER_COUNT, TRANSACTION_EVENT
 from payflow.streaming.changelog import COUNT_CHANGE, start_count_changelog
@@ -27,3 +29,14 @@ def test_a_known_customers_count_is_withdrawn_before_it_is_updated(stepwise, new
     assert deliver(*rows_for(None, clock="10:00")) == bag(
         (None, "-U", 2, at("10:00")), (None, "+U", 3, at("10:00"))
     )
+
+
+def test_a_small_batch_writes_only_its_own_customers(spark, stepwise, new_run):
+    run = new_run()
+    deliver = stepwise(start_count_changelog, run, TRANSACTION_EVENT, COUNT_CHANGE, "total_count")
+    deliver(*rows_for(*map(str, range(5_000))))
+    (large,) = Path(run.step_folder, "parts").iterdir()
+    for count in range(1, 8):
+        assert deliver(*rows_for("7")) == bag((count,), (count + 1,))
+    later = [str(part) for part in large.parent.iterdir() if part != large]
+    assert large.exists() and spark.read.parquet(*later).count() == 2

@@ -2,28 +2,84 @@
 
 from __future__ import annotations
 
-import json
+from functools import partial
+
+import pytest
 
 from payflow.functions.time import SECOND
 from payflow.schemas import MESSAGE
-from payflow.streaming.partition_clock import CLOSED_DAY, start_partition_aware_daily_totals
-from tests.support import at, bag, midnight
+from payflow.sinks import MemorySink
+from payflow.streaming.partition_clock import (
+    CLOSED_DAY,
+    PartitionClock,
+    start_partition_aware_daily_totals,
+)
+from tests.support import at, bag, created, midnight
 
-START = at("00:00", day=2)
+START = at("00:00", day=30)
 
 
-def arrival(second, partition, day, amount):
-    value = json.dumps({"createdAt": at("12:00", day).isoformat(), "amount": amount})
+def arrival(second, partition, day, amount=1):
+    # Without a day the message is no JSON; it is made up for the test.
+    value = "prose" if day is None else created(at("12:00", day), amount)
     return {"partition_id": partition, "arrived_at": START + second * SECOND, "msg_value": value}
 
 
-def test_a_lagging_partition_holds_a_day_open_until_it_falls_silent(spark, stepwise, new_run):
-    run, shown = new_run(), ("window_start", "total_amount", "closed_at")
-    deliver = stepwise(start_partition_aware_daily_totals, run, MESSAGE, CLOSED_DAY, *shown)
-    ahead = [arrival(second, partition=0, day=1, amount=10) for second in (0, 5, 10, 15, 20)]
-    lagging = [arrival(second, partition=1, day=0, amount=1) for second in (1, 6, 11, 21)]
+@pytest.fixture
+def run(new_run):
+    return new_run()
+
+
+@pytest.fixture
+def days(stepwise, run):
+    def prepare(**settings):
+        job = partial(start_partition_aware_daily_totals, **settings)
+        return stepwise(job, run, MESSAGE, CLOSED_DAY, "window_start", "total_amount", "closed_at")
+
+    return prepare
+
+
+def test_a_lagging_partition_holds_a_day_open_until_it_falls_silent(spark, days, run):
+    deliver = days(late=(late := MemorySink()))
+    ahead = [arrival(second, partition=0, day=1, amount=10) for second in (2, 5, 10, 15, 20, 21)]
+    lagging = [arrival(second, partition=1, day=0) for second in (1, 6, 11, 22)]
+
+    assert deliver(*ahead[:5], *lagging[:3]) == bag()
+    assert deliver(ahead[5]) == bag((midnight(0), 3, START + 16 * SECOND))
+    run.end_input(spark)
+    assert deliver(lagging[3]) == bag((midnight(1), 60, None))
+    assert [(row.partition_id, row.amount) for row in late.rows] == [(1, 1)]
+
 
-    assert deliver(*ahead[:3], *lagging[:2]) == bag()
-    assert deliver(lagging[2], *ahead[3:]) == bag((midnight(0), 3, START + 20 * SECOND))
+def test_only_a_silence_of_over_five_seconds_lets_a_day_close_at_any_phase(spark, days, run):
+    cases = [(phase, silence) for phase in (0, 0.05, 2.5, 4.95) for silence in (4.9, 5, 5.1)]
+    rows = []
+    for day, (phase, silence) in enumerate(cases):
+        begin = 100 * day + phase
+        rows += [arrival(begin - 3, 1, day), arrival(begin, 1, None), arrival(begin, 0, day + 1, 0)]
+        rows += [arrival(begin + silence, 1, day)]
     run.end_input(spark)
-    assert deliver(lagging[3]) == bag((midnight(1), 50, None))
+    totals = {start: total for start, total, _ in days()(*rows)}
+    for day, (_, silence) in enumerate(cases):
+        assert totals[midnight(day)] == (2 if silence <= 5 else 1)
+
+
+@pytest.mark.parametrize(
+    ("read_at_first", "batches_later"), [(2, 1), (0, 1), (2, 2)], ids=["part", "unseen", "later"]
+)
+def test_a_backlog_that_is_read_later_loses_no_row(spark, days, run, read_at_first, batches_later):
+    deliver = days(clock=PartitionClock(backlog_batches=batches_later))
+    ahead = [arrival(second, partition=0, day=1, amount=10) for second in range(1, 40, 4)]
+    lagging = [arrival(second, partition=1, day=0) for second in range(0, 20, 4)]
+    emitted = deliver(*ahead, *lagging[:read_at_first])
+    for _ in range(batches_later - 1):
+        emitted += deliver(arrival(40, partition=0, day=None))
+    run.end_input(spark)
+    emitted += deliver(*lagging[read_at_first:])
+    assert emitted == bag((midnight(0), 5, START + 21 * SECOND), (midnight(1), 100, None))
+
+
+def test_a_day_closes_at_once_when_all_partitions_are_known_to_be_past_it(days):
+    rows = [arrival(*row) for row in [(0, 0, 0), (1, 1, 1), (2, 0, 1), (3, 1, 1), (3, 0, 1)]]
+    deliver = days(clock=PartitionClock(partitions=2))
+    assert deliver(*rows) == bag((midnight(0), 1, START + 2 * SECOND))

@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from payflow.functions.time import HOUR
 from payflow.jobs import monitoring
 from payflow.schemas import TRANSACTION_EVENT
+from payflow.sinks import MemorySink
 from payflow.sinks.commits import CommitFolder
+from payflow.streaming.steps import superseded_state
 from tests.support import NO_LATENESS, at, bag, money, transaction
 
 
@@ -41,6 +43,29 @@ def test_a_row_waits_for_its_ties_and_history_is_kept_for_a_week_only(spark, tot
     assert not any(Path(run.step_folder, "parts").iterdir())
 
 
+def test_expired_history_of_earlier_processes_is_listed(spark, totals, new_run, new_process):
+    run = new_run(lateness=NO_LATENESS)
+    deliver = totals(run)
+    for month in range(3):
+        new_process()
+        deliver(transaction(at("09:00", day=30 * month), 1))
+    superseded = set(map(Path, superseded_state(spark, run.step_folder)))
+    *_, newest = sorted(Path(run.step_folder, "commits").glob("*.json"))
+    needed = set(Path(run.step_folder).glob("*/[!.]*")) - superseded
+    assert newest in needed and len(needed) == 3 and len(superseded) == 6
+
+
+def test_without_waiting_for_ties_a_row_at_the_watermark_is_late(feed, new_run):
+    source, run = feed(TRANSACTION_EVENT), new_run(lateness=NO_LATENESS)
+    output, late = MemorySink(), MemorySink()
+    job = partial(monitoring.start_trailing_week, late=late, waits_for_ties=False)
+    for amount, time in [(1, "09:00"), (2, "09:00"), (4, "09:00:00.001")]:
+        source.deliver(transaction(at(time), amount))
+        assert job(source.stream(), output, run).wait().rows_read() == 1
+    assert [row.one_week_total_amount for row in output.rows] == [1, 5]
+    assert [row.abs_amount for row in late.rows] == [2]
+
+
 def test_rows_out_of_order_count_within_the_lateness(totals, new_run):
     deliver = totals(new_run(lateness=HOUR))
     assert deliver(transaction(at("09:30"), 1, None)) == bag()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import UTC, datetime, time, timedelta
 from decimal import Decimal
@@ -49,6 +50,11 @@ def transaction(created_at, amount=1, customer_id="ann", **others) -> dict:
     return usual | given | others
 
 
+def created(time: datetime, amount: object, **others) -> str:
+    """A transaction message. Other fields go by their names on the wire."""
+    return json.dumps({"createdAt": time.isoformat(), "amount": amount} | others)
+
+
 def messages(*values: str | None, **others) -> list[dict]:
     """Messages at consecutive offsets of one partition."""
     usual = {"partition_id": 0, "arrived_at": at("12:00")} | others

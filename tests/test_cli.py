@@ -19,6 +19,7 @@ from tests.support import at, messages, rows_of, transaction
 PAID = '{"paymentId":"1","amount":2.00,"status":"Settled","settledAt":"2025-10-01T09:00:00Z"}'
 RUN = "--checkpoint {tmp}/progress --state-partitions 2"
 COUNT_BY_CUSTOMER = "SELECT customerId, count(*) AS total_count FROM transactions GROUP BY 1"
+INTO_JSON = "--mode append --columns 'customerId STRING, total_count BIGINT'"
 
 
 @pytest.fixture
@@ -61,12 +62,20 @@ def transactions(feed):
 def test_quarantined_payments_are_mended_and_counted_on_a_later_run(payflow, payments, written):
     volume = f"volume --source {payments} --sink {{tmp}}/out --quarantine {{tmp}}/bad {RUN}"
     payflow(volume)
-    payflow(f"repair --quarantine {{tmp}}/bad --sink {payments}")
+    for _ in range(2):
+        payflow(f"repair --quarantine {{tmp}}/bad --sink {payments} --checkpoint {{tmp}}/sent")
     payflow("end-input --checkpoint {tmp}/progress")
     payflow(volume)
     assert [json.loads(value)["totalAmount"] for value in written("msg_value")] == [5.5]
 
 
+def test_recovered_payments_show_in_the_live_table(payflow, payments, written):
+    payflow(f"volume --source {payments} --sink {{tmp}}/o --quarantine {{tmp}}/bad --scale 3 {RUN}")
+    payflow("recover --quarantine {tmp}/bad --sink {tmp}/r --checkpoint {tmp}/c --table {tmp}/t")
+    payflow("export volume-upsert --table {tmp}/t --output {tmp}/out")
+    assert written("replayed_amount") == [1.5]
+
+
 @pytest.mark.parametrize(
     ("line", "column", "expected"),
     [
@@ -134,7 +143,8 @@ def test_synthetic_transactions_go_all_the_way_to_daily_totals(payflow, written)
     ("line", "format"),
     [
         (f"daily --zone Asia/Tokyo --finish {RUN}", "json"),
-        (f"daily-by-partition --idle-timeout 1m --finish {RUN}", "parquet"),
+        (f"daily-by-partition --idle-timeout 1m --finish {RUN}", "json"),
+        (f"sql '{COUNT_BY_CUSTOMER}' {INTO_JSON} --lateness unlimited --finish {RUN}", "json"),
         (f"sql '{COUNT_BY_CUSTOMER}'", "parquet"),
         (f"sql '{COUNT_BY_CUSTOMER}' --mode update {RUN}", "parquet"),
     ],
@@ -174,6 +184,15 @@ def test_a_plan_is_printed(payflow, data_root, capsys):
     assert "total_amount" in capsys.readouterr().out
 
 
+def test_a_finished_select_prints_every_row(payflow, capsys):
+    payflow("generate --outbox {tmp}/outbox --count 100")
+    payflow("publish --outbox {tmp}/outbox --topic {tmp}/topic --rejects {tmp}/bad")
+    select = "SELECT id, count(*) AS n FROM transactions GROUP BY id"
+    reading = "--source {tmp}/topic --max-bytes-per-batch 1000 --lateness unlimited"
+    payflow(f"sql '{select}' {reading} --mode append --finish {RUN}")
+    assert [json.loads(line)["n"] for line in capsys.readouterr().out.splitlines()] == [2] * 100
+
+
 def test_a_kafka_address_and_its_options_describe_a_topic():
     line = "daily --source kafka://a.example:1,b.example:2/tx --consumer-group g --start-at 0:5,1:9"
     given = build_parser().parse_args([*line.split(), "--output", "o", "--checkpoint", "c"])
@@ -189,6 +208,7 @@ def test_a_kafka_address_and_its_options_describe_a_topic():
         (f"daily --source {{tmp}} --output o --every 5s --finish {RUN}", "exclude each other"),
         (f"daily --source kafka://a.example:1 --output o {RUN}", "is not of the form"),
         ("sql 'SELECT 1' --source {tmp} --mode append", "needs a --checkpoint"),
+        ("publish --outbox o --topic kafka://a.example:1/tx --rejects r", "needs a --checkpoint"),
     ],
 )
 def test_mistakes_are_explained(payflow, capsys, line, complaint):

@@ -14,10 +14,11 @@ VALID = (
     '{"paymentId":"7","amount":12.50,"customerId":"ann","status":"Settled",'
     '"settledAt":"2025-10-01T09:00:00Z"}'
 )
+HARMLESS = ["previous", "meta"]
 
 
 def repaired(table, texts):
-    result = repair_payments(invalid_payments(table(MESSAGE, messages(*texts))))
+    result = repair_payments(invalid_payments(table(MESSAGE, messages(*texts))), HARMLESS)
     found = rows_of(result, "msg_value", "repairs", "repaired_value")
     return {text: (repairs, value) for text, repairs, value in found}
 
@@ -31,7 +32,6 @@ def test_mechanical_faults_are_undone_exactly(table):
         VALID.replace("customerId", "CustomerID").replace("paymentId", "paymentid"): "field_case",
         with_comma: "decimal_comma",
         VALID.replace("}", ',"previous":{"amount":1}}'): "unknown_fields",
-        VALID.replace("}", ',"Amount":99}'): "unknown_fields",
         json.dumps(f"[{with_comma}]"): "encoded_twice,inside_array,decimal_comma",
     }
     assert repaired(table, broken) == {text: (fault, VALID) for text, fault in broken.items()}
@@ -43,6 +43,12 @@ def test_nothing_is_guessed(table):
         VALID.replace("12.50", '"1,250"'),
         VALID.replace("Z", ""),
         '{"event":"heartbeat"}',
+        VALID.replace("amount", "amt"),
+        VALID.replace('"amount"', '"meta":{"a":1},"Amount"'),
+        VALID.replace('"amount"', '"meta"'),
+        VALID.replace("customerId", "customer_id"),
+        VALID.replace("12.50", '1250,"unit":"cents"'),
+        VALID.replace("}", ',"Amount":99}'),
     ]
     assert repaired(table, doubtful) == dict.fromkeys(doubtful, (None, None))
 
