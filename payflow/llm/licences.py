@@ -72,7 +72,7 @@ class LicenceModel:
             numbered[label].append(sorted({numbers[gram] for gram in grams}))
 
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-        with storage.materialized(_examples(known), "licence-examples") as examples:
+        with storage.materialized(_examples(known, _unigrams(vocabulary)), "examples") as examples:
             regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40)
             training = counter.transform(examples.where("NOT held_out"))
             fitted = regression.setStandardization(False).fit(training)
@@ -99,8 +99,7 @@ class LicenceModel:
         rows = rows.select(*KEY, paragraphs.alias("paragraph", "text"))
         rows = rows.withColumn("words", pinned(_words(F.col("text"))))
         # A paragraph without any word of the vocabulary has no feature, so it can be no notice.
-        unigrams = [gram for gram in self.vocabulary if " " not in gram]
-        rows = rows.where(F.exists("words", lambda word: word.isin(unigrams)))
+        rows = rows.where(F.exists("words", lambda word: word.isin(_unigrams(self.vocabulary))))
         rows = rows.withColumn("grams", _grams(F.col("words")))
         rows = self._with_logits(rows, *KEY, "paragraph")
 
@@ -161,8 +160,11 @@ class LicenceModel:
         return replace(self, weights=weights, intercepts=intercepts)
 
 
-def _examples(known: DataFrame) -> DataFrame:
-    """Damaged copies of each wording, and as examples of ``UNKNOWN`` a word or two out of it."""
+def _examples(known: DataFrame, unigrams: list[str]) -> DataFrame:
+    """Damaged copies of each wording, and as examples of ``UNKNOWN`` a word or two out of it.
+
+    Both get stray words of the vocabulary, as any long paragraph of ordinary prose has some.
+    """
     copy = F.explode(F.sequence(F.lit(0), F.lit(_COPIES_PER_TEMPLATE - 1)))
     rows = known.withColumn("copy", copy).withColumn("example", F.xxhash64("label", "text", "copy"))
     is_whole, is_scrap = F.col("copy") == 0, F.col("copy") % 4 == 3
@@ -170,16 +172,19 @@ def _examples(known: DataFrame) -> DataFrame:
     def stays(_: Column, place: Column) -> Column:
         return is_whole | ~frames.in_sample(_DROPPED_WORD_SHARE, "example", place)
 
-    def any_word(draw: int) -> Column:
-        place = F.pmod(F.xxhash64("example", F.lit(draw)), F.size("words"))
-        return F.get("words", place.cast("int"))
+    def drawn(words: Column, count: Column) -> Column:
+        def draw(_: Column, number: Column) -> Column:
+            return F.get(words, F.pmod(F.xxhash64(number, "example"), F.size(words)).cast("int"))
+
+        return F.transform(F.array_repeat(F.lit(0), count.cast("int")), draw)
 
-    scrap = F.array(any_word(0), any_word(1))
+    strays = drawn(_constant(unigrams, "array<string>"), F.pmod("example", F.lit(6)) ** 2)
+    scrap = drawn(F.col("words"), F.lit(2))
     damaged = frames.let(F.filter("words", stays), _grams)
     return rows.select(
         "example",
         F.when(is_scrap, 0).otherwise(F.col("label")).alias("label"),
-        F.when(is_scrap, scrap).otherwise(damaged).alias("grams"),
+        F.concat(F.when(is_scrap, scrap).otherwise(damaged), strays).alias("grams"),
         (~is_whole & frames.in_sample(_HELD_OUT_SHARE, "example")).alias("held_out"),
     )
 
@@ -198,6 +203,10 @@ def _grams(words: Column) -> Column:
     return F.concat(words, pairs)
 
 
+def _unigrams(vocabulary: list[str]) -> list[str]:
+    return [gram for gram in vocabulary if " " not in gram]
+
+
 def _share_found(template: Column) -> Column:
     return F.size(F.array_intersect(template, "found")) / F.size(template)
 

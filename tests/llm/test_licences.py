@@ -56,6 +56,15 @@ def test_each_notice_is_located_and_a_doubtful_one_is_not_confirmed(licence_mode
     assert licences == ["MIT", "proprietary"]
 
 
+def test_ordinary_prose_full_of_licence_words_is_no_notice(licence_model, documents):
+    text = (
+        "The general said that any person may use the free program, and that the public had a "
+        "right to all files. Work on version 2 began in the international office, under conditions "
+        "that no source would form a view on. A copy of the text was published without permission."
+    )
+    assert rows_of(licence_model.with_licences(documents([text])), "notices") == [([],)]
+
+
 def test_stored_notices_are_all_found_without_python(spark, data_root, licence_model):
     stored = queries.read_table(spark, data_root / "sf0.01", "documents")
     scanned = licence_model.with_licences(stored)
