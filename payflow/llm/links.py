@@ -40,10 +40,15 @@ def homes(groups: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LinkCounter:
-    """Compares texts by their sets of word shingles, in tiles of about these sizes."""
+    """Compares texts by their sets of word shingles, in tiles of about these sizes.
+
+    With ``classes_only``, the numbers of links mean nothing. Sets that are known to be connected to
+    a clique then join it, and are not compared with each other either.
+    """
 
     threshold: float
     shingle_words: int
+    classes_only: bool = False
     tile_sets: int = 128
     tile_bytes: int = 2 << 20
 
@@ -103,6 +108,10 @@ class LinkCounter:
             common = arrays.marks_between(central[kind], bounds)
             either = np.diff(bounds) + np.count_nonzero(central) - common
             close = _at_least(common, either, (1 + self._exact_threshold) / 2)
+            if self.classes_only:
+                linked = self._similar(shingles, np.diff(bounds))
+                roots = least_connected(stop - start, *np.nonzero(linked))
+                close = np.isin(roots, roots[close])
             cliques[start:stop][close] = arrays.mix(kinds[central]).view(np.int64).sum() | 1
         found = pa.record_batch({"set_id": members["set_id"], "clique": cliques})
         yield found.filter(cliques != _NO_CLIQUE)
@@ -118,15 +127,18 @@ class LinkCounter:
         for start, stop in pairwise(arrays.bounds_of(tile_sizes)[matches]):
             order = ids[start:stop].argsort()
             rows, shingles = start + order, sets.hashes[sets.bounds[start] : sets.bounds[stop]]
-            common = _overlaps(shingles, all_sizes[start:stop])[np.ix_(order, order)]
-            either = all_sizes[rows, None] + all_sizes[rows] - common
+            similar = self._similar(shingles, all_sizes[start:stop])[np.ix_(order, order)]
             # A tile that meets itself comes alone; then each set is compared with all others.
             side = rows if tiles[start] == tiles[stop - 1] else tiles[rows]
-            linked = _at_least(common, either, self._exact_threshold) & (side[:, None] != side)
+            linked = similar & (side[:, None] != side)
             links[rows] = linked @ copies[rows]
             roots[rows] = ids[rows][least_connected(len(rows), *np.nonzero(linked))]
         yield pa.record_batch({"set_id": ids, "links": links, "root": roots}).filter(links > 0)
 
+    def _similar(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        common = _overlaps(shingles, sizes)
+        return _at_least(common, sizes[:, None] + sizes - common, self._exact_threshold)
+
     def _sets(self, members: pa.RecordBatch) -> Words:
         return Words.as_written(members["content"]).shingles(self.shingle_words).distinct()
 

@@ -55,7 +55,7 @@ def drop_near_duplicates(
 
     Hashes of the rows settle ties, and a repeated row stays once. Null and blank texts all stay.
     """
-    linked = _linked_documents(documents, search, shingle_words)
+    linked = _linked_documents(documents, search, shingle_words, classes_only=True)
     firsts, number = frames.only(documents, linked.where("is_first")), frames.unused_name()
     repeats = Window.partitionBy(*frames.key_values()).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
     firsts = firsts.withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1)
@@ -63,7 +63,9 @@ def drop_near_duplicates(
 
 
 @frames.stores_only_result
-def _linked_documents(documents: DataFrame, search: ChosenPath, shingle_words: int) -> DataFrame:
+def _linked_documents(
+    documents: DataFrame, search: ChosenPath, shingle_words: int, classes_only: bool = False
+) -> DataFrame:
     """The key of each document with a link, its ``class_rank``, ``n_links`` and ``is_first``."""
     tokens = frames.in_chunks(partial(_tokens, shingle_words=shingle_words), "array<int>")
     second_hash = F.xxhash64(F.lit(1), frames.text_bytes()).alias("second_hash")
@@ -80,7 +82,7 @@ def _linked_documents(documents: DataFrame, search: ChosenPath, shingle_words: i
     homes = frames.stored(links.homes(groups).join(sets.drop("tokens"), "set_id"), "homes")
     texts = frames.keyed(frames.sifted(documents, homes)[0], frames.text_bytes().alias("content"))
     members = frames.stored(texts.dropDuplicates(KEY).join(homes, KEY), "members")
-    found = links.LinkCounter(search.threshold, shingle_words).count(groups, members)
+    found = links.LinkCounter(search.threshold, shingle_words, classes_only).count(groups, members)
 
     classes = _classes(sets.drop("tokens"), frames.stored(found, "links"))
     rows = sketched.select("doc_rank", *_TEXT_IDENTITY).distinct().join(classes, _TEXT_IDENTITY)

@@ -16,9 +16,9 @@ from tests.llm.corpus import DOCUMENT, edited, prose, similarity_classes, words
 from tests.support import bag, bag_of, rows_of
 
 
-@pytest.mark.parametrize("sets_in_task", [128, 1024], ids=["split_by_spark", "split_in_tasks"])
-def test_classes_and_links_equal_those_of_all_pairs(documents, monkeypatch, sets_in_task):
-    monkeypatch.setattr(chosen_path, "_MOST_SETS_IN_TASK", sets_in_task)
+@pytest.fixture(scope="module")
+def tangled():
+    """A large group of variants, a chain, a shared passage, pairs and odd texts; their classes."""
     hot, drifting, passage = prose("hot", 150), words("drift", 400), prose("passage", 60)
     texts = [edited(hot, n, n % 4) for n in range(420)]
     texts += [" ".join(drifting[start : start + 200]) for start in range(0, 200, 10)]
@@ -27,8 +27,19 @@ def test_classes_and_links_equal_those_of_all_pairs(documents, monkeypatch, sets
     texts += [None, "", "", " \n", "two words", "two\twords ", "two", "Two words"]
     texts += [prose("long", 20_000), edited(prose("long", 20_000), 1, 100)]
     random.Random(1).shuffle(texts)
-    found = bag_of(with_classes(documents(texts)), "doc_id", "class_id", "n_links")
-    assert found == bag(*similarity_classes(texts))
+    return texts, similarity_classes(texts)
+
+
+def test_classes_and_links_equal_those_of_all_pairs(documents, tangled):
+    texts, expected = tangled
+    assert bag_of(with_classes(documents(texts)), "doc_id", "class_id", "n_links") == bag(*expected)
+
+
+def test_the_first_of_each_class_stays_when_spark_does_all_splits(documents, tangled, monkeypatch):
+    monkeypatch.setattr(chosen_path, "_MOST_SETS_IN_TASK", ChosenPath.small_bucket)
+    texts, expected = tangled
+    kept = bag_of(drop_near_duplicates(documents(texts)), "doc_id")
+    assert kept == bag(*{(first,) for _, first, _ in expected})
 
 
 def test_pairs_at_the_threshold_are_found_and_those_just_below_never(documents):
@@ -50,12 +61,14 @@ def test_one_row_of_each_class_stays(table):
     assert bag_of(drop_near_duplicates(table(DOCUMENT, rows, files=2))) == kept
 
 
-def test_close_copies_are_counted_without_comparing_tiles(table):
+@pytest.mark.parametrize(("most_edits", "classes_only"), [(1, False), (5, True)])
+def test_a_mass_of_copies_needs_no_comparison_of_tiles(table, most_edits, classes_only):
     original = prose("original", 300)
-    rows = [(n, 2, edited(original, n, 1).encode()) for n in range(300)]
+    rows = [(n, 2, edited(original, n, most_edits if n % 2 else 1).encode()) for n in range(300)]
     texts = table("set_id long, copies long, content binary", rows)
     groups = texts.select(F.lit(1).alias("path"), F.lit(0).alias("first_set"), "set_id")
-    links = LinkCounter(0.8, 5, tile_sets=32).count(groups, texts.join(homes(groups), "set_id"))
+    counter = LinkCounter(0.8, 5, classes_only, tile_sets=32)
+    links = counter.count(groups, texts.join(homes(groups), "set_id"))
     assert bag_of(links) == bag(*((n, 2 * 299, 0) for n in range(300)))
 
 
