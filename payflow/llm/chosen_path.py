@@ -69,7 +69,7 @@ class ChosenPath:
     def groups(self, sets: DataFrame) -> DataFrame:
         """Overlapping groups of probably similar sets, from rows of ``set_id`` and ``tokens``.
 
-        Gives ``path``, ``first_set`` and ``set_id``. The first two name a group.
+        Gives stored rows of ``path``, ``first_set`` and ``set_id``. The first two name a group.
         """
         depths: list[int] = []
         levels: list[tuple[DataFrame, DataFrame]] = []
@@ -89,7 +89,8 @@ class ChosenPath:
             "path long, first_set long, set_id long",
         )
         alike = paths.join(buckets.where(F.col("size") > _MOST_SETS_IN_TASK), "path")
-        return finished.unionByName(alike.select(*finished.columns))
+        alike = frames.stored(alike.select(*finished.columns), "large-groups")
+        return frames.stored(finished, "small-groups").union(alike)
 
     def miss_chance(self, depths: Sequence[int]) -> float:
         """The chance that runs of these depths all miss a pair at the threshold."""

@@ -78,7 +78,7 @@ def _linked_documents(
     )
     sets = frames.stored(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
-    groups = frames.stored(search.groups(sets.select("set_id", "tokens")), "groups")
+    groups = search.groups(sets.select("set_id", "tokens"))
     homes = frames.stored(links.homes(groups).join(sets.drop("tokens"), "set_id"), "homes")
     texts = frames.keyed(frames.sifted(documents, homes)[0], frames.text_bytes().alias("content"))
     members = frames.stored(texts.dropDuplicates(KEY).join(homes, KEY), "members")
