@@ -70,14 +70,6 @@ def runs_between(breaks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]
     return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
-def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal spans that these cover, in order. Spans that touch become one."""
-    order = starts.argsort()
-    starts, reach = starts[order], np.maximum.accumulate(ends[order])
-    first, counts = runs_between(starts[1:] > reach[:-1], len(starts))
-    return starts[first], reach[first + counts - 1]
-
-
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most; a larger item comes alone."""
     bounds, start = bounds_of(sizes), 0
