@@ -66,7 +66,7 @@ class PieceViterbi:
     def _backpointers(self, characters: np.ndarray) -> np.ndarray:
         """For words in columns, the last piece on the best path to each position."""
         length, count = characters.shape
-        best = np.zeros((length + 1, count), np.float32)
+        best = np.zeros((length + 1, count))
         last = np.full((length + 1, count), self._unknown, np.int32)
         hashes, words = np.zeros((length, count), np.uint64), np.arange(count)
         for end in range(1, length + 1):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import random
 
@@ -60,12 +61,19 @@ def test_strings_of_random_pieces_get_the_ids_of_the_library(vocabulary, viterbi
     assert encode(vocabulary, viterbi, texts) == library.encode(texts)
 
 
-def test_a_unigram_model_gets_the_best_scoring_path(variant):
-    unigram = Vocabulary.load(variant(AS_UNIGRAM))
-    library, texts = SentencePieceProcessor(model_proto=unigram.model), prose(1, 500).split()
+def test_a_unigram_model_gets_the_best_of_all_segmentations(variant, library):
+    unigram, texts = Vocabulary.load(variant(AS_UNIGRAM)), prose(1, 500).split()
+
+    @functools.cache
+    def best_score(text):
+        heads = [text[:end] for end in range(1, len(text) + 1) if text[:end] in unigram.pieces]
+        rests = [best_score(text.removeprefix(head)) for head in heads]
+        scores = [library.get_score(unigram.pieces[head]) for head in heads]
+        return max(map(sum, zip(scores, rests)), default=0)
+
     for text, ids in zip(texts, encode(unigram, PieceViterbi(unigram), texts)):
         assert library.decode(ids) == text
-        assert sum(library.get_score(ids)) == sum(library.get_score(library.encode(text)))
+        assert sum(library.get_score(ids)) == best_score(f" {text}")
 
 
 def test_odd_texts_are_counted_encoded_and_decoded(documents, library):
