@@ -5,9 +5,9 @@ their Jaccard similarity. A run starts with all sets in one bucket. A bucket sam
 ``1 / threshold`` token positions, seeded by its path, and splits into the sets that share a token
 there. A similar pair is thus expected to stay together in one child at least, and others soon part.
 
-A small bucket is compared by brute force. So is one that its last split hardly shrank, as its sets
-are alike and more splitting would only copy them. Runs are repeated until the chance that all of
-them missed a pair at the threshold, given the depths that they reached, is small enough.
+A small bucket is compared by brute force. So is one whose sets are nearly similar enough on
+average, since splitting would only copy them. Runs are repeated until the chance that all of them
+missed a pair at the threshold, given the depths that they reached, is small enough.
 
 Spark splits the large buckets level by level. Once a bucket is small enough to be held by a task,
 the same recursion goes on there.
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payflow.llm import arrays, frames
@@ -34,7 +34,9 @@ TOKENS = 128
 
 _PERMUTATIONS = arrays.mix(np.arange(TOKENS)).astype(np.uint32) | 1
 _PLANNED_DEPTH = 5
-_MOST_SETS_IN_TASK = 1024
+_MOST_SETS_IN_TASK = 4096
+# A large bucket's similarity is estimated from one bit of 64 tokens of this many of its sets.
+_WITNESSES = 8
 # The part of the allowed misses that is spent on comparing tokens in place of whole sets.
 _SKETCH_MISS_SHARE = 0.1
 
@@ -123,13 +125,12 @@ class ChosenPath:
         What tasks do with a final bucket counts as one more level.
         """
         run = F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))).alias("run")
-        members = sets.select("set_id", "tokens", run).withColumns(
-            {"path": F.xxhash64(F.lit(self.seed), "run"), "size": F.lit(2**63 - 1)}
-        )
+        members = sets.select("*", run).withColumn("path", F.xxhash64(F.lit(self.seed), "run"))
         levels, depths, going = [], dict.fromkeys(runs, 1), list(runs)
         while going:
             depths |= {number: depths[number] + 1 for number in going}
-            children = frames.stored(self._split(members), "paths")
+            # The first level holds every set and is mostly single ones, so it goes without bits.
+            children = frames.stored(self._split(members, with_bits=bool(levels)), "paths")
             buckets = frames.stored(self._buckets(children), "buckets")
             paths, unfinished = children.select("set_id", "path"), buckets.where("NOT final")
             levels.append((paths, buckets.where("final")))
@@ -137,22 +138,25 @@ class ChosenPath:
             going = unfinished.agg(F.collect_set("run")).first()[0]
         return levels, list(depths.values())
 
-    def _split(self, members: DataFrame) -> DataFrame:
+    def _split(self, members: DataFrame, with_bits: bool) -> DataFrame:
         surplus, certain = math.modf(1 / self.threshold)
         samples = int(certain) + frames.in_sample(surplus, "path").cast("int")
         drawn = members.withColumn("sample", F.explode(F.sequence(F.lit(1), samples)))
         position = F.pmod(F.xxhash64("path", "sample"), F.lit(TOKENS)).cast("int")
         path = F.xxhash64("path", "sample", F.get("tokens", position))
-        return drawn.select("set_id", "run", path.alias("path"), F.col("size").alias("parent_size"))
+        bits = F.expr(" | ".join(f"shiftleft(tokens[{n}] & 1L, {n})" for n in range(64)))
+        children = drawn.select("set_id", "run", path.alias("path"), bits.alias("bits"))
+        return children if with_bits else children.drop("bits")
 
     def _buckets(self, children: DataFrame) -> DataFrame:
         size = F.count("*")
-        hardly_shrunk = size >= self.threshold * F.min("parent_size")
+        similarity = _mean_similarity() if "bits" in children.columns else F.lit(-1)
+        alike = similarity * TOKENS >= self._min_shared_tokens
         buckets = children.groupBy("path").agg(
             F.min("run").alias("run"),
             F.min("set_id").alias("first_set"),
             size.alias("size"),
-            ((size <= _MOST_SETS_IN_TASK) | hardly_shrunk).alias("final"),
+            ((size <= _MOST_SETS_IN_TASK) | alike).alias("final"),
         )
         return buckets.where(F.col("size") > 1)
 
@@ -183,22 +187,23 @@ class ChosenPath:
     ) -> Iterator[np.ndarray]:
         """Recurse from the buckets of these rows. Yields the pairs of rows found at each level."""
         surplus, certain = math.modf(1 / self.threshold)
-        parent_sizes = np.full(len(rows), np.inf)
         while len(rows):
             order = paths.argsort()
-            rows, paths, parent_sizes = rows[order], paths[order], parent_sizes[order]
+            rows, paths = rows[order], paths[order]
             starts, counts = arrays.runs(paths)
-            sizes, firsts = counts.repeat(counts), rows[starts].repeat(counts)
+            sizes, firsts = counts.repeat(counts), starts.repeat(counts)
+            partners = rows[firsts + (arrays.ranges(0, counts) + sizes // 2) % sizes]
+            shared = np.add.reduceat(np.count_nonzero(tokens[rows] == tokens[partners], 1), starts)
             small = sizes <= self.small_bucket
-            alike = ~small & (sizes >= self.threshold * parent_sizes)
+            alike = ~small & (shared >= counts * self._min_shared_tokens).repeat(counts)
             close = rows[small][self._close_pairs(tokens[rows[small]], paths[small])]
-            yield np.hstack([close, [rows[alike], firsts[alike]]])
+            yield np.hstack([close, [rows[alike], rows[firsts[alike]]]])
 
             going = np.flatnonzero(~small & ~alike)
             samples = int(certain) + (arrays.mix(paths[going]) < surplus * 2.0**64)
             going = going.repeat(samples)
             draws = arrays.mix(paths[going] + arrays.ranges(1, samples).view(np.uint64))
-            rows, parent_sizes = rows[going], sizes[going]
+            rows = rows[going]
             paths = arrays.mix(draws + tokens[rows, draws % TOKENS].view(np.uint32))
 
     def _close_pairs(self, tokens: np.ndarray, paths: np.ndarray) -> np.ndarray:
@@ -211,3 +216,13 @@ class ChosenPath:
                 return np.hstack(pairs)
             shared = np.count_nonzero(tokens[ones] == tokens[ones + distance], axis=1)
             pairs.append(ones[shared >= self._min_shared_tokens] + np.array([[0], [distance]]))
+
+
+def _mean_similarity() -> Column:
+    """Aggregate: the mean Jaccard similarity among a bucket's witnesses.
+
+    A token's bit is the same in two sets if the token is, and otherwise half of the time.
+    """
+    witnesses = [f"min_by(bits, xxhash64(path, set_id, {draw}))" for draw in range(_WITNESSES)]
+    differing = [f"bit_count({one} ^ {two})" for one, two in itertools.combinations(witnesses, 2)]
+    return 1 - 2 * F.expr(" + ".join(differing)) / (64 * len(differing))

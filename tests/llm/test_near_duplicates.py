@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from payflow.llm.chosen_path import ChosenPath
 from payflow.llm.components import connected_components
 from payflow.llm.links import LinkCounter, homes
 from payflow.llm.near_duplicates import drop_near_duplicates, with_classes
+from payflow.llm.words import Words
 from tests.llm.corpus import DOCUMENT, edited, prose, similarity_classes, words
 from tests.support import bag, bag_of, rows_of
 
@@ -72,6 +74,15 @@ def test_a_mass_of_copies_needs_no_comparison_of_tiles(table, most_edits, classe
     assert bag_of(links) == bag(*((n, 2 * 299, 0) for n in range(300)))
 
 
+@pytest.mark.parametrize("sets_in_task", [400, 4096], ids=["split_by_spark", "split_in_tasks"])
+def test_a_common_passage_alone_forms_no_group(table, monkeypatch, sets_in_task):
+    monkeypatch.setattr(chosen_path, "_MOST_SETS_IN_TASK", sets_in_task)
+    texts = pa.array([f"{prose('passage', 50)} {prose(n, 50)}" for n in range(1000)])
+    tokens = chosen_path.embed(Words.as_written(texts).shingles(5))
+    sets = table("set_id long, tokens array<int>", enumerate(tokens.tolist()))
+    assert ChosenPath().groups(sets).isEmpty()
+
+
 def test_deeper_runs_miss_more_and_more_runs_miss_less():
     search = ChosenPath()
     assert search.miss_chance([1]) == pytest.approx(0.75 * 0.2 + 0.25 * 0.2**2, abs=0.001)
