@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from payflow.llm import arrays, frames
 from payflow.llm.arrays import CELL_BYTES, GOLDEN
 from payflow.llm.frames import KEY
+from payflow.session import shuffle_partitions
 
 _BLOCK_BYTES = 4 << 20
-_BLOCKS_PER_CORE = 4
 _HOME_BYTES = 512
 # A lane takes about this many occurrences of one anchor; a more frequent one gets several lanes.
 _LANE_OCCURRENCES = 128
@@ -33,8 +33,8 @@ _LANE_OCCURRENCES = 128
 _LONGEST_SEGMENT = 4096
 _SCAN_WINDOWS = 8 * _LONGEST_SEGMENT
 
-_REPORT = "bucket long, reporter long, tags binary, places binary, loads binary, shared binary"
-_REPLY = "reporter long, anchors binary, homes binary, split_bits binary"
+_REPORT = "bucket int, reporter int, tags binary, places binary, loads binary, shared binary"
+_REPLY = "reporter int, anchors binary, homes binary, split_bits binary"
 _PIECE = "lane long, split boolean, doc_rank long, text_hash long, start long, content binary"
 
 
@@ -47,14 +47,20 @@ def shared_pieces(documents: DataFrame, window: int) -> DataFrame:
     texts = frames.keyed(documents, frames.text_bytes().alias("content"))
     texts = texts.where(F.length("content") >= window)
     size = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    router = _Router(window, max(math.ceil(size / _BLOCK_BYTES), cores * _BLOCKS_PER_CORE))
+    spark = documents.sparkSession
+    needed = max(math.ceil(size / _BLOCK_BYTES), spark.sparkContext.defaultParallelism)
+    tasks = min(needed, shuffle_partitions(spark))
+    router = _Router(window, math.ceil(needed / tasks) * tasks)
 
-    block = F.pmod(F.xxhash64(*KEY), F.lit(router.blocks))
-    blocks = texts.withColumn("block", block).repartition("block").dropDuplicates(["block", *KEY])
+    def dealt(rows: DataFrame, number: str) -> DataFrame:
+        # In turn, because hashing a few numbers per task would give some tasks twice their share.
+        return rows.repartitionById(tasks, F.col(number))
+
+    block = F.pmod(F.xxhash64(*KEY), F.lit(router.blocks)).cast("int")
+    blocks = dealt(texts.withColumn("block", block), "block").dropDuplicates(["block", *KEY])
     reports = blocks.groupBy("block").applyInArrow(lambda rows: router.report(rows), _REPORT)
-    replies = reports.groupBy("bucket").applyInArrow(_reply, _REPLY)
-    informed = blocks.groupBy("block").cogroup(replies.groupBy("reporter"))
+    replies = dealt(reports, "bucket").groupBy("bucket").applyInArrow(_reply, _REPLY)
+    informed = blocks.groupBy("block").cogroup(dealt(replies, "reporter").groupBy("reporter"))
     return informed.applyInArrow(lambda rows, news: router.cut(rows, news), _PIECE)
 
 
@@ -92,8 +98,8 @@ class _Router:
         bounds = arrays.bounds_of(sizes)
         return pa.table(
             {
-                "bucket": anchors[rows] >> 32,
-                "reporter": np.full(len(rows), block["block"][0].as_py()),
+                "bucket": (anchors[rows] >> 32).astype(np.int32),
+                "reporter": np.full(len(rows), block["block"][0].as_py(), np.int32),
                 "tags": arrays.pack(anchors.astype(np.uint32), bounds),
                 "places": arrays.pack(places.astype(np.uint16), bounds),
                 "loads": arrays.pack(loads.astype(np.uint32), bounds),
@@ -112,7 +118,7 @@ class _Router:
 
         homes = arrays.unpack(replies["homes"], np.int64)[0][reply]
         splits = np.uint64(1) << arrays.unpack(replies["split_bits"])[0][reply]
-        stretch = block["block"].to_numpy()[found.texts] << 32 | found.starts // _LONGEST_SEGMENT
+        stretch = block["block"][0].as_py() << 32 | found.starts // _LONGEST_SEGMENT
         lanes = (arrays.mix(homes) + splits + arrays.mix(stretch) % splits).view(np.int64)
 
         ends = found.starts + found.windows
@@ -173,7 +179,7 @@ def _in_fixed_order(block: pa.Table) -> pa.Table:
 def _reply(reports: pa.Table) -> pa.Table:
     """Tell each block which of its anchors in this bucket are shared, and where to send them."""
     tags, bounds = arrays.unpack(reports["tags"], np.uint32)
-    reporters = reports["reporter"].to_numpy().repeat(np.diff(bounds))
+    reporters = reports["reporter"].to_numpy().astype(np.int64).repeat(np.diff(bounds))
     places = reporters << 16 | arrays.unpack(reports["places"], np.uint16)[0]
     order = tags.astype(np.int64).argsort()
     first, counts = arrays.runs(tags[order])

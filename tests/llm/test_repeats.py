@@ -82,6 +82,13 @@ def test_a_passage_in_a_third_of_all_documents_is_split_and_still_exact(table):
     assert max(rows_of(lanes, "documents"))[0] < 400
 
 
+def test_texts_are_shuffled_once_to_find_the_pieces(documents):
+    pieces = anchors.shared_pieces(documents([prose(1)] * 2), 50)
+    assert len(pieces.collect()) >= 2
+    plan = pieces._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("- Exchange") == 3
+
+
 def test_cut_texts_stay_valid_and_emptied_documents_go(documents):
     # The letters on both sides differ in one byte only, so each span ends inside a character.
     shared = "x" + prose("shared", 20) + "x"
