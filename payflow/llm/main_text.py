@@ -22,16 +22,18 @@ class LineBlocks:
     """A block is ``window`` lines, and surges if it has ``surge_share`` of the page's densest.
 
     Relative to the page, so that a short article is found and a long one outweighs its notices.
+    Lines in an ``article`` or ``main`` element count ``content_weight`` times their length.
     """
 
     window: int = 3
     surge_share: float = 0.35
+    content_weight: int = 20
 
     def extract(self, page: str) -> str:
         """The lines of ``span``, joined by one space."""
         lines = text_lines(page, self.window)
-        kept = lines[self.span([line.weight for line in lines])]
-        return " ".join(line.text for line in kept if line.text)
+        weights = [line.weight * (self.content_weight if line.in_content else 1) for line in lines]
+        return " ".join(line.text for line in lines[self.span(weights)] if line.text)
 
     def span(self, weights: list[int]) -> slice:
         """The lines from the foot of the first surge to the dive after the last one."""

@@ -50,10 +50,11 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """The text of one block, and its weight: the length of what is not link text."""
+    """A block's text, its length without link text, and whether the page calls it content."""
 
     text: str
     weight: int
+    in_content: bool = False
 
 
 BLANK = Line("", 0)
@@ -62,9 +63,9 @@ BLANK = Line("", 0)
 def text_lines(page: str, gap: int) -> list[Line]:
     """A page's visible blocks in order, with character references decoded and spaces squeezed.
 
-    The edge of a container that wraps other blocks leaves a blank line, and furniture and the edge
-    of an article leave ``gap`` of them. Nothing inside an article does. Broken markup is read about
-    as a browser would, in time linear in the page.
+    The edge of a container leaves a blank line, and furniture and the edge of an article leave
+    ``gap`` of them. Nothing inside an article does. Broken markup is read about as a browser would,
+    in time linear in the page.
     """
     layout, place = _Layout(gap), 0
     while found := _MARKUP.search(page, place):
@@ -141,7 +142,8 @@ class _Layout:
             weight = max(0, len(text) - self._link_length)
             is_prose = self._inside["article"] or any(self._inside[name] for name in _PARAGRAPHS)
             is_menu = not is_prose and 2 * weight < len(text)
-            self.lines.append(BLANK if is_menu else Line(text, max(weight, 1)))
+            in_content = bool(self._inside["article"] or self._inside["main"])
+            self.lines.append(BLANK if is_menu else Line(text, max(weight, 1), in_content))
         self._parts, self._link_length = [], 0
 
     def _edge(self, name: str) -> None:

@@ -60,6 +60,10 @@ def test_odd_markup(page, text):
     assert extract(page) == text
 
 
+def test_a_short_article_outweighs_a_longer_unlabelled_block():
+    assert extract(f"<div><p>{ASIDE}</p></div><article><p>{prose(1, 30)}</article>") == prose(1, 30)
+
+
 def test_text_between_two_surges_stays():
     weights = [9, 0, 0, 0, 4, 500, 0, 0, 0, 0, 7, 0, 0, 0, 400, 3, 0, 0, 0, 9]
     assert LineBlocks().span(weights) == slice(4, 16)
