@@ -230,9 +230,15 @@ def sql(spark: SparkSession, given: Namespace) -> None:
         raise options.UsageError(f"--mode {given.mode} needs a --checkpoint")
     messages = source.read_stream(spark)
     declare_transactions(messages, wire_names=True)
-    sink = table or options.output(given, spark.sql(given.statement).schema)
-    early = FileSink(given.too_early, TRANSACTION) if given.too_early else None
-    job = partial(start_select, messages, given.statement, sink, mode=given.mode, too_early=early)
+    job = partial(
+        start_select,
+        messages,
+        given.statement,
+        table or options.output(given, spark.sql(given.statement).schema),
+        mode=given.mode,
+        too_early=FileSink(given.too_early, TRANSACTION) if given.too_early else None,
+        second_reading=source.for_another_query("too-early").read_stream(spark),
+    )
     options.run_stream(spark, given, job)
 
 

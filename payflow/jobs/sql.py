@@ -59,6 +59,7 @@ def start_select(
     *,
     mode: str = "append",
     too_early: Sink | None = None,
+    second_reading: DataFrame | None = None,
 ) -> RunningJob:
     """Run a SELECT over the topic, declared as ``transactions`` with ``createdAt`` as event time.
 
@@ -67,7 +68,8 @@ def start_select(
     the end of input. Without a lateness nothing is late, and any grouping can be appended.
 
     Spark's event time starts in 1970, so with a lateness an aggregate cannot count earlier rows.
-    They go to ``too_early``, and without that sink one of them stops the job.
+    They go to ``too_early``, and without that sink one of them stops the job. Its query reads
+    ``second_reading`` if given, the same messages under another consumer group.
     """
     spark, transactions = messages.sparkSession, decode_transactions(messages)
     declare(_with_wire_names(transactions), TRANSACTIONS)
@@ -91,7 +93,8 @@ def start_select(
         output, mode = _FinalResult(output, run.has_ended(spark)), "complete"
     job = start_sql(spark, statement, output, run, mode)
     if too_early and aggregates and has_watermark:
-        early = transactions.where(_is_too_early()).select(*TRANSACTION.names)
+        early = decode_transactions(messages if second_reading is None else second_reading)
+        early = early.where(_is_too_early()).select(*TRANSACTION.names)
         return job.and_start(lambda: run.start(early, too_early, name="too-early"))
     return job
 

@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import pytest
 
+from payflow.operators import clipping
 from payflow.operators.clipping import sigma_clip
 from payflow.operators.percentiles import ranked_percentile, with_ranks
 from tests.support import rows_of
@@ -68,3 +69,10 @@ def test_clipping_repeats_until_nothing_is_removed(table, max_values_in_task):
         kept = clipped(values)
         moments = statistics.mean(kept), statistics.pstdev(kept)
         assert found[key] == pytest.approx([len(values), len(kept), *moments, max(kept)], rel=1e-12)
+
+
+def test_keys_without_outliers_never_reach_python(table, monkeypatch):
+    monkeypatch.setattr(clipping, "_all_passes", None)
+    groups = {"few": [1, 10**10], "at_the_bound": [0] * 9 + [10], "even": list(range(500))}
+    result = sigma_clip(table(SCHEMA, as_rows(groups)), "key", "value")
+    assert dict(rows_of(result, "key", "kept_count")) == {key: len(groups[key]) for key in groups}

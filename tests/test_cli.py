@@ -197,7 +197,7 @@ def test_a_kafka_address_and_its_options_describe_a_topic():
     line = "daily --source kafka://a.example:1,b.example:2/tx --consumer-group g --start-at 0:5,1:9"
     given = build_parser().parse_args([*line.split(), "--output", "o", "--checkpoint", "c"])
     assert options.topic(given.source, given) == KafkaTopic(
-        "a.example:1,b.example:2", "tx", consumer_group="g", start_at={0: 5, 1: 9}
+        "a.example:1,b.example:2", "tx", "g", start_at={0: 5, 1: 9}, sent_folder="c/sent"
     )
 
 
