@@ -78,7 +78,7 @@ def _encode(
     texts: pa.Array, vocabulary: Vocabulary, viterbi: PieceViterbi, decoder: _Decoder
 ) -> pa.Array:
     distinct, numbers, bounds = vocabulary.split(texts)
-    by_word = arrays.lists(*viterbi.encode(distinct)).take(numbers)
+    by_word = viterbi.encode(distinct).take(numbers)
     token_ids = arrays.lists(by_word.values, by_word.offsets.to_numpy()[bounds])
     same = pc.equal(decoder.decode(token_ids), texts.cast(pa.binary()))
     return arrays.structs(token_ids=token_ids, round_trips=same)

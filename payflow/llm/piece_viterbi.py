@@ -13,16 +13,22 @@ ids are those of the SentencePiece library.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 
 from payflow.llm import arrays
 from payflow.llm.arrays import GOLDEN, KeyIndex
 from payflow.llm.vocabulary import Vocabulary
 
 _WORDS_AT_ONCE = 8192
+# Longer runs of letters are no words and have no batch to advance in. A step for each character
+# would let one megabyte of them hold a task for minutes, so the library gives their ids.
+_LONGEST_BATCHED_WORD = 256
 _REMEMBERED_PAIR_BITS = 20
 
 
@@ -30,7 +36,7 @@ class PieceViterbi:
     """Encodes pre-tokens. A character that is no piece becomes the pieces of its bytes."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        library = vocabulary.pre_token_encoder()
+        self._vocabulary, library = vocabulary, vocabulary.pre_token_encoder()
         scores = library.get_score(list(range(len(library))))
         self._merges = _Merges(vocabulary.pieces, scores) if vocabulary.is_bpe else None
         pieces = self._merges.reachable if self._merges else vocabulary.pieces
@@ -50,8 +56,22 @@ class PieceViterbi:
             keys[going] = _extended(keys[going], characters[bounds[going] + place])
         self._pieces = KeyIndex(keys, ids)
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-empty words end to end, and the bounds of each word among them."""
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each non-empty word."""
+        is_long = pc.utf8_length(words).to_numpy() > _LONGEST_BATCHED_WORD
+        ids = arrays.lists(*self._search(words.filter(~is_long)))
+        if not is_long.any():
+            return ids
+        rest = self._library.encode(words.filter(is_long).to_pylist(), num_threads=1)
+        ids = pa.concat_arrays([ids, pa.array(rest, ids.type)])
+        return ids.take(is_long.argsort(kind="stable").argsort())
+
+    @functools.cached_property
+    def _library(self) -> SentencePieceProcessor:
+        return self._vocabulary.pre_token_encoder()
+
+    def _search(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and the bounds of each word among them."""
         characters, bounds = arrays.code_points(words)
         lengths = np.diff(bounds)
         by_length = lengths.argsort()

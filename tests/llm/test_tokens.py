@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from payflow.llm import arrays, queries
+from payflow.llm import queries
 from payflow.llm.encoding import with_decoded_text, with_token_ids
 from payflow.llm.piece_viterbi import PieceViterbi
 from payflow.llm.token_counts import whole_tokens, with_token_counts
@@ -21,7 +21,7 @@ from tests.llm.corpus import prose
 from tests.support import bag, bag_of, rows_of
 
 ODD_TEXTS = [None, "", " ", "a ", "  two  spaces", "<s>special</s><unk><0x41>", "\x00\r\n\t;\r"]
-ODD_TEXTS += ["梦ゼ벨 😀🧑‍🚀 \U0010ffff é", "a▁b", "=" * 999, "a" * 3000, prose("long", 20_000)]
+ODD_TEXTS += ["梦ゼ벨 😀🧑‍🚀 \U0010ffff é", "a▁b", "=" * 250, "a" * 10**6, prose("long", 20_000)]
 ODD_TEXTS += ["x" + " " * count + "y" for count in range(40)]
 # Protocol buffer fields that change a model when they are appended to it.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
@@ -45,7 +45,7 @@ def variant(vocabulary, tmp_path):
 
 def encode(vocabulary, viterbi, texts):
     distinct, numbers, bounds = vocabulary.split(pa.array(texts, pa.string()))
-    by_word = arrays.lists(*viterbi.encode(distinct)).take(numbers).to_pylist()
+    by_word = viterbi.encode(distinct).take(numbers).to_pylist()
     return [sum(by_word[start:stop], []) for start, stop in itertools.pairwise(bounds)]
 
 
