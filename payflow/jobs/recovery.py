@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payflow import storage
 from payflow.codecs.payments import decode_payments
 from payflow.codecs.repairs import repair_payments
 from payflow.jobs.volume import start_volume_upserts
@@ -46,6 +47,9 @@ def resend_repaired(
     mended = repair_payments(unsent, ignorable).where(F.isnotnull("repaired_value"))
     mended = mended.select("msg_key", F.col("repaired_value").alias("msg_value"), "origin")
     part = ledger.add_part(mended.dropDuplicates(["origin"]))
+    if parts and ledger.read_parts([part], RECORD).isEmpty():
+        storage.discard(ledger.spark, ledger.part_path(part))
+        return
     ledger.commit(number + 1, {"parts": [*parts, part]})
     send(part)
 

@@ -161,7 +161,9 @@ class DayTable:
         dated = dated.hint("rebalance", self._day_name)
         in_order = dated.sortWithinPartitions(self._day_name, KEY_HASH)
         part = self._folder.add_part(in_order, self._day_name)
-        return {name.partition("=")[2]: [f"{part}/{name}"] for name in self._days_in(part)}
+        if not (names := self._days_in(part)):
+            storage.discard(self._spark, self._folder.part_path(part))
+        return {name.partition("=")[2]: [f"{part}/{name}"] for name in names}
 
     def _commit(
         self, base: _Version, days: dict[str, list[str]], change: Change | None = None

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+from collections import Counter
 from functools import partial
+from operator import itemgetter
 
 import pytest
 
@@ -83,3 +87,36 @@ def test_a_day_closes_at_once_when_all_partitions_are_known_to_be_past_it(days):
     rows = [arrival(*row) for row in [(0, 0, 0), (1, 1, 1), (2, 0, 1), (3, 1, 1), (3, 0, 1)]]
     deliver = days(clock=PartitionClock(partitions=2))
     assert deliver(*rows) == bag((midnight(0), 1, START + 2 * SECOND))
+
+
+def one_message_at_a_time(messages):
+    """Each day's number of rows in time, from second, partition and day of all messages."""
+    clocks, heard, watermark, counted = {}, {}, -1, Counter()
+    for now, arrivals in itertools.groupby(sorted(messages, key=itemgetter(0)), itemgetter(0)):
+        awake = [day for partition, day in clocks.items() if now - heard[partition] <= 5]
+        watermark = max(watermark, min(awake, default=max(clocks.values(), default=-1)))
+        for _, partition, day in arrivals:
+            heard[partition] = now
+            if day is not None:
+                counted[day] += day >= watermark
+                clocks[partition] = max(day, clocks.get(partition, day))
+    return +counted
+
+
+@pytest.mark.parametrize("count", [250, 900], ids=["sparse", "busy"])
+def test_unevenly_cut_batches_give_the_result_of_single_messages(spark, days, run, count):
+    draw = random.Random(count)
+    cuts = [[0, draw.randrange(100, 300), draw.randrange(300, 500), 601] for _ in range(4)]
+    messages = []
+    for second in (draw.randrange(1200) / 2 for _ in range(count)):
+        day = int(second + draw.randrange(15)) // 12
+        messages.append((second, draw.randrange(4), day if draw.random() < 0.9 else None))
+
+    deliver, emitted = days(), Counter()
+    for batch in range(3):
+        if batch == 2:
+            run.end_input(spark)
+        due = [own for own in messages if cuts[own[1]][batch] <= own[0] < cuts[own[1]][batch + 1]]
+        emitted += deliver(*itertools.starmap(arrival, due))
+    expected = {midnight(day): rows for day, rows in one_message_at_a_time(messages).items()}
+    assert sorted((start, total) for start, total, _ in emitted) == sorted(expected.items())
