@@ -83,16 +83,16 @@ class ChosenPath:
             levels, depths = levels + found, depths + reached
 
         paths, buckets = (functools.reduce(DataFrame.union, tables) for tables in zip(*levels))
-        members = paths.join(buckets.where(F.col("size") <= _MOST_SETS_IN_TASK), "path")
+        members = frames.stored(paths.join(buckets, "path"), "final-buckets")
+        fits = F.col("size") <= _MOST_SETS_IN_TASK
         finished = frames.map_groups(
-            members.join(sets, "set_id").select("path", "set_id", "tokens"),
+            members.where(fits).join(sets, "set_id").select("path", "set_id", "tokens"),
             ["path"],
             self._finish_buckets,
             "path long, first_set long, set_id long",
         )
-        alike = paths.join(buckets.where(F.col("size") > _MOST_SETS_IN_TASK), "path")
-        alike = frames.stored(alike.select(*finished.columns), "large-groups")
-        return frames.stored(finished, "small-groups").union(alike)
+        alike = members.where(~fits).select(*finished.columns)
+        return frames.stored(finished, "groups").union(alike)
 
     def miss_chance(self, depths: Sequence[int]) -> float:
         """The chance that runs of these depths all miss a pair at the threshold."""
@@ -126,27 +126,28 @@ class ChosenPath:
         """
         run = F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))).alias("run")
         members = sets.select("*", run).withColumn("path", F.xxhash64(F.lit(self.seed), "run"))
-        levels, depths, going = [], dict.fromkeys(runs, 1), list(runs)
+        # In a large corpus every set shares some one token with strangers. Two splits part those,
+        # so the first count comes only then. It is of mostly single sets and goes without bits.
+        children = self._split(self._split(members)).drop("tokens")
+        levels, depths, going = [], dict.fromkeys(runs, 2), list(runs)
         while going:
             depths |= {number: depths[number] + 1 for number in going}
-            # The first level holds every set and is mostly single ones, so it goes without bits.
-            children = frames.stored(self._split(members, with_bits=bool(levels)), "paths")
+            children = frames.stored(children, "paths")
             buckets = frames.stored(self._buckets(children), "buckets")
             paths, unfinished = children.select("set_id", "path"), buckets.where("NOT final")
             levels.append((paths, buckets.where("final")))
-            members = paths.join(unfinished, "path").join(sets, "set_id")
             going = unfinished.agg(F.collect_set("run")).first()[0]
+            children = self._split(paths.join(unfinished, "path").join(sets, "set_id"))
+            children = children.withColumn("bits", _token_bits()).drop("tokens")
         return levels, list(depths.values())
 
-    def _split(self, members: DataFrame, with_bits: bool) -> DataFrame:
+    def _split(self, members: DataFrame) -> DataFrame:
         surplus, certain = math.modf(1 / self.threshold)
         samples = int(certain) + frames.in_sample(surplus, "path").cast("int")
         drawn = members.withColumn("sample", F.explode(F.sequence(F.lit(1), samples)))
         position = F.pmod(F.xxhash64("path", "sample"), F.lit(TOKENS)).cast("int")
         path = F.xxhash64("path", "sample", F.get("tokens", position))
-        bits = F.expr(" | ".join(f"shiftleft(tokens[{n}] & 1L, {n})" for n in range(64)))
-        children = drawn.select("set_id", "run", path.alias("path"), bits.alias("bits"))
-        return children if with_bits else children.drop("bits")
+        return drawn.select("set_id", "tokens", "run", path.alias("path"))
 
     def _buckets(self, children: DataFrame) -> DataFrame:
         size = F.count("*")
@@ -218,6 +219,10 @@ class ChosenPath:
             pairs.append(ones[shared >= self._min_shared_tokens] + np.array([[0], [distance]]))
 
 
+def _token_bits() -> Column:
+    return F.expr(" | ".join(f"shiftleft(tokens[{n}] & 1L, {n})" for n in range(64)))
+
+
 def _mean_similarity() -> Column:
     """Aggregate: the mean Jaccard similarity among a bucket's witnesses.
 

@@ -63,27 +63,31 @@ class LinkCounter:
         meeting = meeting.join(meeting.withColumnRenamed("home", "other"), ["path", "first_set"])
         meeting = meeting.where("home <= other").select("home", "other").distinct()
 
-        members = members.join(frames.stored(self._cliques(members), "cliques"), "set_id", "left")
-        members = members.fillna({"clique": _NO_CLIQUE})
-        parts = members.groupBy("home", "clique").agg(
+        members = members.withColumn("size", F.length("content"))
+        cliques = frames.stored(self._cliques(members), "cliques")
+        placed = members.drop("content").join(cliques, "set_id", "left")
+        placed = placed.fillna({"clique": _NO_CLIQUE})
+        parts = placed.groupBy("home", "clique").agg(
             self._tile_count().alias("tiles"),
             F.sum("copies").alias("part_copies"),
             F.min("set_id").alias("part"),
         )
         parts = frames.stored(parts, "parts")
-        members = members.join(parts, ["home", "clique"])
+        placed = placed.join(parts, ["home", "clique"])
 
-        counted = members.where(F.col("clique") != _NO_CLIQUE)
+        counted = placed.where(F.col("clique") != _NO_CLIQUE)
         counted = counted.selectExpr("set_id", "part_copies - copies AS links", "part AS root")
-        tiles = members.groupBy("part", _tile().alias("tile")).agg(
-            F.collect_list(F.struct("set_id", "copies", "content")).alias("sets")
+        tiles = (
+            placed.join(members.select("set_id", "content"), "set_id")
+            .groupBy("part", _tile().alias("tile"))
+            .agg(F.collect_list(F.struct("set_id", "copies", "content")).alias("sets"))
         )
         seated = tiles.join(_matches(parts, meeting), ["part", "tile"]).select("match.*", "sets")
         compared = frames.map_groups(seated, seated.columns[:-1], self._compare_tiles, _LINKS)
         return compared.unionByName(counted)
 
     def _tile_count(self) -> Column:
-        load = F.greatest(F.length("content"), F.lit(self.tile_bytes // self.tile_sets))
+        load = F.greatest("size", F.lit(self.tile_bytes // self.tile_sets))
         return F.ceil(F.sum(load) / self.tile_bytes)
 
     def _cliques(self, members: DataFrame) -> DataFrame:
