@@ -9,34 +9,33 @@ sum is another segmentation than merging gives. But a path is the BPE encoding e
 neighbours on it, merged on their own, stay those two pieces (Berglund and van der Merwe,
 "Formalizing BPE Tokenization", 2023). So other transitions are barred, one path remains, and the
 ids are those of the SentencePiece library.
+
+A very long run of letters has no batch to advance in, so it is cut into windows that form one.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from sentencepiece import SentencePieceProcessor
 
 from payflow.llm import arrays
 from payflow.llm.arrays import GOLDEN, KeyIndex
 from payflow.llm.vocabulary import Vocabulary
 
 _WORDS_AT_ONCE = 8192
-# Longer runs of letters are no words and have no batch to advance in. A step for each character
-# would let one megabyte of them hold a task for minutes, so the library gives their ids.
-_LONGEST_BATCHED_WORD = 256
+_WINDOW = 256
 _REMEMBERED_PAIR_BITS = 20
+# What the search knows of a position: the score of the best path to it, and that path's last piece.
+_CELL = np.dtype([("best", np.float64), ("last", np.int32)])
 
 
 class PieceViterbi:
     """Encodes pre-tokens. A character that is no piece becomes the pieces of its bytes."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary, library = vocabulary, vocabulary.pre_token_encoder()
+        library = vocabulary.pre_token_encoder()
         scores = library.get_score(list(range(len(library))))
         self._merges = _Merges(vocabulary.pieces, scores) if vocabulary.is_bpe else None
         pieces = self._merges.reachable if self._merges else vocabulary.pieces
@@ -58,40 +57,39 @@ class PieceViterbi:
 
     def encode(self, words: pa.Array) -> pa.Array:
         """The list of ids of each non-empty word."""
-        is_long = pc.utf8_length(words).to_numpy() > _LONGEST_BATCHED_WORD
-        ids = arrays.lists(*self._search(words.filter(~is_long)))
-        if not is_long.any():
-            return ids
-        rest = self._library.encode(words.filter(is_long).to_pylist(), num_threads=1)
-        ids = pa.concat_arrays([ids, pa.array(rest, ids.type)])
-        return ids.take(is_long.argsort(kind="stable").argsort())
-
-    @functools.cached_property
-    def _library(self) -> SentencePieceProcessor:
-        return self._vocabulary.pre_token_encoder()
-
-    def _search(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words end to end, and the bounds of each word among them."""
         characters, bounds = arrays.code_points(words)
         lengths = np.diff(bounds)
-        by_length = lengths.argsort()
+        by_length = lengths.argsort()[: np.count_nonzero(lengths <= _WINDOW)]
         starting_here = np.full(len(characters), -1, np.int32)
         for first, count in zip(*arrays.runs(lengths[by_length])):
             for start in range(first, first + count, _WORDS_AT_ONCE):
                 chosen = by_length[start : min(start + _WORDS_AT_ONCE, first + count)]
                 places = bounds[chosen] + np.arange(lengths[chosen[0]])[:, None]
-                starting_here[places] = self._trace(self._backpointers(characters[places]))
-        return self._with_byte_fallback(words, starting_here)
+                _, last = self._advance(characters[places], self._opening(0, len(chosen)))
+                starting_here[places] = self._trace(last)
+
+        runs = [slice(*bounds[word : word + 2]) for word in np.flatnonzero(lengths > _WINDOW)]
+        for run, last in zip(runs, self._advance_in_windows([characters[run] for run in runs])):
+            starting_here[run] = self._trace_alone(last)
+        return arrays.lists(*self._with_byte_fallback(words, starting_here))
+
+    def _opening(self, padding: int, count: int) -> np.ndarray:
+        """The cells, in columns, of words that start after some characters of padding."""
+        cells = np.full((padding + 1, count), np.array((-math.inf, self._unknown), _CELL))
+        cells["best"][-1] = 0
+        return cells
 
-    def _backpointers(self, characters: np.ndarray) -> np.ndarray:
-        """For words in columns, the last piece on the best path to each position."""
+    def _advance(self, characters: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For words in columns whose first cells are known, ``best`` and ``last`` of all cells."""
         length, count = characters.shape
-        best = np.zeros((length + 1, count))
-        last = np.full((length + 1, count), self._unknown, np.int32)
+        best, last = np.empty((length + 1, count)), np.empty((length + 1, count), np.int32)
+        best[: len(known)], last[: len(known)] = known["best"], known["last"]
         hashes, words = np.zeros((length, count), np.uint64), np.arange(count)
         for end in range(1, length + 1):
             starts = slice(max(0, end - self._longest), end)
             hashes[starts] = _extended(hashes[starts], characters[end - 1])
+            if end < len(known):
+                continue
             pieces = self._pieces.find(hashes[starts].ravel())
             single = pieces[-count:]
             single[single < 0] = self._unknown
@@ -102,7 +100,51 @@ class PieceViterbi:
             totals = best[starts] + self._scores.take(pieces).reshape(-1, count)
             winners = totals.argmax(axis=0) * count + words
             best[end], last[end] = totals.take(winners), pieces.take(winners)
-        return last
+        return best, last
+
+    def _advance_in_windows(self, runs: list[np.ndarray]) -> list[np.ndarray]:
+        """For each long run, the last piece on the best path to the end of each character.
+
+        A window starts from a state, the closing cells of the one before it. All windows first run
+        from a guess, and then again for as long as their state changes, which ends with the exact
+        search. Few passes are needed: most text soon forgets its start, and periodic text repeats
+        windows and states whose outcome is known.
+        """
+        opening, windows = self._opening(self._longest, 1).tobytes(), list(map(self._windows, runs))
+        states = [[opening] * (len(own) + 1) for own in windows]
+        outcomes: dict[tuple[bytes, bytes], tuple[np.ndarray, bytes]] = {}
+        while True:
+            untried = set()
+            for own, state in zip(windows, states):
+                for number, window in enumerate(own):
+                    if outcome := outcomes.get((window, state[number])):
+                        state[number + 1] = outcome[1]
+                    else:
+                        untried.add((window, state[number]))
+            if not untried:
+                break
+            while batch := [untried.pop() for _ in range(min(len(untried), _WORDS_AT_ONCE))]:
+                outcomes.update(zip(batch, self._try_windows(batch)))
+        return [
+            np.concatenate([outcomes[start][0] for start in zip(own, state)])[: len(run)]
+            for run, own, state in zip(runs, windows, states)
+        ]
+
+    def _windows(self, run: np.ndarray) -> list[bytes]:
+        """A run's windows, each after as many earlier characters as a piece can have."""
+        padded, size = np.pad(run, (self._longest, _WINDOW)), self._longest + _WINDOW
+        return [padded[start : start + size].tobytes() for start in range(0, len(run), _WINDOW)]
+
+    def _try_windows(self, starts: list[tuple[bytes, bytes]]) -> list[tuple[np.ndarray, bytes]]:
+        """The backpointers and the closing state of each window, run from the state beside it."""
+        characters, known = (
+            np.frombuffer(b"".join(column), kind).reshape(len(starts), -1).T
+            for column, kind in zip(zip(*starts), ("<u4", _CELL))
+        )
+        best, last = self._advance(characters, known)
+        closing = np.empty_like(known)
+        closing["best"], closing["last"] = best[_WINDOW:] - best[-1], last[_WINDOW:]
+        return [(own, state.tobytes()) for own, state in zip(last[-_WINDOW:].T, closing.T)]
 
     def _trace(self, last: np.ndarray) -> np.ndarray:
         """Follow the backpointers. Gives the piece that starts at each character, or -1."""
@@ -116,6 +158,16 @@ class PieceViterbi:
             words, places = words[places > 0], places[places > 0]
         return starting_here
 
+    def _trace_alone(self, last: np.ndarray) -> np.ndarray:
+        """Like ``_trace`` for one long run, where an array operation per piece would not pay."""
+        lengths, ends, end = self._lengths[last], [], len(last) - 1
+        while end >= 0:
+            ends.append(end)
+            end -= lengths.item(end)
+        starting_here = np.full_like(last, -1)
+        starting_here[ends - lengths[ends] + 1] = last[ends]
+        return starting_here
+
     def _with_byte_fallback(
         self, words: pa.Array, starting_here: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -61,6 +61,27 @@ def test_strings_of_random_pieces_get_the_ids_of_the_library(vocabulary, viterbi
     assert encode(vocabulary, viterbi, texts) == library.encode(texts)
 
 
+def long_runs():
+    draw = random.Random(2)
+    units = ["a", "ab", "the", "ing", "=", " ", "-", "é", "ha", "international"]
+    runs = [head + unit * 700 for head in ("", "x", "xyz") for unit in units]
+    runs += ["".join(draw.choices("aeinrst", k=size)) for size in (255, 256, 511, 512, 20_000)]
+    return runs + ["".join(unit * draw.randrange(600) for unit in draw.choices(units, k=40))]
+
+
+def test_long_runs_are_searched_without_the_library(vocabulary, viterbi, library, monkeypatch):
+    expected = library.encode(long_runs())
+    monkeypatch.delattr(SentencePieceProcessor, "encode")
+    assert encode(vocabulary, viterbi, long_runs()) == expected
+
+
+def test_windows_do_not_change_the_best_path_of_a_unigram_model(variant, monkeypatch):
+    unigram, texts = Vocabulary.load(variant(AS_UNIGRAM)), [run[:3000] for run in long_runs()]
+    in_windows = encode(unigram, PieceViterbi(unigram), texts)
+    monkeypatch.setattr("payflow.llm.piece_viterbi._WINDOW", 4000)
+    assert encode(unigram, PieceViterbi(unigram), texts) == in_windows
+
+
 def test_a_unigram_model_gets_the_best_of_all_segmentations(variant, library):
     unigram, texts = Vocabulary.load(variant(AS_UNIGRAM)), prose(1, 500).split()
 
