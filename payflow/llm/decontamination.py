@@ -3,13 +3,14 @@
 Every passage of the corpus is held against the benchmark's passages by cosine in a latent space
 (see ``latent``). Around each hit, the longest common subsequence of words with the whole item
 decides, helped by a check for the item's answer. The benchmark is taken in blocks of bounded size,
-and the corpus is only scanned for each, never shuffled.
+each with a space of its own. The corpus is scanned for several of them at once, and never shuffled.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from payflow.llm import arrays, frames
 from payflow.llm.arrays import KeyIndex
 from payflow.llm.frames import KEY
-from payflow.llm.latent import PASSAGE_WORDS, LatentSpace, Passages
+from payflow.llm.latent import PASSAGE_WORDS, CorpusSummary, LatentSpace, Passages
 from payflow.llm.words import Words
 
 _LEAK = "struct<item_id:bigint,overlap:double,cosine:double,has_answer:boolean>"
@@ -36,8 +37,9 @@ class LeakSearch:
     An item leaks if one place of a document has ``min_overlap`` of its words in order, or has
     ``min_overlap_with_answer`` of them and the whole answer. Either way ``min_words`` must match,
     so shorter items never leak. Places are looked at if their cosine reaches ``min_cosine`` in a
-    space of ``rank`` dimensions, whose fit uses about ``sample_passages`` of the corpus. About
-    ``block_bytes`` of the benchmark are sent to the tasks at a time.
+    space of ``rank`` dimensions, whose fit uses about ``sample_passages`` of the corpus. A space
+    serves about ``block_bytes`` of the benchmark and takes ``4 * rank`` bytes for each different
+    word of it. Tasks hold ``blocks_per_scan`` spaces at a time.
     """
 
     min_overlap: float = 0.75
@@ -47,6 +49,7 @@ class LeakSearch:
     rank: int = 256
     sample_passages: int = 20_000
     block_bytes: int = 256 << 10
+    blocks_per_scan: int = 8
 
 
 def with_leaks(
@@ -91,11 +94,11 @@ def _leaking_documents(documents: DataFrame, benchmark: DataFrame, search: LeakS
     size = items.agg(F.sum(8 + F.octet_length("text") + F.octet_length("answer"))).first()[0]
     blocks = max(1, math.ceil((size or 0) / search.block_bytes))
 
-    found = []
-    for number in range(blocks):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
-        block = _Block(own.sort_by([(name, "ascending") for name in items.columns]), search)
-        shared = documents.sparkSession.sparkContext.broadcast(block.fitted_to(documents))
+    number, found = F.pmod(F.xxhash64(*items.columns), F.lit(blocks)), []
+    for first in range(0, blocks, search.blocks_per_scan):
+        due = range(first, min(first + search.blocks_per_scan, blocks))
+        fitted = _fitted_blocks([items.where(number == own) for own in due], documents, search)
+        shared = documents.sparkSession.sparkContext.broadcast(fitted)
         leaks = frames.in_chunks(functools.partial(_leaks_in, shared), f"array<{_LEAK}>")
         rows = frames.keyed(documents, leaks(frames.valid_text()).alias("leaks"))
         found.append(frames.stored(rows.select(*KEY, F.inline("leaks")), "leaks"))
@@ -107,18 +110,36 @@ def _leaking_documents(documents: DataFrame, benchmark: DataFrame, search: LeakS
     return best.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
 
-def _leaks_in(shared_block, texts: pa.Array) -> pa.Array:
-    return shared_block.value.leaks_in(texts)
+def _fitted_blocks(
+    parts: list[DataFrame], documents: DataFrame, search: LeakSearch
+) -> list[_Block]:
+    """A block for each part of the benchmark that has an item long enough to leak."""
+    blocks = [block for part in parts if len((block := _Block(part.toArrow(), search)).words)]
+    if not blocks:
+        return []
+    words = np.concatenate([block.words for block in blocks])
+    corpus = CorpusSummary.of(documents, words, search.sample_passages)
+    return [block.fitted_to(corpus) for block in blocks]
+
+
+def _leaks_in(shared_blocks, texts: pa.Array) -> pa.Array:
+    words, leaks = Words.normalized(texts), [[] for _ in range(len(texts))]
+    for block in shared_blocks.value if len(words.hashes) else ():
+        for text, leak in block.leaks_in(words):
+            leaks[text].append(leak)
+    return pa.array(leaks, pa.list_(pa.struct(_LEAK_FIELDS)))
 
 
 class _Block:
     """Some benchmark items as term numbers, and the latent vectors of their passages."""
 
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
+        items = items.sort_by([(name, "ascending") for name in items.column_names])
         items = items.filter(Words.normalized(items["text"]).counts >= search.min_words)
         texts, answers = Words.normalized(items["text"]), Words.normalized(items["answer"])
         self._search, self._ids = search, items["item_id"].to_pylist()
-        self._vocabulary = KeyIndex(np.unique(np.concatenate([texts.hashes, answers.hashes])))
+        self.words = np.unique(np.concatenate([texts.hashes, answers.hashes]))
+        self._vocabulary = KeyIndex(self.words)
 
         def terms(words: Words) -> list[list[int]]:
             return arrays.lists(self._vocabulary.find(words.hashes), words.bounds).to_pylist()
@@ -131,21 +152,17 @@ class _Block:
         filled = np.minimum(self._lengths[self._queries.text] / PASSAGE_WORDS, 1)
         self._min_cosines = (search.min_cosine * filled**0.25).astype(np.float32)
 
-    def fitted_to(self, documents: DataFrame) -> _Block:
-        if self._ids:
-            rank, sample = self._search.rank, self._search.sample_passages
-            self._space = LatentSpace.fit(documents, self._vocabulary, self._queries, rank, sample)
-            self._vectors = np.vstack([vectors for _, vectors in self._space.embed(self._queries)])
+    def fitted_to(self, corpus: CorpusSummary) -> _Block:
+        self._space = LatentSpace.fit(corpus, self.words, self._queries, self._search.rank)
+        self._vectors = np.vstack([vectors for _, vectors in self._space.embed(self._queries)])
         return self
 
-    def leaks_in(self, texts: pa.Array) -> pa.Array:
-        words, leaks = Words.normalized(texts), [[] for _ in range(len(texts))]
+    def leaks_in(self, words: Words) -> Iterator[tuple[int, tuple]]:
+        """The number of a text and the fields of a leak, for each place that has one."""
         terms = self._vocabulary.find(words.hashes)
-        if self._ids and len(terms):
-            for text, item, start, stop, cosine in self._places(terms, words.bounds):
-                if verdict := self._check(item, terms[start:stop].tolist()):
-                    leaks[text].append((self._ids[item], verdict[0], round(cosine, 3), verdict[1]))
-        return pa.array(leaks, pa.list_(pa.struct(_LEAK_FIELDS)))
+        for text, item, start, stop, cosine in self._places(terms, words.bounds):
+            if verdict := self._check(item, terms[start:stop].tolist()):
+                yield text, (self._ids[item], verdict[0], round(cosine, 3), verdict[1])
 
     def _places(self, terms: np.ndarray, bounds: np.ndarray) -> zip:
         """Text, item, range of terms and best cosine of each place that deserves a close look."""

@@ -60,6 +60,30 @@ class Passages:
         return np.hstack([self.halves[self.first_half], self.halves[self.first_half + 1]])
 
 
+@dataclass(frozen=True)
+class CorpusSummary:
+    """All that fitting needs of a corpus, so that several spaces share its two scans.
+
+    ``idf`` is counted in all passages, for each term of ``vocabulary``. ``sample`` holds stored
+    texts with about ``sampled_passages``; a text is in it once, however many copies it has.
+    """
+
+    vocabulary: KeyIndex
+    idf: np.ndarray
+    sample: DataFrame
+    sampled_passages: int
+
+    @classmethod
+    def of(cls, documents: DataFrame, words: np.ndarray, sample_passages: int) -> CorpusSummary:
+        """Count the words with these hashes, and draw the sample."""
+        texts = documents.select(frames.valid_text().alias("text"))
+        vocabulary = KeyIndex(np.unique(words))
+        total, holders = _passage_frequencies(texts, vocabulary)
+        drawn = texts.where(frames.in_sample(sample_passages / max(total, 1), "text")).distinct()
+        idf = np.log((total + 2) / (holders + 1))
+        return cls(vocabulary, idf, frames.stored(drawn, "sample"), min(total, sample_passages))
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """Each term's IDF times its right singular vectors. A last row of zeros serves other words."""
@@ -68,25 +92,16 @@ class LatentSpace:
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        vocabulary: KeyIndex,
-        queries: Passages,
-        rank: int,
-        sample_passages: int,
+        cls, corpus: CorpusSummary, words: np.ndarray, queries: Passages, rank: int
     ) -> LatentSpace:
-        """Decompose the queries together with about ``sample_passages`` of the corpus.
+        """Decompose the queries together with the corpus's sample. Term ``i`` is ``words[i]``.
 
         Both sides weigh the same in all, so that the space can tell the queries apart.
         """
-        spark = documents.sparkSession
-        texts = documents.select(frames.valid_text().alias("text"))
-        total, holders = _passage_frequencies(texts, vocabulary)
-        idf = np.append(np.log((total + 2) / (holders + 1)), 0).astype(np.float32)
-
-        drawn = texts.where(frames.in_sample(sample_passages / max(total, 1), "text"))
-        weight = math.sqrt(min(1, len(queries.text) / max(1, min(total, sample_passages))))
-        rows = drawn.mapInArrow(partial(_passage_rows, vocabulary), "terms binary")
+        spark = corpus.sample.sparkSession
+        idf = np.append(corpus.idf[corpus.vocabulary.find(words)], 0).astype(np.float32)
+        weight = math.sqrt(min(1, len(queries.text) / max(1, corpus.sampled_passages)))
+        rows = corpus.sample.mapInArrow(partial(_passage_rows, KeyIndex(words)), "terms binary")
         own = spark.createDataFrame(pa.table({"terms": _packed(queries.terms())}))
         rows = rows.withColumn("weight", F.lit(weight)).union(own.withColumn("weight", F.lit(1.0)))
         with storage.scratch_space(spark):

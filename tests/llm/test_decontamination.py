@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from payflow.llm import queries
 from payflow.llm.decontamination import LeakSearch, longest_common_subsequence, with_leaks
 from payflow.llm.latent import PASSAGE_WORDS, right_singular_vectors
-from tests.llm.corpus import edited, prose, words
+from tests.llm.corpus import DOCUMENT, edited, prose, words
 from tests.support import rows_of
 
 ITEM = "item_id long, text string"
@@ -50,7 +50,14 @@ def test_the_randomised_svd_finds_the_leading_singular_values(table):
     assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(exact, rel=1e-3)
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(block_bytes=100_000)])
+@pytest.mark.parametrize(
+    "search",
+    [
+        LeakSearch(),
+        LeakSearch(block_bytes=100_000),
+        LeakSearch(block_bytes=70_000, blocks_per_scan=2),
+    ],
+)
 def test_copies_and_paraphrases_are_found_and_other_texts_left_alone(table, documents, search):
     items = [prose(("item", n), 10 + n % 90) for n in range(500)]
 
@@ -72,6 +79,20 @@ def test_copies_and_paraphrases_are_found_and_other_texts_left_alone(table, docu
     assert len(found) >= 495
 
 
+def test_blocks_share_the_scans_of_the_corpus(spark, table, documents):
+    items, rows_read = [prose(n, 30) for n in range(20)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    corpus = documents(items).mapInArrow(counted, DOCUMENT)
+    checked = with_leaks(corpus, table(ITEM, enumerate(items)), LeakSearch(block_bytes=1500))
+    assert rows_read.value == 3 * len(items)
+    assert leaked_items(checked) == {(n, n) for n in range(20)}
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(table, documents):
     question, answer = words("question", 40), "forty two"
     loose = " ".join("other" if place % 3 == 0 else word for place, word in enumerate(question))
