@@ -61,6 +61,13 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_TIME_UNITS[match[2]]: int(match[1])})
 
 
+def count_or_unlimited(text: str) -> int | None:
+    """A number from zero up, or None for ``unlimited``."""
+    if text != "unlimited" and not text.isdecimal():
+        raise ArgumentTypeError(f"{text!r} is neither a count nor unlimited")
+    return None if text == "unlimited" else int(text)
+
+
 def _lateness(text: str) -> timedelta | None:
     return None if text == "unlimited" else duration(text)
 

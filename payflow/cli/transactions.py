@@ -94,12 +94,19 @@ def daily(spark: SparkSession, given: Namespace) -> None:
     _ZONE,
     Option("--idle-timeout", "ignore a partition this silent", type=options.duration, default="5s"),
     Option("--partitions", "how many the topic has; days then close a batch sooner", type=int),
-    Option("--backlog-batches", "by which a partition may be read later", type=int, default=1),
+    Option(
+        "--backlog-batches",
+        "by which a partition may be read later, or with --partitions: unlimited",
+        type=options.count_or_unlimited,
+        default=1,
+    ),
     *RUN_OPTIONS,
     options.FINISH,
 )
 def daily_by_partition(spark: SparkSession, given: Namespace) -> None:
     """Like daily, but close a day only when the slowest talking partition has passed it."""
+    if given.backlog_batches is None and given.partitions is None:
+        raise options.UsageError("--backlog-batches unlimited needs --partitions")
     job = partial(
         daily_jobs.start_daily_insert_by_partition,
         options.topic(given.source, given).read_stream(spark),

@@ -50,14 +50,20 @@ class PartitionClock:
         idle_timeout: a partition that has been silent for longer holds no day open.
         backlog_batches: a partition that is absent from this many batches in a row is taken to have
             had no backlog before them. One suits Kafka, where a batch reads from every backlog.
+            With None a backlog may be read any time later, but nothing is written while a partition
+            is silent: its silence is only believed once it speaks again or the input ends.
         partitions: how many the topic has. Without it, days also wait that long for unseen ones.
     """
 
     zone: str = UTC
     idle_timeout: timedelta = 5 * SECOND
-    backlog_batches: int = 1
+    backlog_batches: int | None = 1
     partitions: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.backlog_batches is None and self.partitions is None:
+            raise ValueError("waiting for backlogs without a limit needs the number of partitions")
+
 
 def start_partition_aware_daily_totals(
     messages: DataFrame,
@@ -162,15 +168,16 @@ class _PartitionClockStep(StatefulStep):
         """The new ``read`` and ``fronts``, and the time before which all has been read."""
         read = {partition: (latest, absent + 1) for partition, latest, absent in known.read}
         read |= {partition: (latest, 0) for partition, latest in brought.items()}
-        patience = self._clock.backlog_batches
+        patience = self._clock.backlog_batches or 0
         fronts = [*[_BEFORE_ALL] * (patience + 1), *known.fronts]
         fronts = [*fronts, max([fronts[-1], *brought.values()])][-patience - 1 :]
+        presumed = _BEFORE_ALL if self._clock.backlog_batches is None else fronts[0]
         complete = [
-            max(latest, fronts[0]) if absent >= patience else latest
+            max(latest, presumed) if absent >= patience else latest
             for latest, absent in read.values()
         ]
         if self._clock.partitions is None or len(read) < self._clock.partitions:
-            complete.append(fronts[0])
+            complete.append(presumed)
         return [[partition, *state] for partition, state in read.items()], fronts, min(complete)
 
     def _spans(self, arrivals: DataFrame, clocks: Sequence[Sequence[int | None]]) -> DataFrame:

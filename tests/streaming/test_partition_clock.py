@@ -83,6 +83,22 @@ def test_a_backlog_that_is_read_later_loses_no_row(spark, days, run, read_at_fir
     assert emitted == bag((midnight(0), 5, START + 21 * SECOND), (midnight(1), 100, None))
 
 
+@pytest.mark.parametrize("read_at_first", [2, 0], ids=["part", "unseen"])
+def test_without_a_limit_a_backlog_may_be_read_any_time_later(days, read_at_first):
+    deliver = days(clock=PartitionClock(backlog_batches=None, partitions=2))
+    ahead = [arrival(second, partition=0, day=1) for second in range(1, 40, 4)]
+    lagging = [arrival(second, partition=1, day=0) for second in range(0, 20, 4)]
+    assert deliver(*ahead[:8], *lagging[:read_at_first]) == bag()
+    assert deliver(ahead[8]) + deliver(ahead[9]) == bag()
+    emitted = deliver(*lagging[read_at_first:], arrival(38, partition=1, day=1))
+    assert emitted == bag((midnight(0), 5, START + 21 * SECOND))
+
+
+def test_waiting_without_a_limit_needs_the_number_of_partitions():
+    with pytest.raises(ValueError, match="number of partitions"):
+        PartitionClock(backlog_batches=None)
+
+
 def test_a_day_closes_at_once_when_all_partitions_are_known_to_be_past_it(days):
     rows = [arrival(*row) for row in [(0, 0, 0), (1, 1, 1), (2, 0, 1), (3, 1, 1), (3, 0, 1)]]
     deliver = days(clock=PartitionClock(partitions=2))
