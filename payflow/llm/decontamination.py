@@ -3,7 +3,8 @@
 Every passage of the corpus is held against the benchmark's passages by cosine in a latent space
 (see ``latent``). Around each hit, the longest common subsequence of words with the whole item
 decides, helped by a check for the item's answer. The benchmark is taken in blocks of bounded size,
-each with a space of its own. The corpus is scanned for several of them at once, and never shuffled.
+each with a space of its own. The corpus is scanned for several of them at once. Its texts are never
+shuffled; their term numbers are, once, so that copies of a text do not weigh on the spaces.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ class LeakSearch:
     An item leaks if one place of a document has ``min_overlap`` of its words in order, or has
     ``min_overlap_with_answer`` of them and the whole answer. Either way ``min_words`` must match,
     so shorter items never leak. Places are looked at if their cosine reaches ``min_cosine`` in a
-    space of ``rank`` dimensions, whose fit uses about ``sample_passages`` of the corpus. A space
-    serves about ``block_bytes`` of the benchmark and takes ``4 * rank`` bytes for each different
-    word of it. Tasks hold ``blocks_per_scan`` spaces at a time.
+    space of ``rank`` dimensions, which is fitted to the whole corpus. A space serves about
+    ``block_bytes`` of the benchmark and takes ``4 * rank`` bytes for each different word of it.
+    Tasks hold ``blocks_per_scan`` spaces at a time.
     """
 
     min_overlap: float = 0.75
@@ -47,7 +48,6 @@ class LeakSearch:
     min_words: int = 8
     min_cosine: float = 0.55
     rank: int = 256
-    sample_passages: int = 20_000
     block_bytes: int = 256 << 10
     blocks_per_scan: int = 8
 
@@ -118,7 +118,7 @@ def _fitted_blocks(
     if not blocks:
         return []
     words = np.concatenate([block.words for block in blocks])
-    corpus = CorpusSummary.of(documents, words, search.sample_passages)
+    corpus = CorpusSummary.of(documents, words)
     return [block.fitted_to(corpus) for block in blocks]
 
 

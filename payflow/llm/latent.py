@@ -2,8 +2,10 @@
 
 A passage is 32 consecutive words, and one starts every 16. Its vector holds TF-IDF weights over the
 queries' vocabulary, with frequencies counted in the whole corpus. A randomised SVD (Halko,
-Martinsson and Tropp, 2011) reduces these vectors to a few hundred dimensions. The passage matrix
-stays in Spark; only products with one row per term come back from it.
+Martinsson and Tropp, 2011) of all passages reduces these vectors to a few hundred dimensions.
+
+The SVD needs the passage matrix A only as AᵀA, whose size does not depend on the corpus. Spark adds
+that up once and keeps it in tiles; only products with one row per term come back from it.
 """
 
 from __future__ import annotations
@@ -11,10 +13,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,12 @@ _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
 _TERMS_PER_ROW = 256
 _PASSAGES_AT_ONCE = 256
+# The cells of a tile are numbered in 16 bits.
+_TILE_SIDE = 256
+_TILE_CELLS = _TILE_SIDE**2
+# A task holds one band's sums, 68 MB. That is the whole triangle of 4,096 terms.
+_TILES_PER_BAND = 136
+_TILE = "top long, left long, cells binary, values binary"
 
 
 @dataclass(frozen=True)
@@ -64,24 +73,25 @@ class Passages:
 class CorpusSummary:
     """All that fitting needs of a corpus, so that several spaces share its two scans.
 
-    ``idf`` is counted in all passages, for each term of ``vocabulary``. ``sample`` holds stored
-    texts with about ``sampled_passages``; a text is in it once, however many copies it has.
+    ``idf`` is counted in all ``passages``, for each term of ``vocabulary``. ``texts`` stores every
+    text as its packed ``terms``; a text is in it once, however many copies it has.
     """
 
     vocabulary: KeyIndex
     idf: np.ndarray
-    sample: DataFrame
-    sampled_passages: int
+    texts: DataFrame
+    passages: int
 
     @classmethod
-    def of(cls, documents: DataFrame, words: np.ndarray, sample_passages: int) -> CorpusSummary:
-        """Count the words with these hashes, and draw the sample."""
+    def of(cls, documents: DataFrame, words: np.ndarray) -> CorpusSummary:
+        """Count the words with these hashes, and store where each text has them."""
         texts = documents.select(frames.valid_text().alias("text"))
         vocabulary = KeyIndex(np.unique(words))
         total, holders = _passage_frequencies(texts, vocabulary)
-        drawn = texts.where(frames.in_sample(sample_passages / max(total, 1), "text")).distinct()
         idf = np.log((total + 2) / (holders + 1))
-        return cls(vocabulary, idf, frames.stored(drawn, "sample"), min(total, sample_passages))
+        terms = frames.in_chunks(partial(_packed_terms, vocabulary), "binary")
+        different = texts.select(F.xxhash64("text"), terms("text").alias("terms")).distinct()
+        return cls(vocabulary, idf, frames.stored(different.select("terms"), "terms"), total)
 
 
 @dataclass(frozen=True)
@@ -94,19 +104,20 @@ class LatentSpace:
     def fit(
         cls, corpus: CorpusSummary, words: np.ndarray, queries: Passages, rank: int
     ) -> LatentSpace:
-        """Decompose the queries together with the corpus's sample. Term ``i`` is ``words[i]``.
+        """Decompose the queries together with the whole corpus. Term ``i`` is ``words[i]``.
 
         Both sides weigh the same in all, so that the space can tell the queries apart.
         """
-        spark = corpus.sample.sparkSession
-        idf = np.append(corpus.idf[corpus.vocabulary.find(words)], 0).astype(np.float32)
-        weight = math.sqrt(min(1, len(queries.text) / max(1, corpus.sampled_passages)))
-        rows = corpus.sample.mapInArrow(partial(_passage_rows, KeyIndex(words)), "terms binary")
-        own = spark.createDataFrame(pa.table({"terms": _packed(queries.terms())}))
-        rows = rows.withColumn("weight", F.lit(weight)).union(own.withColumn("weight", F.lit(1.0)))
-        with storage.scratch_space(spark):
-            matrix = frames.stored(rows.hint("rebalance"), "passages")
-            return cls(idf[:, None] * right_singular_vectors(matrix, idf, rank))
+        in_corpus = np.append(corpus.vocabulary.find(words), np.int32(-1))
+        numbers = np.full(len(corpus.vocabulary) + 1, -1, np.int32)
+        numbers[in_corpus[:-1]] = np.arange(len(words))
+        idf = np.append(corpus.idf, 0)[in_corpus].astype(np.float32)
+
+        own = pa.table({"terms": _packed(in_corpus[queries.terms()])})
+        own = corpus.texts.sparkSession.createDataFrame(own).withColumn("weight", F.lit(1.0))
+        weight = math.sqrt(min(1, len(queries.text) / max(1, corpus.passages)))
+        matrix = corpus.texts.withColumn("weight", F.lit(weight)).union(own.coalesce(1))
+        return cls(idf[:, None] * right_singular_vectors(matrix, idf, rank, numbers))
 
     def embed(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
         """Unit vectors of the passages, in blocks, each with the number of its first passage."""
@@ -118,32 +129,118 @@ class LatentSpace:
             yield first, vectors
 
 
-def right_singular_vectors(matrix: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
+def right_singular_vectors(
+    matrix: DataFrame, idf: np.ndarray, rank: int, numbers: np.ndarray | None = None
+) -> np.ndarray:
     """The leading right singular vectors, in columns, of passages' TF-IDF vectors.
 
-    A row of ``matrix`` has a passage's packed ``terms`` and the ``weight`` to scale its length to.
-    Like ``idf``, the result has a last row of zeros.
+    A row of ``matrix`` has a text's packed ``terms`` and the ``weight`` to scale the length of its
+    passages to. If the terms are of a wider vocabulary, ``numbers`` has the place of each in
+    ``idf`` or -1, and a last -1. Like ``idf``, the result has a last row of zeros.
     """
     terms = len(idf) - 1
+    if numbers is None:
+        numbers = np.append(np.arange(terms), -1).astype(np.int32)
     shape = (terms, min(terms, rank + _OVERSAMPLING))
     image = np.random.default_rng(0).standard_normal(shape, np.float32)
-    for _ in range(_POWER_ITERATIONS + 1):
-        basis = np.pad(np.linalg.qr(image)[0], ((0, 1), (0, 0)))
-        image = _gram_times(matrix, idf, basis)
+    with storage.scratch_space(matrix.sparkSession):
+        gram = _half_gram(matrix, numbers, idf)
+        for _ in range(_POWER_ITERATIONS + 1):
+            basis = np.pad(np.linalg.qr(image)[0], ((0, 1), (0, 0)))
+            image = idf[:-1, None] * _gram_times(gram, idf[:, None] * basis)
     _, rotation = np.linalg.eigh(basis[:-1].T @ image)
     return basis @ rotation[:, ::-1][:, :rank]
 
 
-def _gram_times(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """AᵀA times the basis. Each task multiplies its passages, and Spark adds the products up."""
-    shared = matrix.sparkSession.sparkContext.broadcast(basis)
+def _half_gram(matrix: DataFrame, numbers: np.ndarray, idf: np.ndarray) -> DataFrame:
+    """Stored tiles of the lower triangle L for which AᵀA is L + Lᵀ, times the IDF on both sides.
+
+    A tile lists its ``cells`` that are not zero. The texts are read once for each band of rows.
+    """
+
+    def add(parts: pa.Table) -> pa.Table:
+        cells = arrays.unpack(parts["cells"], np.uint16)[0]
+        sums = np.bincount(cells, arrays.unpack(parts["values"], np.float32)[0])
+        return pa.table(_tile(parts["top"][0].as_py(), parts["left"][0].as_py(), sums))
+
+    widths, bands = 1 + np.arange(math.ceil((len(idf) - 1) / _TILE_SIDE)), []
+    for band in arrays.slices_of(widths, _TILES_PER_BAND):
+        parts = matrix.mapInArrow(partial(_band_sums, band, numbers, idf), _TILE)
+        bands.append(frames.stored(parts.groupBy("top", "left").applyInArrow(add, _TILE), "gram"))
+    return reduce(DataFrame.union, bands)
+
+
+def _band_sums(
+    band: slice, numbers: np.ndarray, idf: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What each two words of some texts' passages add to the tiles in a band of tile rows."""
+    corners = [(top, left) for top in range(band.start, band.stop) for left in range(top + 1)]
+    sums = np.zeros(len(corners) * _TILE_CELLS)
+    tile, within = np.divmod(np.arange(len(idf)), _TILE_SIDE)
+    tiles_above = (tile * (tile + 1) - band.start * (band.start + 1)) // 2
+    row_offsets = tiles_above * _TILE_CELLS + within * _TILE_SIDE
+    column_offsets = tile * _TILE_CELLS + within
+
+    for terms, weights in _sorted_passages(numbers, batches):
+        shares = weights**2 / np.maximum(_squared_lengths(terms, idf), 1e-24)
+        in_band = (terms >= band.start * _TILE_SIDE) & (terms < band.stop * _TILE_SIDE)
+        columns = column_offsets.take(terms)
+        for place in np.flatnonzero(in_band.any(axis=1)):
+            chosen = np.flatnonzero(in_band[place])
+            rows, added = row_offsets.take(terms[place].take(chosen)), shares.take(chosen)
+            np.add.at(sums, rows + columns[place].take(chosen), added / 2)
+            for earlier in columns[:place]:
+                np.add.at(sums, rows + earlier.take(chosen), added)
+
+    for (top, left), own in zip(corners, sums.reshape(-1, _TILE_CELLS)):
+        if own.any():
+            yield _tile(top * _TILE_SIDE, left * _TILE_SIDE, own)
+
+
+def _tile(top: int, left: int, sums: np.ndarray) -> pa.RecordBatch:
+    filled = np.flatnonzero(sums != 0)
+    cells, values = filled.astype(np.uint16).tobytes(), sums[filled].astype(np.float32).tobytes()
+    return pa.record_batch({"top": [top], "left": [left], "cells": [cells], "values": [values]})
+
+
+def _sorted_passages(
+    numbers: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Passages in columns, with their terms ascending and other words last, and their weights."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["terms"]).to_numpy()
+        for rows in (batch[part] for part in arrays.slices_of(sizes, frames.CHUNK_BYTES)):
+            stored, bounds = arrays.unpack(rows["terms"], np.int32)
+            passages = Passages.of(numbers.take(stored), bounds)
+            terms = passages.terms()
+            terms.view(np.uint32).sort(axis=1)
+            yield terms.T.copy(), rows["weight"].to_numpy()[passages.text]
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Those of sorted passages' TF-IDF vectors. A count's square is a sum of odd numbers."""
+    squares, odd = idf * idf, 1
+    total = squares.take(terms[0])
+    for before, own in zip(terms, terms[1:]):
+        odd = (own == before) * (odd + np.float32(1)) + 1
+        total += odd * squares.take(own)
+    return total
+
+
+def _gram_times(gram: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """L + Lᵀ times the basis. Each task multiplies its tiles, and Spark adds the products up."""
+    shared = gram.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
-        for batch in batches:
-            for first in range(0, len(batch), _PASSAGES_AT_ONCE):
-                used, block = _dense_block(batch.slice(first, _PASSAGES_AT_ONCE), idf)
-                product[used] += block.T @ (block @ shared.value[used])
+        factor, product = shared.value, np.zeros_like(shared.value)
+        for tile in (tile for batch in batches for tile in batch.to_pylist()):
+            rows, columns = (slice(tile[edge], tile[edge] + _TILE_SIDE) for edge in ("top", "left"))
+            dense = np.zeros((_TILE_SIDE, _TILE_SIDE), np.float32)
+            cells = np.frombuffer(tile["cells"], np.uint16)
+            dense.put(cells, np.frombuffer(tile["values"], np.float32))
+            dense = dense[: len(factor[rows]), : len(factor[columns])]
+            product[rows] += dense @ factor[columns]
+            product[columns] += dense.T @ factor[rows]
         starts = np.arange(0, len(product), _TERMS_PER_ROW)
         bounds = np.append(starts, len(product)) * product.shape[1]
         yield pa.record_batch({"start": starts, "values": arrays.pack(product.ravel(), bounds)})
@@ -154,22 +251,12 @@ def _gram_times(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nda
         return pa.table({"start": products["start"][:1], "values": [total.tobytes()]})
 
     schema = "start long, values binary"
-    summed = matrix.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema)
+    summed = gram.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema)
     values = arrays.unpack(summed.toArrow().sort_by("start")["values"], np.float32)[0]
     shared.destroy()
     return values.reshape(basis.shape)[:-1]
 
 
-def _dense_block(rows: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that some passages use, and the passages' rows over just those."""
-    used, columns = np.unique(arrays.unpack(rows["terms"], np.int32)[0], return_inverse=True)
-    block = np.zeros((len(rows), len(used)), np.float32)
-    np.add.at(block, (np.arange(len(columns)) // PASSAGE_WORDS, columns), idf[used][columns])
-    lengths = np.maximum(np.linalg.norm(block, axis=1), 1e-12)
-    block *= (rows["weight"].to_numpy() / lengths)[:, None]
-    return used, block
-
-
 def _passage_frequencies(texts: DataFrame, vocabulary: KeyIndex) -> tuple[int, np.ndarray]:
     """The number of passages in all texts, and how many of them hold each term."""
 
@@ -194,11 +281,9 @@ def _passage_terms(vocabulary: KeyIndex, batches: Iterator[pa.RecordBatch]) -> I
         yield Passages.of(vocabulary.find(words.hashes), words.bounds).terms()
 
 
-def _passage_rows(
-    vocabulary: KeyIndex, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for terms in _passage_terms(vocabulary, batches):
-        yield pa.record_batch({"terms": _packed(terms)})
+def _packed_terms(vocabulary: KeyIndex, texts: pa.Array) -> pa.Array:
+    words = Words.normalized(texts)
+    return arrays.pack(vocabulary.find(words.hashes), words.bounds)
 
 
 def _packed(terms: np.ndarray) -> pa.Array:

@@ -6,6 +6,8 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
+
 DOCUMENT = "doc_id long, text string"
 SYLLABLES = "ba ce di fo gu ha jé ki lo mu na pö qui ra se ti vu wa xe zo".split()
 
@@ -29,6 +31,33 @@ def edited(text: str, seed: object, edits: int) -> str:
     return " ".join(parts)
 
 
+def jumbled(text: str, seed: object, count: int) -> str:
+    """Words drawn at random from the text, and as often from other words."""
+    own = text.split()
+    return " ".join(random.Random(str(seed)).choices(own + ["other"] * len(own), k=count))
+
+
+def passage_counts(texts: list[str], terms: list[str]) -> np.ndarray:
+    """How often each term is in each run of 32 words, of which one starts every 16."""
+    split = [text.split() for text in texts]
+    passages = [own[at : at + 32] for own in split for at in range(0, max(len(own) - 16, 1), 16)]
+    return np.array([[passage.count(term) for term in terms] for passage in passages])
+
+
+def exact_term_vectors(texts: list[str], item: str, terms: list[str]) -> np.ndarray:
+    """Each term's IDF times its right singular vectors, from a dense SVD of all passages."""
+    counts = passage_counts(texts, terms)
+    idf = np.log((len(counts) + 2) / (np.count_nonzero(counts, axis=0) + 1))
+
+    def unit_rows(own: list[str]) -> np.ndarray:
+        rows = passage_counts(own, terms) * idf
+        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+    queries, corpus = unit_rows([item]), unit_rows(sorted(set(texts)))
+    matrix = np.vstack([queries, corpus * math.sqrt(len(queries) / len(counts))])
+    return idf[:, None] * np.linalg.svd(matrix, full_matrices=False)[2].T
+
+
 def removed_bytes(rows: list[tuple], window: int = 50) -> list[list[bool]]:
     """For each row of id and text, which bytes lie in a window that a smaller id has too."""
     texts = [(math.inf if rank is None else rank, (text or "").encode()) for rank, text in rows]

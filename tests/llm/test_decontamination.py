@@ -13,7 +13,15 @@ from hypothesis import strategies as st
 from payflow.llm import queries
 from payflow.llm.decontamination import LeakSearch, longest_common_subsequence, with_leaks
 from payflow.llm.latent import PASSAGE_WORDS, right_singular_vectors
-from tests.llm.corpus import DOCUMENT, edited, prose, words
+from tests.llm.corpus import (
+    DOCUMENT,
+    edited,
+    exact_term_vectors,
+    jumbled,
+    passage_counts,
+    prose,
+    words,
+)
 from tests.support import rows_of
 
 ITEM = "item_id long, text string"
@@ -50,6 +58,37 @@ def test_the_randomised_svd_finds_the_leading_singular_values(table):
     assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(exact, rel=1e-3)
 
 
+def test_the_svd_holds_for_long_weighted_texts_over_part_of_a_wide_vocabulary(table):
+    draw = np.random.default_rng(2)
+    texts = draw.integers(0, 40, (200, 64)) + 40 * draw.integers(0, 8, (200, 1))
+    texts[draw.random(texts.shape) < 0.1] = -1
+    numbers = draw.permutation(6000)[:321].astype(np.int32)
+    numbers[::10] = -1
+    idf = np.append(draw.uniform(1, 5, 6000), 0).astype(np.float32)
+    weights = draw.uniform(0.5, 1, len(texts))
+    rows = zip((text.astype(np.int32).tobytes() for text in texts), weights.tolist())
+    stored = table("terms binary, weight double", [*rows, (b"", 1.0)], files=3)
+    vectors = right_singular_vectors(stored, idf, 8, numbers)
+
+    passages = np.vstack([numbers[texts[:, at : at + PASSAGE_WORDS]] for at in (0, 16, 32)])
+    matrix = np.stack([np.bincount(row[row >= 0], minlength=len(idf)) * idf for row in passages])
+    matrix *= (np.tile(weights, 3) / np.linalg.norm(matrix, axis=1))[:, None]
+    exact = np.linalg.svd(matrix, compute_uv=False)[:8]
+    assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(exact, rel=1e-3)
+
+
+def test_cosines_are_those_of_a_space_fitted_to_every_passage(table, documents):
+    item = prose("item", 20)
+    leak, terms = f"{item} {jumbled(item, 'leak', 12)}", sorted(set(item.split()))
+    texts = [leak] + [jumbled(item, n % 400, 1600) for n in range(450)]
+    checked = with_leaks(documents(texts), table(ITEM, [(0, item)]), LeakSearch(rank=12))
+
+    vectors = passage_counts([leak, item], terms) @ exact_term_vectors(texts, item, terms)[:, :12]
+    one, two = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    [found] = dict(rows_of(checked, "doc_id", "leaks"))[0]
+    assert found["cosine"] == round(one @ two, 3)
+
+
 @pytest.mark.parametrize(
     "search",
     [
