@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from payflow import storage
-from tests.llm.corpus import edited, prose
+from payflow.llm.latent import LatentSpace
+from payflow.llm.words import Words
+from tests.llm.corpus import edited, exact_term_vectors, jumbled, prose
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,6 +56,28 @@ def test_each_stage_takes_out_its_own_cases(spark, table, tmp_path, library):
     assert {number: library.decode(ids) for number, ids in encoded} == left
 
 
+def test_decontamination_learns_from_all_that_it_is_given(spark, table, tmp_path, monkeypatch):
+    fit, fitted = LatentSpace.fit, []
+
+    def recorded(corpus, hashes, *others):
+        fitted.append((hashes, fit(corpus, hashes, *others)))
+        return fitted[-1][1]
+
+    monkeypatch.setattr(LatentSpace, "fit", recorded)
+    texts = [jumbled(ITEM, n, 1600) for n in range(400)] + [ITEM]
+    rows = [(number, text, None, None, len(text)) for number, text in enumerate(texts)]
+    folder = data_folder(table, tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)["decontamination"](spark, docs, folder)
+    assert sorted(rows_of(kept, "doc_id")) == [(n,) for n in range(400)]
+
+    [(hashes, space)] = fitted
+    spelled = dict(zip(Words.normalized(pa.array([ITEM])).hashes, ITEM.split()))
+    exact = exact_term_vectors(texts, ITEM, [spelled[own] for own in hashes])
+    signs = np.sign((space.term_vectors[:-1] * exact).sum(axis=0))
+    assert space.term_vectors[:-1] * signs == pytest.approx(exact, abs=1e-3)
+
+
 def test_an_empty_run_leaves_only_its_result_behind(spark, table, tmp_path, monkeypatch):
     shared = tmp_path / "shared"
     monkeypatch.setattr(storage, "_shared_folder", lambda _: str(shared))
