@@ -6,7 +6,8 @@ their Jaccard similarity. A run starts with all sets in one bucket. A bucket sam
 there. A similar pair is thus expected to stay together in one child at least, and others soon part.
 
 A small bucket is compared by brute force. So is one whose sets are nearly similar enough on
-average, since splitting would only copy them. Runs are repeated until the chance that all of them
+average, since splitting would only copy them. That average is over all of the bucket's pairs, and
+follows from how many sets hold each token. Runs are repeated until the chance that all of them
 missed a pair at the threshold, given the depths that they reached, is small enough.
 
 Spark splits the large buckets level by level. Once a bucket is small enough to be held by a task,
@@ -35,8 +36,6 @@ TOKENS = 128
 _PERMUTATIONS = arrays.mix(np.arange(TOKENS)).astype(np.uint32) | 1
 _PLANNED_DEPTH = 5
 _MOST_SETS_IN_TASK = 4096
-# A large bucket's similarity is estimated from one bit of 64 tokens of this many of its sets.
-_WITNESSES = 8
 # The part of the allowed misses that is spent on comparing tokens in place of whole sets.
 _SKETCH_MISS_SHARE = 0.1
 
@@ -127,18 +126,20 @@ class ChosenPath:
         run = F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))).alias("run")
         members = sets.select("*", run).withColumn("path", F.xxhash64(F.lit(self.seed), "run"))
         # In a large corpus every set shares some one token with strangers. Two splits part those,
-        # so the first count comes only then. It is of mostly single sets and goes without bits.
-        children = self._split(self._split(members)).drop("tokens")
+        # so the first count comes only then. It is of mostly single sets and goes by size alone.
+        children = self._split(self._split(members))
         levels, depths, going = [], dict.fromkeys(runs, 2), list(runs)
         while going:
             depths |= {number: depths[number] + 1 for number in going}
-            children = frames.stored(children, "paths")
+            children = frames.stored(children.drop("tokens"), "paths")
+            paths = children.select("set_id", "path")
             buckets = frames.stored(self._buckets(children), "buckets")
-            paths, unfinished = children.select("set_id", "path"), buckets.where("NOT final")
+            if levels:
+                buckets = frames.stored(self._final_if_alike(buckets, paths, sets), "buckets")
+            unfinished = buckets.where("NOT final")
             levels.append((paths, buckets.where("final")))
             going = unfinished.agg(F.collect_set("run")).first()[0]
             children = self._split(paths.join(unfinished, "path").join(sets, "set_id"))
-            children = children.withColumn("bits", _token_bits()).drop("tokens")
         return levels, list(depths.values())
 
     def _split(self, members: DataFrame) -> DataFrame:
@@ -151,16 +152,21 @@ class ChosenPath:
 
     def _buckets(self, children: DataFrame) -> DataFrame:
         size = F.count("*")
-        similarity = _mean_similarity() if "bits" in children.columns else F.lit(-1)
-        alike = similarity * TOKENS >= self._min_shared_tokens
         buckets = children.groupBy("path").agg(
             F.min("run").alias("run"),
             F.min("set_id").alias("first_set"),
             size.alias("size"),
-            ((size <= _MOST_SETS_IN_TASK) | alike).alias("final"),
+            (size <= _MOST_SETS_IN_TASK).alias("final"),
         )
         return buckets.where(F.col("size") > 1)
 
+    def _final_if_alike(self, buckets: DataFrame, paths: DataFrame, sets: DataFrame) -> DataFrame:
+        """Make a large bucket ``final`` too if its sets share enough tokens on average."""
+        large = frames.stored(buckets.where("NOT final").select("path"), "large-buckets")
+        shared = _shared_tokens_by_path(paths.join(large, "path").join(sets, "set_id"))
+        final = F.col("final") | (F.col("shared") >= self._min_shared_tokens)
+        return buckets.join(shared, "path", "left").withColumn("final", final).drop("shared")
+
     def _finish_buckets(
         self, members: pa.RecordBatch, buckets: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
@@ -192,11 +198,11 @@ class ChosenPath:
             order = paths.argsort()
             rows, paths = rows[order], paths[order]
             starts, counts = arrays.runs(paths)
-            sizes, firsts = counts.repeat(counts), starts.repeat(counts)
-            partners = rows[firsts + (arrays.ranges(0, counts) + sizes // 2) % sizes]
-            shared = np.add.reduceat(np.count_nonzero(tokens[rows] == tokens[partners], 1), starts)
-            small = sizes <= self.small_bucket
-            alike = ~small & (shared >= counts * self._min_shared_tokens).repeat(counts)
+            small, firsts = (counts <= self.small_bucket).repeat(counts), starts.repeat(counts)
+            alike = np.zeros(len(rows), bool)
+            for large in np.flatnonzero(counts > self.small_bucket):
+                bucket = slice(starts[large], starts[large] + counts[large])
+                alike[bucket] = _shared_tokens(tokens[rows[bucket]]) >= self._min_shared_tokens
             close = rows[small][self._close_pairs(tokens[rows[small]], paths[small])]
             yield np.hstack([close, [rows[alike], rows[firsts[alike]]]])
 
@@ -219,15 +225,18 @@ class ChosenPath:
             pairs.append(ones[shared >= self._min_shared_tokens] + np.array([[0], [distance]]))
 
 
-def _token_bits() -> Column:
-    return F.expr(" | ".join(f"shiftleft(tokens[{n}] & 1L, {n})" for n in range(64)))
-
+def _shared_tokens(tokens: np.ndarray) -> float:
+    """How many tokens two of these sets share, on average over all pairs."""
+    placed = tokens + (np.arange(TOKENS, dtype=np.int64) << 32)
+    holders = arrays.runs(np.sort(placed, axis=None))[1]
+    return holders @ (holders - 1) / (len(tokens) * (len(tokens) - 1))
 
-def _mean_similarity() -> Column:
-    """Aggregate: the mean Jaccard similarity among a bucket's witnesses.
 
-    A token's bit is the same in two sets if the token is, and otherwise half of the time.
-    """
-    witnesses = [f"min_by(bits, xxhash64(path, set_id, {draw}))" for draw in range(_WITNESSES)]
-    differing = [f"bit_count({one} ^ {two})" for one, two in itertools.combinations(witnesses, 2)]
-    return 1 - 2 * F.expr(" + ".join(differing)) / (64 * len(differing))
+def _shared_tokens_by_path(members: DataFrame) -> DataFrame:
+    """Each ``path`` with the number of tokens ``shared``, on average over all pairs of its sets."""
+    placed = members.select("path", F.posexplode("tokens").alias("position", "token"))
+    counted = placed.groupBy("path", "position", "token").count()
+    holders = F.col("count").cast("double")
+    size = F.sum(holders) / TOKENS
+    shared = F.sum(holders * (holders - 1)) / (size * (size - 1))
+    return counted.groupBy("path").agg(shared.alias("shared"))

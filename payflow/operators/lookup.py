@@ -14,7 +14,6 @@ from payflow.session import shuffle_partitions
 MAX_BROADCAST_BYTES = 16 << 20
 
 _BUCKETS = 65_536
-_COUNTED_SHARE = 0.01
 # Salted groups are hashed to tasks, so they must be well below a task's share to come out even.
 _GROUPS_PER_TASK = 8
 
@@ -52,11 +51,10 @@ def _with_bucket(rows: DataFrame, key: str) -> DataFrame:
 def _hot_buckets(rows: DataFrame, key: str) -> DataFrame:
     """The hash buckets with more rows than one group should have, and how many salts they need.
 
-    Estimated from a sample and fixed, so that both sides of the join agree.
+    Counted in all rows and fixed, so that both sides of the join agree.
     """
     spark = rows.sparkSession
-    sample = _with_bucket(rows.sample(_COUNTED_SHARE, seed=1), key)
-    counts = dict(sample.groupBy("_bucket").count().collect())
+    counts = dict(_with_bucket(rows, key).groupBy("_bucket").count().collect())
     groups = min(shuffle_partitions(spark) * _GROUPS_PER_TASK, _BUCKETS // 2)
     per_group = sum(counts.values()) / groups
     hot = {bucket: math.ceil(n / per_group) for bucket, n in counts.items() if n > per_group}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +85,40 @@ def test_a_common_passage_alone_forms_no_group(table, monkeypatch, sets_in_task)
     assert ChosenPath().groups(sets).isEmpty()
 
 
+def partly_common_tokens(sets, common):
+    """Made-up tokens. Each set has the common one at so many places, and its own elsewhere."""
+    own = 1 + np.arange(sets * chosen_path.TOKENS, dtype=np.int32).reshape(sets, -1)
+    draws = np.random.default_rng(0)
+    return np.where(draws.random(own.shape).argsort() < common, 0, draws.permuted(own))
+
+
+def test_a_large_bucket_is_judged_by_all_of_its_sets(table, monkeypatch):
+    monkeypatch.setattr(chosen_path, "_MOST_SETS_IN_TASK", 100)
+    tokens = partly_common_tokens(400, common=96)
+    sets = table("set_id long, tokens array<int>", enumerate(tokens.tolist()))
+    assert ChosenPath().groups(sets).count() == 0
+
+
+def test_a_bucket_in_a_task_is_judged_by_all_of_its_pairs():
+    twins = np.tile(partly_common_tokens(100, common=0), (2, 1))
+    levels = ChosenPath()._search(twins, np.arange(200), np.zeros(200, np.uint64))
+    pairs = np.sort(np.hstack(list(levels)), axis=0)
+    assert set(zip(*pairs.tolist())) == {(n, n + 100) for n in range(100)}
+
+
+def test_token_counts_give_the_mean_of_all_pairs(table):
+    draws, values = np.random.default_rng(0), np.array([-(2**31), -1, 0, 2**31 - 1], np.int32)
+    buckets = {size: draws.choice(values, (size, chosen_path.TOKENS)) for size in (2, 3, 90)}
+    expected = {
+        path: np.mean([sum(one == two) for one, two in itertools.combinations(tokens, 2)])
+        for path, tokens in buckets.items()
+    }
+    rows = [(path, own) for path, tokens in buckets.items() for own in tokens.tolist()]
+    members = table("path long, tokens array<int>", rows, files=3)
+    assert dict(rows_of(chosen_path._shared_tokens_by_path(members))) == expected
+    assert {path: chosen_path._shared_tokens(own) for path, own in buckets.items()} == expected
+
+
 def test_deeper_runs_miss_more_and_more_runs_miss_less():
     search = ChosenPath()
     assert search.miss_chance([1]) == pytest.approx(0.75 * 0.2 + 0.25 * 0.2**2, abs=0.001)

@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from payflow.operators.lookup import MAX_BROADCAST_BYTES, look_up
+from payflow.operators.lookup import MAX_BROADCAST_BYTES, _hot_buckets, look_up
 from payflow.session import settings_in_force
-from tests.support import bag_of, busiest_task_share
+from tests.support import bag, bag_of, busiest_task_share
 
 SHUFFLED_AS_PLANNED = {
     "spark.sql.adaptive.enabled": "false",
@@ -30,6 +30,13 @@ def test_no_rows_give_no_rows(table):
     assert look_up(table("key string", []), limits, "key", max_broadcast_bytes=0).isEmpty()
 
 
+def test_salts_follow_the_counts_of_all_rows(spark, table):
+    keys = Counter(hot=500, warm=119, mild=11, cool=10)
+    rows = table("key string", zip(keys.elements()), files=4)
+    with settings_in_force(spark, {"spark.sql.shuffle.partitions": "8"}):
+        assert bag_of(_hot_buckets(rows, "key"), "_salts") == bag((50,), (12,), (2,))
+
+
 def test_a_hot_key_is_shared_among_tasks_if_the_table_is_too_large(spark, table):
     rows = spark.range(50_000, numPartitions=32).selectExpr("if(id < 0, '', 'hot') AS key")
     limits = table("key string, limit long", LIMITS.items())
